@@ -108,6 +108,8 @@ OUTPUT_TABLES = {
     "trip_delay_anomalies": TRIP_DELAY_ANOMALIES,
 }
 QUARANTINE = struct(topic=TEXT, record_id=LONG, ingest_ts=INSTANT, reason=TEXT, value=BYTES)
+# The ids are those of the last event that went into the history.
+ROUTE_HISTORIES = struct(route_id=TEXT, observations=LONG, history=ArrayType(INT), record_id=LONG, stop_index=INT)
 
 FEED_SOURCES = struct(feed_id=LONG, feed_name=TEXT, url=TEXT)
 FEED_FETCHES = struct(
