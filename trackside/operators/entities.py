@@ -44,13 +44,16 @@ def decode_records(records: DataFrame, topic: str, *, strict: bool = False) -> D
     if records.schema["value"].dataType == TEXT:
         records = records.withColumn("value", as_bytes("value"))
     fields = StructType([ENTITY[name] for name in ("id", "is_deleted", payload)])
-    failure = F.raise_error(F.format_string(f"record %d of {topic} is not a feed entity", "record_id"))
+    decoded = records.withColumn("entity", decode_entity("value", fields))
+    if strict:
+        complaint = F.format_string(f"record %d of {topic} is not a feed entity", "record_id")
+        decoded = decoded.where(F.assert_true(F.col("entity").isNotNull(), complaint).isNull())
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(F.col("entity").isNull(), failure if strict else "bad_bytes")
+        .when(F.col("entity").isNull(), "bad_bytes")
         .when(F.col("entity")[payload].isNull(), "wrong_kind")
     )
-    return records.withColumn("entity", decode_entity("value", fields)).select(
+    return decoded.select(
         F.lit(topic).alias("topic"),
         *RECORD_ORDER,
         "entity.*",

@@ -74,8 +74,7 @@ def route_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean_delay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop update scored with a rolling mean as the forecast, as a cheap baseline for the detector."""
-    scores = baselines.rolling_mean_scores(_updates(spark, data_dir))
-    return scores.drop("ingest_ts")
+    return baselines.rolling_mean_scores(_updates(spark, data_dir)).drop("ingest_ts")
 
 
 def anomaly_top_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +99,11 @@ def scored_event_table(spark: SparkSession, data_dir: str, folder: str | None =
     return parts["scored_events"]
 
 
+def flagged_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly page's list of flagged events in words, for the rolling mean's scores."""
+    return anomaly_page.flagged_events(anomaly_page.largest_errors(_baseline_scores(spark, data_dir)))
+
+
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, how many events other multiples of sigma would flag."""
     return baselines.threshold_sweep(_updates(spark, data_dir))

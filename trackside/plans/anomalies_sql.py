@@ -54,6 +54,8 @@ SCORED_EVENTS = f"""{_SCORES}
            printf('%.1f', residual) AS residual_text
     FROM page WHERE predicted_delay IS NOT NULL"""
 
+FLAGGED_EVENTS = f"SELECT * EXCLUDE (marker) FROM ({SCORED_EVENTS}) WHERE marker <> ''"
+
 THRESHOLD_SWEEP = f"""{_SCORES}
     SELECT *, anomalies / nullif(scored, 0) AS anomaly_share
     FROM (SELECT route_id, multiplier, count(*) AS events, count(predicted_delay) AS scored,

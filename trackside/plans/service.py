@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackside.jobs.training import store_trip_sketches
 from trackside.operators import calls, movements, profiles
-from trackside.plans.tracking import REPORT_TIME, flat_tables
+from trackside.plans.tracking import REPORT_TIME
 from trackside.session import work_folder
-from trackside.sources.tables import read_input
+from trackside.sources.tables import read_flat_tables, read_input
 
 
 def stop_next_arrivals(spark: SparkSession, data_dir: str, now: int = REPORT_TIME) -> DataFrame:
@@ -31,12 +31,12 @@ def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well predicted arrival times match observed ones, by how far ahead they were made."""
-    return movements.prediction_errors(*flat_tables(spark, data_dir))
+    return movements.prediction_errors(*read_flat_tables(spark, data_dir))
 
 
 def trip_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each run of a train, from its positions and its stop updates."""
-    return movements.run_summaries(*flat_tables(spark, data_dir))
+    return movements.run_summaries(*read_flat_tables(spark, data_dir))
 
 
 def trip_start_instants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackside.functions.columns import with_defaults
 from trackside.jobs.backfill import backfill_tracking
 from trackside.operators import board, tracking
+from trackside.schemas import PROCESSED_STOP_UPDATES
 from trackside.session import work_folder
 from trackside.sources.streams import replay_path
-from trackside.sources.tables import open_table, read_input
+from trackside.sources.tables import open_table, read_flat_tables, read_input
 from trackside.streaming.runner import wait_for
 from trackside.streaming.tracking import UntrackedPositions, start_trip_tracking
 
@@ -17,11 +19,6 @@ REPORT_TIME = 1741284000
 WATCHED_ROUTES = ("X1", "A2", "B3", "C4")
 
 
-def flat_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored vehicle positions and stop updates."""
-    return read_input(spark, data_dir, "vehicle_positions"), read_input(spark, data_dir, "stop_updates")
-
-
 def trip_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both topics through the ten-minute join into the tracking table, and return that table."""
     folder = work_folder(spark, "tracking")
@@ -32,7 +29,7 @@ def trip_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_tracking_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the tracking table from the stored flat tables in one batch, and return it."""
-    return backfill_tracking(*flat_tables(spark, data_dir), work_folder(spark, "tracking-backfill"))
+    return backfill_tracking(*read_flat_tables(spark, data_dir), work_folder(spark, "tracking-backfill"))
 
 
 def untracked_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,40 +42,48 @@ def untracked_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_latest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position with the one prediction that was current when it arrived."""
-    return tracking.current_delays(*flat_tables(spark, data_dir))
+    return tracking.current_delays(*read_flat_tables(spark, data_dir))
 
 
 def tracking_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, how many positions trip tracking matches and how far it multiplies them."""
-    return tracking.match_coverage(*flat_tables(spark, data_dir))
+    return tracking.match_coverage(*read_flat_tables(spark, data_dir))
 
 
 def live_trip_board(
     spark: SparkSession, data_dir: str, now: int | None = REPORT_TIME, routes: Sequence[str] = ()
 ) -> DataFrame:
     """Each tracked trip's stop, status, delay and time to that stop, in words, on the selected routes or on all."""
-    return board.format_board(board.trip_states(*flat_tables(spark, data_dir), routes), now)
+    return board.format_board(board.trip_states(*read_flat_tables(spark, data_dir), routes), now)
+
+
+def stored_trip_board(spark: SparkSession, data_dir: str, now: int | None = REPORT_TIME) -> DataFrame:
+    """The live board as a dashboard serves it: from the written tracking table, here a fresh backfill of it."""
+    positions, updates = read_flat_tables(spark, data_dir)
+    table = backfill_tracking(positions, updates, work_folder(spark, "stored-board"))
+    stops = with_defaults(updates, *PROCESSED_STOP_UPDATES.names)
+    return board.format_board(board.stored_trip_states(table, stops), now)
 
 
 def board_route_filter(spark: SparkSession, data_dir: str, routes: Sequence[str] = WATCHED_ROUTES) -> DataFrame:
     """The unformatted board for the selected routes. An empty selection means all routes."""
-    states = board.trip_states(*flat_tables(spark, data_dir), routes)
+    states = board.trip_states(*read_flat_tables(spark, data_dir), routes)
     return states.drop("scheduled_arrival").orderBy(*board.BOARD_ORDER)
 
 
 def active_trips_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of trips on the board per route, busiest first."""
-    return board.trips_by_route(board.tracked_positions(*flat_tables(spark, data_dir)))
+    return board.trips_by_route(board.tracked_positions(*read_flat_tables(spark, data_dir)))
 
 
 def board_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's headline figures and the routes for its filter."""
-    return board.headline(board.tracked_positions(*flat_tables(spark, data_dir)))
+    return board.headline(board.tracked_positions(*read_flat_tables(spark, data_dir)))
 
 
 def current_stop_arrival_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's latest reported stop, with a stored arrival time for it if there is one."""
-    return board.current_stop_arrivals(*flat_tables(spark, data_dir))
+    return board.current_stop_arrivals(*read_flat_tables(spark, data_dir))
 
 
 def arrival_labels(spark: SparkSession, data_dir: str) -> DataFrame:

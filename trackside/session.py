@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_SESSION_DEFAULTS = {
+    "spark.app.name": "trackside",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Pages that are refreshed for days would otherwise leave a checkpoint behind each time.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression takes most of the time that it costs to plan a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session that shows times in UTC. Results do not depend on it: every job accepts any session."""
-    defaults = {"spark.app.name": "trackside", "spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    """A session suited to the jobs. Their results do not depend on it, so any other session will do too."""
+    return SparkSession.builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -45,7 +45,7 @@ class DatabaseTable:
     def create(self) -> None:
         """Make the table and its ledger, empty, unless they exist."""
         self._insert(empty_frame(self._spark, self._schema), self._name)
-        self._insert(empty_frame(self._spark, _LEDGER), self._ledger, createTableColumnTypes="load_name VARCHAR(200)")
+        self._insert(empty_frame(self._spark, _LEDGER), self._ledger, createTableColumnTypes="load_name VARCHAR(999)")
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the table's columns of ``rows``, unless a load of that name was added before."""

@@ -31,6 +31,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary local or network mount, rather than HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def is_complete(self) -> bool:
         """Whether a ``marked_writer`` finished writing here."""
         return (self / _SUCCESS_MARKER).exists()

@@ -20,6 +20,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
+def read_flat_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored vehicle positions and stop updates."""
+    return read_input(spark, data_dir, "vehicle_positions"), read_input(spark, data_dir, "stop_updates")
+
+
 class ParquetTable:
     """A table with one folder per load. Writing a load again replaces it, so a retry never doubles rows."""
 

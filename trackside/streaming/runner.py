@@ -7,24 +7,19 @@ from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.session import SHUFFLE_PARTITIONS, configured, task_count
+from trackside.sources.files import Folder
 from trackside.sources.versioned import VersionedTable
 
 # How often a job that runs continuously takes new input and saves its progress.
 PROGRESS_SECONDS = 10
 
-# Used unless the session says otherwise. State lives off the heap, and is evicted with the next input instead of in a
-# batch of its own, since no job emits rows when a watermark passes.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_STREAMING = "spark.sql.streaming."
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming."
+_ROCKSDB = f"{_STREAMING_CLASSES}state.RocksDBStateStoreProvider"
 
 _log = logging.getLogger(__name__)
 
@@ -37,6 +32,23 @@ class JobsFailed(RuntimeError):
         self.failures = failures
 
 
+def _settings(spark: SparkSession, progress: str) -> dict[str, object]:
+    """The settings that a job starts with, wherever the session has none of its own."""
+    # No job emits rows when a watermark passes, so old state can wait for the next input to be evicted.
+    defaults = {"noDataMicroBatches.enabled": "false", "stateStore.providerClass": _ROCKSDB}
+    if spark.conf.get(f"{_STREAMING}stateStore.providerClass", _ROCKSDB) == _ROCKSDB:
+        # Save only what changed, skip the lookup before each write, and keep a join's state in one store, not four.
+        defaults["stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+        defaults["stateStore.rocksdb.trackTotalNumberOfRows"] = "false"
+        defaults["join.stateFormatVersion"] = "3"
+    if Folder(spark, progress).is_mounted():
+        # A mounted file system renames atomically and gets checksums anyway. The defaults fork processes for each file.
+        defaults["checkpointFileManagerClass"] = f"{_STREAMING_CLASSES}checkpointing.FileSystemBasedCheckpointFileManager"
+        defaults["checkpoint.fileChecksum.enabled"] = "false"
+    settings = {_STREAMING + key: spark.conf.get(_STREAMING + key, value) for key, value in defaults.items()}
+    return {**settings, SHUFFLE_PARTITIONS: task_count(spark)}
+
+
 def start_job(
     name: str,
     stream: DataFrame,
@@ -71,8 +83,7 @@ def start_job(
         .trigger(**({"processingTime": f"{every_seconds} seconds"} if continuous else {"availableNow": True}))
         .foreachBatch(run)
     )
-    defaults = {**_STREAM_DEFAULTS, SHUFFLE_PARTITIONS: task_count(spark)}
-    with configured(spark, {key: spark.conf.get(key, None) or value for key, value in defaults.items()}):
+    with configured(spark, _settings(spark, progress)):
         query = writer.start()
     started.set_result(query.id)
     return query
