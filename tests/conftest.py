@@ -4,10 +4,11 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
-from trackside.operators.graphs import EDGES_PER_TASK
-from trackside.operators.timeline import MIN_SLICE_ROWS
+from tests.running import AS_IF_HUGE, SETTINGS_FOR_TABLES
 from trackside.session import build_session, configured
-from trackside.sources.streams import BATCH_BYTES
+
+# Tests run thousands of tiny jobs, whose time goes into compiling code and forking a process for every file written.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")
@@ -15,9 +16,11 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            # Tests run many tiny jobs, which start faster without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and not by whole hours, so that any reliance on the session's zone shows.
@@ -44,15 +47,19 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Lower every size threshold, so that small tables are sliced, split and batched as huge ones would be."""
-    limits = {MIN_SLICE_ROWS: 4, EDGES_PER_TASK: 40, BATCH_BYTES: 16_000, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with configured(spark, limits):
+    with configured(spark, AS_IF_HUGE):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request) -> str:
+@pytest.fixture(params=SETTINGS_FOR_TABLES)
+def data_dir(request, spark):
     """The sample tables with the usual settings, and then the awkward ones treated as huge."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue(f"{request.param}_dir")
+    with configured(spark, SETTINGS_FOR_TABLES[request.param]):
+        yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def selected_queries(request) -> list:
+    """The values of the parameter ``query`` among this module's tests that are going to run."""
+    items = (item for item in request.session.items if item.module is request.module)
+    return list(dict.fromkeys(item.callspec.params["query"] for item in items))

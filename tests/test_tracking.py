@@ -2,17 +2,18 @@
 
 import time
 
+import pytest
+
 from tests import by_hand, made_up
-from tests.comparing import assert_same_rows, database
+from tests.comparing import assert_same_rows, database, records
 from tests.made_up import START_SECOND, add_file, frame, position, record, update, update_entity, vehicle_entity
 from trackside.jobs.backfill import backfill_tracking
 from trackside.operators import board
 from trackside.operators.tracking import track_trips
 from trackside.plans import tracking, tracking_sql
-from trackside.session import configured
 from trackside.sources.tables import open_table
 from trackside.streaming.runner import wait_for
-from trackside.streaming.tracking import start_trip_tracking
+from trackside.streaming.tracking import start_trip_tracking, start_watermarked_tracking
 
 
 def tables(spark, positions, updates):
@@ -40,25 +41,36 @@ def test_reports_without_a_trip_match_each_other_once(spark):
     assert sorted(row.arrival_delay for row in pairs) == sorted([*range(20)] * 2)
 
 
-def test_stream_equals_the_join_of_the_decoded_topics(spark, data_dir):
+@pytest.mark.parametrize("query", [tracking.trip_tracking_stream, tracking.trip_tracking_watermark_stream])
+def test_stream_equals_the_join_of_the_decoded_topics(spark, data_dir, query):
     positions = made_up.table("vehicle_positions", by_hand.positions_of(by_hand.load(data_dir, "vehicle_topic")))
     updates = made_up.table("stop_updates", by_hand.stops_of(by_hand.load(data_dir, "update_topic")))
     expected = database(data_dir, vehicle_positions=positions, stop_updates=updates).sql(tracking_sql.TRACKED_PAIRS)
-    assert_same_rows(tracking.trip_tracking_stream(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
+
+
+def carried_times(spark, progress):
+    return spark.read.parquet(str(max((progress / "carried").iterdir()))).select("ingest_ts")
+
+
+def times_in_state_store(spark, progress):
+    left, right = (spark.read.load(str(progress), "statestore", joinSide=side) for side in ("left", "right"))
+    return left.select("value.ingest_ts").union(right.select("value.ingest_ts"))
 
 
-def test_stream_pairs_across_restarts_accepts_late_records_and_forgets_old_ones(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("start", "remembered"), [(start_trip_tracking, carried_times), (start_watermarked_tracking, times_in_state_store)]
+)
+def test_stream_pairs_across_restarts_accepts_late_records_and_forgets_old_ones(spark, tmp_path, start, remembered):
     def run(vehicles, updates):
         sources = add_file(tmp_path / "v", "vehicle_topic", vehicles), add_file(tmp_path / "u", "update_topic", updates)
-        with configured(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
-            query = start_trip_tracking(spark, *sources, str(tmp_path), f"{tmp_path}/progress")
-        wait_for(query)
-        return query.lastProgress.stateOperators[0].numRowsTotal
+        wait_for(start(spark, *sources, str(tmp_path), f"{tmp_path}/progress"))
 
     run([record(1, 0, vehicle_entity(timestamp=1))], [record(1, 1800, update_entity(10))])
-    kept = run([record(2, 1800, vehicle_entity(timestamp=2))], [record(2, 600, update_entity(20))])
-    run([record(3, 90_000, vehicle_entity("other"))], [record(3, 90_000, update_entity(30))])
-    assert run([], []) == kept / 2
+    next_day = record(3, 90_000, vehicle_entity("other")), record(3, 90_000, update_entity(30))
+    run([record(2, 1800, vehicle_entity(timestamp=2)), next_day[0]], [record(2, 600, update_entity(20)), next_day[1]])
+    run([], [])
+    assert {row["ingest_ts"] for row in records(remembered(spark, tmp_path / "progress"))} == {made_up.at(90_000)}
     pairs = open_table(spark, str(tmp_path), "trip_tracking").read().collect()
     assert sorted((row.event_timestamp, row.arrival_delay) for row in pairs) == [(1, 20), (2, 10)]
 

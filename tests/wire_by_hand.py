@@ -88,7 +88,8 @@ def _decode(data: bytes, name: str) -> dict:
             values = [[_decode(chunk, kind[0]) for chunk in chunks]]
         elif kind in FORMAT:
             # Each occurrence must be well formed by itself, and together they merge into one message.
-            values = [_decode(b"".join(chunks[: count + 1]), kind) for count in range(len(chunks))]
+            whole = b"".join(chunk for chunk in chunks if split_fields(chunk))
+            values = [_decode(whole, kind)] if chunks else []
         elif kind == "text":
             values = [chunk.decode() for chunk in chunks]
         elif kind == "flag":

@@ -32,7 +32,7 @@ _OPTIONS = {
     "target": {"help": "the folder that holds the output tables; streaming jobs and pages also take a jdbc: address"},
     "progress": {"help": "the folder in which the job saves its progress"},
     "continuous": {"action": "store_true", "help": "keep running instead of ending when the input is used up"},
-    "lateness": {"help": "how far out of order records may come, like '1 hour'"},
+    "lateness": {"type": int, "help": "how many seconds out of order records may come; by default an hour"},
     "database": {"help": "the catalog database in which to enter the tables"},
     "data": {"help": "the folder of stored input tables"},
     "now": {"type": int, "help": "the Unix second that the board describes; by default the current time"},

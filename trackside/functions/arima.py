@@ -14,6 +14,7 @@ import numpy as np
 # Coefficients are searched as LIMIT * sin(angle), which is densest near -1 and 1, where the likelihood turns fastest.
 LIMIT = 0.9999
 _ANGLES, _ANGLE_STEP = np.linspace(-np.pi / 2, np.pi / 2, 41, retstep=True)
+_SERIES_IN_CACHE = 512
 _PHI_STEPS = (0.1, 0.04, 0.01)
 # Where phi and theta cancel, all thetas fit equally well; this penalty settles on the one nearest to zero.
 _TIE_BREAK = 1e-6 * _ANGLES**2
@@ -39,11 +40,18 @@ class _Profile(NamedTuple):
         squares -= (self.startup - phi * self.lagged_startup) ** 2 * state_variance / determinant
         return self.size * np.log(np.maximum(squares, np.finfo(float).tiny)) + np.log(determinant)
 
-    def least_squares_phi(self) -> np.ndarray:
-        """The ``phi`` with the least squared errors when the initial state is free: close to the likeliest one."""
+    def guess_phi(self) -> tuple[np.ndarray, np.ndarray]:
+        """A ``phi`` close to the likeliest one, and its deviance.
+
+        Least squares with a free initial state usually finds it. That misses a slow drift, which the free state absorbs,
+        so a ``phi`` that slightly outlasts ``-theta`` is tried as well.
+        """
         slope = self.lagged_startup / self.startup_energy
         spread = np.maximum(self.lagged_energy - slope * self.lagged_startup, 1e-6 * self.energy)
-        return np.clip((self.cross - slope * self.startup) / spread, -LIMIT, LIMIT)
+        least_squares = np.clip((self.cross - slope * self.startup) / spread, -LIMIT, LIMIT)
+        drifting = -0.2 * self.theta - 0.8 * LIMIT * np.sign(self.theta)
+        first, second = self.deviance(least_squares), self.deviance(drifting)
+        return np.where(first <= second, least_squares, drifting), np.minimum(first, second)
 
 
 def _polynomials(steps: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -57,11 +65,12 @@ def _polynomials(steps: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.stack([steps, reverse, products])
 
 
-def _profile(evaluated: np.ndarray, squares: np.ndarray, size: np.ndarray, theta: np.ndarray) -> _Profile:
-    """Turn the three polynomials, evaluated at ``-theta``, into sums over the filtered series."""
+def _profile(
+    evaluated: np.ndarray, squares: np.ndarray, size: np.ndarray, theta: np.ndarray, faded: np.ndarray
+) -> _Profile:
+    """Sums over the filtered series, from the three polynomials at ``-theta`` and ``faded = (-theta)**size``."""
     forward, last, lagged = evaluated
     decay, scale = -theta, 1 / (1 - theta * theta)
-    faded = decay**size
     energy = (squares + 2 * decay * lagged - (decay * last) ** 2) * scale
     lagged_energy = energy - last * last
     startup = (forward - decay * faded * last) * scale
@@ -85,28 +94,34 @@ def _valley(heights: np.ndarray) -> np.ndarray:
     return lowest + (left - right) / np.maximum(2 * (left + right - 2 * middle), 1e-6)
 
 
-def fit(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood ``(phi, theta)`` of each series, strictly inside (-1, 1). Constant series get zeros."""
-    steps = np.diff(series, axis=1)
-    padding = np.isnan(steps)
-    steps[padding] = 0
-    varies = steps.any(axis=1)
-    steps, size = steps[varies], (~padding[varies]).sum(axis=1, keepdims=True)
+def _fit_differences(steps: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The rows ``phi`` and ``theta`` for differences that are padded with zeros and not all zero."""
     squares = np.einsum("ij,ij->i", steps, steps)[:, None]
     polynomials = _polynomials(steps, size)
 
     thetas = LIMIT * np.sin(_ANGLES)
-    grid = _profile(polynomials @ np.vander(-thetas, steps.shape[1], increasing=True).T, squares, size, thetas)
-    theta = LIMIT * np.sin(_ANGLES[0] + _ANGLE_STEP * _valley(grid.deviance(grid.least_squares_phi()) + _TIE_BREAK))
+    powers = np.vander(-thetas, steps.shape[1] + 1, increasing=True).T
+    grid = _profile(polynomials @ powers[:-1], squares, size, thetas, faded=powers[size[:, 0]])
+    theta = LIMIT * np.sin(_ANGLES[0] + _ANGLE_STEP * _valley(grid.guess_phi()[1] + _TIE_BREAK))
 
-    powers = np.vander(-theta[:, 0], steps.shape[1], increasing=True)
-    best = _profile(np.einsum("kij,ij->ki", polynomials, powers)[..., None], squares, size, theta)
-    angle = np.arcsin(best.least_squares_phi() / LIMIT)
+    evaluated = np.einsum("kij,ij->ki", polynomials, np.vander(-theta[:, 0], steps.shape[1], increasing=True))
+    best = _profile(evaluated[..., None], squares, size, theta, faded=(-theta) ** size)
+    angle = np.arcsin(np.clip(best.guess_phi()[0] / LIMIT, -1, 1))
     for step in _PHI_STEPS:
         angle += step * (_valley(best.deviance(LIMIT * np.sin(angle + step * np.arange(-2, 3)))) - 2)
+    return np.hstack([LIMIT * np.sin(angle), theta]).T
 
+
+def fit(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood ``(phi, theta)`` of each series, strictly inside (-1, 1). Constant series get zeros."""
     coefficients = np.zeros((2, len(series)))
-    coefficients[:, varies] = LIMIT * np.sin(angle[:, 0]), theta[:, 0]
+    for start in range(0, len(series), _SERIES_IN_CACHE):
+        steps = np.diff(series[start : start + _SERIES_IN_CACHE], axis=1)
+        padding = np.isnan(steps)
+        steps[padding] = 0
+        varying = np.flatnonzero(steps.any(axis=1))
+        size = steps.shape[1] - np.count_nonzero(padding[varying], axis=1, keepdims=True)
+        coefficients[:, start + varying] = _fit_differences(steps[varying], size)
     return coefficients[0], coefficients[1]
 
 

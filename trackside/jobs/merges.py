@@ -4,16 +4,15 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trackside.functions.columns import has_text
 from trackside.functions.times import period_number, service_date
 from trackside.operators.calls import PREDICTION
 from trackside.operators.groups import last_per_key
-from trackside.schemas import CALL, FEED_ENTITIES, INSTANT, RECORD_ORDER, STOP_ORDER, STOP_UPDATES, struct
+from trackside.schemas import CALL, FEED_ENTITIES, INSTANT, RECORD_ORDER, STOP_ORDER, STOP_UPDATES, struct, subset
 from trackside.sources.versioned import VersionedTable
 
-_PREDICTION_FIELDS = StructType([STOP_UPDATES[name] for name in (*CALL, *STOP_ORDER, "route_id", *PREDICTION)])
+_PREDICTION_FIELDS = subset(STOP_UPDATES, *CALL, *STOP_ORDER, "route_id", *PREDICTION)
 
 
 def loads_by_period(rows: DataFrame, length: int) -> Iterator[tuple[DataFrame, str]]:

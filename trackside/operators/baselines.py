@@ -14,6 +14,7 @@ from trackside.operators.detector import ANOMALY_SIGMAS
 from trackside.operators.groups import last_per_key
 from trackside.operators.history import MIN_HISTORY, DelaySeries, delay_events
 from trackside.schemas import STOP_ORDER
+from trackside.session import materialize
 
 EPISODE_GAP_SECONDS = 600
 # The weight of the newest delay in a route's smoothed level.
@@ -77,7 +78,7 @@ def threshold_sweep(updates: DataFrame, multipliers: Sequence[int] = (2, 3, 4, 5
 def episodes(updates: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """The events that the rolling mean flags, grouped per route into incidents that end after a quiet gap."""
     series = DelaySeries(delay_events(updates, "trip_id"))
-    flagged = _score(series).where("is_anomaly").select("route_id", *STOP_ORDER, "trip_id", "residual")
+    flagged = materialize(_score(series).where("is_anomaly").select("route_id", *STOP_ORDER, "trip_id", "residual"))
     return (
         series.timeline.stretches(flagged, F.col("ingest_ts"), lambda before, now: now > before + seconds(gap_seconds))
         .groupBy("route_id", "stretch")

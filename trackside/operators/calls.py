@@ -78,7 +78,7 @@ def prediction_versions(updates: DataFrame) -> DataFrame:
     reports = updates.where(has_text(*CALL)).select(*CALL, *STOP_ORDER, *PREDICTION)
     timeline = Timeline(reports, CALL, STOP_ORDER)
     versions = (
-        timeline.stretches(reports.distinct(), F.struct(*PREDICTION), lambda before, now: before != now)
+        timeline.stretches(reports, F.struct(*PREDICTION), lambda before, now: before != now, distinct=True)
         .groupBy(*CALL, "stretch", *PREDICTION)
         .agg(F.min(F.struct(*STOP_ORDER)).alias("first"), F.count("*").alias("reports"))
         .select("*", "first.*")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trackside.functions.columns import is_blank, with_defaults
 from trackside.functions.times import service_date
@@ -16,6 +15,7 @@ from trackside.schemas import (
     TEXT,
     TOPIC_PAYLOADS,
     VEHICLE_POSITIONS,
+    subset,
 )
 
 # The one character set in which every byte is a character, so that any bytes survive a text-only channel.
@@ -43,8 +43,7 @@ def decode_records(records: DataFrame, topic: str, *, strict: bool = False) -> D
     payload = TOPIC_PAYLOADS[topic]
     if records.schema["value"].dataType == TEXT:
         records = records.withColumn("value", as_bytes("value"))
-    fields = StructType([ENTITY[name] for name in ("id", "is_deleted", payload)])
-    decoded = records.withColumn("entity", decode_entity("value", fields))
+    decoded = records.withColumn("entity", decode_entity("value", subset(ENTITY, "id", "is_deleted", payload)))
     if strict:
         complaint = F.format_string(f"record %d of {topic} is not a feed entity", "record_id")
         decoded = decoded.where(F.assert_true(F.col("entity").isNotNull(), complaint).isNull())

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from trackside.functions.columns import with_defaults
 from trackside.operators.groups import top_per_key
@@ -20,10 +21,11 @@ FIRST_SCORED_EVENT = 50
 MAX_HISTORY = KEPT_DELAYS - 1
 MIN_HISTORY = FIRST_SCORED_EVENT - 1
 
-# Takes a block's delays and the index of the first that needs results; returns one array per result column.
+# Takes a block's delays, their positions, and the index of the first that needs results. Returns an array per result.
 BlockKernel = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, ...]]
 
-_WINDOW_BLOCK_EVENTS = 3800
+# Unix microseconds before any real event, at which the delays of an earlier history are placed.
+_LONG_AGO = -(2**62)
 
 
 def delay_events(updates: DataFrame, *details: str) -> DataFrame:
@@ -32,39 +34,26 @@ def delay_events(updates: DataFrame, *details: str) -> DataFrame:
 
 
 class DelaySeries:
-    """The ``delay_events`` of each route in arrival order, numbered from 0 in ``position``.
+    """The ``delay_events`` of each route in arrival order.
 
-    A series is worked on in blocks of consecutive events, each led by a copy of the events that it looks back on. A
-    busy route therefore uses as many tasks as its length calls for.
+    A long series is worked on in pieces of consecutive events, each led by a copy of the events that it looks back on.
+    A busy route therefore uses as many tasks as its length calls for.
 
     Copies of a row count once, unless the caller knows that the events are ``unique``. ``earlier`` continues series
-    from before: its ``history`` arrays precede the events at negative positions, and its other columns go with them.
+    from before: its ``history`` arrays precede the events, at a negative ``position`` and with its other columns.
     """
 
     def __init__(self, events: DataFrame, *, unique: bool = False, earlier: DataFrame | None = None):
         self.timeline = Timeline(events, ["route_id"], STOP_ORDER)
-        self._rows = self.timeline.scan(events if unique else events.distinct(), position=total_before(F.lit(1)))
-        if earlier is not None:
-            seeds = earlier.select("*", F.posexplode("history").alias("position", "arrival_delay"))
-            seeds = seeds.withColumn("position", F.col("position") - F.size("history")).drop("history")
-            self._rows = self._rows.unionByName(seeds, allowMissingColumns=True)
-
-    def _blocks(self, size: int, lookback: int) -> DataFrame:
-        """Rows in their own ``block``, where ``is_own`` is true, and again in every block that looks back on them."""
-        own, farthest = F.floor(F.col("position") / size), F.floor((F.col("position") + lookback) / size)
-        blocks = self._rows.withColumn("block", F.explode(F.sequence(own, farthest))).where(F.col("block") >= 0)
-        return blocks.withColumn("is_own", F.col("block") == own)
+        self._events, self._has_copies, self._earlier = events, not unique, earlier
 
     def with_history(self, **sums: Column) -> DataFrame:
         """The events with ``history_size``, ``oldest_delay``, ``newest_delay`` and the ``sums`` over their history.
 
         Each sum is the difference of two running totals, so its cost does not depend on the length of the history.
         """
-        if self.timeline.is_sliced:
-            rows, group = self._blocks(_WINDOW_BLOCK_EVENTS, MAX_HISTORY), ["route_id", "block"]
-        else:
-            rows, group = self._rows.withColumn("is_own", F.col("position") >= 0), ["route_id"]
-        series = Window.partitionBy(*group).orderBy("position")
+        events = self._after_earlier(self._events.withColumn("position", F.lit(0)))
+        rows, series = self.timeline.trailing(events, MAX_HISTORY, distinct=self._has_copies)
         before = series.rowsBetween(Window.unboundedPreceding, -1)
 
         def expired(name: str) -> Column:
@@ -77,24 +66,47 @@ class DelaySeries:
             **{name: F.col(name) - F.zeroifnull(expired(name)) for name in sums},
         }
         totals = rows.withColumns({name: F.sum(value).over(before) for name, value in sums.items()})
-        return totals.withColumns(figures).where("is_own").drop("is_own", "block")
+        own = totals.withColumns(figures).where(F.col("is_own") & (F.col("position") >= 0))
+        return own.select(*self._events.columns, *figures)
 
     def apply(self, kernel: BlockKernel, *results: str, lookback: int = MAX_HISTORY, size: int = 2048) -> DataFrame:
-        """The events with the double columns ``results``, which ``kernel`` computes a block at a time. NaN is null."""
-        columns = self._rows.columns
+        """The events with their ``position`` from 0, and with the double columns ``results``, in which NaN is null.
+
+        ``kernel`` computes the results for a block of ``size`` events at a time, and sees ``lookback`` more before it.
+        """
+        numbered = self.timeline.scan(self._events, distinct=self._has_copies, position=total_before(F.lit(1)))
+        columns, schema = numbered.columns, struct(numbered.schema.toNullable(), **dict.fromkeys(results, DOUBLE))
+        arrow_schema = to_arrow_schema(schema)
 
         def run(block: pa.Table) -> pa.Table:
             block = block.sort_by("position")
             own = block.filter(block["is_own"]).select(columns)
             delays, positions = block["arrival_delay"].to_numpy().astype(float), block["position"].to_numpy()
-            for name, values in zip(results, kernel(delays, positions, len(block) - len(own)), strict=True):
-                own = own.append_column(name, pa.array(values, pa.float64(), from_pandas=True))
-            return own
+            added = (pa.array(values, from_pandas=True) for values in kernel(delays, positions, len(block) - len(own)))
+            return pa.table([*own.columns, *added], schema=arrow_schema)
+
+        own_block, last_to_look_back = F.floor(F.col("position") / size), F.floor((F.col("position") + lookback) / size)
+        return (
+            self._after_earlier(numbered)
+            .withColumn("block", F.explode(F.sequence(own_block, last_to_look_back)))
+            .where(F.col("block") >= 0)
+            .withColumn("is_own", F.col("block") == own_block)
+            # A fixed number of tasks, because adaptive execution would merge these few but costly bytes into too few.
+            .repartition(task_count(numbered.sparkSession), "route_id", "block")
+            .groupBy("route_id", "block")
+            .applyInArrow(run, schema)
+        )
 
-        # A fixed number of tasks, because adaptive execution would merge these few but costly bytes into too few.
-        blocks = self._blocks(size, lookback).repartition(task_count(self._rows.sparkSession), "route_id", "block")
-        schema = struct(**{field.name: field.dataType for field in self._rows.schema}, **dict.fromkeys(results, DOUBLE))
-        return blocks.groupBy("route_id", "block").applyInArrow(run, schema)
+    def _after_earlier(self, events: DataFrame) -> DataFrame:
+        if self._earlier is None:
+            return events
+        delays = self._earlier.select("*", F.posexplode("history").alias("stop_index", "arrival_delay"))
+        places = {
+            "ingest_ts": F.timestamp_micros(F.lit(_LONG_AGO)),
+            "record_id": F.lit(0),
+            "position": F.col("stop_index") - F.size("history"),
+        }
+        return events.unionByName(delays.withColumns(places).drop("history"), allowMissingColumns=True)
 
 
 def history_summaries(updates: DataFrame) -> DataFrame:
@@ -113,20 +125,25 @@ def history_summaries(updates: DataFrame) -> DataFrame:
     )
 
 
-def newest_delays(events: DataFrame, count: int) -> DataFrame:
-    """Per route, the last ``count`` delays of unique events as ``history``, oldest first, and the last event's id."""
-    newest = top_per_key(events, ["route_id"], [F.desc(name) for name in STOP_ORDER], count)
-    return newest.groupBy("route_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "arrival_delay")), asc=False)["arrival_delay"].alias("history"),
-        *(F.min_by(name, "place").alias(name) for name in ("record_id", "stop_index")),
-    )
+def _as_histories(tails: DataFrame) -> DataFrame:
+    """Per route, the delays of its few newest events as ``history``, oldest first, and the ids of the last one."""
+    ordered = F.sort_array(F.collect_list(F.struct(*STOP_ORDER, "arrival_delay")))
+    ids = (F.element_at(ordered, -1)[name].alias(name) for name in ("record_id", "stop_index"))
+    return tails.groupBy("route_id").agg(ordered["arrival_delay"].alias("history"), *ids)
+
+
+def newest_delays(updates: DataFrame, count: int) -> DataFrame:
+    """Each route's ``history`` of the delays of its last ``count`` distinct stop updates, and the last one's ids."""
+    events = delay_events(updates)
+    return _as_histories(Timeline(events, ["route_id"], STOP_ORDER).newest(events, count))
 
 
 def extend_histories(histories: DataFrame, events: DataFrame) -> DataFrame:
     """Each route's kept ``history`` and count of ``observations`` after further unique events."""
     events = events.select(*STOP_ORDER, "route_id", "arrival_delay")
     counts = events.groupBy("route_id").agg(F.count("*").alias("observations"))
-    added = newest_delays(events, KEPT_DELAYS).join(counts, "route_id")
+    tails = top_per_key(events, ["route_id"], [F.desc(name) for name in STOP_ORDER], KEPT_DELAYS)
+    added = _as_histories(tails).join(counts, "route_id")
     delays = F.concat(*(F.coalesce(f"{side}.history", F.array()) for side in ("old", "new")))
     return (
         histories.alias("old")

@@ -14,7 +14,7 @@ from trackside.functions import arima, arma_orders
 from trackside.functions.columns import has_text
 from trackside.functions.times import utc_hour
 from trackside.operators.calls import PLAUSIBLE_DELAY, latest_per_call
-from trackside.operators.history import MAX_HISTORY, MIN_HISTORY, delay_events, newest_delays
+from trackside.operators.history import MAX_HISTORY, MIN_HISTORY, newest_delays
 from trackside.schemas import CALL, DOUBLE, STOP_ORDER, struct
 from trackside.session import materialize, task_count
 
@@ -29,7 +29,7 @@ _HALF_TRUST_CALLS = 10
 
 
 def _route_histories(updates: DataFrame) -> DataFrame:
-    histories = newest_delays(delay_events(updates).distinct(), MAX_HISTORY).select("route_id", "history")
+    histories = newest_delays(updates, MAX_HISTORY).select("route_id", "history")
     return histories.where(F.size("history") >= MIN_HISTORY)
 
 
@@ -136,5 +136,5 @@ def cluster_stops(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    model = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-3, seed=0).fit(points)
+    model = KMeans(k=clusters, predictionCol="cluster_id", solver="row", maxIter=100, tol=1e-3, seed=0).fit(points)
     return model.transform(points).drop("features")

@@ -117,7 +117,7 @@ def stalls(positions: DataFrame, min_seconds: int = STALL_SECONDS) -> DataFrame:
     reports = positions.where(has_text(*CALL)).select(*CALL, *RECORD_ORDER)
     return (
         Timeline(reports, RUN, RECORD_ORDER)
-        .stretches(reports.distinct(), F.col("stop_id"), lambda before, now: before != now)
+        .stretches(reports, F.col("stop_id"), lambda before, now: before != now, distinct=True)
         .groupBy(*CALL, "stretch")
         .agg(
             F.min_by("record_id", F.struct(*RECORD_ORDER)).alias("first_record_id"),
@@ -142,7 +142,7 @@ def transitions(reports: DataFrame, latest: DataFrame) -> DataFrame:
     """
     rows = _after(latest, reports)
     timeline, state = Timeline(rows, RUN, STREAM_ORDER), F.struct("stop_id", "current_status")
-    changes = timeline.scan(rows.distinct(), before=previous(state)).where(~state.eqNullSafe(F.col("before")))
+    changes = timeline.scan(rows, distinct=True, before=previous(state)).where(~state.eqNullSafe(F.col("before")))
     return timeline.scan(changes, previous_since=previous(F.col("ingest_ts"))).withColumns(
         {"previous_stop_id": F.col("before.stop_id"), "previous_status": F.col("before.current_status")}
     )
@@ -157,7 +157,7 @@ def with_lateness(positions: DataFrame, clocks: DataFrame) -> DataFrame:
     time, measured = F.col("event_timestamp"), F.col("measured")
     believable = has_text(*RUN) & time.between(1, F.unix_seconds("ingest_ts") + CLOCK_TOLERANCE)
     rows = _after(clocks, positions.withColumn("measured", F.when(believable, time)))
-    scanned = Timeline(rows, RUN, STREAM_ORDER).scan(rows.distinct(), newest=greatest_before(measured))
+    scanned = Timeline(rows, RUN, STREAM_ORDER).scan(rows, distinct=True, newest=greatest_before(measured))
     return scanned.withColumn("seconds_behind", F.when(measured < F.col("newest"), F.col("newest") - measured))
 
 

@@ -2,14 +2,16 @@
 
 A window partitioned by route or trip sorts each key in a single task. A ``Timeline`` first samples the rows, and cuts
 every key that is too large for one task into consecutive slices. Windows then run per slice, and each slice is told
-what the slices before it added up to. Only the speed depends on the sample; the results are those of a plain window.
+what it needs of those before it. Only the speed depends on the sample; the results are those of a plain window.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackside.schemas import INSTANT
@@ -20,7 +22,7 @@ MIN_SLICE_ROWS = "spark.trackside.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
-# Bounds the collected sample and the broadcast of one row per slice, however large the input is.
+# Bounds the collected sample and everything that is kept per slice, however large the input is.
 _MAX_SLICES = 16_384
 _SLICE = "_slice"
 
@@ -55,95 +57,126 @@ def total_before(value: Column) -> Running:
 class Timeline:
     """The order of the rows within each key, by non-null integer or timestamp columns.
 
-    Making one reads the key and order columns of ``rows`` twice, so pass rows that are cheap to compute. It can then
-    scan any DataFrame that has these columns, and is balanced for every subset or summary of the sampled rows. Rows
-    that tie in the whole order stay in one slice, so remove or aggregate copies before a scan.
+    Making one counts and samples ``rows``, so pass rows that are cheap to compute. It then works on any DataFrame that
+    has the key and order columns, shuffles it once, and is balanced for every subset or summary of the sampled rows.
+
+    With ``distinct``, rows that tie in key and order are taken for copies and count once. They are dropped after the
+    sort, which needs no shuffle of its own. Only if the sample shows that one row has enough copies to overload a task,
+    which ``has_heavy_ties`` tells, are they removed beforehand.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._key_hash = F.xxhash64(*keys)
-        self._numbers = [F.unix_micros(name) if rows.schema[name].dataType == INSTANT else name for name in order]
-        self._cuts = self._sample_cuts(rows)
-
-    @property
-    def is_sliced(self) -> bool:
-        """Whether any key is too large for one task."""
-        return bool(self._cuts)
-
-    def scan(self, rows: DataFrame, *, reverse: bool = False, **figures: Running) -> DataFrame:
+        numbers = (F.unix_micros(name) if rows.schema[name].dataType == INSTANT else F.col(name) for name in order)
+        self._point = [F.xxhash64(*keys), *numbers]
+        sample, step = _sample(rows.select(*self._point))
+        # The points (key hash, *order) at which a hot key's next slice begins.
+        self._cuts = sorted({cut for _, points in groupby(sample, itemgetter(0)) for cut in [*points][step:-step:step]})
+        self._group = [*keys, _SLICE] if self._cuts else self._keys
+        self.has_heavy_ties = max(Counter(sample).values(), default=0) > step
+
+    def scan(self, rows: DataFrame, *, distinct: bool = False, reverse: bool = False, **figures: Running) -> DataFrame:
         """Add one column per figure. With ``reverse``, the figures describe the rows after the current one."""
-        if not self.is_sliced:
-            return self._scan_keys(rows, figures, reverse)
-        return self._scan_slices(self._with_slice(rows), figures, reverse).drop(_SLICE)
+        return self._scan(self._placed(rows, distinct), figures, reverse).drop(_SLICE)
 
-    def stretches(self, rows: DataFrame, value: Column, breaks: Callable[[Column, Column], Column]) -> DataFrame:
+    def stretches(
+        self, rows: DataFrame, value: Column, breaks: Callable[[Column, Column], Column], *, distinct: bool = False
+    ) -> DataFrame:
         """Number each key's stretches of consecutive rows from 1, in the column ``stretch``.
 
         A new one begins where ``breaks(value of the row before, value)`` holds. The value must not be null.
         """
-        scan, rows = (self._scan_slices, self._with_slice(rows)) if self.is_sliced else (self._scan_keys, rows)
-        begins = F.when(breaks(F.col("_before"), value), 1).otherwise(0)
-        marked = scan(rows, {"_before": previous(value)}).withColumn("_begins", begins)
-        counted = scan(marked, {"stretch": total_before(F.col("_begins"))})
+        compared = self._scan(self._placed(rows, distinct), {"_before": previous(value)})
+        marked = compared.withColumn("_begins", F.when(breaks(F.col("_before"), value), 1).otherwise(0))
+        counted = self._scan(marked, {"stretch": total_before(F.col("_begins"))})
         return counted.withColumn("stretch", F.col("stretch") + F.col("_begins") + 1).drop("_before", "_begins", _SLICE)
 
-    def _sample_cuts(self, rows: DataFrame) -> list[tuple[int, ...]]:
-        """The sorted points ``(key hash, *order)`` at which a hot key's next slice begins."""
-        conf = rows.sparkSession.conf
-        slices = min(_SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS)), _MAX_SLICES)
-        count = rows.count()
-        slice_rows = max(count / slices, int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))))
-        if count < 2 * slice_rows:
-            return []
-        step = min(_SAMPLES_PER_SLICE, int(slice_rows))
-        points = defaultdict(list)
-        for point in rows.sample(step / slice_rows, seed=0).select(self._key_hash, *self._numbers).collect():
-            points[point[0]].append(tuple(point))
-        return sorted({cut for of_key in points.values() for cut in sorted(of_key)[step:-step:step]})
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Find the slice of each row of a hot key by binary search. The rows of all other keys get null."""
+    def trailing(self, rows: DataFrame, depth: int, *, distinct: bool = False) -> tuple[DataFrame, WindowSpec]:
+        """The rows, and a window over them in which each sees at least the ``depth`` rows before it.
+
+        Slices are led by copies of the rows before them. These have ``is_own`` false: filter on it after the window.
+        """
+        placed = self._placed(rows.withColumn("is_own", F.lit(True)), distinct, lookback=depth)
+        return placed, self._window(self._group)
+
+    def newest(self, rows: DataFrame, count: int) -> DataFrame:
+        """Each key's last ``count`` distinct rows. Up to 1,000 of them are picked out before the shuffle."""
+        return self._tails(rows.distinct() if self.has_heavy_ties else rows, self._keys, count)
+
+    def _window(self, group: Sequence[str], reverse: bool = False, order: Sequence[str] = ()) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy(*map(F.desc if reverse else F.asc, order or self._order))
+
+    def _tails(self, rows: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+        ranked = rows.withColumn("_age", F.dense_rank().over(self._window(group, reverse=True)))
+        return ranked.where(F.col("_age") <= count).drop("_age").distinct()
+
+    def _placed(self, rows: DataFrame, distinct: bool, lookback: int = 0) -> DataFrame:
+        if distinct and self.has_heavy_ties:
+            rows, distinct = rows.distinct(), False
+        if self._cuts:
+            rows = rows.withColumn(_SLICE, self._slice())
+            if lookback:
+                rows = rows.unionByName(self._lead_ins(rows, lookback))
+        if distinct:
+            window = self._window(self._group)
+            is_first_copy = F.rank().over(window) == F.row_number().over(window)
+            rows = rows.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy").drop("_is_first_copy")
+        return rows
+
+    def _slice(self) -> Column:
+        """For the rows of hot keys, the number of cuts that they have passed, by binary search. For others, null."""
         cuts = F.expr(f"array({', '.join(f'array{cut}' for cut in self._cuts)})").cast("array<array<long>>")
-        point = F.array(self._key_hash, *self._numbers)
         strides = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
 
         def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
+            return F.when(F.get(cuts, passed + stride - 1) <= F.array(*self._point), passed + stride).otherwise(passed)
 
-        is_hot = self._key_hash.isin(sorted({cut[0] for cut in self._cuts}))
-        return rows.withColumn(_SLICE, F.when(is_hot, F.aggregate(strides, F.lit(0), advance)))
+        is_hot = self._point[0].isin(sorted({cut[0] for cut in self._cuts}))
+        return F.when(is_hot, F.aggregate(strides, F.lit(0), advance))
 
-    def _scan_keys(self, rows: DataFrame, figures: dict[str, Running], reverse: bool = False) -> DataFrame:
-        within = _earlier_rows(self._keys, self._order, reverse)
-        return rows.withColumns(
-            {name: run.combine(run.aggregate(run.value).over(within), F.lit(None)) for name, run in figures.items()}
+    def _lead_ins(self, rows: DataFrame, depth: int) -> DataFrame:
+        """The last rows of each slice, copied into every slice that begins within ``depth`` rows of them."""
+        own, along = F.col(_SLICE), self._window(self._keys)
+        return (
+            self._tails(rows.where(own.isNotNull()), self._group, depth)
+            .withColumn("_opens", F.when(own != F.lag(own).over(along), own))
+            .withColumn("_opening", F.collect_list("_opens").over(along.rowsBetween(1, depth)))
+            .withColumns({_SLICE: F.explode("_opening"), "is_own": F.lit(False)})
+            .drop("_opens", "_opening")
         )
 
-    def _scan_slices(self, rows: DataFrame, figures: dict[str, Running], reverse: bool = False) -> DataFrame:
-        group = [*self._keys, _SLICE]
-        within, across = _earlier_rows(group, self._order, reverse), _earlier_rows(self._keys, [_SLICE], reverse)
-
-        def whole_slice(run: Running) -> Column:
+    def _scan(self, rows: DataFrame, figures: dict[str, Running], reverse: bool = False) -> DataFrame:
+        within = self._window(self._group, reverse).rowsBetween(Window.unboundedPreceding, -1)
+        scanned = rows.withColumns({name: run.aggregate(run.value).over(within) for name, run in figures.items()})
+        carried = dict.fromkeys(figures, F.lit(None))
+        if self._cuts:
+            per_slice = F.broadcast(self._carried(rows, figures, reverse))
+            scanned = scanned.join(per_slice, F.struct(*self._group) == F.col("_group"), "left")
+            carried = F.col("_carried")
+        combined = {name: run.combine(F.col(name), carried[name]) for name, run in figures.items()}
+        return scanned.withColumns(combined).drop("_group", "_carried")
+
+    def _carried(self, rows: DataFrame, figures: dict[str, Running], reverse: bool) -> DataFrame:
+        """One row per slice, with the figures over all the slices of its key before it."""
+
+        def of_whole_slice(run: Running) -> Column:
             if run.aggregate is not _last:
                 return run.aggregate(run.value)
             return (F.min_by if reverse else F.max_by)(run.value, F.when(run.value.isNotNull(), F.struct(*self._order)))
 
-        summaries = (
-            rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*group)
-            .agg(*(whole_slice(run).alias(name) for name, run in figures.items()))
-        )
+        slices = rows.where(F.col(_SLICE).isNotNull()).groupBy(*self._group)
+        summaries = slices.agg(*(of_whole_slice(run).alias(name) for name, run in figures.items()))
+        across = self._window(self._keys, reverse, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
         earlier = F.struct(*(run.aggregate(F.col(name)).over(across).alias(name) for name, run in figures.items()))
-        carried = summaries.select(F.struct(*group).alias("_group"), earlier.alias("_carried"))
-        return (
-            rows.withColumns({name: run.aggregate(run.value).over(within) for name, run in figures.items()})
-            .join(F.broadcast(carried), F.struct(*group) == F.col("_group"), "left")
-            .withColumns({name: run.combine(F.col(name), F.col("_carried")[name]) for name, run in figures.items()})
-            .drop("_group", "_carried")
-        )
-
-
-def _earlier_rows(keys: Sequence[str], order: Sequence[str], reverse: bool):
-    direction = F.desc if reverse else F.asc
-    return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return summaries.select(F.struct(*self._group).alias("_group"), earlier.alias("_carried"))
+
+
+def _sample(points: DataFrame) -> tuple[list[tuple[int, ...]], int]:
+    """A sorted sample of the points, and how many of them stand for one slice. Empty if no key can need two."""
+    conf = points.sparkSession.conf
+    slices = min(_SLICES_PER_PARTITION * int(conf.get(SHUFFLE_PARTITIONS)), _MAX_SLICES)
+    count = points.count()
+    slice_rows = max(count // slices, int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))))
+    step = min(_SAMPLES_PER_SLICE, slice_rows)
+    sample = points.sample(step / slice_rows, seed=0).collect() if count >= 2 * slice_rows else []
+    return sorted(map(tuple, sample)), step

@@ -17,8 +17,8 @@ from trackside.schemas import RECORD_ORDER, STOP_ORDER, TRIP_TRACKING
 MATCH_SECONDS = 600
 MATCH_KEY = ("trip_id", "stop_id")
 DELAYS = ("arrival_delay", "departure_delay")
+POSITION_DETAILS = ("route_id", "start_date", "current_stop_sequence", "current_status", "event_timestamp")
 
-_POSITION_DETAILS = ("route_id", "start_date", "current_stop_sequence", "current_status", "event_timestamp")
 _HOT_TRIP_SALTS = 8
 
 
@@ -35,7 +35,7 @@ def track_trips(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[st
     reach, is_hot = seconds(MATCH_SECONDS), F.col("trip_id").isin(*hot_trips)
     first_period = period_number(F.col("ingest_ts") - reach, 2 * MATCH_SECONDS)
     position = (
-        with_defaults(positions, *MATCH_KEY, "ingest_ts", *_POSITION_DETAILS)
+        with_defaults(positions, *MATCH_KEY, "ingest_ts", *POSITION_DETAILS)
         .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
         .withColumn("salt", F.explode(F.when(is_hot, F.lit(list(range(_HOT_TRIP_SALTS)))).otherwise(F.lit([0]))))
     )
@@ -50,8 +50,9 @@ def track_trips(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[st
         *_equal("position", "update", *MATCH_KEY, "period", "salt"),
         F.col("position.ingest_ts").between(updated_at - reach, updated_at + reach),
     ]
-    pairs = position.alias("position").join(update.alias("update"), matches).select("position.*", *DELAYS)
-    return pairs.withColumnRenamed("stop_id", "current_stop_id").select(*TRIP_TRACKING.names)
+    # Neither side is ever broadcast: their size on disk says little about that of the exploded rows.
+    pairs = position.alias("position").hint("merge").join(update.alias("update"), matches)
+    return pairs.select("position.*", *DELAYS).withColumnRenamed("stop_id", "current_stop_id").select(TRIP_TRACKING.names)
 
 
 def update_spans(updates: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def current_delays(positions: DataFrame, updates: DataFrame) -> DataFrame:
     update = F.when(F.col("is_position") == 0, F.struct(*RECORD_ORDER, *DELAYS))
     recent = F.when(F.col("newest.ingest_ts") >= F.col("ingest_ts") - seconds(MATCH_SECONDS), F.col("newest"))
     return (
-        timeline.scan(events.distinct(), newest=previous(update))
+        timeline.scan(events, distinct=True, newest=previous(update))
         .where(F.col("is_position") == 1)
         .select(
             "record_id",
@@ -106,23 +107,26 @@ def match_coverage(positions: DataFrame, updates: DataFrame) -> DataFrame:
     They are counted twice: among the updates of any service day, and among those of its own.
     """
     position = (*MATCH_KEY, "start_date", "ingest_ts", "route_id")
-    edge, copies, any_day = F.col("edge"), F.col("copies"), F.col("day").isNull()
+    edge, copies, order = F.col("edge"), F.col("copies"), ("at", "edge")
     windows = with_defaults(positions, *position).withColumn("edge", F.explode(F.lit([-1, 1])))
     arrivals = with_defaults(updates, *MATCH_KEY, "start_date", "ingest_ts").withColumn("edge", F.lit(0))
-    events = windows.unionByName(arrivals, allowMissingColumns=True).select(
-        "*",
-        (F.col("ingest_ts") + seconds(MATCH_SECONDS) * edge).alias("at"),
-        F.explode(F.array(F.lit(None), "start_date")).alias("day"),
-    )
-    counted = Timeline(events, (*MATCH_KEY, "day"), ("at", "edge")).scan(
-        events.groupBy(*events.columns).agg(F.count("*").alias("copies")),
-        updates=total_before(F.when(edge == 0, copies)),
-    )
-    signed = edge * F.col("updates")
+    events = windows.unionByName(arrivals, allowMissingColumns=True)
+    events = events.withColumn("at", F.col("ingest_ts") + seconds(MATCH_SECONDS) * edge)
+    any_day, own_day = Timeline(events, MATCH_KEY, order), Timeline(events, (*MATCH_KEY, "start_date"), order)
+    if any_day.has_heavy_ties:
+        weighted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    else:
+        weighted = events.withColumn("copies", F.lit(1))
+
+    def between_edges(name: str) -> Column:
+        return (F.max(name) - F.min(name)).alias(name)
+
+    updates_so_far = total_before(F.when(edge == 0, copies))
     matches = (
-        counted.where(edge != 0)
-        .groupBy(*position, "copies")
-        .agg(F.sum(F.when(any_day, signed)).alias("matches"), F.sum(F.when(~any_day, signed)).alias("same_day"))
+        own_day.scan(any_day.scan(weighted, matches=updates_so_far), same_day=updates_so_far)
+        .where(edge != 0)
+        .groupBy(*position)
+        .agg(F.sum(F.when(edge == 1, copies)).alias("copies"), between_edges("matches"), between_edges("same_day"))
     )
     return matches.groupBy("route_id").agg(
         F.sum(copies).alias("positions"),

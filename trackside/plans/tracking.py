@@ -1,8 +1,9 @@
 """Queries that match positions with stop updates: the tracking table and the live board."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from trackside.functions.columns import with_defaults
 from trackside.jobs.backfill import backfill_tracking
@@ -12,21 +13,30 @@ from trackside.session import work_folder
 from trackside.sources.streams import replay_path
 from trackside.sources.tables import open_table, read_flat_tables, read_input
 from trackside.streaming.runner import wait_for
-from trackside.streaming.tracking import UntrackedPositions, start_trip_tracking
+from trackside.streaming.tracking import UntrackedPositions, start_trip_tracking, start_watermarked_tracking
 
 # The moment that reports describe unless they are given another: 2025-03-06 18:00 UTC.
 REPORT_TIME = 1741284000
 WATCHED_ROUTES = ("X1", "A2", "B3", "C4")
 
 
-def trip_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both topics through the ten-minute join into the tracking table, and return that table."""
+def _streamed_pairs(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> DataFrame:
     folder = work_folder(spark, "tracking")
     vehicles, updates = replay_path(spark, data_dir, "vehicle_topic"), replay_path(spark, data_dir, "update_topic")
-    wait_for(start_trip_tracking(spark, vehicles, updates, folder, f"{folder}/progress"))
+    wait_for(start(spark, vehicles, updates, folder, f"{folder}/progress"))
     return open_table(spark, folder, "trip_tracking").read()
 
 
+def trip_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both topics through the ten-minute join into the tracking table, and return that table."""
+    return _streamed_pairs(spark, data_dir, start_trip_tracking)
+
+
+def trip_tracking_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table from a watermarked stream-stream join, for topics whose records can be many hours late."""
+    return _streamed_pairs(spark, data_dir, start_watermarked_tracking)
+
+
 def trip_tracking_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the tracking table from the stored flat tables in one batch, and return it."""
     return backfill_tracking(*read_flat_tables(spark, data_dir), work_folder(spark, "tracking-backfill"))

@@ -43,6 +43,11 @@ def struct(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def subset(schema: StructType, *names: str) -> StructType:
+    """The named fields of ``schema``, in the order given."""
+    return StructType([schema[name] for name in names])
+
+
 TRIP = struct(trip_id=TEXT, route_id=TEXT, start_time=TEXT, start_date=TEXT)
 STOP_EVENT = struct(delay=INT, time=LONG)
 STOP_TIME_UPDATE = struct(stop_sequence=INT, stop_id=TEXT, arrival=STOP_EVENT, departure=STOP_EVENT)

@@ -13,18 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from trackside.operators.baselines import score_against_usual, usual_delays
 from trackside.operators.detector import EVENT_DETAILS, score_series
 from trackside.operators.entities import stop_rows
-from trackside.operators.history import FIRST_SCORED_EVENT, DelaySeries, delay_events, extend_histories
-from trackside.schemas import (
-    DOUBLE,
-    FLAG,
-    INT,
-    LONG,
-    ROUTE_HISTORIES,
-    STOP_UPDATES,
-    TEXT,
-    UPDATE_TOPIC,
-    struct,
+from trackside.operators.history import (
+    FIRST_SCORED_EVENT,
+    KEPT_DELAYS,
+    DelaySeries,
+    delay_events,
+    extend_histories,
+    newest_delays,
 )
+from trackside.schemas import DOUBLE, FLAG, INT, LONG, ROUTE_HISTORIES, STOP_UPDATES, TEXT, UPDATE_TOPIC, struct
 from trackside.session import cached
 from trackside.sources.streams import read_stream
 from trackside.sources.versioned import VersionedTable
@@ -50,7 +47,7 @@ def warm_start(stored_updates: DataFrame, progress: str) -> None:
     """Fill a job's histories from stored stop updates, unless it has histories already. They are not observations."""
     histories = _histories(stored_updates.sparkSession, progress)
     if histories.last_load() is None:
-        filled = extend_histories(histories.read(), delay_events(stored_updates).distinct())
+        filled = newest_delays(stored_updates, KEPT_DELAYS)
         histories.write(filled.withColumn("observations", F.lit(0).cast("long")), "stored")
 
 

@@ -23,31 +23,28 @@ from trackside.operators.movements import (
     transitions,
     with_lateness,
 )
-from trackside.schemas import INSTANT, INT, LONG, RECORD_ORDER, RUN, TEXT, VEHICLE_POSITIONS, struct
+from trackside.operators.tracking import POSITION_DETAILS
+from trackside.schemas import INSTANT, INT, LONG, RECORD_ORDER, RUN, TEXT, VEHICLE_POSITIONS, struct, subset
 from trackside.session import cached
 from trackside.sources.streams import read_stream
 from trackside.sources.tables import open_table
 from trackside.sources.versioned import VersionedTable
 from trackside.streaming.runner import start_job
 
-
-def _position_fields(*names: str) -> StructType:
-    return StructType([VEHICLE_POSITIONS[name] for name in names])
-
-
 # Positions that agree in all of these are the same report, however often it is published.
 REPORT = ("id", *RUN, "stop_id", "current_status", "event_timestamp")
-DISTINCT_REPORTS = _position_fields("record_id", "ingest_ts", "id", "trip_id", "route_id", *REPORT[2:])
+DISTINCT_REPORTS = subset(VEHICLE_POSITIONS, "record_id", "ingest_ts", "id", "trip_id", "route_id", *REPORT[2:])
 
-TRIP_STATES = _position_fields(*RUN, *MEASURED_ORDER, "route_id", "stop_id", "current_stop_sequence", "current_status")
+TRIP_STATES = subset(VEHICLE_POSITIONS, "trip_id", *RECORD_ORDER, "stop_id", *POSITION_DETAILS)
 
-_LATEST_TRANSITIONS = _position_fields("record_id", *RUN, "ingest_ts", "stop_id", "current_status")
+_LATEST_TRANSITIONS = subset(VEHICLE_POSITIONS, "record_id", *RUN, "ingest_ts", "stop_id", "current_status")
 TRANSITIONS = struct(_LATEST_TRANSITIONS, previous_stop_id=TEXT, previous_status=INT, previous_since=INSTANT)
 
-_RUN_CLOCKS = struct(_position_fields(*RUN, *RECORD_ORDER), measured=LONG)
+_RUN_CLOCKS = struct(subset(VEHICLE_POSITIONS, *RUN, *RECORD_ORDER), measured=LONG)
 LATE_POSITIONS = struct(VEHICLE_POSITIONS, seconds_behind=LONG)
 
-_OPEN_SESSION_STOPS = struct(_position_fields("trip_id", "stop_id", *RECORD_ORDER), first_ts=INSTANT, positions=LONG)
+_SESSION_REPORTS = subset(VEHICLE_POSITIONS, "trip_id", "stop_id", *RECORD_ORDER)
+_OPEN_SESSION_STOPS = struct(_SESSION_REPORTS, first_ts=INSTANT, positions=LONG)
 SESSIONS = struct(trip_id=TEXT, first_ts=INSTANT, last_ts=INSTANT, positions=LONG, stops=LONG)
 
 
@@ -150,8 +147,7 @@ class TripSessions:
 
     def start(self, source: str, *, continuous: bool = False) -> StreamingQuery:
         """Start on a folder of positions that come in arrival order."""
-        named = read_stream(self._spark, source, VEHICLE_POSITIONS).where(has_text("trip_id"))
-        reports = named.select("trip_id", "stop_id", *RECORD_ORDER)
+        reports = read_stream(self._spark, source, _SESSION_REPORTS).where(has_text("trip_id"))
         self._finished.create()
         return start_job("sessions", reports, self._handle, self._progress, continuous=continuous, state=self._open)
 

@@ -1,14 +1,32 @@
 """Trip tracking on streams: the pairs that match, and the positions that find no match."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.functions.columns import with_defaults
-from trackside.functions.times import seconds
+from trackside.functions.times import HOUR, seconds
 from trackside.operators.entities import rejected_records, stop_rows, vehicle_rows
-from trackside.operators.tracking import MATCH_KEY, MATCH_SECONDS, filter_by_match, track_trips, update_spans
-from trackside.schemas import INSTANT, LONG, STOP_UPDATES, TEXT, UPDATE_TOPIC, VEHICLE_POSITIONS, VEHICLE_TOPIC, struct
+from trackside.operators.tracking import (
+    DELAYS,
+    MATCH_KEY,
+    MATCH_SECONDS,
+    POSITION_DETAILS,
+    filter_by_match,
+    track_trips,
+    update_spans,
+)
+from trackside.schemas import (
+    INSTANT,
+    LONG,
+    RECORD_ORDER,
+    STOP_UPDATES,
+    UPDATE_TOPIC,
+    VEHICLE_POSITIONS,
+    VEHICLE_TOPIC,
+    struct,
+    subset,
+)
 from trackside.session import cached
 from trackside.sources.streams import read_stream
 from trackside.sources.tables import open_table
@@ -16,11 +34,26 @@ from trackside.sources.versioned import VersionedTable
 from trackside.streaming.ingest import JobOutput, decoded_stream
 from trackside.streaming.runner import start_job
 
-# Twice the longest that a record has been seen to take from its ingest time into the log.
-DEFAULT_LATENESS = "1 hour"
+# How many seconds out of order a record may be: twice the longest that one has been seen to take to reach the log.
+DEFAULT_LATENESS = HOUR
 
-UNTRACKED = struct(record_id=LONG, ingest_ts=INSTANT, trip_id=TEXT, route_id=TEXT, stop_id=TEXT)
-_SPAN = struct(period=LONG, opens=INSTANT, closes=INSTANT)
+UNTRACKED = subset(VEHICLE_POSITIONS, "record_id", "ingest_ts", "trip_id", "route_id", "stop_id")
+
+# What each job carries: rows of two kinds in one table, so that a single write replaces both.
+_POSITIONS_AND_UPDATES = struct(
+    subset(VEHICLE_POSITIONS, *RECORD_ORDER, *MATCH_KEY, *POSITION_DETAILS), subset(STOP_UPDATES, *DELAYS)
+)
+_POSITIONS_AND_SPANS = struct(UNTRACKED, period=LONG, opens=INSTANT, closes=INSTANT)
+
+
+def _reached(rows: DataFrame, is_position: Column) -> list[Column]:
+    """The newest ``ingest_ts`` among the positions in ``rows``, and among the updates. Null if there are none."""
+    sides = (F.max(F.when(side, F.unix_micros("ingest_ts"))) for side in (is_position, ~is_position))
+    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in rows.agg(*sides).first()]
+
+
+def _is_past(deadline: Column, reached: Column) -> Column:
+    return F.coalesce(deadline < reached, F.lit(False))
 
 
 def start_trip_tracking(
@@ -31,18 +64,57 @@ def start_trip_tracking(
     progress: str,
     *,
     continuous: bool = False,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: int = DEFAULT_LATENESS,
 ) -> StreamingQuery:
     """Append every matching pair from the two topics to ``trip_tracking`` in ``target``.
 
-    A row is forgotten once both topics have moved past its ten minutes by ``lateness``. A record that is further out
-    of order than that finds no partners, and Spark counts it in the job's ``numRowsDroppedByWatermark``.
+    Each micro-batch is joined with itself and with the rows carried from earlier ones, so a pair is found once: when
+    its second row comes. A row is forgotten when the other topic has moved ``lateness`` seconds past its ten minutes.
+    A record that is later still is not dropped, but only finds the partners that have not been forgotten.
+    """
+    output = JobOutput(spark, target, "trip_tracking")
+    carried = VersionedTable(spark, f"{progress}/carried", _POSITIONS_AND_UPDATES)
+    is_position = F.col("arrival_delay").isNull()
+
+    def handle(batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            positions, stops, earlier = vehicle_rows(batch), stop_rows(batch), carried.read()
+            all_stops = stops.unionByName(earlier.where(~is_position), allowMissingColumns=True)
+            pairs = track_trips(positions, all_stops).union(track_trips(earlier.where(is_position), stops))
+            output.append(pairs, batch, load)
+
+            rows = earlier.unionByName(positions, allowMissingColumns=True).unionByName(stops, allowMissingColumns=True)
+            positions_reached, updates_reached = _reached(rows, is_position)
+            partners_reached = F.when(is_position, updates_reached).otherwise(positions_reached)
+            deadline = F.col("ingest_ts") + seconds(MATCH_SECONDS + lateness)
+            carried.write(rows.where(~_is_past(deadline, partners_reached)).hint("rebalance"), load)
+
+    records = decoded_stream(spark, vehicles, VEHICLE_TOPIC).unionByName(
+        decoded_stream(spark, updates, UPDATE_TOPIC), allowMissingColumns=True
+    )
+    return start_job("trip_tracking", records, handle, progress, continuous=continuous, state=carried)
+
+
+def start_watermarked_tracking(
+    spark: SparkSession,
+    vehicles: str,
+    updates: str,
+    target: str,
+    progress: str,
+    *,
+    continuous: bool = False,
+    lateness: int = DEFAULT_LATENESS,
+) -> StreamingQuery:
+    """Like ``start_trip_tracking``, but as a stream-stream join whose rows wait in Spark's state store.
+
+    A batch then never touches rows that it does not match, which suits a ``lateness`` of many hours. In return, each
+    row costs far more, and a record behind the watermark is dropped and counted in ``numRowsDroppedByWatermark``.
     """
     vehicle_records = decoded_stream(spark, vehicles, VEHICLE_TOPIC)
     update_records = decoded_stream(spark, updates, UPDATE_TOPIC)
     pairs = track_trips(
-        vehicle_rows(vehicle_records).withWatermark("ingest_ts", lateness),
-        stop_rows(update_records).withWatermark("ingest_ts", lateness),
+        vehicle_rows(vehicle_records).withWatermark("ingest_ts", f"{lateness} seconds"),
+        stop_rows(update_records).withWatermark("ingest_ts", f"{lateness} seconds"),
     )
     rejects = rejected_records(vehicle_records).union(rejected_records(update_records))
     output = JobOutput(spark, target, "trip_tracking")
@@ -52,7 +124,7 @@ def start_trip_tracking(
             output.append(batch.where(F.col("reason").isNull()), batch, load)
 
     both = pairs.unionByName(rejects, allowMissingColumns=True)
-    return start_job("trip_tracking", both, store, progress, continuous=continuous)
+    return start_job("watermarked_tracking", both, store, progress, continuous=continuous)
 
 
 class UntrackedPositions:
@@ -65,7 +137,7 @@ class UntrackedPositions:
     def __init__(self, spark: SparkSession, target: str, progress: str):
         self._spark, self._progress = spark, progress
         self._settled = open_table(spark, target, "untracked_positions", UNTRACKED)
-        self._carried = VersionedTable(spark, f"{progress}/carried", struct(UNTRACKED, _SPAN))
+        self._carried = VersionedTable(spark, f"{progress}/carried", _POSITIONS_AND_SPANS)
 
     def start(self, positions: str, updates: str, *, continuous: bool = False) -> StreamingQuery:
         """Start on the folders of the two tables."""
@@ -81,15 +153,13 @@ class UntrackedPositions:
         return self._settled.read().union(waiting.select(*UNTRACKED.names))
 
     def _handle(self, batch: DataFrame, load: str) -> None:
-        is_position, time, carried = F.col("record_id").isNotNull(), F.col("ingest_ts"), self._carried.read()
-        newest = batch.agg(*(F.max(F.when(side, F.unix_micros(time))) for side in (is_position, ~is_position))).first()
-        positions_reached, updates_reached = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in newest)
-
-        spans = update_spans(batch.where(~is_position))
-        spans = spans.union(carried.where(~is_position).select(*spans.columns))
-        positions = batch.where(is_position).union(carried.where(is_position).select(*UNTRACKED.names))
-        is_settled = F.coalesce(time + seconds(MATCH_SECONDS) < updates_reached, F.lit(False))
-        still_useful = spans.where(F.coalesce(F.col("closes") >= positions_reached, F.lit(True)))
+        is_position, earlier = F.col("record_id").isNotNull(), self._carried.read()
+        positions_reached, updates_reached = _reached(batch, is_position)
+        positions = batch.where(is_position).union(earlier.where(is_position).select(*UNTRACKED.names))
+        new_spans = update_spans(batch.where(~is_position))
+        spans = new_spans.union(earlier.where(~is_position).select(*new_spans.columns))
+        is_settled = _is_past(F.col("ingest_ts") + seconds(MATCH_SECONDS), updates_reached)
+        still_open = spans.where(~_is_past(F.col("closes"), positions_reached))
         with cached(filter_by_match(positions, spans, matched=False)) as unmatched:
             self._settled.append(unmatched.where(is_settled), load)
-            self._carried.write(unmatched.where(~is_settled).unionByName(still_useful, allowMissingColumns=True), load)
+            self._carried.write(unmatched.where(~is_settled).unionByName(still_open, allowMissingColumns=True), load)
