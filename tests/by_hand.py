@@ -56,7 +56,9 @@ def route_series(updates: list[dict]) -> dict[str, list[dict]]:
     """Each route's distinct stop updates in arrival order, with '' for a missing route and 0 for a missing delay."""
     distinct = {(row["ingest_ts"], row["record_id"], row["stop_index"]): row for row in updates}
     ordered = (row for _, row in sorted(distinct.items()))
-    filled = ({**row, "route_id": row.get("route_id") or "", "arrival_delay": row["arrival_delay"] or 0} for row in ordered)
+    filled = (
+        {**row, "route_id": row.get("route_id") or "", "arrival_delay": row["arrival_delay"] or 0} for row in ordered
+    )
     return grouped(filled, "route_id")
 
 
@@ -76,8 +78,12 @@ def chosen_fetches(data_dir: str) -> dict[tuple[int, int], dict | None]:
     """For each poll and listed feed, the fetch that counts, if any."""
     listed = {feed["feed_id"] for feed in load(data_dir, "feed_sources")}
     polls = grouped((row for row in load(data_dir, "feed_fetches") if row["feed_id"] in listed), "poll_id", "feed_id")
-    answers = {poll: [row for row in rows if succeeded(row) and row["attempt"] in (1, 2)] for poll, rows in polls.items()}
-    return {poll: min(rows, key=itemgetter("attempt", "fetch_id"), default=None) for poll, rows in answers.items()}
+
+    def choose(rows: list[dict]) -> dict | None:
+        answers = (row for row in rows if succeeded(row) and row["attempt"] in (1, 2))
+        return min(answers, key=itemgetter("attempt", "fetch_id"), default=None)
+
+    return {poll: choose(rows) for poll, rows in polls.items()}
 
 
 def published(data_dir: str) -> list[dict]:

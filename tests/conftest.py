@@ -8,7 +8,10 @@ from tests.running import AS_IF_HUGE, SETTINGS_FOR_TABLES
 from trackside.session import build_session, configured
 
 # Tests run thousands of tiny jobs, whose time goes into compiling code and forking a process for every file written.
-_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xms2g -Djdk.lang.Process.launchMechanism=vfork"
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    " -Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")

@@ -109,7 +109,8 @@ class _Dice(random.Random):
 
     def moment(self) -> float:
         """Mostly on a coarse grid, so that ties and gaps of exactly ten minutes are common; spread over three days."""
-        return self.choice([-2 * 86400, -17.5 * 3600, 0, 0]) + 60 * self.randrange(70) + self.mostly(0, 1e-6, -1e-6, 0.5)
+        day = self.choice([-2 * 86400, -17.5 * 3600, 0, 0])
+        return day + 60 * self.randrange(70) + self.mostly(0, 1e-6, -1e-6, 0.5)
 
     def trip(self) -> dict:
         return {
@@ -169,7 +170,7 @@ class _Dice(random.Random):
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """All input tables. They keep only what every table promises: ids and arrival times, and that equal ids are copies."""
+    """All input tables. Only two things hold: ids and arrival times are never null, and equal ids mean copies."""
     dice = _Dice(seed)
 
     def arrivals(count: int):

@@ -15,7 +15,7 @@ SETTINGS_FOR_TABLES = {"sample": {}, "awkward": AS_IF_HUGE}
 
 
 def run_side_by_side(spark, queries: Iterable[Callable], data_dir: str, settings: Mapping) -> dict[Callable, Future]:
-    """The rows or the error of each query. On small tables a query keeps barely one core busy, so several run at once."""
+    """The rows or the error of each query. On small tables one keeps barely a core busy, so several run at once."""
 
     def run(query: Callable) -> list[dict]:
         session = spark.newSession()

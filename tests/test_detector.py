@@ -22,7 +22,8 @@ def by_event(result):
 
 
 def series_of(spark, delays):
-    return frame(spark, "stop_updates", [update(key, key, arrival_delay=int(delay)) for key, delay in enumerate(delays)])
+    updates = [update(key, key, arrival_delay=int(delay)) for key, delay in enumerate(delays)]
+    return frame(spark, "stop_updates", updates)
 
 
 def assert_scored_like_the_likeliest_fit(result, updates):
@@ -41,7 +42,8 @@ def assert_scored_like_the_likeliest_fit(result, updates):
         elif place % 12 == 0 or score["is_anomaly"]:
             _, forecast, sigma = by_hand.likeliest_arima(history)
             is_anomaly = abs(event["arrival_delay"] - forecast) > 3 * sigma
-            agreements.append(abs(score["predicted_delay"] - forecast) <= sigma / 10 and score["is_anomaly"] == is_anomaly)
+            is_close = abs(score["predicted_delay"] - forecast) <= sigma / 10
+            agreements.append(is_close and score["is_anomaly"] == is_anomaly)
     assert not scores
     assert fmean(agreements) > 0.9
 
@@ -99,7 +101,7 @@ def test_dashboard_ranks_the_written_scores_and_delivers_its_lists(spark, data_d
     def part(name):
         return spark.read.parquet(f"{tmp_path}/page/{name}").drop("load")
 
-    counts = [{"route_id": route, "anomalies": len(rows)} for route, rows in by_hand.grouped(flagged, "route_id").items()]
+    counts = [{"route_id": key, "anomalies": len(rows)} for key, rows in by_hand.grouped(flagged, "route_id").items()]
     assert_same_rows(part("flagged_by_route"), counts)
     assert (part("scored_events").count(), part("flagged_events").count()) == (scored, len(flagged))
 
@@ -133,7 +135,8 @@ def test_periodic_refit_holds_its_coefficients_across_blocks(spark):
 
 def test_backtest(spark, data_dir):
     times = {row["record_id"]: row["ingest_ts"] for row in by_hand.load(data_dir, "feed_entities")}
-    stops = [{**row, "ingest_ts": times[row["record_id"]]} for row in records(database(data_dir).sql(ingest_sql.FLAT_STOPS))]
+    flat = records(database(data_dir).sql(ingest_sql.FLAT_STOPS))
+    stops = [{**row, "ingest_ts": times[row["record_id"]]} for row in flat]
     fitted = by_event(detector.detect_anomalies(frame(spark, "stop_updates", stops)))
     errors = [
         {
@@ -170,7 +173,8 @@ def test_warm_start_puts_stored_delays_before_streamed_ones(spark, data_dir):
 
 def test_scores_against_the_usual_delay(spark, data_dir):
     distinct = {(row["record_id"], row["stop_index"]): row for row in by_hand.load(data_dir, "stop_updates")}
-    known = (row for row in distinct.values() if row["route_id"] and row["stop_id"] and row["arrival_delay"] is not None)
+    placed = (row for row in distinct.values() if row["route_id"] and row["stop_id"])
+    known = (row for row in placed if row["arrival_delay"] is not None)
     stored, expected = by_hand.grouped(known, "route_id", "stop_id"), []
     for event in by_hand.stops_of(by_hand.load(data_dir, "update_topic")):
         if (delay := event["arrival_delay"]) is not None:

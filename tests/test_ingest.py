@@ -25,14 +25,14 @@ def flatten(spark, topic, *entities):
 
 
 def filled(rows, schema):
-    def default(column):
-        return 2 if column.name == "current_status" else {"string": "", "boolean": False}.get(column.dataType.typeName(), 0)
-
-    return [{c.name: default(c) if row.get(c.name) is None else row[c.name] for c in schema} for row in rows]
+    by_type = {column.name: {"string": "", "boolean": False}.get(column.dataType.typeName(), 0) for column in schema}
+    defaults = {name: 2 if name == "current_status" else value for name, value in by_type.items()}
+    return [{name: value if row.get(name) is None else row[name] for name, value in defaults.items()} for row in rows]
 
 
 def test_vehicles_flatten_with_defaults(spark):
-    vehicle = {"trip": TRIP, "stop_id": "Q04N", "current_stop_sequence": 4, "current_status": 0, "timestamp": 1741280000}
+    place = {"stop_id": "Q04N", "current_stop_sequence": 4, "current_status": 0}
+    vehicle = {"trip": TRIP, **place, "timestamp": 1741280000}
     entities = {"id": "a", "is_deleted": True, "vehicle": vehicle}, {"vehicle": {}}, {"id": "c", "trip_update": {}}
     assert flatten(spark, VEHICLE_TOPIC, *entities) == [
         ("a", True, "T7", "Q", "25:10:00", "20250306", "Q04N", 4, 0, 1741280000),
@@ -68,7 +68,8 @@ def test_update_stream_equals_decoding_by_hand(spark, data_dir):
 
 def test_quarantine_equals_decoding_by_hand(spark, data_dir):
     expected = []
-    for topic, name, payload in (VEHICLE_TOPIC, "vehicle_topic", "vehicle"), (UPDATE_TOPIC, "update_topic", "trip_update"):
+    topics = (VEHICLE_TOPIC, "vehicle_topic", "vehicle"), (UPDATE_TOPIC, "update_topic", "trip_update")
+    for topic, name, payload in topics:
         for row in by_hand.load(data_dir, name):
             value = row.pop("value")
             entity = wire_by_hand.decode(value)

@@ -43,6 +43,7 @@ def test_decimals_round_like_python(spark):
 
 
 def test_service_dates_are_gregorian_and_never_fail(spark):
-    invalid = ["00000101", "15000229", "20250229", "20251301", "2025036", "20250306\n", " 20250306", "２0250306", "", None]
+    impossible = "00000101", "15000229", "20250229", "20251301"
+    invalid = *impossible, "2025036", "20250306\n", " 20250306", "２0250306", "", None
     expected = {"00010101": "0001-01-01", "15821010": "1582-10-10", "20240229": "2024-02-29", **dict.fromkeys(invalid)}
     assert_labels(spark, expected, pa.string(), lambda text: times.service_date(text).cast("string"))

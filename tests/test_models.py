@@ -68,7 +68,9 @@ def test_final_delay_model_predicts_every_later_call(spark, data_dir):
 
 def test_final_delay_model_beats_the_feed_on_held_out_calls(spark, sample_dir):
     rows = records(models.final_delay_model(spark, str(Path(sample_dir).with_name("sf0.1"))))
-    model, feed = (fmean(abs(row[key] - row["final_delay"]) for row in rows) for key in ("predicted_delay", "first_delay"))
+    model, feed = (
+        fmean(abs(row[guess] - row["final_delay"]) for row in rows) for guess in ("predicted_delay", "first_delay")
+    )
     assert model < 0.9 * feed
 
 
@@ -110,7 +112,9 @@ def test_fewer_stops_than_clusters(spark, tmp_path):
 
 
 def test_quantiles_are_close_in_rank(spark, data_dir):
-    known = "SELECT coalesce(route_id, ''), list(arrival_delay) FROM stop_updates WHERE arrival_delay NOT NULL GROUP BY 1"
+    known = """
+        SELECT coalesce(route_id, ''), list(arrival_delay) FROM stop_updates
+        WHERE arrival_delay IS NOT NULL GROUP BY 1"""
     routes = dict(database(data_dir).sql(known).fetchall())
     for row in records(service.delay_quantiles_approx(spark, data_dir)):
         delays = np.array(routes.pop(row["route_id"]))
@@ -124,7 +128,8 @@ def test_quantiles_are_close_in_rank(spark, data_dir):
 
 def test_distinct_trips_are_close_at_every_level(spark, data_dir):
     exact = f"""
-        SELECT ['route_day', 'route', '', 'all'][grouping(route, day) + 1], route, day, count(*), count(DISTINCT trip_id)
+        SELECT ['route_day', 'route', '', 'all'][grouping(route, day) + 1], route, day,
+               count(*), count(DISTINCT trip_id)
         FROM (SELECT coalesce(route_id, '') AS route, {INGEST_DATE} AS day, trip_id FROM stop_updates)
         WHERE trip_id <> '' GROUP BY ROLLUP (route, day)"""
     expected = {row[:4]: row[4] for row in database(data_dir).sql(exact).fetchall()}

@@ -19,7 +19,9 @@ def links(data_dir):
 def test_networks(spark, data_dir):
     stops = {row["stop_id"] for row in by_hand.load(data_dir, "stop_updates") if row["stop_id"]}
     pieces = by_hand.components(stops, (link[:2] for link in links(data_dir)))
-    expected = [{"stop_id": key, "component": min(piece), "component_stops": len(piece)} for key, piece in pieces.items()]
+    expected = [
+        {"stop_id": stop, "component": min(piece), "component_stops": len(piece)} for stop, piece in pieces.items()
+    ]
     assert_same_rows(network.stop_network_components(spark, data_dir), expected)
 
 
@@ -36,7 +38,8 @@ def test_travel_times(spark, data_dir):
 
 
 def test_cascades_equal_those_from_all_pairs(spark, data_dir):
-    calls = records(database(data_dir).sql(f"FROM ({last_of_each_call()}) WHERE arrival_delay > 120 AND arrival_time > 0"))
+    late = f"FROM ({last_of_each_call()}) WHERE arrival_delay > 120 AND arrival_time > 0"
+    calls = records(database(data_dir).sql(late))
     calls = [{**call, "run": (call["trip_id"], call["start_date"])} for call in calls]
     first_late = {run: min(row["arrival_time"] for row in rows) for run, rows in by_hand.grouped(calls, "run").items()}
     pairs = (

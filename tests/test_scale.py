@@ -25,7 +25,11 @@ def skewed(request, spark, as_if_huge):
     """Rows with two hot keys, one of them null, and their timeline."""
     dice = random.Random(0)
     rows = [
-        {"key": dice.choice(["hot", None, str(dice.randrange(50))]), "time": time, "value": dice.choice([None, 1, 5, -7])}
+        {
+            "key": dice.choice(["hot", None, str(dice.randrange(50))]),
+            "time": time,
+            "value": dice.choice([None, 1, 5, -7]),
+        }
         for time in range(-1500, 1500)
     ]
     rows += dice.sample(rows, 200) + rows[1000:1001] * request.param
@@ -37,7 +41,8 @@ def skewed(request, spark, as_if_huge):
 
 def test_sliced_figures_equal_plain_windows(skewed):
     (rows, timeline), value = skewed, F.col("value")
-    forward = timeline.scan(rows, distinct=True, last=previous(value), top=greatest_before(value), sum=total_before(value))
+    figures = {"last": previous(value), "top": greatest_before(value), "sum": total_before(value)}
+    forward = timeline.scan(rows, distinct=True, **figures)
     earlier = in_order().rowsBetween(Window.unboundedPreceding, -1)
     expected = {
         "last": F.last(value, ignorenulls=True).over(earlier),

@@ -63,7 +63,8 @@ def test_a_load_touches_only_its_days_and_only_own_replaced_versions_are_removed
 
 
 def test_prediction_loads_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
-    table, loads = CallPredictions(spark, str(tmp_path)), list(loads_by_period(read_input(spark, awkward_dir, "stop_updates"), DAY))
+    table = CallPredictions(spark, str(tmp_path))
+    loads = list(loads_by_period(read_input(spark, awkward_dir, "stop_updates"), DAY))
     assert len(loads) == 3
     for updates, load in [*reversed(loads), loads[1]]:
         table.merge(updates, load)
@@ -131,7 +132,8 @@ def test_rows_that_a_repeated_task_staged_twice_never_reach_the_table(spark, rel
 def test_database_address_and_credentials_come_from_settings(spark):
     url = database_url(spark)
     # The user and password are made up for the test. This database puts each user's tables in a schema of that name.
-    with configured(spark, {f"{JDBC_SETTINGS}url": url, f"{JDBC_SETTINGS}user": "ada", f"{JDBC_SETTINGS}password": "x"}):
+    settings = {"url": url, "user": "ada", "password": "not-a-secret"}
+    with configured(spark, {JDBC_SETTINGS + key: value for key, value in settings.items()}):
         table = DatabaseTable(spark, database_url(spark), "numbers", SCHEMA)
         table.create()
         table.append(rows(spark, ("a", 1)), "first")
@@ -140,13 +142,15 @@ def test_database_address_and_credentials_come_from_settings(spark):
 
 def test_topic_locations(spark, tmp_path):
     kafka = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/vehicle-data")
-    assert (kafka.name, kafka.options) == ("vehicle-data", {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092"})
+    assert kafka.name == "vehicle-data"
+    assert kafka.options == {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092"}
     assert isinstance(open_topic(spark, str(tmp_path)), FileTopic)
 
 
 def test_kafka_messages_get_unique_ids_that_rise_within_a_partition(spark):
-    messages = spark.range(6).selectExpr("int(id % 3) AS partition", "id div 3 AS offset", "now() AS timestamp", "id AS value")
-    assert [row.value for row in from_kafka(messages).dropDuplicates(["record_id"]).sort("record_id").collect()] == [*range(6)]
+    columns = "int(id % 3) AS partition", "id div 3 AS offset", "now() AS timestamp", "id AS value"
+    numbered = from_kafka(spark.range(6).selectExpr(*columns))
+    assert [row.value for row in numbered.dropDuplicates(["record_id"]).sort("record_id").collect()] == [*range(6)]
 
 
 @pytest.mark.usefixtures("as_if_huge")

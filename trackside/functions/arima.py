@@ -43,8 +43,8 @@ class _Profile(NamedTuple):
     def guess_phi(self) -> tuple[np.ndarray, np.ndarray]:
         """A ``phi`` close to the likeliest one, and its deviance.
 
-        Least squares with a free initial state usually finds it. That misses a slow drift, which the free state absorbs,
-        so a ``phi`` that slightly outlasts ``-theta`` is tried as well.
+        Least squares with a free initial state usually finds it. That misses a slow drift, which the free state
+        absorbs, so a ``phi`` that slightly outlasts ``-theta`` is tried as well.
         """
         slope = self.lagged_startup / self.startup_energy
         spread = np.maximum(self.lagged_energy - slope * self.lagged_startup, 1e-6 * self.energy)

@@ -122,7 +122,7 @@ def hourly_levels(events: DataFrame, open_hours: DataFrame) -> DataFrame:
 
 
 def usual_delays(updates: DataFrame) -> DataFrame:
-    """The count and sums of the known delays of each route and stop that has enough of them to judge by."""
+    """The count and sums of the known delays of each route and stop that has enough of them for a baseline."""
     delay = F.col("arrival_delay")
     return (
         updates.where(has_text(*_PLATFORM) & delay.isNotNull())

@@ -56,7 +56,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     edges = materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
     parts = _part_count(edges)
-    stars = materialize(edges.repartitionByRange(parts, "node", "other").mapInArrow(_stars, "node string, other string"))
+    in_parts = edges.repartitionByRange(parts, "node", "other")
+    stars = materialize(in_parts.mapInArrow(_stars, "node string, other string"))
     if parts == 1:
         return stars.withColumnRenamed("other", "label")
 

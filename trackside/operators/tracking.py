@@ -51,8 +51,8 @@ def track_trips(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[st
         F.col("position.ingest_ts").between(updated_at - reach, updated_at + reach),
     ]
     # Neither side is ever broadcast: their size on disk says little about that of the exploded rows.
-    pairs = position.alias("position").hint("merge").join(update.alias("update"), matches)
-    return pairs.select("position.*", *DELAYS).withColumnRenamed("stop_id", "current_stop_id").select(TRIP_TRACKING.names)
+    pairs = position.alias("position").hint("merge").join(update.alias("update"), matches).select("position.*", *DELAYS)
+    return pairs.withColumnRenamed("stop_id", "current_stop_id").select(*TRIP_TRACKING.names)
 
 
 def update_spans(updates: DataFrame) -> DataFrame:

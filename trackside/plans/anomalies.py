@@ -93,7 +93,7 @@ def anomalies_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_event_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The anomaly page's scored events in words, for the rolling mean's scores. Writes the flagged ones to ``folder``."""
+    """The anomaly page's scored events in words, for the rolling mean's scores. The flagged ones go to ``folder``."""
     parts = anomalies_page(_baseline_scores(spark, data_dir))
     export_page({"flagged_events": parts["flagged_events"]}, folder or work_folder(spark, "page"))
     return parts["scored_events"]

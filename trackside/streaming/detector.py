@@ -1,7 +1,7 @@
 """The anomaly detector on streams, and the route histories that it carries from batch to batch.
 
 Spark's keyed state would hand all of a route's rows in a micro-batch to one Python task. The histories are kept in a
-small table instead, and put in front of each batch's events, so a busy route is scored by as many tasks as in a backfill.
+small table instead and put in front of each batch's events, so a busy route is spread out just as in a backfill.
 """
 
 from collections.abc import Callable

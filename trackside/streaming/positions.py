@@ -1,6 +1,6 @@
 """Jobs on the stream of flat vehicle positions. Each takes a folder of Parquet files as its ``source``.
 
-Where a job needs its input in arrival order, that means from one micro-batch to the next; within a batch, the job sorts.
+Where a job needs its input in arrival order, that means from one micro-batch to the next; within a batch, it sorts.
 Copies of a row are then neighbours, so remembering the last record of each key is enough to count them once.
 """
 
@@ -112,9 +112,9 @@ def start_transitions(
 def start_late_diversion(
     spark: SparkSession, source: str, target: str, progress: str, *, continuous: bool = False
 ) -> StreamingQuery:
-    """Append each distinct position to ``late_positions`` if its run had sent a newer one, else to ``timely_positions``.
+    """Split the distinct positions into ``late_positions`` and ``timely_positions``. Needs arrival order.
 
-    Needs arrival order.
+    A position is late if its run had already sent one that was measured after it.
     """
     late = open_table(spark, target, "late_positions", LATE_POSITIONS)
     timely = open_table(spark, target, "timely_positions", VEHICLE_POSITIONS)

@@ -20,6 +20,7 @@ PROGRESS_SECONDS = 10
 _STREAMING = "spark.sql.streaming."
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming."
 _ROCKSDB = f"{_STREAMING_CLASSES}state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = f"{_STREAMING_CLASSES}checkpointing.FileSystemBasedCheckpointFileManager"
 
 _log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def _settings(spark: SparkSession, progress: str) -> dict[str, object]:
         defaults["join.stateFormatVersion"] = "3"
     if Folder(spark, progress).is_mounted():
         # A mounted file system renames atomically and gets checksums anyway. The defaults fork processes for each file.
-        defaults["checkpointFileManagerClass"] = f"{_STREAMING_CLASSES}checkpointing.FileSystemBasedCheckpointFileManager"
+        defaults["checkpointFileManagerClass"] = _PLAIN_RENAMES
         defaults["checkpoint.fileChecksum.enabled"] = "false"
     settings = {_STREAMING + key: spark.conf.get(_STREAMING + key, value) for key, value in defaults.items()}
     return {**settings, SHUFFLE_PARTITIONS: task_count(spark)}
