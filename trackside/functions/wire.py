@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
+from trackside.functions.memory import reuse_freed_memory
 from trackside.schemas import BYTES, ENTITY, INT, SNAPSHOT, STATUSES, struct
 
 # The part of the GTFS-realtime format that the jobs read: each message's fields by number.
@@ -42,6 +43,8 @@ _MESSAGES = {
 _ENUMS = {"Incrementality": (0, 1), "Status": STATUSES}
 _SIGN_BITS = {"uint32": 31, "uint64": 63}
 _LENGTH_PREFIXED = 2
+# A batch of large snapshots is decoded in pieces of about this size, which bounds the temporary arrays.
+_PIECE_BYTES = 4 * 2**20
 
 
 def _message_class(name: str) -> type:
@@ -129,15 +132,21 @@ def _structs(data: np.ndarray, start: np.ndarray, end: np.ndarray, message: str)
 def _decode(value: Column | str, message: str, schema: StructType) -> Column:
     wanted = to_arrow_type(schema)
 
+    def decode_piece(piece: pa.Array, message_class: type) -> pa.Array:
+        values = list(_canonical(piece, message_class))
+        edges = np.cumsum([0, *(len(value or b"") for value in values)])
+        data = np.frombuffer(b"".join([*filter(None, values), b"\0"]), np.uint8)
+        structs, overflows = _structs(data, edges[:-1], edges[1:], message)
+        bad = overflows | np.array([value is None for value in values], bool)
+        return structs.cast(wanted).take(pa.array(np.arange(len(values)), mask=bad))
+
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reuse_freed_memory()
         message_class = _message_class(message)
         for batch in batches:
-            values = list(_canonical(batch, message_class))
-            edges = np.cumsum([0, *(len(value or b"") for value in values)])
-            data = np.frombuffer(b"".join([*filter(None, values), b"\0"]), np.uint8)
-            structs, overflows = _structs(data, edges[:-1], edges[1:], message)
-            bad = overflows | np.array([value is None for value in values], bool)
-            yield structs.cast(wanted).take(pa.array(np.arange(len(values)), mask=bad))
+            rows = len(batch) // (batch.nbytes // _PIECE_BYTES + 1) + 1
+            starts = range(0, len(batch) + 1, rows)
+            yield pa.concat_arrays([decode_piece(batch.slice(start, rows), message_class) for start in starts])
 
     # Marked nondeterministic only to keep the optimizer from repeating the decode in every filter on its result.
     return F.arrow_udf(decode, schema).asNondeterministic()(value)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from trackside.functions.columns import with_defaults
+from trackside.functions.memory import reuse_freed_memory
 from trackside.operators.groups import top_per_key
 from trackside.operators.timeline import Timeline, total_before
 from trackside.schemas import DOUBLE, STOP_ORDER, struct
@@ -79,6 +80,7 @@ class DelaySeries:
         arrow_schema = to_arrow_schema(schema)
 
         def run(block: pa.Table) -> pa.Table:
+            reuse_freed_memory()
             block = block.sort_by("position")
             own = block.filter(block["is_own"]).select(columns)
             delays, positions = block["arrival_delay"].to_numpy().astype(float), block["position"].to_numpy()

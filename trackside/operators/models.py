@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from trackside.functions import arima, arma_orders
 from trackside.functions.columns import has_text
+from trackside.functions.memory import reuse_freed_memory
 from trackside.functions.times import utc_hour
 from trackside.operators.calls import PLAUSIBLE_DELAY, latest_per_call
 from trackside.operators.history import MAX_HISTORY, MIN_HISTORY, newest_delays
@@ -52,6 +53,7 @@ def _fit_orders(histories: pd.Series) -> pd.Series:
         for start in range(0, len(histories), _SERIES_PER_SEARCH):
             yield from arma_orders.fitted_likelihoods(_as_matrix(histories.iloc[start : start + _SERIES_PER_SEARCH]))
 
+    reuse_freed_memory()
     return pd.Series(list(searches()), dtype=object)
 
 

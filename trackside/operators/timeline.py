@@ -123,6 +123,9 @@ class Timeline:
             rows = rows.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy").drop("_is_first_copy")
         return rows
 
+    def _is_hot(self) -> Column:
+        return self._point[0].isin(sorted({cut[0] for cut in self._cuts}))
+
     def _slice(self) -> Column:
         """For the rows of hot keys, the number of cuts that they have passed, by binary search. For others, null."""
         cuts = F.expr(f"array({', '.join(f'array{cut}' for cut in self._cuts)})").cast("array<array<long>>")
@@ -131,14 +134,13 @@ class Timeline:
         def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.get(cuts, passed + stride - 1) <= F.array(*self._point), passed + stride).otherwise(passed)
 
-        is_hot = self._point[0].isin(sorted({cut[0] for cut in self._cuts}))
-        return F.when(is_hot, F.aggregate(strides, F.lit(0), advance))
+        return F.when(self._is_hot(), F.aggregate(strides, F.lit(0), advance))
 
     def _lead_ins(self, rows: DataFrame, depth: int) -> DataFrame:
         """The last rows of each slice, copied into every slice that begins within ``depth`` rows of them."""
         own, along = F.col(_SLICE), self._window(self._keys)
         return (
-            self._tails(rows.where(own.isNotNull()), self._group, depth)
+            self._tails(rows.where(self._is_hot()), self._group, depth)
             .withColumn("_opens", F.when(own != F.lag(own).over(along), own))
             .withColumn("_opening", F.collect_list("_opens").over(along.rowsBetween(1, depth)))
             .withColumns({_SLICE: F.explode("_opening"), "is_own": F.lit(False)})
@@ -164,7 +166,7 @@ class Timeline:
                 return run.aggregate(run.value)
             return (F.min_by if reverse else F.max_by)(run.value, F.when(run.value.isNotNull(), F.struct(*self._order)))
 
-        slices = rows.where(F.col(_SLICE).isNotNull()).groupBy(*self._group)
+        slices = rows.where(self._is_hot()).groupBy(*self._group)
         summaries = slices.agg(*(of_whole_slice(run).alias(name) for name, run in figures.items()))
         across = self._window(self._keys, reverse, [_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
         earlier = F.struct(*(run.aggregate(F.col(name)).over(across).alias(name) for name, run in figures.items()))
