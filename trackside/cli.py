@@ -11,17 +11,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trackside import plans
+from trackside.functions.labels import HEADINGS
 from trackside.jobs import pages
 from trackside.jobs.archive import archive_by_day
 from trackside.jobs.backfill import backfill_anomalies, backfill_tracking
 from trackside.jobs.publish import Publisher
-from trackside.operators.anomaly_page import PAGE_EVENTS
 from trackside.schemas import FEED_FETCHES, FEED_SOURCES
 from trackside.session import build_session
 from trackside.sources.tables import ParquetTable, open_table, read_flat_tables, read_input
 from trackside.streaming import detector, ingest, polling, suite, tracking
 from trackside.streaming.runner import wait_for
 
+_PRINTED_ROWS = 1000
+
 # A command takes the options that its function has parameters for. Those without a default are required.
 _OPTIONS = {
     "feeds": {"help": "the feed list (feed_id, feed_name, url), as Parquet or as a .csv file with a header"},
@@ -66,7 +68,7 @@ def _serve(page: Callable[[], dict[str, DataFrame]], out: str | None, every: int
         if out is None:
             for name, rows in page().items():
                 print(name)
-                rows.show(PAGE_EVENTS, truncate=40)
+                rows.withColumnsRenamed(HEADINGS).show(_PRINTED_ROWS, truncate=40)
         else:
             pages.export_page(page(), out)
         if every is None:
@@ -84,7 +86,7 @@ def publish(spark, feeds, fetches, vehicles, updates, progress):
     """Publish the polls of a fetch log that are new, and report how each feed's polls ended."""
     publisher = Publisher(spark, vehicles, updates, progress)
     publisher.publish(_read_feeds(spark, feeds), ParquetTable(spark, fetches, FEED_FETCHES).read())
-    publisher.outcomes().groupBy("feed_id", "outcome").count().orderBy("feed_id", "outcome").show(PAGE_EVENTS)
+    publisher.outcomes().groupBy("feed_id", "outcome").count().orderBy("feed_id", "outcome").show(_PRINTED_ROWS)
 
 
 def create_tables(spark, target, database=None):
@@ -129,7 +131,7 @@ def backfill(spark, data, target):
 
 def archive(spark, data, target, dates=()):
     """Rewrite the stored stop updates into daily folders of stop_archive, without repeated rows."""
-    archive_by_day(read_input(spark, data, "stop_updates"), f"{target}/stop_archive", dates).show(PAGE_EVENTS)
+    archive_by_day(read_input(spark, data, "stop_updates"), f"{target}/stop_archive", dates).show(_PRINTED_ROWS)
 
 
 def board(spark, target, now=None, routes=(), out=None, every=None):

@@ -11,7 +11,8 @@ import numpy as np
 from trackside.functions import arima
 
 ORDERS = tuple(product(range(3), repeat=2))
-_SEARCH_STEPS = 16
+_SEARCH_STEPS = 12
+_SWEEP = np.arange(-9, 10) * np.pi / 18
 
 
 def log_likelihood(steps: np.ndarray, angles: np.ndarray) -> np.ndarray:
@@ -46,22 +47,24 @@ def log_likelihood(steps: np.ndarray, angles: np.ndarray) -> np.ndarray:
 def fitted_likelihoods(series: np.ndarray) -> np.ndarray:
     """The likelihood of the best fit found for each of ``ORDERS``, one row per series. No series may be constant.
 
-    Each order starts from the fits nested in it and only ever moves uphill, so it never does worse than they did.
+    Each order starts from the fits nested in it, with the new term swept over its whole range, zero included. From
+    there it only moves uphill, so it never does worse than they did.
     """
     steps, rows = np.diff(series, axis=1), np.arange(len(series))
-    rest = np.zeros((len(series), 4))
-    global_fit = rest.copy()
-    global_fit[:, [0, 2]] = np.arcsin(np.column_stack(arima.fit(series)) / arima.LIMIT)
-    fits, likelihoods = {(1, 1): global_fit}, []
+    rest = np.zeros((len(series), 1, 4))
+    fits, likelihoods = {(1, 1): rest.copy()}, []
+    fits[1, 1][:, 0, [0, 2]] = np.arcsin(np.column_stack(arima.fit(series)) / arima.LIMIT)
     for p, q in ORDERS:
+        new_terms = {(p - 1, q): p - 1, (p, q - 1): q + 1}
+        swept = (fits[less] + np.outer(_SWEEP, np.eye(4)[term]) for less, term in new_terms.items() if less in fits)
+        candidates = np.concatenate([fits.get((p, q), rest), *swept], axis=1)
         moves = np.array(list(product(*[(0, -1, 1) if free else (0,) for free in (p > 0, p > 1, q > 0, q > 1)])))
-        candidates = np.stack([fits.get(order, rest) for order in ((p, q), (p - 1, q), (p, q - 1))], axis=1)
-        reach = np.ones(len(series))
+        reach = np.full(len(series), 0.25)
         for _ in range(_SEARCH_STEPS if p or q else 1):
             heights = log_likelihood(steps, candidates)
             best = heights.argmax(axis=1)
-            fits[p, q] = candidates[rows, best]
+            fits[p, q] = candidates[rows, best, None]
             reach[best == 0] /= 2
-            candidates = fits[p, q][:, None] + reach[:, None, None] * moves
+            candidates = fits[p, q] + reach[:, None, None] * moves
         likelihoods.append(heights[rows, best])
     return np.column_stack(likelihoods)

@@ -11,6 +11,19 @@ STATUS_LABELS = {APPROACHING: "🟡 Approaching", AT_STOP: "🔴 At Stop", IN_TR
 UNKNOWN_STATUS = "⚪ Unknown"
 ANOMALY_MARKER = "🚨"
 NO_VALUE = "—"
+HEADINGS = {
+    "marker": ANOMALY_MARKER,
+    "route_id": "Route",
+    "trip_id": "Trip ID",
+    "current_stop_id": "Current Stop",
+    "stop_id": "Stop",
+    "status": "Status",
+    "delay": "Delay",
+    "time_to_stop": "Time to Stop",
+    "predicted": "Predicted",
+    "residual_text": "Residual (s)",
+    "active_trips": "Active Trips",
+}
 
 # A train that is due in fewer seconds than this, or was due that recently, is shown as arriving now.
 DUE_NOW_SECONDS = 30

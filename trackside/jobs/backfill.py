@@ -34,5 +34,5 @@ def quarantine_records(vehicle_records: DataFrame, update_records: DataFrame, ta
     unusable = rejected_records(decode_records(vehicle_records, VEHICLE_TOPIC)).union(
         rejected_records(decode_records(update_records, UPDATE_TOPIC))
     )
-    table.append(unusable.join(table.read(), ["topic", "record_id"], "anti"), table.next_load())
+    table.append(unusable.join(table.read(table.loads()), ["topic", "record_id"], "anti"), table.next_load())
     return table.read()

@@ -74,7 +74,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the several actions inside the block."""
-    rows.persist()
+    # Without this, a small cached result keeps all its shuffle partitions and is written as that many tiny files.
+    with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """All files below the ``paths``, of which there may be none. Folder names do not become columns."""
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else empty_frame(spark, schema)
+
+
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces whatever an earlier attempt left, and whose success ``Folder.is_complete`` can see."""
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

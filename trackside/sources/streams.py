@@ -17,14 +17,21 @@ BATCH_BYTES = "spark.trackside.batchBytes"
 _BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
-def _batch_bytes(spark: SparkSession) -> int:
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that a micro-batch takes from one source."""
     return int(spark.conf.get(BATCH_BYTES, None) or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files at or below ``path``, oldest first, in micro-batches of bounded size."""
-    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": _batch_bytes(spark)}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+def read_stream(spark: SparkSession, path: str, schema: StructType, in_step_with: str | None = None) -> DataFrame:
+    """The Parquet files at or below ``path``, oldest first, in micro-batches of bounded size.
+
+    A backlog that is smaller than the one at the path ``in_step_with`` is read in smaller batches, so that both last
+    equally long. Otherwise it would run ahead, and a join would have to keep its rows until the other caught up.
+    """
+    limit = batch_bytes(spark)
+    if in_step_with is not None and (size := Folder(spark, path).size()) > limit:
+        limit = math.ceil(limit * size / max(size, Folder(spark, in_step_with).size()))
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=limit).parquet(path)
 
 
 def replay_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -34,7 +41,7 @@ def replay_path(spark: SparkSession, data_dir: str, name: str) -> str:
     larger one is sorted into files of consecutive rows, whose modification times then put them in order.
     """
     path = input_path(data_dir, name)
-    size, batch = Folder(spark, path).size(), _batch_bytes(spark)
+    size, batch = Folder(spark, path).size(), batch_bytes(spark)
     if size <= batch:
         return path
     order = [column for column in STOP_ORDER if column in INPUT_TABLES[name].names]

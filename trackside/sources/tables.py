@@ -1,11 +1,13 @@
 """The input tables, and output tables that grow by named loads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trackside.schemas import INPUT_TABLES, OUTPUT_TABLES
 from trackside.sources.database import DatabaseTable
-from trackside.sources.files import Folder, empty_frame, marked_writer
+from trackside.sources.files import Folder, marked_writer, read_parquet
 
 _LOAD = "load="
 
@@ -51,12 +53,10 @@ class ParquetTable:
         """A name for the next load of a table whose loads are numbered."""
         return f"{len(self.loads()):09d}"
 
-    def read(self, load: str | None = None) -> DataFrame:
-        """The rows of all loads, or of one."""
-        folder = self._folder if load is None else self._load(load)
-        if not folder.exists():
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(folder.path, recursiveFileLookup=True)
+    def read(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the named loads, or of the whole table."""
+        folders = [self._folder] if loads is None else map(self._load, loads)
+        return read_parquet(self._spark, [folder.path for folder in folders if folder.exists()], self._schema)
 
     def register(self, name: str) -> None:
         """Make the table's current content available to SQL as ``name``."""

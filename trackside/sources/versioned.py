@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackside.sources.files import Folder, empty_frame, marked_writer
+from trackside.sources.files import Folder, marked_writer, read_parquet
 
 _VERSION, _SHARD = "version=", "shard="
 _SHARDS = 366
@@ -40,9 +40,7 @@ class VersionedTable:
             paths += [f"{self._folder.path}/{name}/{self._shard_folder(shard)}" for shard in shards]
             if not (wanted := wanted - shards):
                 break
-        if not paths:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return read_parquet(self._spark, paths, self._schema)
 
     def write(self, rows: DataFrame, load: str) -> None:
         """Replace the days that occur in ``rows``, or the whole table if it is not kept by day."""

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from trackside.operators.entities import decode_records, rejected_records, stop_rows, vehicle_rows
 from trackside.schemas import QUARANTINE, UPDATE_TOPIC, VEHICLE_TOPIC
@@ -13,15 +14,15 @@ from trackside.sources.topics import open_topic
 from trackside.streaming.runner import start_job
 
 
-def decoded_stream(spark: SparkSession, source: str, topic: str) -> DataFrame:
+def decoded_stream(spark: SparkSession, source: str, topic: str, in_step_with: str | None = None) -> DataFrame:
     """The records of the topic at ``source`` from its start, decoded or marked with the reason why not."""
-    return decode_records(open_topic(spark, source).stream(), topic)
+    return decode_records(open_topic(spark, source).stream(in_step_with), topic)
 
 
 class JobOutput:
     """A job's table in ``target`` and, in ``<table>_rejects``, the records that it could not use, with their bytes."""
 
-    def __init__(self, spark: SparkSession, target: str, name: str, schema=None):
+    def __init__(self, spark: SparkSession, target: str, name: str, schema: StructType | None = None):
         self.table = open_table(spark, target, name, schema)
         self.rejects = open_table(spark, target, f"{name}_rejects", QUARANTINE)
         self.table.create()

@@ -53,7 +53,7 @@ def start_polling(
     def poll(due: DataFrame, load: str) -> None:
         if not log.has(load):
             log.append(fetch_feeds(due, transport, retry_seconds), load)
-        fetches = log.read(load)
+        fetches = log.read([load])
         # Numbering from the clock keeps record ids rising without reading what earlier polls published.
         publisher.deliver(choose_fetches(fetches), fetches, load, first_record_id=time.time_ns())
 

@@ -46,6 +46,13 @@ _POSITIONS_AND_UPDATES = struct(
 _POSITIONS_AND_SPANS = struct(UNTRACKED, period=LONG, opens=INSTANT, closes=INSTANT)
 
 
+def _decoded_topics(spark: SparkSession, vehicles: str, updates: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        decoded_stream(spark, vehicles, VEHICLE_TOPIC, in_step_with=updates),
+        decoded_stream(spark, updates, UPDATE_TOPIC, in_step_with=vehicles),
+    )
+
+
 def _reached(rows: DataFrame, is_position: Column) -> list[Column]:
     """The newest ``ingest_ts`` among the positions in ``rows``, and among the updates. Null if there are none."""
     sides = (F.max(F.when(side, F.unix_micros("ingest_ts"))) for side in (is_position, ~is_position))
@@ -89,9 +96,8 @@ def start_trip_tracking(
             deadline = F.col("ingest_ts") + seconds(MATCH_SECONDS + lateness)
             carried.write(rows.where(~_is_past(deadline, partners_reached)).hint("rebalance"), load)
 
-    records = decoded_stream(spark, vehicles, VEHICLE_TOPIC).unionByName(
-        decoded_stream(spark, updates, UPDATE_TOPIC), allowMissingColumns=True
-    )
+    vehicle_records, update_records = _decoded_topics(spark, vehicles, updates)
+    records = vehicle_records.unionByName(update_records, allowMissingColumns=True)
     return start_job("trip_tracking", records, handle, progress, continuous=continuous, state=carried)
 
 
@@ -110,8 +116,7 @@ def start_watermarked_tracking(
     A batch then never touches rows that it does not match, which suits a ``lateness`` of many hours. In return, each
     row costs far more, and a record behind the watermark is dropped and counted in ``numRowsDroppedByWatermark``.
     """
-    vehicle_records = decoded_stream(spark, vehicles, VEHICLE_TOPIC)
-    update_records = decoded_stream(spark, updates, UPDATE_TOPIC)
+    vehicle_records, update_records = _decoded_topics(spark, vehicles, updates)
     pairs = track_trips(
         vehicle_rows(vehicle_records).withWatermark("ingest_ts", f"{lateness} seconds"),
         stop_rows(update_records).withWatermark("ingest_ts", f"{lateness} seconds"),
@@ -141,9 +146,11 @@ class UntrackedPositions:
 
     def start(self, positions: str, updates: str, *, continuous: bool = False) -> StreamingQuery:
         """Start on the folders of the two tables."""
-        reports = with_defaults(read_stream(self._spark, positions, VEHICLE_POSITIONS), *UNTRACKED.names)
-        predictions = read_stream(self._spark, updates, STOP_UPDATES).select(*MATCH_KEY, "ingest_ts")
-        both = reports.unionByName(predictions, allowMissingColumns=True)
+        reports = read_stream(self._spark, positions, UNTRACKED, in_step_with=updates)
+        predictions = read_stream(self._spark, updates, STOP_UPDATES, in_step_with=positions)
+        both = with_defaults(reports, *UNTRACKED.names).unionByName(
+            predictions.select(*MATCH_KEY, "ingest_ts"), allowMissingColumns=True
+        )
         self._settled.create()
         return start_job("untracked", both, self._handle, self._progress, continuous=continuous, state=self._carried)
 
