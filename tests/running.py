@@ -6,11 +6,17 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from tests.comparing import records
 from trackside.operators.graphs import EDGES_PER_TASK
 from trackside.operators.timeline import MIN_SLICE_ROWS
-from trackside.session import configured
+from trackside.session import SHUFFLE_PARTITIONS, configured
 from trackside.sources.streams import BATCH_BYTES
 
 # Size thresholds so low that even the test tables are sliced, split into parts and streamed in several batches.
-AS_IF_HUGE = {MIN_SLICE_ROWS: 4, EDGES_PER_TASK: 40, BATCH_BYTES: 16_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+AS_IF_HUGE = {
+    MIN_SLICE_ROWS: 4,
+    EDGES_PER_TASK: 40,
+    BATCH_BYTES: 16_000,
+    SHUFFLE_PARTITIONS: 4,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 SETTINGS_FOR_TABLES = {"sample": {}, "awkward": AS_IF_HUGE}
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackside.schemas import TEXT, struct
-from trackside.session import work_folder
+from trackside.session import cached, work_folder
 from trackside.sources.files import empty_frame
 
 # Settings under this prefix (url, user, password, driver, numPartitions, batchsize) become JDBC options.
@@ -49,26 +49,11 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the table's columns of ``rows``, unless a load of that name was added before."""
-        expected = rows.count()
-        if self.has(load):
-            return
-        staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
-        # The staging table copies the column order of the real one, which someone else may have created.
-        rows = rows.select(*self._read(self._name).columns)
-        self._insert(rows.limit(0), staging)
-        try:
-            self._insert(rows, staging)
-            # An executor that is lost just after its commit has its task repeated, and its rows staged twice.
-            if (staged := self._count(staging)) != expected:
-                raise OSError(f"staged {staged} rows for {self._name} instead of {expected}; repeat the load")
-            with self._transaction() as connection:
-                connection.createStatement().executeUpdate(f"INSERT INTO {self._name} SELECT * FROM {staging}")
-                entry = connection.prepareStatement(f"INSERT INTO {self._ledger} VALUES (?)")
-                entry.setString(1, load)
-                entry.executeUpdate()
-        finally:
-            with self._transaction() as connection:
-                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+        # In the column order of the real table, which someone else may have created.
+        with cached(rows.select(*self._read(self._name).columns)) as ordered:
+            count = ordered.count()
+            if not self.has(load):
+                self._stage_and_commit(ordered, count, load)
 
     def has(self, load: str) -> bool:
         """Whether ``load`` was added."""
@@ -80,9 +65,9 @@ class DatabaseTable:
         if split_by is not None:
             column = next(name for name in rows.columns if name.lower() == split_by)
             with self._transaction() as connection:
-                quoted = column.join([connection.getMetaData().getIdentifierQuoteString()] * 2)
-            low, high = (str(self._aggregate(f"{bound}({quoted})", self._name)) for bound in ("MIN", "MAX"))
-            rows = self._read(self._name, partitionColumn=column, lowerBound=low, upperBound=high)
+                quote = connection.getMetaData().getIdentifierQuoteString()
+            low, high = (self._aggregate(f"{bound}({quote}{column}{quote})", self._name) for bound in ("MIN", "MAX"))
+            rows = self._read(self._name, partitionColumn=column, lowerBound=str(low), upperBound=str(high))
         return rows.select(*self._schema.names)
 
     def register(self, name: str) -> None:
@@ -90,15 +75,29 @@ class DatabaseTable:
         self.create()
         self.read().createOrReplaceTempView(name.rpartition(".")[2])
 
+    def _stage_and_commit(self, rows: DataFrame, count: int, load: str) -> None:
+        staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
+        self._insert(empty_frame(self._spark, rows.schema), staging)
+        try:
+            self._insert(rows, staging)
+            # An executor that is lost just after its commit has its task repeated, and its rows staged twice.
+            if (staged := self._aggregate("COUNT(*)", staging)) != count:
+                raise OSError(f"staged {staged} rows for {self._name} instead of {count}; repeat the load")
+            with self._transaction() as connection:
+                connection.createStatement().executeUpdate(f"INSERT INTO {self._name} SELECT * FROM {staging}")
+                entry = connection.prepareStatement(f"INSERT INTO {self._ledger} VALUES (?)")
+                entry.setString(1, load)
+                entry.executeUpdate()
+        finally:
+            with self._transaction() as connection:
+                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+
     def _read(self, table: str, **options: str) -> DataFrame:
         return self._spark.read.jdbc(self._url, table, properties={**self._options, **options})
 
     def _insert(self, rows: DataFrame, table: str, **options: str) -> None:
         rows.write.jdbc(self._url, table, "append", {**self._options, **options})
 
-    def _count(self, table: str) -> int:
-        return self._aggregate("COUNT(*)", table)
-
     def _aggregate(self, expression: str, table: str) -> int:
         with self._transaction() as connection:
             result = connection.createStatement().executeQuery(f"SELECT {expression} FROM {table}")
