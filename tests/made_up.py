@@ -208,7 +208,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             body = snapshot(*dice.choices(pool, k=dice.randrange(9)), timestamp=dice.mostly(START_SECOND, 0, None))
             body = dice.mostly(body, None, b"", body[:-3], body + field(2, dice.choice(BAD_ENTITIES)))
             body = b"<html>down</html>" if feed_id == 3 and poll > 12 else body
-            status, when = dice.choice([200, 200, 200, 304, 400, None]), {"fetched_at": at(30 * (poll // 2))}
+            status, when = dice.choice([200, 200, 200, 304, 400, None]), {"fetched_at": at(600 * (poll // 2))}
             row = fetch(next(fetch_ids), poll, feed_id, body, status, attempt, session_id=poll // 50, **when)
             fetches.append(row)
     return {

@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import sys
 import time
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -186,4 +187,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default those of the process, describe. A failed job raises."""
     options = vars(_parser().parse_args(arguments))
-    options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)
+    try:
+        options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)
+    except KeyboardInterrupt:
+        sys.exit("Interrupted. The same command resumes from the saved progress.")

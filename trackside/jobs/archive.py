@@ -1,42 +1,47 @@
 """The daily archive of the stop table."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackside.functions.times import DAY, utc_date
+from trackside.functions.times import DAY, seconds, utc_date
 from trackside.session import materialize
 from trackside.sources.files import Folder
 
 
+def _on_dates(updates: DataFrame, dates: Sequence[date]) -> DataFrame:
+    if not dates:
+        return updates
+    first, last = (F.lit(datetime.combine(day, time(), UTC)) for day in (min(dates), max(dates)))
+    # The range repeats the list in a form that a scan can use to skip data.
+    in_range = F.col("ingest_ts").between(first, last + seconds(DAY))
+    return updates.where(in_range & F.col("ingest_date").isin(*dates))
+
+
 def archive_by_day(updates: DataFrame, path: str, dates: Sequence[date] = ()) -> DataFrame:
     """Write the distinct stop updates of the UTC ``dates``, by default all, to one folder per date under ``path``.
 
     Only the folders of dates that have rows are replaced. Returns an audit with one row for each of them, and raises
     ``OSError`` if a folder does not hold as many rows as its date has distinct ones.
     """
-    spark, dated = updates.sparkSession, updates.withColumn("ingest_date", utc_date("ingest_ts"))
-    if dates:
-        first, last = (F.timestamp_seconds(F.unix_date(F.lit(pick(dates))).cast("long") * DAY) for pick in (min, max))
-        # The range repeats the list in a form that the scan can use to skip data.
-        in_range = F.col("ingest_ts").between(first, last + F.expr(f"INTERVAL {DAY} SECONDS"))
-        dated = dated.where(in_range & F.col("ingest_date").isin(*dates))
+    spark, given = updates.sparkSession, _on_dates(updates.withColumn("ingest_date", utc_date("ingest_ts")), dates)
     Folder(spark, path).create()
-    writer = dated.distinct().hint("rebalance", "ingest_date").write.partitionBy("ingest_date")
+    # Rebalancing gives each date as many files as its size calls for, instead of one from every task.
+    writer = given.distinct().hint("rebalance", "ingest_date").write.partitionBy("ingest_date")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    archived = _on_dates(spark.read.schema(given.schema).parquet(path), dates)
 
-    archived = spark.read.schema(dated.schema).parquet(path)
-    given = dated.groupBy("ingest_date").agg(
+    expected = given.groupBy("ingest_date").agg(
         F.count("*").alias("rows_read"), F.count_distinct("record_id", "stop_index").alias("rows_expected")
     )
-    found = (archived.where(F.col("ingest_date").isin(*dates)) if dates else archived).groupBy("ingest_date").agg(
+    found = archived.groupBy("ingest_date").agg(
         F.count("*").alias("rows_written"),
         F.count_distinct("record_id").alias("records"),
         F.sum("arrival_delay").alias("delay_sum"),
     )
-    audit = materialize(given.join(found, "ingest_date", "left"))
+    audit = materialize(expected.join(found, "ingest_date", "left"))
     if mismatch := audit.where(~F.col("rows_written").eqNullSafe(F.col("rows_expected"))).first():
         raise OSError(f"the archive at {path} does not match its input: {mismatch.asDict()}")
     return audit.drop("rows_expected")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.columns import has_text, with_defaults
@@ -57,7 +57,7 @@ def threshold_sweep(updates: DataFrame, multipliers: Sequence[int] = (2, 3, 4, 5
     """Per route, how many events the rolling mean would flag at each multiple of sigma."""
     history = _moments()
 
-    def flagged_at(multiplier: int):
+    def flagged_at(multiplier: int) -> Column:
         anomalies = F.count_if(history.is_outlier(F.col("arrival_delay"), multiplier))
         return F.struct(F.lit(multiplier).alias("multiplier"), anomalies.alias("anomalies"))
 

@@ -1,6 +1,6 @@
 """What the vehicle positions show trains doing: arriving, standing, moving on and going silent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackside.functions.columns import has_text
@@ -79,7 +79,7 @@ def run_summaries(positions: DataFrame, updates: DataFrame) -> DataFrame:
     seen = (F.min("ingest_ts").alias("first_seen"), F.max("ingest_ts").alias("last_seen"))
     delay = F.col("arrival_delay")
 
-    def runs(rows: DataFrame, *columns: str):
+    def runs(rows: DataFrame, *columns: str) -> GroupedData:
         return rows.where(has_text(*RUN)).select(*RUN, *columns).distinct().groupBy(*RUN)
 
     reported = runs(positions, *RECORD_ORDER, "stop_id").agg(

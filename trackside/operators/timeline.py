@@ -5,6 +5,7 @@ every key that is too large for one task into consecutive slices. Windows then r
 what it needs of those before it. Only the speed depends on the sample; the results are those of a plain window.
 """
 
+import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from itertools import groupby
@@ -124,11 +125,14 @@ class Timeline:
         return rows
 
     def _is_hot(self) -> Column:
-        return self._point[0].isin(sorted({cut[0] for cut in self._cuts}))
+        # Here and below, text hands thousands of numbers to the JVM in one call, where literals would take one each.
+        keys = ", ".join(f"`{key}`" for key in self._keys)
+        hashes = ", ".join(f"{key_hash}L" for key_hash, _ in groupby(self._cuts, itemgetter(0)))
+        return F.expr(f"xxhash64({keys}) IN ({hashes})")
 
     def _slice(self) -> Column:
         """For the rows of hot keys, the number of cuts that they have passed, by binary search. For others, null."""
-        cuts = F.expr(f"array({', '.join(f'array{cut}' for cut in self._cuts)})").cast("array<array<long>>")
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<long>>")
         strides = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
 
         def advance(passed: Column, stride: Column) -> Column:

@@ -33,7 +33,10 @@ from trackside.streaming.runner import start_job
 
 # Positions that agree in all of these are the same report, however often it is published.
 REPORT = ("id", *RUN, "stop_id", "current_status", "event_timestamp")
-DISTINCT_REPORTS = subset(VEHICLE_POSITIONS, "record_id", "ingest_ts", "id", "trip_id", "route_id", *REPORT[2:])
+DISTINCT_REPORTS = struct(
+    subset(VEHICLE_POSITIONS, "record_id", "ingest_ts", "id", "trip_id", "route_id", "start_date"),
+    subset(VEHICLE_POSITIONS, "stop_id", "current_status", "event_timestamp"),
+)
 
 TRIP_STATES = subset(VEHICLE_POSITIONS, "trip_id", *RECORD_ORDER, "stop_id", *POSITION_DETAILS)
 

@@ -2,9 +2,8 @@
 
 import logging
 import zlib
-from collections import deque
 from collections.abc import Callable
-from concurrent.futures import Future
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -91,19 +90,24 @@ def start_job(
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all jobs have ended. A failure is logged at once, leaves the others running, and is raised last."""
-    running, failures = deque(queries), {}
-    try:
-        while running:
-            query = running.popleft()
-            try:
-                if not query.awaitTermination(1):
-                    running.append(query)
-            except StreamingQueryException as error:
-                _log.error("%s failed: %s", query.name, error)
-                failures[query.name.partition("@")[0]] = error
-    finally:
-        for query in queries:
-            query.stop()
+    """Wait until all jobs have ended, or stop them all on an interrupt.
+
+    A failure is logged at once, leaves the other jobs running, and is raised when they have ended too.
+    """
+    failures = {}
+
+    def wait(query: StreamingQuery) -> None:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            _log.error("%s failed: %s", query.name, error)
+            failures[query.name.partition("@")[0]] = error
+
+    with ThreadPoolExecutor(len(queries)) as waiters:
+        try:
+            list(waiters.map(wait, queries))
+        finally:
+            for query in queries:
+                query.stop()
     if failures:
         raise JobsFailed(failures) from next(iter(failures.values()))

@@ -1,5 +1,7 @@
 """The four main jobs, run together."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +65,8 @@ def run_jobs(
 
 def table_totals(spark: SparkSession, target: str) -> DataFrame:
     """Per output table and route, the number of rows and the sum of their arrival delays, to reconcile the jobs."""
-    first, *others = (
-        open_table(spark, target, name).read().withColumn("table_name", F.lit(name)) for name in OUTPUT_TABLES
-    )
-    for table in others:
-        first = first.unionByName(table, allowMissingColumns=True)
-    return first.groupBy("table_name", "route_id").agg(
+    tables = (open_table(spark, target, name).read().withColumn("table_name", F.lit(name)) for name in OUTPUT_TABLES)
+    rows = reduce(lambda so_far, table: so_far.unionByName(table, allowMissingColumns=True), tables)
+    return rows.groupBy("table_name", "route_id").agg(
         F.count("*").alias("row_count"), F.sum("arrival_delay").alias("delay_sum")
     )

@@ -81,6 +81,7 @@ def start_trip_tracking(
     """
     output = JobOutput(spark, target, "trip_tracking")
     carried = VersionedTable(spark, f"{progress}/carried", _POSITIONS_AND_UPDATES)
+    # After the defaults, every update has a delay.
     is_position = F.col("arrival_delay").isNull()
 
     def handle(batch: DataFrame, load: str) -> None:
