@@ -11,7 +11,8 @@ from trackside.jobs.backfill import backfill_tracking
 from trackside.operators import board
 from trackside.operators.tracking import track_trips
 from trackside.plans import tracking, tracking_sql
-from trackside.sources.tables import open_table
+from trackside.sources.tables import open_table, read_input
+from trackside.sources.topics import FileTopic
 from trackside.streaming.runner import wait_for
 from trackside.streaming.tracking import start_trip_tracking, start_watermarked_tracking
 
@@ -20,6 +21,13 @@ def tables(spark, positions, updates):
     return frame(spark, "vehicle_positions", positions), frame(spark, "stop_updates", updates)
 
 
+def pairs_of_topics(data_dir):
+    positions = made_up.table("vehicle_positions", by_hand.positions_of(by_hand.load(data_dir, "vehicle_topic")))
+    updates = made_up.table("stop_updates", by_hand.stops_of(by_hand.load(data_dir, "update_topic")))
+    decoded = database(data_dir, vehicle_positions=positions, stop_updates=updates)
+    return records(decoded.sql(tracking_sql.TRACKED_PAIRS))
+
+
 def test_the_bound_is_inclusive_to_the_microsecond_wherever_periods_begin(spark):
     offsets, moments = [-600.000001, -600, 0, 600, 600.000001], [0, 0.000001, 599.999999, 600, 1199.999999]
     positions = [position(key, moment, trip_id=str(moment)) for key, moment in enumerate(moments)]
@@ -43,10 +51,18 @@ def test_reports_without_a_trip_match_each_other_once(spark):
 
 @pytest.mark.parametrize("query", [tracking.trip_tracking_stream, tracking.trip_tracking_watermark_stream])
 def test_stream_equals_the_join_of_the_decoded_topics(spark, data_dir, query):
-    positions = made_up.table("vehicle_positions", by_hand.positions_of(by_hand.load(data_dir, "vehicle_topic")))
-    updates = made_up.table("stop_updates", by_hand.stops_of(by_hand.load(data_dir, "update_topic")))
-    expected = database(data_dir, vehicle_positions=positions, stop_updates=updates).sql(tracking_sql.TRACKED_PAIRS)
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), pairs_of_topics(data_dir))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_no_pair_is_lost_when_a_published_load_fills_several_batches(spark, awkward_dir, tmp_path):
+    for name in ("vehicle_topic", "update_topic"):
+        FileTopic(spark, f"{tmp_path}/{name}").publish(read_input(spark, awkward_dir, name).repartition(6), "backlog")
+    sources = f"{tmp_path}/vehicle_topic", f"{tmp_path}/update_topic"
+    query = start_trip_tracking(spark, *sources, str(tmp_path), f"{tmp_path}/progress")
+    wait_for(query)
+    assert len(query.recentProgress) > 1
+    assert_same_rows(open_table(spark, str(tmp_path), "trip_tracking").read(), pairs_of_topics(awkward_dir))
 
 
 def carried_times(spark, progress):

@@ -55,6 +55,10 @@ class Folder:
         entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def data_files(self) -> list[str]:
+        """The names of the files that one write left here, in the order of its partitions."""
+        return sorted(self.names("part-"), key=lambda name: int(name.split("-")[1]))
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
@@ -63,9 +67,9 @@ class Folder:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def set_modified(self, unix_seconds: int) -> None:
-        self._system.setTimes(self._hadoop_path, unix_seconds * 1000, -1)
-        if self._system.getFileStatus(self._hadoop_path).getModificationTime() != unix_seconds * 1000:
+    def set_modified(self, unix_millis: int) -> None:
+        self._system.setTimes(self._hadoop_path, unix_millis, -1)
+        if self._system.getFileStatus(self._hadoop_path).getModificationTime() != unix_millis:
             raise OSError(f"the file system of {self.path} does not let modification times be set")
 
     def remove(self) -> None:

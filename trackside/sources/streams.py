@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackside.schemas import INPUT_TABLES, STOP_ORDER
+from trackside.schemas import STOP_ORDER
 from trackside.session import work_folder
 from trackside.sources.files import Folder
 from trackside.sources.tables import input_path, read_input
@@ -34,22 +34,30 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, in_step_with
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=limit).parquet(path)
 
 
+def write_in_arrival_order(rows: DataFrame, size: int, folder: Folder) -> None:
+    """Write rows that take about ``size`` bytes so that ``read_stream`` keeps their order wherever it ends a batch.
+
+    Each file gets consecutive rows, and the files get rising modification times.
+    """
+    order = [column for column in STOP_ORDER if column in rows.columns]
+    count = math.ceil(size / min(batch_bytes(rows.sparkSession), _BATCH_BYTES_PER_CORE))
+    # The input partition breaks ties, so that even the copies of one row can fill several files.
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(count, *order, "_origin")
+    ranges.drop("_origin").write.parquet(folder.path)
+    if count > 1:
+        for millisecond, file in enumerate(folder.data_files(), start=time.time_ns() // 1_000_000 - count):
+            (folder / file).set_modified(millisecond)
+
+
 def replay_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """A path from which ``read_stream`` delivers the input table ``name`` in arrival order.
 
     Jobs order the rows within each micro-batch themselves, so a table that fits one batch is read where it lies. A
-    larger one is sorted into files of consecutive rows, whose modification times then put them in order.
+    larger one is sorted into the shared folder first.
     """
     path = input_path(data_dir, name)
-    size, batch = Folder(spark, path).size(), batch_bytes(spark)
-    if size <= batch:
+    if (size := Folder(spark, path).size()) <= batch_bytes(spark):
         return path
-    order = [column for column in STOP_ORDER if column in INPUT_TABLES[name].names]
-    files = math.ceil(size / min(batch, _BATCH_BYTES_PER_CORE))
     replay = Folder(spark, work_folder(spark, f"replay-{name}"))
-    # The input partition breaks ties, so that even the copies of one row can fill several files.
-    rows = read_input(spark, data_dir, name).withColumn("_origin", F.spark_partition_id())
-    rows.repartitionByRange(files, *order, "_origin").drop("_origin").write.parquet(replay.path)
-    for second, file in enumerate(replay.names("part-"), start=int(time.time()) - files):
-        (replay / file).set_modified(second)
+    write_in_arrival_order(read_input(spark, data_dir, name), size, replay)
     return replay.path
