@@ -64,7 +64,6 @@ def data_dir(request, spark):
 
 
 @pytest.fixture(scope="module")
-def selected_queries(request) -> list:
-    """The values of the parameter ``query`` among this module's tests that are going to run."""
-    items = (item for item in request.session.items if item.module is request.module)
-    return list(dict.fromkeys(item.callspec.params["query"] for item in items))
+def selected_cases(request) -> list[dict]:
+    """The parameters of each of this module's tests that is going to run."""
+    return [item.callspec.params for item in request.session.items if item.module is request.module]

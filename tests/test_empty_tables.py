@@ -14,8 +14,9 @@ ROWS_WITHOUT_INPUT = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, selected_queries, tmp_path_factory):
-    return run_side_by_side(spark, selected_queries, made_up.write_tables(tmp_path_factory.mktemp("empty")), {})
+def results(spark, selected_cases, tmp_path_factory):
+    data_dir = made_up.write_tables(tmp_path_factory.mktemp("empty"))
+    return run_side_by_side(spark, (case["query"] for case in selected_cases), data_dir, {})
 
 
 @pytest.mark.parametrize("query", list(ready_made_queries().values()), ids=lambda query: query.__name__)

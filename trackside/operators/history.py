@@ -102,7 +102,8 @@ class DelaySeries:
     def _after_earlier(self, events: DataFrame) -> DataFrame:
         if self._earlier is None:
             return events
-        delays = self._earlier.select("*", F.posexplode("history").alias("stop_index", "arrival_delay"))
+        continued = self._earlier.join(self._events.select("route_id").distinct(), "route_id", "semi")
+        delays = continued.select("*", F.posexplode("history").alias("stop_index", "arrival_delay"))
         places = {
             "ingest_ts": F.timestamp_micros(F.lit(_LONG_AGO)),
             "record_id": F.lit(0),

@@ -87,8 +87,10 @@ def start_trip_tracking(
     def handle(batch: DataFrame, load: str) -> None:
         with cached(batch):
             positions, stops, earlier = vehicle_rows(batch), stop_rows(batch), carried.read()
-            all_stops = stops.unionByName(earlier.where(~is_position), allowMissingColumns=True)
-            pairs = track_trips(positions, all_stops).union(track_trips(earlier.where(is_position), stops))
+            oldest = batch.agg(F.min("ingest_ts")).scalar()
+            in_reach = earlier.where(F.col("ingest_ts") >= oldest - seconds(MATCH_SECONDS))
+            all_stops = stops.unionByName(in_reach.where(~is_position), allowMissingColumns=True)
+            pairs = track_trips(positions, all_stops).union(track_trips(in_reach.where(is_position), stops))
             output.append(pairs, batch, load)
 
             rows = earlier.unionByName(positions, allowMissingColumns=True).unionByName(stops, allowMissingColumns=True)
