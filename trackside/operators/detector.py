@@ -16,10 +16,15 @@ EVENT_DETAILS = ("trip_id", "start_date", "stop_id", "stop_sequence")
 
 
 def _histories(delays: np.ndarray, events: np.ndarray) -> np.ndarray:
-    """One row per index in ``events`` with the delays before it, oldest first, padded with NaN."""
-    starts, width = np.maximum(events - MAX_HISTORY, 0), min(events.max(initial=1), MAX_HISTORY)
-    histories = np.lib.stride_tricks.sliding_window_view(delays, width)[starts]
-    histories[np.arange(width) >= events[:, None]] = np.nan
+    """One row per index in ``events`` with the delays before it, oldest first, padded with NaN.
+
+    The width is always the same, because it affects rounding, and a score must not depend on where a batch ends.
+    """
+    if not len(events):
+        return np.empty((0, 1))
+    starts = np.maximum(events - MAX_HISTORY, 0)
+    histories = np.lib.stride_tricks.sliding_window_view(np.pad(delays, (0, MAX_HISTORY)), MAX_HISTORY)[starts]
+    histories[np.arange(MAX_HISTORY) >= events[:, None]] = np.nan
     return histories
 
 
