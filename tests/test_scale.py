@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from trackside.operators.entities import decode_records, stop_rows
+from trackside.operators.groups import fold_copies, unfold_copies
 from trackside.operators.timeline import Timeline, greatest_before, previous, total_before
 from trackside.plans import anomalies, service, tracking
 from trackside.schemas import UPDATE_TOPIC
@@ -68,6 +69,13 @@ def test_no_window_holds_much_of_a_hot_key(skewed):
     assert led.select(F.row_number().over(window).alias("place")).agg(F.max("place")).first()[0] < rows.count() / 6
 
 
+def test_copies_are_folded_per_input_partition_and_unfold_to_the_same_rows(spark):
+    rows = spark.range(3000, numPartitions=3).select(F.when(F.col("id") % 1000 == 0, F.col("id")).alias("value"))
+    folded = fold_copies(rows)
+    assert sorted(row.copies for row in folded.collect()) == [1, 1, 1, 999, 999, 999]
+    assert_same_rows(unfold_copies(folded), rows)
+
+
 def plan_of(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from trackside.operators.detector import detect_anomalies
 from trackside.operators.entities import decode_records, rejected_records
-from trackside.operators.tracking import track_trips
+from trackside.operators.tracking import track_stored_trips
 from trackside.schemas import OUTPUT_TABLES, QUARANTINE, UPDATE_TOPIC, VEHICLE_TOPIC
 from trackside.sources.tables import ParquetTable
 
@@ -20,7 +20,7 @@ def _backfill(rows: DataFrame, target: str, name: str) -> DataFrame:
 
 def backfill_tracking(positions: DataFrame, updates: DataFrame, target: str) -> DataFrame:
     """Write all matching pairs to ``trip_tracking`` in the folder ``target``, and return that table."""
-    return _backfill(track_trips(positions, updates), target, "trip_tracking")
+    return _backfill(track_stored_trips(positions, updates), target, "trip_tracking")
 
 
 def backfill_anomalies(updates: DataFrame, target: str) -> DataFrame:

@@ -22,7 +22,7 @@ _STATE = (*BOARD_ORDER, "current_stop_id", "current_status", *DELAYS, "event_tim
 
 def tracked_positions(positions: DataFrame, updates: DataFrame) -> DataFrame:
     """Each trip's latest position among those that match a stop update."""
-    matched = filter_by_match(with_defaults(positions, *_POSITION), update_spans(updates), matched=True)
+    matched = filter_by_match(with_defaults(positions, *_POSITION).distinct(), update_spans(updates), matched=True)
     return last_per_key(matched, ["trip_id"], MEASURED_ORDER)
 
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackside.session import task_count
+
 _SALT = "_salt"
-_JOIN_SALTS = 16
+_MAX_JOIN_SALTS = 128
 _GROUP_SALTS = 4096
 
 
@@ -27,10 +29,29 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """Identical rows of one input partition as a single row, with their number in ``copies``.
+
+    Do this before a join: copies compress so well that adaptive execution does not notice a task full of them.
+    """
+    folded = rows.groupBy(*rows.columns, F.spark_partition_id().alias(_SALT)).agg(F.count("*").alias("copies"))
+    return folded.drop(_SALT)
+
+
+def unfold_copies(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` says."""
+    repeats = F.array_repeat(F.lit(True), F.col("copies").cast("int"))
+    return rows.withColumn("copies", F.explode(repeats)).drop("copies")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner join that deals each key's ``rows`` out to several tasks, and repeats the far smaller ``lookup``."""
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(_JOIN_SALTS)))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))))
+    """An inner join that deals each key's ``rows`` out to several tasks, and repeats the far smaller ``lookup``.
+
+    The salt includes the input partition, which a repeated task keeps, so that copies of one row are spread too.
+    """
+    salts = min(2 * task_count(rows.sparkSession), _MAX_JOIN_SALTS)
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(salts)))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(repeated, [*keys, _SALT]).drop(_SALT)
 
 

@@ -1,6 +1,6 @@
 """Trip tracking: a position matches the stop updates for its trip and stop that arrived within ten minutes of it.
 
-Only ``track_trips`` lists the matches. The other operators answer questions about them without forming the pairs,
+Only the tracking table lists the matches. The other operators answer questions about them without forming the pairs,
 whose number grows with the square of a key's traffic.
 """
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from trackside.functions.columns import has_text, with_defaults
 from trackside.functions.times import period_number, seconds
+from trackside.operators.groups import fold_copies, unfold_copies
 from trackside.operators.timeline import Timeline, previous, total_before
 from trackside.schemas import RECORD_ORDER, STOP_ORDER, TRIP_TRACKING
+from trackside.session import task_count
 
 MATCH_SECONDS = 600
 MATCH_KEY = ("trip_id", "stop_id")
@@ -26,20 +28,14 @@ def _equal(left: str, right: str, *names: str) -> list[Column]:
     return [F.col(f"{left}.{name}") == F.col(f"{right}.{name}") for name in names]
 
 
-def track_trips(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[str] = ("",)) -> DataFrame:
-    """Every matching pair, as a row of the trip tracking table. Streams need a watermark on ``ingest_ts``.
-
-    The join key includes a twenty-minute period, so a row is compared only with its neighbours in time and a busy
-    trip spreads over many tasks. ``hot_trips`` are salted as well; '' is where all reports without a trip meet.
-    """
+def _pairs(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[str]) -> DataFrame:
+    """The join of rows that have their defaults, with the sides named ``position`` and ``update``."""
     reach, is_hot = seconds(MATCH_SECONDS), F.col("trip_id").isin(*hot_trips)
     first_period = period_number(F.col("ingest_ts") - reach, 2 * MATCH_SECONDS)
-    position = (
-        with_defaults(positions, *MATCH_KEY, "ingest_ts", *POSITION_DETAILS)
-        .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-        .withColumn("salt", F.explode(F.when(is_hot, F.lit(list(range(_HOT_TRIP_SALTS)))).otherwise(F.lit([0]))))
-    )
-    update = with_defaults(updates, *MATCH_KEY, *RECORD_ORDER, *DELAYS).withColumns(
+    salts = F.when(is_hot, F.lit(list(range(_HOT_TRIP_SALTS)))).otherwise(F.lit([0]))
+    position = positions.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+    position = position.withColumn("salt", F.explode(salts))
+    update = updates.withColumns(
         {
             "period": period_number("ingest_ts", 2 * MATCH_SECONDS),
             "salt": F.when(is_hot, F.pmod(F.hash("record_id"), F.lit(_HOT_TRIP_SALTS))).otherwise(0),
@@ -51,10 +47,44 @@ def track_trips(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[st
         F.col("position.ingest_ts").between(updated_at - reach, updated_at + reach),
     ]
     # Neither side is ever broadcast: their size on disk says little about that of the exploded rows.
-    pairs = position.alias("position").hint("merge").join(update.alias("update"), matches).select("position.*", *DELAYS)
+    return position.alias("position").hint("merge").join(update.alias("update"), matches)
+
+
+def _sides(positions: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        with_defaults(positions, *MATCH_KEY, *RECORD_ORDER, *POSITION_DETAILS),
+        with_defaults(updates, *MATCH_KEY, *RECORD_ORDER, *DELAYS),
+    )
+
+
+def _tracking_rows(pairs: DataFrame) -> DataFrame:
     return pairs.withColumnRenamed("stop_id", "current_stop_id").select(*TRIP_TRACKING.names)
 
 
+def track_trips(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[str] = ("",)) -> DataFrame:
+    """Every matching pair, as a row of the trip tracking table. Streams need a watermark on ``ingest_ts``.
+
+    The join key includes a twenty-minute period, so a row is compared only with its neighbours in time and a busy
+    trip spreads over many tasks. ``hot_trips`` are salted as well; '' is where all reports without a trip meet.
+    """
+    return _tracking_rows(_pairs(*_sides(positions, updates), hot_trips).select("position.*", *DELAYS))
+
+
+def track_stored_trips(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[str] = ("",)) -> DataFrame:
+    """``track_trips`` for stored tables, to which restarts may have written one row any number of times.
+
+    If a sample shows enough copies to overload a task, they are joined once and multiplied out again afterwards.
+    """
+    sides = _sides(positions, updates)
+    if not any(Timeline(side, MATCH_KEY, RECORD_ORDER).has_heavy_ties for side in sides):
+        return track_trips(positions, updates, hot_trips)
+    pairs = _pairs(*map(fold_copies, sides), hot_trips)
+    folded = pairs.select("position.*", *DELAYS, F.col("update.copies").alias("update_copies"))
+    tasks = task_count(positions.sparkSession)
+    per_position = unfold_copies(folded.repartition(tasks)).withColumnRenamed("update_copies", "copies")
+    return _tracking_rows(unfold_copies(per_position.repartition(tasks)))
+
+
 def update_spans(updates: DataFrame) -> DataFrame:
     """The spans of time in which a position would find a match, one per trip, stop and ten-minute period.
 

@@ -1,7 +1,7 @@
 """Jobs on the stream of flat vehicle positions. Each takes a folder of Parquet files as its ``source``.
 
 Where a job needs its input in arrival order, that means from one micro-batch to the next; within a batch, it sorts.
-Copies of a row are then neighbours, so remembering the last record of each key is enough to count them once.
+Copies of a row are then neighbours, so remembering the last record is enough to count them once.
 """
 
 from collections.abc import Sequence
@@ -61,6 +61,12 @@ def first_sightings(stream: DataFrame, keys: Sequence[Column | str], *figures: C
     return seen.agg(in_one_batch.alias("_is_first"), *figures).where("_is_first").drop("_is_first")
 
 
+def _unseen(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch without further copies of the record that the batch before it ended with."""
+    last = earlier.orderBy(*map(F.desc, RECORD_ORDER)).limit(1)
+    return batch.join(F.broadcast(last), "record_id", "anti")
+
+
 def _run_states(spark: SparkSession, progress: str, schema: StructType) -> VersionedTable:
     return VersionedTable(spark, f"{progress}/runs", schema, day=service_date(F.col("start_date")))
 
@@ -127,7 +133,7 @@ def start_late_diversion(
 
     def handle(batch: DataFrame, load: str) -> None:
         earlier, is_late = clocks.read(near=batch), F.col("seconds_behind").isNotNull()
-        with cached(with_lateness(batch.join(earlier, "record_id", "anti"), earlier)) as rows:
+        with cached(with_lateness(_unseen(batch, earlier), earlier)) as rows:
             late.append(rows.where(is_late), load)
             timely.append(rows.where(~is_late & (F.col("is_new") == 1)), load)
             readings = rows.select("is_new", *_RUN_CLOCKS.names)
@@ -161,7 +167,7 @@ class TripSessions:
 
     def _handle(self, batch: DataFrame, load: str) -> None:
         earlier = self._open.read()
-        with cached(session_stops(batch.join(earlier, "record_id", "anti"), earlier)) as stops:
+        with cached(session_stops(_unseen(batch, earlier), earlier)) as stops:
             reached = F.timestamp_micros(F.lit(stops.agg(F.max(F.unix_micros("last.ingest_ts"))).first()[0] or 0))
             spells, is_finished = sessions(stops), F.col("last_ts") + seconds(SESSION_GAP_SECONDS) < reached
             self._finished.append(spells.where(is_finished), load)

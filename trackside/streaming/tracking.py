@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackside.functions.columns import with_defaults
 from trackside.functions.times import HOUR, seconds
 from trackside.operators.entities import rejected_records, stop_rows, vehicle_rows
+from trackside.operators.groups import fold_copies, unfold_copies
 from trackside.operators.tracking import (
     DELAYS,
     MATCH_KEY,
@@ -170,6 +171,6 @@ class UntrackedPositions:
         spans = new_spans.union(earlier.where(~is_position).select(*new_spans.columns))
         is_settled = _is_past(F.col("ingest_ts") + seconds(MATCH_SECONDS), updates_reached)
         still_open = spans.where(~_is_past(F.col("closes"), positions_reached))
-        with cached(filter_by_match(positions, spans, matched=False)) as unmatched:
+        with cached(unfold_copies(filter_by_match(fold_copies(positions), spans, matched=False))) as unmatched:
             self._settled.append(unmatched.where(is_settled), load)
             self._carried.write(unmatched.where(~is_settled).unionByName(still_open, allowMissingColumns=True), load)
