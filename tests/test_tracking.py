@@ -91,6 +91,15 @@ def test_stream_pairs_across_restarts_accepts_late_records_and_forgets_old_ones(
     assert sorted((row.event_timestamp, row.arrival_delay) for row in pairs) == [(1, 20), (2, 10)]
 
 
+def test_a_record_beyond_the_lateness_still_finds_kept_partners_and_is_reported(spark, tmp_path, caplog):
+    updates = add_file(tmp_path / "u", "update_topic", [record(1, 0, update_entity(10))])
+    for number, moment in enumerate([100, 0]):
+        vehicles = add_file(tmp_path / "v", "vehicle_topic", [record(number, moment, vehicle_entity())])
+        wait_for(start_trip_tracking(spark, vehicles, updates, str(tmp_path), f"{tmp_path}/progress", lateness=60))
+    assert open_table(spark, str(tmp_path), "trip_tracking").read().count() == 2
+    assert caplog.text.count("1 records came over 60 seconds late") == 1
+
+
 def test_backfill_replaces_the_one_before_and_keeps_streamed_rows(spark, tmp_path):
     positions, updates = tables(spark, [position(1, 0)], [update(1, 0), update(2, 1)])
     open_table(spark, str(tmp_path), "trip_tracking").append(track_trips(positions, updates).limit(1), "streamed")

@@ -1,5 +1,7 @@
 """Trip tracking on streams: the pairs that match, and the positions that find no match."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +48,8 @@ _POSITIONS_AND_UPDATES = struct(
 )
 _POSITIONS_AND_SPANS = struct(UNTRACKED, period=LONG, opens=INSTANT, closes=INSTANT)
 
+_log = logging.getLogger(__name__)
+
 
 def _decoded_topics(spark: SparkSession, vehicles: str, updates: str) -> tuple[DataFrame, DataFrame]:
     return (
@@ -64,6 +68,12 @@ def _is_past(deadline: Column, reached: Column) -> Column:
     return F.coalesce(deadline < reached, F.lit(False))
 
 
+def _warn_if_too_late(records: DataFrame, vehicles_reached: Column, updates_reached: Column, lateness: int) -> None:
+    reached = F.when(F.col("topic") == VEHICLE_TOPIC, vehicles_reached).otherwise(updates_reached)
+    if count := records.where(_is_past(F.col("ingest_ts") + seconds(lateness), reached)).count():
+        _log.warning("%d records came over %d seconds late; their partners may have been forgotten", count, lateness)
+
+
 def start_trip_tracking(
     spark: SparkSession,
     vehicles: str,
@@ -78,7 +88,7 @@ def start_trip_tracking(
 
     Each micro-batch is joined with itself and with the rows carried from earlier ones, so a pair is found once: when
     its second row comes. A row is forgotten when the other topic has moved ``lateness`` seconds past its ten minutes.
-    A record that is later still is not dropped, but only finds the partners that have not been forgotten.
+    A record that is later still finds only the partners that have not been forgotten, and is counted in a warning.
     """
     output = JobOutput(spark, target, "trip_tracking")
     carried = VersionedTable(spark, f"{progress}/carried", _POSITIONS_AND_UPDATES)
@@ -88,6 +98,8 @@ def start_trip_tracking(
     def handle(batch: DataFrame, load: str) -> None:
         with cached(batch):
             positions, stops, earlier = vehicle_rows(batch), stop_rows(batch), carried.read()
+            if carried.last_load() is not None:
+                _warn_if_too_late(batch, *_reached(earlier, is_position), lateness)
             oldest = batch.agg(F.min("ingest_ts")).scalar()
             in_reach = earlier.where(F.col("ingest_ts") >= oldest - seconds(MATCH_SECONDS))
             all_stops = stops.unionByName(in_reach.where(~is_position), allowMissingColumns=True)
