@@ -9,8 +9,11 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from trackside.session import materialize
 EDGES_PER_TASK = "spark.trackside.edgesPerTask"
 
 _DEFAULT_EDGES_PER_TASK = 250_000
+_BATCHES_PER_BLOCK = 25
 
 
 def _part_count(edges: DataFrame) -> int:
@@ -31,46 +35,56 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*batch.to_pydict().values(), strict=True)
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one part: an edge from each of its nodes to one node of the same piece."""
-    parent = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for node, other in _tuples(batches):
-        low, high = sorted((root(node), root(other)))
-        parent[high] = low
-    nodes = list(parent)
-    yield pa.record_batch({"node": pa.array(nodes, pa.string()), "other": pa.array(map(root, nodes), pa.string())})
-
-
-def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """For undirected edges ``(node, other)`` between texts, each ``node`` with a ``label`` that its component shares.
-
-    While the graph spans several parts, each node merges into its neighbour of lowest hash. That shrinks the graph by
-    a constant factor in expectation, so the depth of the recursion is logarithmic in the number of parts.
+def lowest_linked(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the lowest one that the links from ``first`` to ``second`` connect it to."""
+    roots = np.arange(count)
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots = jumped
+    return roots
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a block of edges, with the node of least hash that the block connects it to."""
+    for block in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
+        ends = pa.concat_arrays([block["node"], block["other"]])
+        by_hash = np.argsort(np.concatenate([block["node_hash"], block["other_hash"]]), kind="stable")
+        nodes = ends.take(by_hash).unique()
+        first, second = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(lowest_linked(len(nodes), first, second))})
+
+
+def _roots_by_node(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the sorted ``roots`` that the blocks which hold its edges give it."""
+    both_ways = edges.union(edges.select("other", "node"))
+    # Ranges keep a node's edges together, and still cut those of a hub into many blocks.
+    parts = both_ways.repartitionByRange(task_count(edges.sparkSession), "node", "other")
+    hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")}
+    blocks = parts.distinct().sortWithinPartitions("node", "other").withColumns(hashes)
+    kind = edges.schema["node"].dataType.simpleString()
+    roots = blocks.mapInArrow(_local_roots, f"node {kind}, root {kind}")
+    return materialize(roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected edges ``(node, other)``, each linked ``node`` with a ``label`` that its component shares.
+
+    A pass merges what each block of edges connects, and links the merged pieces that share a node. Only a node whose
+    hash is the least among some node's neighbours survives, so the passes are logarithmic in number.
     """
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    edges = materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
-    parts = _part_count(edges)
-    in_parts = edges.repartitionByRange(parts, "node", "other")
-    stars = materialize(in_parts.mapInArrow(_stars, "node string, other string"))
-    if parts == 1:
-        return stars.withColumnRenamed("other", "label")
-
-    def priority(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(depth)).alias("hash"), F.col(name).alias("leader"))
-
-    both_ways = stars.union(stars.select("other", "node"))
-    lowest = F.min(F.least(priority("node"), priority("other")))
-    leaders = materialize(both_ways.groupBy("node").agg(lowest["leader"].alias("leader")))
-    merged = stars.join(leaders, "node").join(leaders.toDF("other", "other_leader"), "other")
-    labels = connected_components(merged.select("leader", "other_leader").toDF("node", "other"), depth + 1)
-    labelled = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-    return materialize(labelled.select("node", F.coalesce("label", "leader").alias("label")))
+    edges = materialize(edges.select("node", "other").where(F.col("node") != F.col("other")))
+    leader, merges = F.col("roots")[0], []
+    while not edges.isEmpty():
+        roots = _roots_by_node(edges, seed=len(merges))
+        merges.append(roots.select("node", leader.alias("leader")))
+        edges = roots.select(leader.alias("node"), F.explode(F.array_remove("roots", leader)).alias("other"))
+    labels = (merges.pop() if merges else edges).toDF("node", "label")
+    for merge in reversed(merges):
+        labelled = merge.join(labels.toDF("leader", "label"), "leader", "left")
+        labels = labelled.select("node", F.coalesce("label", "leader").alias("label"))
+    return materialize(labels)
 
 
 def _dijkstra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from trackside.session import task_count
 
+ROWS_PER_SALT = "spark.trackside.rowsPerSalt"
+
 _SALT = "_salt"
+_SALTS = "_salts"
+_DEFAULT_ROWS_PER_SALT = 200
+_MAX_SALTED_KEYS = 10_000
 _MAX_JOIN_SALTS = 128
 _GROUP_SALTS = 4096
 
@@ -55,6 +60,29 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     return dealt.join(repeated, [*keys, _SALT]).drop(_SALT)
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to facts about their group, dealing each large group out to several tasks by ``spread_by``.
+
+    ``groups`` is read twice, and tells in ``members`` how many rows each key has. Only the 10,000 largest keys are
+    broadcast, which leaves no other key with more than a ten-thousandth of the rows.
+    """
+    spark = rows.sparkSession
+    per_salt = int(spark.conf.get(ROWS_PER_SALT, str(_DEFAULT_ROWS_PER_SALT)))
+    large = groups.where(F.col("members") > per_salt).groupBy(*keys).agg(F.max("members").alias("members"))
+    needed = F.least(F.ceil(F.col("members") / per_salt), F.lit(4 * task_count(spark))).cast("int")
+    salts = large.orderBy(F.desc("members"), *keys).limit(_MAX_SALTED_KEYS).select(*keys, needed.alias(_SALTS))
+    count = F.coalesce(_SALTS, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(salts), list(keys), "left").withColumn(_SALT, salt).drop(_SALTS)
+
+    # The hint rules out a broadcast, whose size check would not see the repeats.
+    repeated = salted(groups, F.explode(F.sequence(F.lit(0), count - 1))).hint("merge")
+    return salted(rows, F.pmod(F.hash(spread_by), count)).join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
 def with_group_leader(rows: DataFrame, key: str, rank: Column) -> DataFrame:
     """Give each row its group's least ``rank`` as ``leader``, and the group's number of rows as ``members``.
 
