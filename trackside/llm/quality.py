@@ -6,6 +6,7 @@ per feature: about zero or more if it reads like the trusted texts, and far belo
 """
 
 import math
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ BUCKETS = 2**16
 MIN_SCORE = -0.5
 MAX_TRUSTED = 200_000
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# Classes list their characters one by one, which Java matches much faster than ranges.
+_WORD = r"[^ \t\n\x0B\f\r]+"
 _SYMBOL = r"[#*$%&|<>]"
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_MARKS = "[" + "".join(f"\\{mark}" for mark in string.punctuation) + r"\t\n\x0B\f\r]+"
 _MIN_WORDS = 10
 _WINDOW_WORDS = 5
 _MAX_REPEAT_PERCENT = 20
@@ -77,12 +79,13 @@ def base_counts(text: Column) -> Column:
 
 
 def feature_hashes(text: Column) -> Column:
-    """The hash of each token, and of each token together with the next one. Case and punctuation are kept."""
+    """The hash of each token, and of each token with the next one. Case is kept, and a run of marks is a token."""
 
-    def with_pairs(tokens: Column) -> Column:
-        return F.concat(tokens, F.transform(tokens, lambda token, place: F.hash(token, F.get(tokens, place + 1))))
+    def with_pairs(hashes: Column) -> Column:
+        return F.concat(hashes, F.transform(hashes, lambda value, place: F.hash(value, F.get(hashes, place + 1))))
 
-    return let(F.transform(_matches(text, _TOKEN), lambda token: F.hash(token)), with_pairs)
+    tokens = F.array_remove(F.split(F.regexp_replace(text, _MARKS, " $0 "), " "), "")
+    return let(F.transform(tokens, lambda token: F.hash(token)), with_pairs)
 
 
 def trusted_sample(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:

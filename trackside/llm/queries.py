@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.llm import line_dedup, quality, simhash, token_counts
+from trackside.llm import decontamination, line_dedup, packing, quality, simhash, token_counts
 from trackside.llm.documents import bytes_of
 from trackside.llm.tables import read_table, read_texts, tokenizer_path
 
@@ -30,6 +30,20 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleared.select("doc_id", "text", *_span_figures(), "removed")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_texts(spark, data_dir), tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack_pieces(summed)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds half or more of some benchmark items, and which these are."""
+    docs = read_texts(spark, data_dir)
+    flagged = decontamination.flag_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "coverage", "item_ids")
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds 512 tokens."""
     counted = token_counts.count_tokens(read_texts(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
