@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.llm import decontamination, line_dedup, packing, quality, simhash, token_counts
+from trackside.llm import decontamination, licenses, line_dedup, packing, quality, simhash, suffix_dedup, token_counts
 from trackside.llm.documents import bytes_of
 from trackside.llm.tables import read_table, read_texts, tokenizer_path
 
@@ -18,6 +18,16 @@ def _span_figures() -> tuple[Column, Column]:
     return total.alias("n_removed"), F.size("removed").cast("long").alias("n_spans")
 
 
+def _byte_count() -> Column:
+    return F.length(bytes_of()).cast("long").alias("n_bytes")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, and where and how closely it words them."""
+    scanned = licenses.scan_licenses(read_texts(spark, data_dir))
+    return scanned.select("doc_id", F.sort_array(F.array_distinct("findings.license")).alias("licenses"), "findings")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among those linked to it within three bits."""
     groups = simhash.near_duplicate_groups(read_texts(spark, data_dir))
@@ -37,6 +47,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(summed)
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    cleared = suffix_dedup.remove_repeated_strings(read_texts(spark, data_dir))
+    return cleared.select("doc_id", _byte_count(), *_span_figures(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds half or more of some benchmark items, and which these are."""
     docs = read_texts(spark, data_dir)
@@ -47,8 +63,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds 512 tokens."""
     counted = token_counts.count_tokens(read_texts(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
-    n_bytes = F.length(bytes_of()).cast("long").alias("n_bytes")
-    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    return counted.select("doc_id", _byte_count(), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
