@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackside.llm import decontamination, licenses, line_dedup, packing, quality, simhash, suffix_dedup, token_counts
+from trackside.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    main_text,
+    packing,
+    quality,
+    simhash,
+    suffix_dedup,
+    token_counts,
+)
 from trackside.llm.documents import bytes_of
 from trackside.llm.tables import read_table, read_texts, tokenizer_path
 
@@ -22,6 +33,18 @@ def _byte_count() -> Column:
     return F.length(bytes_of()).cast("long").alias("n_bytes")
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what its host's template puts around it."""
+    extracted = main_text.extract_main_text(read_texts(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page, by a model of the documents' languages and by the page's markup, suffix and host."""
+    model = language.train_language_model(read_texts(spark, data_dir))
+    return language.identify_languages(read_texts(spark, data_dir, "pages"), model)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document states, and where and how closely it words them."""
     scanned = licenses.scan_licenses(read_texts(spark, data_dir))
