@@ -23,7 +23,7 @@ from trackside.llm.license_texts import TEMPLATES
 
 MIN_SIMILARITY = 0.85
 
-_CUE = r"licen[sc]e|copyright|rights\s+reserved|permission|redistribut|public\s+domain|creative\s+commons|\bcc0?\b"
+_CUE = r"licen[sc]e|copyright|rights\W+reserved|permission|redistribut|public\W+domain|creative\W+commons|\bcc0?\b"
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W_]+")
 # Words that turn a wording into another license, or into its opposite, when they are added or left out.
 _DECISIVE = frozenset(
@@ -159,7 +159,7 @@ def scan_licenses(
 
     def scan(texts: pa.Array) -> pa.Array:
         scanner = LicenseScanner(templates, min_similarity)
-        cued = pc.if_else(pc.match_substring_regex(texts, _CUE.replace(r"\s+", r"\PL+"), ignore_case=True), texts, None)
+        cued = pc.if_else(pc.match_substring_regex(texts, _CUE, ignore_case=True), texts, None)
         return pa.array([scanner.scan(text) if text else [] for text in cued.to_pylist()], kind)
 
     return docs.withColumn("findings", batch_function(scan, _FINDINGS)(text_of()))

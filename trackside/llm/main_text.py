@@ -15,6 +15,8 @@ from trackside.llm.templates import MIN_PAGES, MIN_SHARE, deduce_templates
 from trackside.operators.groups import join_groups
 from trackside.session import materialize
 
+# The elements that pages are laid out with. The root has no tag.
+_CONTAINERS = ("", "article", "div", "main", "section", "td")
 _ARTICLE_BONUS = 4
 _MAX_LINK_SHARE = 0.8
 _MAX_STOCK_SHARE = 0.9
@@ -70,9 +72,7 @@ class _Extraction:
         """
         paths = defaultdict(set)
         for block in self._blocks:
-            element = block.element
-            is_container = element.tag in ("article", "div", "main", "section", "td", "")
-            paths[element if is_container else element.parent].add(element.path)
+            paths[self._container(block.element)].add(block.element.path)
 
         def weight(element: Element) -> tuple[float, int]:
             fresh = sum(self._slots[path].fresh for path in paths[element]) / self._slots[element.path].occurrences
@@ -86,6 +86,12 @@ class _Extraction:
                 core = element.parent
         return core, max(sorted(paths[fullest]), key=lambda path: self._slots[path].fresh + self._slots[path].stock)
 
+    def _container(self, element: Element) -> Element:
+        """The part of the layout that a block's element belongs to. Lists, quotations and repeated boxes are no parts."""
+        if element.tag in _CONTAINERS and element.tag != "td" and not self._slots[element.path].repeats:
+            return element
+        return next(outer for outer in element.parent.lineage() if outer.tag in _CONTAINERS)
+
     def _inside(self, outer: Element) -> set[Element]:
         elements = {outer}
         elements.update(event.element for event in self._events if event.element.parent in elements)
