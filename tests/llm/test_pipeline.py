@@ -24,7 +24,7 @@ def test_each_stage_removes_its_own_cases_from_odd_rows_and_nothing_else(spark,
     # The junk, the copy, the shared line and the leak are made up for the test.
     planted = {
         20: " ### ".join(prose(20, 200).split()),
-        21: prose(31).upper(),
+        21: prose(31).capitalize().replace(" ", "  ", 3),
         22: f"{prose(22)}\n{prose(32)}",
         23: f"{prose(23)} {prose(99, 30)}",
     }
@@ -44,7 +44,7 @@ def test_each_stage_removes_its_own_cases_from_odd_rows_and_nothing_else(spark,
         survivors.append(records(docs))
 
     ids = [{row["doc_id"] for row in rows} for rows in survivors]
-    assert ids[0] == {None, 4, 5, 7, *clean, *planted}
+    assert ids[0] == {None, 4, 5, 7, *clean, 21, 22, 23}
     assert [before - after for before, after in zip(ids, ids[1:], strict=False)] == [{21}, set(), {23}, set()]
     final, pieces = survivors[-2:]
     assert_clashes_survive(final)

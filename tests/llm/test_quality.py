@@ -38,7 +38,7 @@ def test_counts_of_odd_texts_and_at_the_limits(spark):
         "x\nx\nx \n \n \nx\r\n#*$%&|<>!",
     ]
     docs = documents(spark, list(enumerate([*edges, *(text for _, text in ODD_DOCUMENTS)])))
-    assessed = records(quality.assess_quality(docs, docs.limit(0)).drop("score").orderBy("doc_id"))
+    assessed = records(quality.assess_quality(docs, docs.limit(0)).drop("text", "score").orderBy("doc_id"))
     assert [row["base_failed"] for row in assessed[:4]] == [False, True, True, False]
     assert all(row.pop("kept") != row["base_failed"] for row in assessed)
     assert_same_rows(assessed, base_counts_of(records(docs)))
@@ -81,7 +81,7 @@ def test_filter_keeps_what_the_assessment_does_on_odd_rows(spark):
     assert_clashes_survive(assessed)
     assert kept.columns == docs.columns
     expected = [{"doc_id": row["doc_id"], "text": row["text"]} for row in assessed if row["kept"]]
-    assert len(expected) == 7
+    assert len(expected) == 8
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 

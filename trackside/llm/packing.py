@@ -92,7 +92,7 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     dealt = pieces.withColumn("part", F.pmod("hash", part_count))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     bases = dealt.groupBy("length", "part").count().select("length", "part", earlier.alias("base"))
-    place = F.row_number().over(Window.partitionBy("length", "part").orderBy("hash", "piece"))
+    place = F.row_number().over(Window.partitionBy("length", "part").orderBy("hash"))
     numbered = dealt.withColumn("place", place).join(bases, ["length", "part"])
     return numbered.select("piece", "length", (F.col("base") + F.col("place") - 1).alias("rank"))
 
@@ -100,12 +100,12 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Every piece with the ``sequence_id`` that it goes to, from zero, and its ``offset`` there. There are no gaps.
 
-    Each ``length`` must lie between one and ``capacity``. Pieces of equal length are ordered by their other columns,
-    which travel along, so the result repeats from run to run. Columns named like the results are replaced.
+    Each ``length`` must lie between one and ``capacity``. Pieces of equal length are ordered by a hash of their
+    columns, which all travel along, so the result repeats from run to run. Columns named like the results are replaced.
     """
-    piece = F.struct("*")
-    columns = piece.alias("piece"), F.col("length").cast("long"), F.xxhash64(piece).alias("hash")
-    pieces = materialize(pieces.drop("sequence_id", "offset").select(*columns))
+    pieces, piece = pieces.drop("sequence_id", "offset"), F.struct("*")
+    digest = F.xxhash64(*(piece[name] for name, kind in pieces.dtypes if "map<" not in kind))
+    pieces = materialize(pieces.select(piece.alias("piece"), F.col("length").cast("long"), digest.alias("hash")))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(valid).count().collect())
     if None in histogram:
