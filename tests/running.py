@@ -4,15 +4,17 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from tests.comparing import records
-from trackside.operators.graphs import EDGES_PER_TASK
+from trackside.operators.groups import ROWS_PER_SALT
 from trackside.operators.timeline import MIN_SLICE_ROWS
 from trackside.session import SHUFFLE_PARTITIONS, configured
 from trackside.sources.streams import BATCH_BYTES
+from trackside.streaming.backlog import STEP_ROWS
 
-# Size thresholds so low that even the test tables are sliced, split into parts and streamed in several batches.
+# Size thresholds so low that even the test tables are sliced, salted and streamed in several batches.
 AS_IF_HUGE = {
     MIN_SLICE_ROWS: 4,
-    EDGES_PER_TASK: 40,
+    ROWS_PER_SALT: 10,
+    STEP_ROWS: 700,
     BATCH_BYTES: 16_000,
     SHUFFLE_PARTITIONS: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,

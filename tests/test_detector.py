@@ -9,6 +9,7 @@ from tests import by_hand, made_up
 from tests.by_hand import pick
 from tests.comparing import assert_same_rows, database, records
 from tests.made_up import frame, update
+from trackside.functions import arima
 from trackside.jobs.backfill import backfill_anomalies
 from trackside.operators import baselines, detector
 from trackside.plans import anomalies, ingest_sql, models, monitoring
@@ -101,7 +102,7 @@ def test_dashboard_ranks_the_written_scores_and_delivers_its_lists(spark, data_d
     def part(name):
         return spark.read.parquet(f"{tmp_path}/page/{name}").drop("load")
 
-    counts = [{"route_id": key, "anomalies": len(rows)} for key, rows in by_hand.grouped(flagged, "route_id").items()]
+    counts = [{"Route": key, "anomalies": len(rows)} for key, rows in by_hand.grouped(flagged, "route_id").items()]
     assert_same_rows(part("flagged_by_route"), counts)
     assert (part("scored_events").count(), part("flagged_events").count()) == (scored, len(flagged))
 
@@ -207,3 +208,19 @@ def test_smoothing_runs_on_across_blocks(spark, tmp_path):
     updates = [update(key, 300 * key, arrival_delay=delay) for key, delay in enumerate(delays)]
     folder = made_up.write_tables(tmp_path, stop_updates=updates)
     assert_same_rows(monitoring.smoothed_delay_stream(spark, folder), list(smoothed_by_hand(folder)))
+
+
+def test_a_fit_that_fails_leaves_just_its_own_event_unscored(spark, monkeypatch):
+    fit, poison = arima.fit, 12345
+
+    def fit_unless_poisoned(series):
+        if (series[:, -1] == poison).any():
+            raise np.linalg.LinAlgError("singular")
+        return fit(series)
+
+    delays = np.random.default_rng(0).integers(-50, 400, 260)
+    delays[229] = poison
+    monkeypatch.setattr(arima, "fit", fit_unless_poisoned)
+    scores = detector.detect_anomalies(series_of(spark, delays)).orderBy("record_id").collect()
+    assert [place for place, score in enumerate(scores) if score.predicted_delay is None] == [*range(49), 230]
+    assert scores[230][-3:] == (None, None, False)

@@ -1,5 +1,6 @@
 """The graph queries against brute force."""
 
+import random
 from itertools import combinations, pairwise
 
 import pytest
@@ -65,10 +66,11 @@ def test_components_of_a_long_chain_a_star_and_pairs_that_span_many_parts(spark)
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_shortest_paths_cross_parts_and_prefer_fewer_hops_at_equal_cost(spark):
-    names = [f"{number:03d}" for number in range(120)]
-    edges = [(*pair, 2) for pair in pairwise(names)] + [("000", "050", 100), ("000", "119", 999), ("apart", "000", 1)]
-    sources = spark.createDataFrame([("000",), ("alone",)], "node string")
+def test_shortest_paths_follow_shuffled_names_and_prefer_fewer_hops_at_equal_cost(spark):
+    names = [f"{number:03d}" for number in random.Random(0).sample(range(120), 120)]
+    shortcuts = [(names[0], names[50], 100), (names[0], names[119], 999), ("apart", names[0], 1)]
+    edges = [(*pair, 2) for pair in pairwise(names)] + shortcuts
+    sources = spark.createDataFrame([(names[0],), ("alone",)], "node string")
     found = shortest_paths(spark.createDataFrame(edges, "node string, other string, weight long"), sources)
     expected = [(name, 2 * place, place if place < 50 else place - 49) for place, name in enumerate(names)]
     assert sorted(map(tuple, found.collect())) == [*expected, ("alone", 0, 0)]

@@ -1,5 +1,6 @@
 """The live poller. Its feeds here are local files and scripted answers, made up for the tests."""
 
+import inspect
 import time
 import urllib.request
 from urllib.error import HTTPError
@@ -11,7 +12,7 @@ from tests.comparing import records
 from tests.made_up import feed, frame, snapshot, update_entity, vehicle_entity
 from trackside.jobs.publish import Publisher
 from trackside.schemas import UPDATE_TOPIC, VEHICLE_TOPIC
-from trackside.sources.feeds import fetch_feeds, get_url
+from trackside.sources.feeds import Answer, fetch_feeds, get_url
 from trackside.streaming.polling import due_requests, start_polling
 
 
@@ -19,7 +20,7 @@ def test_a_failed_request_is_retried_once_after_the_pause(spark):
     script = {"fine": [200], "flaky": [503, 200], "silent": [None, None]}
 
     def answer(request, attempt):
-        return script[request["url"]][attempt - 1], b"body"
+        return Answer(script[request["url"]][attempt - 1], b"body")
 
     rows = [(1, 1, feed_id, url) for feed_id, url in enumerate(script)]
     requests = spark.createDataFrame(rows, "session_id long, poll_id long, feed_id long, url string")
@@ -30,16 +31,34 @@ def test_a_failed_request_is_retried_once_after_the_pause(spark):
     assert len({row["fetch_id"] for row in log}) == len(log)
 
 
-@pytest.mark.parametrize(("error", "status"), [(HTTPError("", 429, "", None, None), 429), (TimeoutError(), None)])
-def test_errors_become_statuses(monkeypatch, error, status):
+def test_slow_feeds_are_asked_side_by_side(spark):
+    def answer(request, attempt):
+        time.sleep(2)
+        return Answer(200, b"")
+
+    requests = spark.range(40).selectExpr("1L AS session_id", "1L AS poll_id", "id AS feed_id", "'' AS url")
+    times = [row["fetched_at"] for row in records(fetch_feeds(requests, answer))]
+    assert (max(times) - min(times)).total_seconds() < 20
+
+
+def test_polls_are_30_seconds_apart_and_retries_wait_5():
+    defaults = {name: parameter.default for name, parameter in inspect.signature(start_polling).parameters.items()}
+    assert [defaults[name] for name in ("every_seconds", "retry_seconds", "transport")] == [30, 5, get_url]
+
+
+@pytest.mark.parametrize(
+    ("error", "status", "cause"),
+    [(HTTPError("", 429, "", None, None), 429, "HTTP status 429"), (TimeoutError("slow"), None, "TimeoutError: slow")],
+)
+def test_errors_become_statuses_and_causes(monkeypatch, error, status, cause):
     def fail(url, timeout):
         raise error
 
     monkeypatch.setattr(urllib.request, "urlopen", fail)
-    assert get_url(feed(1), 1) == (status, None)
+    assert get_url(feed(1), 1) == (status, None, cause)
 
 
-def test_poller_keeps_publishing_while_one_feed_is_down(spark, tmp_path):
+def test_poller_keeps_publishing_while_one_feed_is_down(spark, tmp_path, caplog):
     (tmp_path / "up.pb").write_bytes(snapshot(vehicle_entity(), update_entity(30)))
     feeds = frame(spark, "feed_sources", [feed(1, f"file:{tmp_path}/down.pb"), feed(2, f"file:{tmp_path}/up.pb")])
     publisher = Publisher(spark, f"{tmp_path}/vehicles", f"{tmp_path}/updates", f"{tmp_path}/log")
@@ -52,6 +71,7 @@ def test_poller_keeps_publishing_while_one_feed_is_down(spark, tmp_path):
     finally:
         query.stop()
 
+    assert "feed 1 failed and was skipped in 1 polls: FileNotFoundError" in caplog.text
     outcomes = grouped(records(publisher.outcomes()), "feed_id", "outcome")
     assert set(outcomes) == {(1, "skipped"), (2, "published")}
     assert len({row["poll_id"] for row in outcomes[2, "published"]}) >= 2

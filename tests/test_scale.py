@@ -9,11 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.made_up import frame, position, update
 from trackside.operators.entities import decode_records, stop_rows
 from trackside.operators.groups import fold_copies, unfold_copies
 from trackside.operators.timeline import Timeline, greatest_before, previous, total_before
+from trackside.operators.tracking import track_trips
 from trackside.plans import anomalies, service, tracking
 from trackside.schemas import UPDATE_TOPIC
+from trackside.session import SHUFFLE_PARTITIONS, configured
 from trackside.sources.tables import read_input
 
 
@@ -34,10 +37,10 @@ def skewed(request, spark, as_if_huge):
         for time in range(-1500, 1500)
     ]
     rows += dice.sample(rows, 200) + rows[1000:1001] * request.param
-    frame = spark.createDataFrame(pa.Table.from_pylist(dice.sample(rows, len(rows))))
-    timeline = Timeline(frame, ["key"], ["time"])
+    shuffled = spark.createDataFrame(pa.Table.from_pylist(dice.sample(rows, len(rows))))
+    timeline = Timeline(shuffled, ["key"], ["time"])
     assert timeline.has_heavy_ties == bool(request.param)
-    return frame, timeline
+    return shuffled, timeline
 
 
 def test_sliced_figures_equal_plain_windows(skewed):
@@ -76,6 +79,15 @@ def test_copies_are_folded_per_input_partition_and_unfold_to_the_same_rows(spark
     assert_same_rows(unfold_copies(folded), rows)
 
 
+def test_a_trip_that_is_hot_within_one_period_is_paired_in_several_tasks(spark):
+    positions = frame(spark, "vehicle_positions", [position(key, 1) for key in range(20)])
+    updates = frame(spark, "stop_updates", [update(key, 1) for key in range(3000)])
+    with configured(spark, {SHUFFLE_PARTITIONS: 16, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [size for _, size in track_trips(positions, updates).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 20_000
+
+
 def plan_of(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
@@ -85,6 +97,21 @@ def count_of(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
+def test_chained_scans_of_skewed_rows_do_not_multiply_the_plan(skewed, capsys):
+    rows, timeline = skewed
+    for number in range(4):
+        rows = timeline.scan(rows, **{f"last_{number}": previous(F.col("value"))})
+    plan = plan_of(rows, capsys)
+    assert count_of("Scan", plan) == 2
+    assert count_of("Exchange", plan) <= 3
+
+
+@pytest.mark.parametrize("query", [tracking.live_trip_board, tracking.board_route_filter])
+def test_the_board_broadcasts_only_what_a_limit_bounds(spark, sample_dir, capsys, query):
+    below_broadcasts = re.findall(r"BroadcastExchange \(\d+\)\n\W*(\w+)", plan_of(query(spark, sample_dir), capsys))
+    assert set(below_broadcasts) == {"TakeOrderedAndProject"}
+
+
 def test_rolling_scores_take_one_shuffle_and_read_only_their_columns(spark, sample_dir, capsys):
     plan = plan_of(anomalies.anomaly_top_residuals(spark, sample_dir), capsys)
     assert (count_of("Exchange", plan), count_of("TakeOrderedAndProject", plan)) == (1, 1)

@@ -7,19 +7,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, database
-from tests.made_up import frame, update
+from tests.made_up import add_file, frame, position, record, update
 from trackside.functions.times import DAY, service_date
 from trackside.jobs.archive import archive_by_day
+from trackside.jobs.compaction import compact_table
 from trackside.jobs.merges import CallPredictions, CurrentEntities, loads_by_period
-from trackside.plans import upkeep_sql
-from trackside.schemas import LONG, STOP_ORDER, STOP_UPDATES, TEXT, struct
+from trackside.plans import upkeep, upkeep_sql
+from trackside.schemas import LONG, TEXT, struct
 from trackside.session import configured
 from trackside.sources.database import JDBC_SETTINGS, DatabaseTable, database_url
-from trackside.sources.streams import read_stream, replay_path
-from trackside.sources.tables import read_input
-from trackside.sources.topics import FileTopic, from_kafka, open_topic
+from trackside.sources.files import Folder
+from trackside.sources.merging import MergingTable
+from trackside.sources.tables import ParquetTable, read_input
+from trackside.sources.topics import FileTopic, from_kafka, open_topic, to_kafka
 from trackside.sources.versioned import VersionedTable
-from trackside.streaming.runner import start_job, wait_for
 
 SCHEMA = struct(start_date=TEXT, number=LONG)
 
@@ -62,6 +63,71 @@ def test_a_load_touches_only_its_days_and_only_own_replaced_versions_are_removed
     assert kept == {"earlier-run", "still-needed", *map(str, range(1, 10))}
 
 
+def test_a_failed_load_or_rewrite_leaves_a_table_as_it_was(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), SCHEMA)
+    table.replace(rows(spark, ("a", 1)), "backfill")
+    for write, load in (table.replace, "backfill"), (table.append, "streamed"):
+        with pytest.raises(PySparkException, match="broken input"):
+            write(failing_rows(spark), load)
+    table.append(rows(spark, ("never finished", 0)), "cut-off")
+    (tmp_path / "load=cut-off" / "_SUCCESS").unlink()
+    assert content(table) == [("a", 1)]
+    table.replace(rows(spark, ("b", 2)), "backfill")
+    assert content(table) == [("b", 2)]
+
+
+def test_compaction_changes_no_rows_and_touches_only_days_with_new_loads(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), SCHEMA)
+    loads = {"2025-03-01T1": [("a", 1), ("a", 1)], "2025-03-01T2": [], "2025-03-02T1": [(None, None)], "x-0": [("", 0)]}
+    for load, values in loads.items():
+        table.append(rows(spark, *values), load)
+    compact_table(table)
+    table.append(rows(spark, ("a", 1), ("a", 1)), "2025-03-01T1")
+    table.append(rows(spark, ("later", 2)), "2025-03-01T3")
+    for _ in range(2):
+        compact_table(table)
+
+    expected = rows(spark, *sum(loads.values(), []), ("later", 2))
+    table.register("compacted")
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(spark.table("compacted"), expected)
+    assert (table.loads(), len(table.read().inputFiles())) == ([], 3)
+    assert table.days()["2025-03-01"] == {"2025-03-01T1": 2, "2025-03-01T2": 0, "2025-03-01T3": 1}
+    assert [len(list(tmp_path.glob(f"day=2025-03-0{day}*"))) for day in (1, 2)] == [2, 1]
+    assert len(table.superseded()) == 6
+
+
+def test_a_merged_folder_that_differs_from_its_loads_is_never_used(spark, tmp_path, monkeypatch):
+    table, write = ParquetTable(spark, str(tmp_path), SCHEMA), Folder.write
+    table.append(rows(spark, ("a", 1), ("b", 2)), "first")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="does not hold the rows"):
+        patch.setattr(Folder, "write", lambda folder, merged: write(folder, merged.replace("b", "c")))
+        compact_table(table)
+    assert (table.loads(), content(table)) == (["first"], [("a", 1), ("b", 2)])
+    compact_table(table)
+    assert (table.loads(), content(table)) == ([], [("a", 1), ("b", 2)])
+
+
+def test_small_merges_never_rewrite_a_large_state(spark, tmp_path):
+    def greatest(offered):
+        return offered.groupBy("start_date").agg(F.max("number").alias("number"))
+
+    def sizes():
+        return {path: path.stat().st_size for path in tmp_path.rglob("*.parquet")}
+
+    table, written = MergingTable(spark, str(tmp_path), SCHEMA, greatest), {}
+    table.merge(spark.range(50_000).selectExpr("md5(string(id)) AS start_date", "id AS number"))
+    state = sizes()
+    for number in range(18):
+        table.merge(rows(spark, ("changing", number)))
+        written |= {path: size for path, size in sizes().items() if path not in state}
+    assert sum(written.values()) < sum(state.values()) / 20
+    assert len(table.read().inputFiles()) <= len(state) + 8
+    assert len(sizes()) < len(state) + len(written)
+    assert table.read().count() == 50_001
+    assert content(table, near=rows(spark, ("changing", 0)).drop("number")) == [("changing", 17)]
+
+
 def test_prediction_loads_may_come_backwards_and_twice(spark, awkward_dir, tmp_path):
     table = CallPredictions(spark, str(tmp_path))
     loads = list(loads_by_period(read_input(spark, awkward_dir, "stop_updates"), DAY))
@@ -74,8 +140,8 @@ def test_prediction_loads_may_come_backwards_and_twice(spark, awkward_dir, tmp_p
 def test_entity_loads_may_come_backwards_and_twice_and_keep_their_payloads(spark, awkward_dir, tmp_path):
     entities, table = read_input(spark, awkward_dir, "feed_entities"), CurrentEntities(spark, str(tmp_path))
     loads = list(loads_by_period(entities, DAY))
-    for changes, load in [*reversed(loads), loads[0]]:
-        table.merge(changes, load)
+    for changes, _ in [*reversed(loads), loads[0]]:
+        table.merge(changes)
     expected = f"FROM feed_entities SEMI JOIN ({upkeep_sql.CURRENT_ENTITIES}) USING (record_id)"
     assert_same_rows(table.read(), database(awkward_dir).sql(expected))
 
@@ -129,6 +195,29 @@ def test_rows_that_a_repeated_task_staged_twice_never_reach_the_table(spark, rel
     assert content(relational) == [("existing", 0)]
 
 
+def test_an_older_table_is_read_and_extended_without_the_columns_that_it_lacks(spark):
+    url = database_url(spark)
+    older, newer = (DatabaseTable(spark, url, "numbers", schema) for schema in (struct(number=LONG), SCHEMA))
+    for table, number in (older, 1), (newer, 2):
+        table.create()
+        table.append(rows(spark, ("lost", number)), str(number))
+    assert sorted(row.number for row in newer.read().where("start_date IS NULL").collect()) == [1, 2]
+
+
+def test_parallel_reads_are_balanced_in_spite_of_outliers(spark, relational):
+    relational.append(rows(spark, *(("", 600 * number) for number in range(320)), ("", 2**63 - 1)), "second")
+    sizes = relational.read(split_by="number").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size["count"] for size in sizes) == 322
+    assert max(size["count"] for size in sizes) < 30
+
+
+def test_exporting_a_grown_folder_adds_just_its_new_files(spark, tmp_path):
+    with configured(spark, {f"{JDBC_SETTINGS}url": database_url(spark)}):
+        for count in (1, 2):
+            add_file(tmp_path / "vehicle_positions.parquet", "vehicle_positions", [position(count, 0)])
+            assert upkeep.relational_table_export(spark, str(tmp_path)).count() == count
+
+
 def test_database_address_and_credentials_come_from_settings(spark):
     url = database_url(spark)
     # The user and password are made up for the test. This database puts each user's tables in a schema of that name.
@@ -147,17 +236,15 @@ def test_topic_locations(spark, tmp_path):
     assert isinstance(open_topic(spark, str(tmp_path)), FileTopic)
 
 
-def test_kafka_messages_get_unique_ids_that_rise_within_a_partition(spark):
+def test_kafka_messages_of_other_producers_get_unique_ids_that_rise_within_a_partition(spark):
     columns = "int(id % 3) AS partition", "id div 3 AS offset", "now() AS timestamp", "id AS value"
-    numbered = from_kafka(spark.range(6).selectExpr(*columns))
+    no_headers = F.lit(None).cast("array<struct<key: string, value: binary>>")
+    numbered = from_kafka(spark.range(6).selectExpr(*columns).withColumn("headers", no_headers))
     assert [row.value for row in numbered.dropDuplicates(["record_id"]).sort("record_id").collect()] == [*range(6)]
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_a_large_table_is_replayed_in_arrival_order_over_several_batches(spark, awkward_dir, tmp_path):
-    batches = []
-    stream = read_stream(spark, replay_path(spark, awkward_dir, "stop_updates"), STOP_UPDATES).select(*STOP_ORDER)
-    wait_for(start_job("replay", stream, lambda batch, load: batches.append(sorted(batch.collect())), str(tmp_path)))
-    assert len(batches) > 2
-    stored = read_input(spark, awkward_dir, "stop_updates").select(*STOP_ORDER)
-    assert [row for batch in batches for row in batch] == sorted(stored.collect())
+def test_records_keep_their_id_and_time_through_kafka_and_a_resent_load_counts_once(spark):
+    published = frame(spark, "vehicle_topic", [record(2**62, 0.000001, b"\xff"), record(7, -DAY, None)])
+    sent = to_kafka(published, "load").union(to_kafka(published, "load"))
+    placed = {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()}
+    assert_same_rows(from_kafka(sent.withColumns(placed)), published)

@@ -7,11 +7,13 @@ import pytest
 from tests import by_hand, made_up
 from tests.comparing import assert_same_rows, database, records
 from tests.made_up import START_SECOND, add_file, frame, position, record, update, update_entity, vehicle_entity
+from trackside.functions.times import HOUR
 from trackside.jobs.backfill import backfill_tracking
+from trackside.jobs.pages import board_page
 from trackside.operators import board
 from trackside.operators.tracking import track_trips
 from trackside.plans import tracking, tracking_sql
-from trackside.sources.tables import open_table, read_input
+from trackside.sources.tables import input_path, open_table, read_input
 from trackside.sources.topics import FileTopic
 from trackside.streaming.runner import wait_for
 from trackside.streaming.tracking import start_trip_tracking, start_watermarked_tracking
@@ -21,11 +23,14 @@ def tables(spark, positions, updates):
     return frame(spark, "vehicle_positions", positions), frame(spark, "stop_updates", updates)
 
 
-def pairs_of_topics(data_dir):
+def decoded_topics(data_dir):
     positions = made_up.table("vehicle_positions", by_hand.positions_of(by_hand.load(data_dir, "vehicle_topic")))
     updates = made_up.table("stop_updates", by_hand.stops_of(by_hand.load(data_dir, "update_topic")))
-    decoded = database(data_dir, vehicle_positions=positions, stop_updates=updates)
-    return records(decoded.sql(tracking_sql.TRACKED_PAIRS))
+    return database(data_dir, vehicle_positions=positions, stop_updates=updates)
+
+
+def pairs_of_topics(data_dir):
+    return records(decoded_topics(data_dir).sql(tracking_sql.TRACKED_PAIRS))
 
 
 def test_the_bound_is_inclusive_to_the_microsecond_wherever_periods_begin(spark):
@@ -65,39 +70,70 @@ def test_no_pair_is_lost_when_a_published_load_fills_several_batches(spark, awkw
     assert_same_rows(open_table(spark, str(tmp_path), "trip_tracking").read(), pairs_of_topics(awkward_dir))
 
 
-def carried_times(spark, progress):
-    return spark.read.parquet(str(max((progress / "carried").iterdir()))).select("ingest_ts")
-
-
 def times_in_state_store(spark, progress):
     left, right = (spark.read.load(str(progress), "statestore", joinSide=side) for side in ("left", "right"))
     return left.select("value.ingest_ts").union(right.select("value.ingest_ts"))
 
 
-@pytest.mark.parametrize(
-    ("start", "remembered"), [(start_trip_tracking, carried_times), (start_watermarked_tracking, times_in_state_store)]
-)
-def test_stream_pairs_across_restarts_accepts_late_records_and_forgets_old_ones(spark, tmp_path, start, remembered):
+def run_with_more(spark, folder, start, vehicles, updates):
+    sources = add_file(folder / "v", "vehicle_topic", vehicles), add_file(folder / "u", "update_topic", updates)
+    wait_for(start(spark, *sources, str(folder), f"{folder}/progress"))
+    pairs = open_table(spark, str(folder), "trip_tracking").read().collect()
+    return sorted((row.event_timestamp, row.arrival_delay) for row in pairs)
+
+
+@pytest.mark.parametrize("start", [start_trip_tracking, start_watermarked_tracking])
+def test_stream_pairs_across_restarts_with_records_that_are_hours_late(spark, tmp_path, start):
     def run(vehicles, updates):
-        sources = add_file(tmp_path / "v", "vehicle_topic", vehicles), add_file(tmp_path / "u", "update_topic", updates)
-        wait_for(start(spark, *sources, str(tmp_path), f"{tmp_path}/progress"))
+        return run_with_more(spark, tmp_path, start, vehicles, updates)
 
     run([record(1, 0, vehicle_entity(timestamp=1))], [record(1, 1800, update_entity(10))])
-    next_day = record(3, 90_000, vehicle_entity("other")), record(3, 90_000, update_entity(30))
-    run([record(2, 1800, vehicle_entity(timestamp=2)), next_day[0]], [record(2, 600, update_entity(20)), next_day[1]])
-    run([], [])
-    assert {row["ingest_ts"] for row in records(remembered(spark, tmp_path / "progress"))} == {made_up.at(90_000)}
-    pairs = open_table(spark, str(tmp_path), "trip_tracking").read().collect()
-    assert sorted((row.event_timestamp, row.arrival_delay) for row in pairs) == [(1, 20), (2, 10)]
-
-
-def test_a_record_beyond_the_lateness_still_finds_kept_partners_and_is_reported(spark, tmp_path, caplog):
-    updates = add_file(tmp_path / "u", "update_topic", [record(1, 0, update_entity(10))])
-    for number, moment in enumerate([100, 0]):
-        vehicles = add_file(tmp_path / "v", "vehicle_topic", [record(number, moment, vehicle_entity())])
-        wait_for(start_trip_tracking(spark, vehicles, updates, str(tmp_path), f"{tmp_path}/progress", lateness=60))
-    assert open_table(spark, str(tmp_path), "trip_tracking").read().count() == 2
-    assert caplog.text.count("1 records came over 60 seconds late") == 1
+    assert run([record(2, 5 * HOUR, vehicle_entity("other"))], [record(2, 5 * HOUR, update_entity(30))]) == []
+    late = [record(3, 1800, vehicle_entity(timestamp=2))], [record(3, 600, update_entity(20))]
+    assert run(*late) == [(1, 20), (2, 10)]
+
+
+def test_watermarked_stream_forgets_rows_beyond_its_lateness(spark, tmp_path):
+    for number, moment in enumerate([0, 90_000, 90_000]):
+        arrived = [record(number, moment, vehicle_entity())], [record(number, moment, update_entity(10))]
+        run_with_more(spark, tmp_path, start_watermarked_tracking, *arrived)
+    remembered = records(times_in_state_store(spark, tmp_path / "progress"))
+    assert {row["ingest_ts"] for row in remembered} == {made_up.at(90_000)}
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_hours_beyond_its_reach(spark, tmp_path):
+    def run(number, moment):
+        arrived = [record(number, moment, vehicle_entity())], [record(number, moment, update_entity(number))]
+        return run_with_more(spark, tmp_path, start_trip_tracking, *arrived)
+
+    run(1, 0)
+    (kept,) = (tmp_path / "progress" / "seen").rglob("*.parquet")
+    # The file is corrupted on purpose, so that reading it would fail.
+    kept.write_bytes(b"unreadable")
+    assert run(2, 3 * HOUR) == [(0, 1), (0, 2)]
+    assert kept.read_bytes() == b"unreadable"
+
+
+def test_with_a_promised_lateness_old_hours_are_forgotten_and_later_records_reported(spark, tmp_path, caplog):
+    def add(number, moment):
+        return (
+            add_file(tmp_path / "v", "vehicle_topic", [record(number, moment, vehicle_entity())]),
+            add_file(tmp_path / "u", "update_topic", [record(number, moment, update_entity(number))]),
+        )
+
+    for number, moment in enumerate([0, 5 * HOUR, 5 * HOUR - 100]):
+        wait_for(start_trip_tracking(spark, *add(number, moment), str(tmp_path), f"{tmp_path}/progress", lateness=60))
+    hours = {int(folder.name.partition("=")[2]) for folder in (tmp_path / "progress" / "seen").glob("hour=*")}
+    assert hours == {START_SECOND // HOUR + 4, START_SECOND // HOUR + 5}
+    assert open_table(spark, str(tmp_path), "trip_tracking").read().count() == 5
+    assert caplog.text.count("2 rows came over 60 seconds late") == 1
+
+
+def test_served_board_equals_the_board_of_the_same_records(spark, data_dir, tmp_path):
+    sources = input_path(data_dir, "vehicle_topic"), input_path(data_dir, "update_topic")
+    wait_for(start_trip_tracking(spark, *sources, str(tmp_path), f"{tmp_path}/progress"))
+    served = board_page(spark, str(tmp_path), tracking.REPORT_TIME)["trips"]
+    assert_same_rows(served, decoded_topics(data_dir).sql(tracking_sql.WORDED_BOARD), ordered=True)
 
 
 def test_backfill_replaces_the_one_before_and_keeps_streamed_rows(spark, tmp_path):

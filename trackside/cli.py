@@ -5,9 +5,10 @@ import importlib
 import inspect
 import pkgutil
 import sys
-import time
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +16,17 @@ from trackside import plans
 from trackside.functions.labels import HEADINGS
 from trackside.jobs import pages
 from trackside.jobs.archive import archive_by_day
-from trackside.jobs.backfill import backfill_anomalies, backfill_tracking
+from trackside.jobs.backfill import backfill_anomalies, backfill_board, backfill_tracking
+from trackside.jobs.compaction import compact_output_tables
 from trackside.jobs.publish import Publisher
 from trackside.schemas import FEED_FETCHES, FEED_SOURCES
 from trackside.session import build_session
 from trackside.sources.tables import ParquetTable, open_table, read_flat_tables, read_input
 from trackside.streaming import detector, ingest, polling, suite, tracking
+from trackside.streaming.board import BoardRefresher
 from trackside.streaming.runner import wait_for
 
-_PRINTED_ROWS = 1000
+_ROWS_ALIGNED_AT_ONCE = 10_000
 
 # A command takes the options that its function has parameters for. Those without a default are required.
 _OPTIONS = {
@@ -35,7 +38,7 @@ _OPTIONS = {
     "target": {"help": "the folder that holds the output tables; streaming jobs and pages also take a jdbc: address"},
     "progress": {"help": "the folder in which the job saves its progress"},
     "continuous": {"action": "store_true", "help": "keep running instead of ending when the input is used up"},
-    "lateness": {"type": int, "help": "how many seconds out of order records may come; by default an hour"},
+    "lateness": {"type": int, "help": "forget rows that no record this many seconds late can match; by default none"},
     "database": {"help": "the catalog database in which to enter the tables"},
     "data": {"help": "the folder of stored input tables"},
     "now": {"type": int, "help": "the Unix second that the board describes; by default the current time"},
@@ -43,6 +46,7 @@ _OPTIONS = {
     "dates": {"nargs": "*", "type": date.fromisoformat, "help": "the UTC dates to rewrite; by default all"},
     "every": {"type": int, "help": "refresh at this interval in seconds, until interrupted"},
     "out": {"help": "write the result to this folder instead of printing it"},
+    "page": {"help": "the folder to which the page and its changes are written"},
     "name": {"help": "the name of a ready-made query"},
 }
 
@@ -64,17 +68,27 @@ def _read_feeds(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, header=True, mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path)
 
 
-def _serve(page: Callable[[], dict[str, DataFrame]], out: str | None, every: int | None) -> None:
-    while True:
-        if out is None:
-            for name, rows in page().items():
-                print(name)
-                rows.withColumnsRenamed(HEADINGS).show(_PRINTED_ROWS, truncate=40)
-        else:
-            pages.export_page(page(), out)
-        if every is None:
-            return
-        time.sleep(every)
+def _print_rows(rows: DataFrame) -> None:
+    """Print every row in full, fetching one partition at a time."""
+    lines = chain([rows.columns], (list(map(str, row)) for row in rows.toLocalIterator()))
+    for block in batched(lines, _ROWS_ALIGNED_AT_ONCE):
+        widths = [max(map(len, column)) for column in zip(*block, strict=True)]
+        for line in block:
+            print("  ".join(map(str.ljust, line, widths)).rstrip())
+
+
+def _print_page(parts: pages.Page) -> None:
+    for name, rows in parts.items():
+        print(f"\n{name}")
+        _print_rows(rows.withColumnsRenamed(HEADINGS))
+
+
+def _serve(page: Callable[[], pages.Page], out: str | None, every: int | None) -> None:
+    deliver = _print_page if out is None else partial(pages.export_page, folder=out)
+    if every is None:
+        deliver(page())
+    else:
+        pages.keep_refreshing(lambda: deliver(page()), every)
 
 
 def poll(spark, feeds, fetches, vehicles, updates, progress):
@@ -87,7 +101,7 @@ def publish(spark, feeds, fetches, vehicles, updates, progress):
     """Publish the polls of a fetch log that are new, and report how each feed's polls ended."""
     publisher = Publisher(spark, vehicles, updates, progress)
     publisher.publish(_read_feeds(spark, feeds), ParquetTable(spark, fetches, FEED_FETCHES).read())
-    publisher.outcomes().groupBy("feed_id", "outcome").count().orderBy("feed_id", "outcome").show(_PRINTED_ROWS)
+    _print_rows(publisher.outcomes().groupBy("feed_id", "outcome").count().orderBy("feed_id", "outcome"))
 
 
 def create_tables(spark, target, database=None):
@@ -105,7 +119,7 @@ def ingest_updates(spark, source, target, progress, continuous=False):
     wait_for(ingest.start_update_ingest(spark, source, target, progress, continuous=continuous))
 
 
-def track(spark, vehicles, updates, target, progress, continuous=False, lateness=tracking.DEFAULT_LATENESS):
+def track(spark, vehicles, updates, target, progress, continuous=False, lateness=None):
     """Join both topics into trip_tracking."""
     options = {"continuous": continuous, "lateness": lateness}
     wait_for(tracking.start_trip_tracking(spark, vehicles, updates, target, progress, **options))
@@ -124,15 +138,22 @@ def run_all(spark, vehicles, updates, target, progress, continuous=False, databa
 
 
 def backfill(spark, data, target):
-    """Rebuild trip_tracking and trip_delay_anomalies from the stored flat tables."""
+    """Rebuild trip_tracking, the board and trip_delay_anomalies from the stored flat tables."""
     positions, updates = read_flat_tables(spark, data)
     backfill_tracking(positions, updates, target)
+    backfill_board(positions, updates, target)
     backfill_anomalies(updates, target)
 
 
+def compact(spark, target):
+    """Merge the output tables' batches into daily folders, and list the folders that may now be removed."""
+    for folder in compact_output_tables(spark, target):
+        print(folder.path)
+
+
 def archive(spark, data, target, dates=()):
     """Rewrite the stored stop updates into daily folders of stop_archive, without repeated rows."""
-    archive_by_day(read_input(spark, data, "stop_updates"), f"{target}/stop_archive", dates).show(_PRINTED_ROWS)
+    _print_rows(archive_by_day(read_input(spark, data, "stop_updates"), f"{target}/stop_archive", dates))
 
 
 def board(spark, target, now=None, routes=(), out=None, every=None):
@@ -140,6 +161,11 @@ def board(spark, target, now=None, routes=(), out=None, every=None):
     _serve(lambda: pages.board_page(spark, target, now, routes), out, every)
 
 
+def refresh_board(spark, vehicles, updates, page, progress, routes=(), continuous=False):
+    """Serve the board straight from the topics every 30 seconds, and record what each refresh changed."""
+    BoardRefresher(spark, page, progress).run(vehicles, updates, routes, continuous=continuous)
+
+
 def anomalies(spark, target, out=None, every=None):
     """Show the anomaly page from the output tables."""
     _serve(lambda: pages.anomalies_page(open_table(spark, target, "trip_delay_anomalies").read()), out, every)
@@ -164,8 +190,10 @@ _COMMANDS = (
     detect,
     run_all,
     backfill,
+    compact,
     archive,
     board,
+    refresh_board,
     anomalies,
     query,
 )

@@ -104,29 +104,38 @@ def _take_field(data: np.ndarray, cursor: np.ndarray, end: np.ndarray, number: i
     return occurrences[:, np.argsort(occurrences[0], kind="stable")]
 
 
-def _structs(data: np.ndarray, start: np.ndarray, end: np.ndarray, message: str) -> tuple[pa.Array, np.ndarray]:
-    """The canonical messages at ``data[start:end]`` as structs, and which of them hold too large a number."""
+def _texts(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
+    edges = pa.py_buffer(np.append(np.column_stack([start, start + length]), len(data)))
+    texts_and_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(start), [None, edges, pa.py_buffer(data)])
+    return texts_and_gaps.take(2 * np.arange(len(start)))
+
+
+def _structs(
+    data: np.ndarray, start: np.ndarray, end: np.ndarray, message: str, wanted: pa.StructType | None
+) -> tuple[pa.Array | None, np.ndarray]:
+    """The ``wanted`` fields of the canonical messages at ``data[start:end]``, and which hold too large a number anywhere."""
     cursor, columns, overflows = start.copy(), {}, np.zeros(len(start), bool)
+    types = {field.name: getattr(field.type, "value_type", field.type) for field in wanted or ()}
     for number, declaration in _MESSAGES[message].items():
         *repeated, kind, field = declaration.split()
         owners, value, payload = _take_field(data, cursor, end, number)
         if kind in _MESSAGES:
-            items, too_large = _structs(data, payload, payload + value, kind)
+            items, too_large = _structs(data, payload, payload + value, kind, types.get(field))
             overflows[owners[too_large]] = True
-        elif kind in ("string", "bytes"):
-            edges = pa.py_buffer(np.append(np.column_stack([payload, payload + value]), len(data)))
-            texts_and_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(value), [None, edges, pa.py_buffer(data)])
-            items = texts_and_gaps.take(2 * np.arange(len(value)))
-        else:
+        elif kind in _SIGN_BITS:
+            overflows[owners[value >> _SIGN_BITS[kind] != 0]] = True
+        if field not in types:
+            continue
+        if kind in ("string", "bytes"):
+            items = _texts(data, payload, value)
+        elif kind not in _MESSAGES:
             items = pa.array(value.astype(np.int32) if kind.endswith("32") else value)
-            if kind in _SIGN_BITS:
-                overflows[owners[value >> _SIGN_BITS[kind] != 0]] = True
         offsets = np.searchsorted(owners, np.arange(len(start) + 1))
         if repeated:
             columns[field] = pa.ListArray.from_arrays(offsets, items)
         else:
             columns[field] = items.take(pa.array(offsets[:-1], mask=np.diff(offsets) == 0))
-    return pa.StructArray.from_arrays(columns.values(), list(columns)), overflows
+    return pa.StructArray.from_arrays(columns.values(), list(columns)) if columns else None, overflows
 
 
 def _decode(value: Column | str, message: str, schema: StructType) -> Column:
@@ -136,7 +145,7 @@ def _decode(value: Column | str, message: str, schema: StructType) -> Column:
         values = list(_canonical(piece, message_class))
         edges = np.cumsum([0, *(len(value or b"") for value in values)])
         data = np.frombuffer(b"".join([*filter(None, values), b"\0"]), np.uint8)
-        structs, overflows = _structs(data, edges[:-1], edges[1:], message)
+        structs, overflows = _structs(data, edges[:-1], edges[1:], message, wanted)
         bad = overflows | np.array([value is None for value in values], bool)
         return structs.cast(wanted).take(pa.array(np.arange(len(values)), mask=bad))
 

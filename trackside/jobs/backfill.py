@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from trackside.jobs.merges import board_summaries
+from trackside.operators.board import current_stop_summaries, summarize_stops
 from trackside.operators.detector import detect_anomalies
 from trackside.operators.entities import decode_records, rejected_records
 from trackside.operators.tracking import track_stored_trips
@@ -14,7 +16,7 @@ _BACKFILL = "backfill"
 
 def _backfill(rows: DataFrame, target: str, name: str) -> DataFrame:
     table = ParquetTable(rows.sparkSession, f"{target}/{name}", OUTPUT_TABLES[name])
-    table.append(rows, _BACKFILL)
+    table.replace(rows, _BACKFILL)
     return table.read()
 
 
@@ -23,6 +25,13 @@ def backfill_tracking(positions: DataFrame, updates: DataFrame, target: str) ->
     return _backfill(track_stored_trips(positions, updates), target, "trip_tracking")
 
 
+def backfill_board(positions: DataFrame, updates: DataFrame, target: str) -> None:
+    """Merge what the board needs of the stored tables into ``board_summaries`` in ``target``, without forming pairs."""
+    board_summaries(positions.sparkSession, target).merge(
+        summarize_stops(current_stop_summaries(positions, updates), updates)
+    )
+
+
 def backfill_anomalies(updates: DataFrame, target: str) -> DataFrame:
     """Write the score of every stop update to ``trip_delay_anomalies`` in ``target``, and return that table."""
     return _backfill(detect_anomalies(updates), target, "trip_delay_anomalies")
@@ -34,5 +43,5 @@ def quarantine_records(vehicle_records: DataFrame, update_records: DataFrame, ta
     unusable = rejected_records(decode_records(vehicle_records, VEHICLE_TOPIC)).union(
         rejected_records(decode_records(update_records, UPDATE_TOPIC))
     )
-    table.append(unusable.join(table.read(table.loads()), ["topic", "record_id"], "anti"), table.next_load())
+    table.append(unusable.join(table.read(), ["topic", "record_id"], "anti"), table.next_load())
     return table.read()

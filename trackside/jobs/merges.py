@@ -1,15 +1,18 @@
 """Tables of current state that loads are merged into. Loads may come in any order, and more than once."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackside.functions.columns import has_text
 from trackside.functions.times import period_number, service_date
+from trackside.operators.board import STOP_SUMMARIES, merge_summaries
 from trackside.operators.calls import PREDICTION
 from trackside.operators.groups import last_per_key
 from trackside.schemas import CALL, FEED_ENTITIES, INSTANT, RECORD_ORDER, STOP_ORDER, STOP_UPDATES, struct, subset
+from trackside.sources.merging import MergingTable
 from trackside.sources.versioned import VersionedTable
 
 _PREDICTION_FIELDS = subset(STOP_UPDATES, *CALL, *STOP_ORDER, "route_id", *PREDICTION)
@@ -23,6 +26,11 @@ def loads_by_period(rows: DataFrame, length: int) -> Iterator[tuple[DataFrame, s
         yield rows.where((time >= start) & (time < end)), str(number * length)
 
 
+def board_summaries(spark: SparkSession, target: str) -> MergingTable:
+    """The table ``board_summaries`` in the folder ``target``, from which the board is served without reading history."""
+    return MergingTable(spark, f"{target}/board_summaries", STOP_SUMMARIES, merge_summaries)
+
+
 class CallPredictions:
     """The table at ``path`` with the newest prediction for each call. A load rewrites only its service days."""
 
@@ -52,12 +60,12 @@ class CurrentEntities:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, FEED_ENTITIES)
+        latest = partial(last_per_key, keys=("feed_id", "id"), order=RECORD_ORDER)
+        self._table = MergingTable(spark, path, FEED_ENTITIES, latest)
 
-    def merge(self, entities: DataFrame, load: str) -> None:
+    def merge(self, entities: DataFrame) -> None:
         """Apply the replacements and deletions in ``entities``. Those without an id are ignored."""
-        changes = entities.where(F.col("id").isNotNull())
-        self._table.merge(changes, lambda rows: last_per_key(rows, ("feed_id", "id"), RECORD_ORDER), load)
+        self._table.merge(entities.where(F.col("id").isNotNull()))
 
     def read(self) -> DataFrame:
         """The entities that exist, with their payloads."""

@@ -1,20 +1,36 @@
-"""The two dashboard pages, served from the output tables in a ``target``. Each is a few named DataFrames."""
+"""The two dashboard pages, served from the tables in a ``target``. Each is a few named DataFrames."""
 
-from collections.abc import Sequence
+import logging
+import time
+from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from trackside.functions.labels import HEADINGS
+from trackside.jobs.merges import board_summaries
 from trackside.operators import anomaly_page, board
 from trackside.session import materialize
-from trackside.sources.tables import ParquetTable, open_table
+from trackside.sources.tables import ParquetTable, is_database, open_table
 
+Page = dict[str, DataFrame]
 
-def board_page(
-    spark: SparkSession, target: str, now: int | None = None, routes: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """The live board for the selected ``routes`` at the Unix second ``now``, by default the current time."""
-    tracking, stops = (open_table(spark, target, name).read() for name in ("trip_tracking", "processed_stop_updates"))
-    states = materialize(board.stored_trip_states(tracking, stops))
+_log = logging.getLogger(__name__)
+
+
+def _stored_states(spark: SparkSession, target: str) -> DataFrame:
+    tracking, stops = open_table(spark, target, "trip_tracking"), open_table(spark, target, "processed_stop_updates")
+    if is_database(target):
+        return board.stored_trip_states(tracking.read(split_by="event_timestamp"), stops.read(split_by="arrival_time"))
+    if (summaries := board_summaries(spark, target)).exists():
+        return board.summarized_trip_states(summaries.read())
+    return board.stored_trip_states(tracking.read(), stops.read())
+
+
+def board_parts(states: DataFrame, now: int | None = None, routes: Sequence[str] = ()) -> Page:
+    """The page for the unformatted board ``states``, on the selected ``routes`` at the Unix second ``now``."""
+    states = materialize(states)
     selected = board.on_routes(states, routes)
     return {
         "route_choices": states.select("route_id").distinct().orderBy("route_id"),
@@ -24,10 +40,19 @@ def board_page(
     }
 
 
-def anomalies_page(scores: DataFrame) -> dict[str, DataFrame]:
+def board_page(spark: SparkSession, target: str, now: int | None = None, routes: Sequence[str] = ()) -> Page:
+    """The live board, by default at the current time.
+
+    It is read from the summaries that tracking keeps in a folder. Where there are none, the output tables are scanned.
+    """
+    return board_parts(_stored_states(spark, target), now, routes)
+
+
+def anomalies_page(scores: DataFrame) -> Page:
     """The anomaly page for a table of scores. The table is scanned once for all parts."""
     page = materialize(anomaly_page.largest_errors(scores))
     return {
+        "headline": anomaly_page.headline(page),
         "ranking": anomaly_page.ranking(page),
         "flagged_by_route": anomaly_page.flagged_by_route(page),
         "flagged_events": anomaly_page.flagged_events(page),
@@ -35,7 +60,23 @@ def anomalies_page(scores: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def export_page(parts: dict[str, DataFrame], folder: str) -> None:
-    """Write each part of a page as a table in ``folder``, in place of the one exported before."""
+def export_page(parts: Page, folder: str) -> None:
+    """Write each part under its display headings as a table in ``folder``. Until that is done, the last one counts."""
     for name, rows in parts.items():
-        ParquetTable(rows.sparkSession, f"{folder}/{name}", rows.schema).append(rows, "latest")
+        headed = rows.withColumnsRenamed(HEADINGS)
+        ParquetTable(rows.sparkSession, f"{folder}/{name}", headed.schema).replace(headed, "latest")
+
+
+def keep_refreshing(refresh: Callable[[], None], every: float, wait: Callable[[float], object] = time.sleep) -> None:
+    """Call ``refresh`` at intervals of ``every`` seconds, until ``wait`` for the rest of one returns something true.
+
+    A refresh that fails is logged, and the next one is tried all the same.
+    """
+    while True:
+        started = time.monotonic()
+        try:
+            refresh()
+        except (OSError, Py4JJavaError, PySparkException):
+            _log.exception("the page could not be refreshed")
+        if wait(every - (time.monotonic() - started) % every):
+            return

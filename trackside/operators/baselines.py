@@ -11,7 +11,7 @@ from trackside.functions.columns import has_text, with_defaults
 from trackside.functions.moments import Moments, exact_square
 from trackside.functions.times import HOUR, period_start, seconds
 from trackside.operators.detector import ANOMALY_SIGMAS
-from trackside.operators.groups import last_per_key
+from trackside.operators.groups import last_per_key, salted_join
 from trackside.operators.history import MIN_HISTORY, DelaySeries, delay_events
 from trackside.schemas import STOP_ORDER
 from trackside.session import materialize
@@ -142,7 +142,7 @@ def score_against_usual(stops: DataFrame, usual: DataFrame) -> DataFrame:
     """Score every stop row that has an arrival delay against the ``usual_delays`` of its route and stop."""
     delay, baseline = F.col("arrival_delay"), _moments()
     events = with_defaults(stops.where(delay.isNotNull()), "record_id", "stop_index", *_PLATFORM, "arrival_delay")
-    return events.join(usual, list(_PLATFORM), "left").select(
+    return salted_join(events, usual, _PLATFORM, "record_id", "left").select(
         *events.columns,
         baseline.mean().alias("usual_delay"),
         baseline.sigma().alias("sigma"),

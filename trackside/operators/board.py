@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.columns import with_defaults
@@ -10,12 +10,22 @@ from trackside.functions.labels import delay_label, status_label, time_to_stop_l
 from trackside.functions.times import seconds
 from trackside.operators.groups import last_per_key, salted_join
 from trackside.operators.tracking import DELAYS, MATCH_KEY, MATCH_SECONDS, filter_by_match, update_spans
-from trackside.schemas import RECORD_ORDER, STOP_ORDER
+from trackside.schemas import RECORD_ORDER, STOP_ORDER, STOP_UPDATES, VEHICLE_POSITIONS, struct, subset
 
 # A trip's latest position is the one measured last; among equals, the one that arrived last.
 MEASURED_ORDER = ("event_timestamp", *RECORD_ORDER)
 BOARD_ORDER = ("route_id", "trip_id")
 
+# The two halves of a matching pair, laid out so that the pair which the board shows is its trip's greatest.
+SHOWN_POSITION = subset(VEHICLE_POSITIONS, *MEASURED_ORDER, "route_id", "stop_id", "current_status")
+SHOWN_UPDATE = subset(STOP_UPDATES, *STOP_ORDER, *DELAYS)
+# All that the board needs to know of a trip at a stop: its greatest pair, if any, and its first prediction.
+STOP_SUMMARIES = struct(
+    subset(STOP_UPDATES, *MATCH_KEY),
+    pair=struct(position=SHOWN_POSITION, update=SHOWN_UPDATE),
+    first=subset(STOP_UPDATES, *STOP_ORDER, "arrival_time"),
+)
+
 _POSITION = (*MATCH_KEY, *MEASURED_ORDER, "route_id", "current_status")
 _STATE = (*BOARD_ORDER, "current_stop_id", "current_status", *DELAYS, "event_timestamp", "scheduled_arrival")
 
@@ -31,39 +41,84 @@ def on_routes(board: DataFrame, routes: Sequence[str]) -> DataFrame:
     return board.where(F.col("route_id").isin(*routes)) if routes else board
 
 
-def trip_states(positions: DataFrame, updates: DataFrame, routes: Sequence[str] = ()) -> DataFrame:
-    """The unformatted board, straight from positions and stop updates, without building the tracking table.
+def shown_values(pair: Column) -> list[Column]:
+    """What the board shows of a pair."""
+    position = pair["position"]
+    return [
+        position["route_id"].alias("route_id"),
+        position["stop_id"].alias("current_stop_id"),
+        position["current_status"].alias("current_status"),
+        *(pair["update"][name].alias(name) for name in DELAYS),
+        position["event_timestamp"].alias("event_timestamp"),
+    ]
 
-    The delays are those of the latest position's last match. ``scheduled_arrival`` is the first arrival time that was
-    ever stored for that trip and stop.
-    """
+
+def _as_states(summaries: DataFrame) -> DataFrame:
+    arrival = F.col("first.arrival_time").alias("scheduled_arrival")
+    return summaries.select("trip_id", *shown_values(F.col("pair")), arrival).select(*_STATE)
+
+
+def _first_prediction() -> Column:
+    return F.struct(*STOP_ORDER, "arrival_time").alias("first")
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Rows of ``STOP_SUMMARIES`` reduced to one per trip and stop. Neither their order nor repeats matter."""
+    return summaries.groupBy(*MATCH_KEY).agg(F.max("pair").alias("pair"), F.min("first").alias("first"))
+
+
+def summarize_stops(pairs: DataFrame, updates: DataFrame) -> DataFrame:
+    """Rows of ``STOP_SUMMARIES``, yet to be merged, from rows of ``trip_id`` and ``pair`` and from stop updates."""
+    predictions = with_defaults(updates, *MATCH_KEY, *STOP_ORDER, "arrival_time").select(*MATCH_KEY, _first_prediction())
+    return pairs.select("trip_id", "pair.position.stop_id", "pair").unionByName(predictions, allowMissingColumns=True)
+
+
+def as_pairs(matches: DataFrame) -> DataFrame:
+    """``matching_pairs`` as rows of ``trip_id`` and ``pair``."""
+    return matches.select("trip_id", F.struct(F.struct(*SHOWN_POSITION.names).alias("position"), "update").alias("pair"))
+
+
+def current_stop_summaries(positions: DataFrame, updates: DataFrame, routes: Sequence[str] = ()) -> DataFrame:
+    """The ``STOP_SUMMARIES`` of each tracked trip's current stop, without forming the other pairs."""
     latest = on_routes(tracked_positions(positions, updates), routes)
     at_current_stop = salted_join(
         with_defaults(updates, *MATCH_KEY, *STOP_ORDER, *DELAYS, "arrival_time"),
-        latest.select(*MATCH_KEY, F.struct(*_POSITION).alias("position")),
+        latest.select(*MATCH_KEY, F.struct(*SHOWN_POSITION.names).alias("position")),
         MATCH_KEY,
-        spread_by="record_id",
+        # The input partition, which a repeated task keeps, spreads the copies of one row too.
+        spread_by=F.struct("record_id", F.spark_partition_id()),
     )
     seen_at, reach = F.col("position.ingest_ts"), seconds(MATCH_SECONDS)
-    match = F.when(F.col("ingest_ts").between(seen_at - reach, seen_at + reach), F.struct(*STOP_ORDER, *DELAYS))
-    states = at_current_stop.groupBy("position").agg(
-        *(F.max(match)[name].alias(name) for name in DELAYS),
-        F.min_by("arrival_time", F.struct(*STOP_ORDER)).alias("scheduled_arrival"),
-    )
-    return states.select("*", "position.*").withColumnRenamed("stop_id", "current_stop_id").select(*_STATE)
+    pair = F.struct("position", F.struct(*SHOWN_UPDATE.names).alias("update"))
+    match = F.when(F.col("ingest_ts").between(seen_at - reach, seen_at + reach), pair).alias("pair")
+    return merge_summaries(at_current_stop.select(*MATCH_KEY, match, _first_prediction()))
+
+
+def trip_states(positions: DataFrame, updates: DataFrame, routes: Sequence[str] = ()) -> DataFrame:
+    """The unformatted board, straight from positions and stop updates, without building the tracking table.
+
+    The delays are those of the latest position's last match. ``scheduled_arrival`` is the first arrival time that was
+    ever stored for that trip and stop.
+    """
+    return _as_states(current_stop_summaries(positions, updates, routes))
+
+
+def summarized_trip_states(summaries: DataFrame) -> DataFrame:
+    """The same board from merged ``STOP_SUMMARIES``."""
+    return _as_states(last_per_key(summaries.where(F.col("pair").isNotNull()), ["trip_id"], ["pair"]))
 
 
-def stored_trip_states(tracking: DataFrame, stop_updates: DataFrame, routes: Sequence[str] = ()) -> DataFrame:
-    """The unformatted board from the tables ``trip_tracking`` and ``processed_stop_updates`` that the jobs write.
+def stored_trip_states(tracking: DataFrame, stop_updates: DataFrame) -> DataFrame:
+    """The unformatted board where only the tables ``trip_tracking`` and ``processed_stop_updates`` are at hand.
 
-    These tables do not keep arrival order. Of a trip's rows with the greatest ``event_timestamp``, the one with the
-    greatest delays is shown, and of its stop's arrival times the earliest real one.
+    These do not keep arrival order. Of a trip's rows with the greatest ``event_timestamp``, a hash picks one, which
+    favours no delay. Of its stop's arrival times, the earliest real one is taken.
     """
-    latest = last_per_key(tracking, ["trip_id"], ("event_timestamp", *DELAYS))
+    latest = last_per_key(tracking.withColumn("lot", F.xxhash64("*")), ["trip_id"], ("event_timestamp", "lot"))
     arrivals = stop_updates.groupBy("trip_id", F.col("stop_id").alias("current_stop_id")).agg(
         F.zeroifnull(F.min(F.nullifzero("arrival_time"))).alias("scheduled_arrival")
     )
-    return on_routes(latest, routes).join(arrivals, ["trip_id", "current_stop_id"], "left").select(*_STATE)
+    return latest.join(arrivals, ["trip_id", "current_stop_id"], "left").select(*_STATE)
 
 
 def format_board(states: DataFrame, now: int | None = None) -> DataFrame:

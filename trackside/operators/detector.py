@@ -1,5 +1,7 @@
 """The delay anomaly detector: an ARIMA(1,1,1) model refitted to its route's history at every event, and variants."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ REFIT_EVERY = 50
 
 EVENT_DETAILS = ("trip_id", "start_date", "stop_id", "stop_sequence")
 
+_REFITS_PER_BLOCK = 40
+
 
 def _histories(delays: np.ndarray, events: np.ndarray) -> np.ndarray:
     """One row per index in ``events`` with the delays before it, oldest first, padded with NaN.
@@ -33,23 +37,39 @@ def _after_warm_up(count: int, *results: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.pad(result, (count - len(result), 0), constant_values=np.nan) for result in results)
 
 
+def _guarded(function: Callable[..., tuple[np.ndarray, np.ndarray]], *rows: np.ndarray) -> np.ndarray:
+    """The two results of ``function`` for all rows, with NaN in both for just those rows on which it fails."""
+    try:
+        results = np.array(function(*rows))
+    except (ArithmeticError, ValueError):
+        if (count := len(rows[0])) <= 1:
+            return np.full((2, count), np.nan)
+        halves = slice(count // 2), slice(count // 2, None)
+        return np.hstack([_guarded(function, *(values[half] for values in rows)) for half in halves])
+    return np.where(np.isfinite(results).all(axis=0), results, np.nan)
+
+
+def _fitted_forecasts(histories: np.ndarray) -> np.ndarray:
+    return _guarded(arima.forecast, histories, *_guarded(arima.fit, histories))
+
+
 def _refit_always(delays: np.ndarray, positions: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
     histories = _histories(delays, np.arange(max(first, MIN_HISTORY), len(delays)))
-    return _after_warm_up(len(delays) - first, *arima.forecast(histories, *arima.fit(histories)))
+    return _after_warm_up(len(delays) - first, *_fitted_forecasts(histories))
 
 
 def _refit_periodically(delays: np.ndarray, positions: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
     events = np.arange(max(first, MIN_HISTORY), len(delays))
     refits, in_force = np.unique(events - (positions[events] - MIN_HISTORY) % REFIT_EVERY, return_inverse=True)
-    phi, theta = (coefficient[in_force] for coefficient in arima.fit(_histories(delays, refits)))
-    predicted, _ = arima.forecast(_histories(delays, events), phi, theta)
+    phi, theta = _guarded(arima.fit, _histories(delays, refits))[:, in_force]
+    predicted, _ = _guarded(arima.forecast, _histories(delays, events), phi, theta)
     return _after_warm_up(len(delays) - first, phi, theta, predicted)
 
 
 def _rival_forecasts(delays: np.ndarray, positions: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
     events = np.arange(max(first, MIN_HISTORY), len(delays))
     histories = _histories(delays, events)
-    fitted, _ = arima.forecast(histories, *arima.fit(histories))
+    fitted, _ = _fitted_forecasts(histories)
     return _after_warm_up(len(delays) - first, delays[events - 1], np.nanmean(histories, axis=1), fitted)
 
 
@@ -74,7 +94,8 @@ def forecast_with_periodic_refit(updates: DataFrame) -> DataFrame:
     """Forecast every distinct stop update from its own history, with coefficients refitted at every 50th event."""
     results = ("phi", "theta", "predicted_delay")
     series = DelaySeries(delay_events(updates))
-    return series.apply(_refit_periodically, *results, lookback=MAX_HISTORY + REFIT_EVERY).select(
+    # Every block begins with a refit, so that each model is fitted exactly once.
+    return series.apply(_refit_periodically, *results, size=_REFITS_PER_BLOCK * REFIT_EVERY).select(
         "record_id",
         "stop_index",
         "route_id",

@@ -1,13 +1,8 @@
-"""Connected components and shortest paths.
+"""Connected components and shortest paths, in the same distributed passes at every size.
 
-Both cut the edges into parts of bounded size, solve each part inside a task, and combine the parts with Spark until
-nothing changes. A long chain of stops then takes a few passes instead of one per stop, and a graph that has shrunk to
-one part is finished in one. Every pass is checkpointed, so losing an executor never repeats earlier ones.
+Every pass is checkpointed, so losing an executor never repeats earlier ones.
 """
 
-import heapq
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import batched
 
@@ -19,20 +14,8 @@ from pyspark.sql import functions as F
 
 from trackside.session import materialize, task_count
 
-EDGES_PER_TASK = "spark.trackside.edgesPerTask"
-
-_DEFAULT_EDGES_PER_TASK = 250_000
 _BATCHES_PER_BLOCK = 25
-
-
-def _part_count(edges: DataFrame) -> int:
-    per_task = int(edges.sparkSession.conf.get(EDGES_PER_TASK, str(_DEFAULT_EDGES_PER_TASK)))
-    return max(math.ceil(edges.count() / per_task), 1)
-
-
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*batch.to_pydict().values(), strict=True)
+_HOPS_PER_PASS = 6
 
 
 def lowest_linked(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -87,38 +70,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
-def _dijkstra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The best ``(cost, hops)`` to each node over one part's edges, from the nodes that have been reached so far."""
-    outgoing, reached, best = defaultdict(list), set(), {}
-    for node, other, weight, cost, hops in _tuples(batches):
-        outgoing[node].append((other, weight))
-        if cost is not None:
-            reached.add((cost, hops, node))
-    queue = sorted(reached)
-    while queue:
-        cost, hops, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = {"node": node, "cost": cost, "hops": hops}
-            for other, weight in outgoing[node]:
-                heapq.heappush(queue, (cost + weight, hops + 1, other))
-    schema = pa.schema({"node": pa.string(), "cost": pa.int64(), "hops": pa.int32()})
-    yield pa.RecordBatch.from_pylist(list(best.values()), schema)
+def _relaxed(frontier: DataFrame, steps: DataFrame) -> DataFrame:
+    """The best ``way`` to each node that lies at most one of the ``steps`` beyond the ``frontier``."""
+    way = F.struct((F.col("way.cost") + F.col("weight")).alias("cost"), (F.col("way.hops") + F.col("hop")).alias("hops"))
+    offers = steps.join(frontier.hint("shuffle_hash"), "node")
+    return offers.groupBy(F.col("other").alias("node")).agg(F.min(way).alias("way"))
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that the sources reach, with the least total ``cost`` and the fewest ``hops`` at that cost.
 
-    Edges lead one way from ``node`` to ``other`` and have a positive whole ``weight``.
+    Edges lead one way from ``node`` to ``other`` and have a positive whole ``weight``. They are partitioned once and
+    stay where they are. A pass follows them for a few hops from just the nodes that the pass before improved.
     """
-    edges = materialize(edges.groupBy("node", "other").agg(F.min("weight").alias("weight")))
-    parts = _part_count(edges)
-    best = sources.select("node", F.lit(0).cast("long").alias("cost"), F.lit(0).alias("hops"))
-    while True:
-        seeded = edges.join(best, "node", "left").repartitionByRange(parts, "node", "other")
-        found = seeded.mapInArrow(_dijkstra, "node string, cost long, hops int")
-        offers = best.withColumn("improved", F.lit(False)).union(found.withColumn("improved", F.lit(True)))
-        chosen = offers.groupBy("node").agg(F.min(F.struct("cost", "hops", "improved")).alias("way"))
-        chosen = materialize(chosen.select("node", "way.*"))
-        best = chosen.drop("improved")
-        if parts == 1 or chosen.where("improved").isEmpty():
-            return best
+    edges = materialize(edges.groupBy("node", "other").agg(F.min("weight").alias("weight"), F.lit(1).alias("hop")))
+    # Staying at a node is a step too, so that the last hop of a pass still knows what the earlier ones reached.
+    stays = edges.select("other").distinct().select("other", "other", F.lit(0), F.lit(0))
+    steps = edges.union(stays).repartition(task_count(edges.sparkSession), "node").persist()
+    start = F.struct(F.lit(0).cast("long").alias("cost"), F.lit(0).alias("hops")).alias("way")
+    best = frontier = sources.select("node", start).distinct()
+    try:
+        while not frontier.isEmpty():
+            for _ in range(_HOPS_PER_PASS):
+                frontier = _relaxed(frontier, steps)
+            offers = best.withColumn("improved", F.lit(False)).union(frontier.withColumn("improved", F.lit(True)))
+            chosen = materialize(offers.groupBy("node").agg(F.min(F.struct("way", "improved")).alias("chosen")))
+            best, frontier = (rows.select("node", "chosen.way") for rows in (chosen, chosen.where("chosen.improved")))
+    finally:
+        steps.unpersist()
+    return best.select("node", "way.*")

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from trackside.session import task_count
 
 ROWS_PER_SALT = "spark.trackside.rowsPerSalt"
+SALT = "_salt"
 
-_SALT = "_salt"
 _SALTS = "_salts"
 _DEFAULT_ROWS_PER_SALT = 200
 _MAX_SALTED_KEYS = 10_000
-_MAX_JOIN_SALTS = 128
 _GROUP_SALTS = 4096
 
 
@@ -39,8 +38,8 @@ def fold_copies(rows: DataFrame) -> DataFrame:
 
     Do this before a join: copies compress so well that adaptive execution does not notice a task full of them.
     """
-    folded = rows.groupBy(*rows.columns, F.spark_partition_id().alias(_SALT)).agg(F.count("*").alias("copies"))
-    return folded.drop(_SALT)
+    folded = rows.groupBy(*rows.columns, F.spark_partition_id().alias(SALT)).agg(F.count("*").alias("copies"))
+    return folded.drop(SALT)
 
 
 def unfold_copies(rows: DataFrame) -> DataFrame:
@@ -49,38 +48,43 @@ def unfold_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copies", F.explode(repeats)).drop("copies")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner join that deals each key's ``rows`` out to several tasks, and repeats the far smaller ``lookup``.
+def salt_sides(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, with a column ``SALT`` to add to its ``keys``.
 
-    The salt includes the input partition, which a repeated task keeps, so that copies of one row are spread too.
-    """
-    salts = min(2 * task_count(rows.sparkSession), _MAX_JOIN_SALTS)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(salts)))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(repeated, [*keys, _SALT]).drop(_SALT)
-
-
-def join_groups(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to facts about their group, dealing each large group out to several tasks by ``spread_by``.
-
-    ``groups`` is read twice, and tells in ``members`` how many rows each key has. Only the 10,000 largest keys are
-    broadcast, which leaves no other key with more than a ten-thousandth of the rows.
+    The ``rows`` of each large key are dealt out by ``spread_by`` to as many salts as they need, and its ``lookup`` rows
+    are repeated for each. ``sizes`` tells in ``members`` how many rows a key has, if they have been counted already. Only
+    the 10,000 largest keys are broadcast, which leaves no other key with more than a ten-thousandth of the rows.
     """
     spark = rows.sparkSession
     per_salt = int(spark.conf.get(ROWS_PER_SALT, str(_DEFAULT_ROWS_PER_SALT)))
-    large = groups.where(F.col("members") > per_salt).groupBy(*keys).agg(F.max("members").alias("members"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("members")) if sizes is None else sizes
+    large = sizes.where(F.col("members") > per_salt).groupBy(*keys).agg(F.max("members").alias("members"))
     needed = F.least(F.ceil(F.col("members") / per_salt), F.lit(4 * task_count(spark))).cast("int")
     salts = large.orderBy(F.desc("members"), *keys).limit(_MAX_SALTED_KEYS).select(*keys, needed.alias(_SALTS))
     count = F.coalesce(_SALTS, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(salts), list(keys), "left").withColumn(_SALT, salt).drop(_SALTS)
+        return side.join(F.broadcast(salts), list(keys), "left").withColumn(SALT, salt).drop(_SALTS)
 
     # The hint rules out a broadcast, whose size check would not see the repeats.
-    repeated = salted(groups, F.explode(F.sequence(F.lit(0), count - 1))).hint("merge")
-    return salted(rows, F.pmod(F.hash(spread_by), count)).join(repeated, [*keys, _SALT], how).drop(_SALT)
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1))).hint("merge")
+    return salted(rows, F.pmod(F.hash(spread_by), count)), repeated
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """A join that deals the ``rows`` of each large key out to several tasks, by ``spread_by``. They are read twice."""
+    dealt, repeated = salt_sides(rows, lookup, keys, spread_by)
+    return dealt.join(repeated, [*keys, SALT], how).drop(SALT)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
+    """An inner ``salted_join`` that reads the ``groups`` twice instead, since they tell their number of ``members``."""
+    dealt, repeated = salt_sides(rows, groups, keys, spread_by, sizes=groups)
+    return dealt.join(repeated, [*keys, SALT]).drop(SALT)
 
 
 def with_group_leader(rows: DataFrame, key: str, rank: Column) -> DataFrame:
@@ -88,8 +92,8 @@ def with_group_leader(rows: DataFrame, key: str, rank: Column) -> DataFrame:
 
     Groups are summarized in salted parts, and each row joins its own part, so even a group of all rows is spread out.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(rank), F.lit(_GROUP_SALTS)))
+    salted = rows.withColumn(SALT, F.pmod(F.hash(rank), F.lit(_GROUP_SALTS)))
     group = Window.partitionBy(key)
-    parts = salted.groupBy(key, _SALT).agg(F.min(rank).alias("leader"), F.count("*").alias("members"))
+    parts = salted.groupBy(key, SALT).agg(F.min(rank).alias("leader"), F.count("*").alias("members"))
     totals = parts.withColumns({"leader": F.min("leader").over(group), "members": F.sum("members").over(group)})
-    return salted.join(totals, [key, _SALT]).drop(_SALT)
+    return salted.join(totals, [key, SALT]).drop(SALT)

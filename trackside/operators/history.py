@@ -70,10 +70,11 @@ class DelaySeries:
         own = totals.withColumns(figures).where(F.col("is_own") & (F.col("position") >= 0))
         return own.select(*self._events.columns, *figures)
 
-    def apply(self, kernel: BlockKernel, *results: str, lookback: int = MAX_HISTORY, size: int = 2048) -> DataFrame:
+    def apply(self, kernel: BlockKernel, *results: str, size: int = 2048) -> DataFrame:
         """The events with their ``position`` from 0, and with the double columns ``results``, in which NaN is null.
 
-        ``kernel`` computes the results for a block of ``size`` events at a time, and sees ``lookback`` more before it.
+        ``kernel`` computes the results for a block of ``size`` events at a time, and sees the history before it. Counting
+        events from one, a block begins at each multiple of ``size``.
         """
         numbered = self.timeline.scan(self._events, distinct=self._has_copies, position=total_before(F.lit(1)))
         columns, schema = numbered.columns, struct(numbered.schema.toNullable(), **dict.fromkeys(results, DOUBLE))
@@ -87,12 +88,13 @@ class DelaySeries:
             added = (pa.array(values, from_pandas=True) for values in kernel(delays, positions, len(block) - len(own)))
             return pa.table([*own.columns, *added], schema=arrow_schema)
 
-        own_block, last_to_look_back = F.floor(F.col("position") / size), F.floor((F.col("position") + lookback) / size)
+        number = F.col("position") + 1
+        own_block, last_to_look_back = F.floor(number / size), F.floor((number + MAX_HISTORY) / size)
         return (
             self._after_earlier(numbered)
             .withColumn("block", F.explode(F.sequence(own_block, last_to_look_back)))
             .where(F.col("block") >= 0)
-            .withColumn("is_own", F.col("block") == own_block)
+            .withColumn("is_own", (F.col("block") == own_block) & (number > 0))
             # A fixed number of tasks, because adaptive execution would merge these few but costly bytes into too few.
             .repartition(task_count(numbered.sparkSession), "route_id", "block")
             .groupBy("route_id", "block")

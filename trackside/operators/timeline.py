@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trackside.schemas import INSTANT
-from trackside.session import SHUFFLE_PARTITIONS
+from trackside.session import SHUFFLE_PARTITIONS, materialize
 
 MIN_SLICE_ROWS = "spark.trackside.minSliceRows"
 
@@ -152,6 +152,9 @@ class Timeline:
         )
 
     def _scan(self, rows: DataFrame, figures: dict[str, Running], reverse: bool = False) -> DataFrame:
+        if self._cuts:
+            # Sliced rows are read twice, which would double the plan with every further scan.
+            rows = materialize(rows)
         within = self._window(self._group, reverse).rowsBetween(Window.unboundedPreceding, -1)
         scanned = rows.withColumns({name: run.aggregate(run.value).over(within) for name, run in figures.items()})
         carried = dict.fromkeys(figures, F.lit(None))

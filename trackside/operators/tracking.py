@@ -4,14 +4,12 @@ Only the tracking table lists the matches. The other operators answer questions
 whose number grows with the square of a key's traffic.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackside.functions.columns import has_text, with_defaults
 from trackside.functions.times import period_number, seconds
-from trackside.operators.groups import fold_copies, unfold_copies
+from trackside.operators.groups import SALT, fold_copies, salt_sides, unfold_copies
 from trackside.operators.timeline import Timeline, previous, total_before
 from trackside.schemas import RECORD_ORDER, STOP_ORDER, TRIP_TRACKING
 from trackside.session import task_count
@@ -21,68 +19,77 @@ MATCH_KEY = ("trip_id", "stop_id")
 DELAYS = ("arrival_delay", "departure_delay")
 POSITION_DETAILS = ("route_id", "start_date", "current_stop_sequence", "current_status", "event_timestamp")
 
-_HOT_TRIP_SALTS = 8
+_STREAM_SALTS = 8
 
 
 def _equal(left: str, right: str, *names: str) -> list[Column]:
     return [F.col(f"{left}.{name}") == F.col(f"{right}.{name}") for name in names]
 
 
-def _pairs(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[str]) -> DataFrame:
-    """The join of rows that have their defaults, with the sides named ``position`` and ``update``."""
-    reach, is_hot = seconds(MATCH_SECONDS), F.col("trip_id").isin(*hot_trips)
+def _salted(positions: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread the updates of each busy trip, stop and period over several salts, and repeat its positions for each."""
+    if not updates.isStreaming:
+        return salt_sides(updates, positions, (*MATCH_KEY, "period"), "record_id")[::-1]
+    # Rows in Spark's join state cannot be salted anew, so a stream salts the trip '', where all nameless reports meet.
+    count = F.when(F.col("trip_id") == "", _STREAM_SALTS).otherwise(1)
+    repeated = positions.withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1)))
+    return repeated, updates.withColumn(SALT, F.pmod(F.hash("record_id"), count))
+
+
+def _pairs(positions: DataFrame, updates: DataFrame) -> DataFrame:
+    reach, updated_at = seconds(MATCH_SECONDS), F.col("update.ingest_ts")
     first_period = period_number(F.col("ingest_ts") - reach, 2 * MATCH_SECONDS)
-    salts = F.when(is_hot, F.lit(list(range(_HOT_TRIP_SALTS)))).otherwise(F.lit([0]))
-    position = positions.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-    position = position.withColumn("salt", F.explode(salts))
-    update = updates.withColumns(
-        {
-            "period": period_number("ingest_ts", 2 * MATCH_SECONDS),
-            "salt": F.when(is_hot, F.pmod(F.hash("record_id"), F.lit(_HOT_TRIP_SALTS))).otherwise(0),
-        }
+    position, update = _salted(
+        positions.withColumn("period", F.explode(F.array(first_period, first_period + 1))),
+        updates.withColumn("period", period_number("ingest_ts", 2 * MATCH_SECONDS)),
     )
-    updated_at = F.col("update.ingest_ts")
     matches = [
-        *_equal("position", "update", *MATCH_KEY, "period", "salt"),
+        *_equal("position", "update", *MATCH_KEY, "period", SALT),
         F.col("position.ingest_ts").between(updated_at - reach, updated_at + reach),
     ]
-    # Neither side is ever broadcast: their size on disk says little about that of the exploded rows.
-    return position.alias("position").hint("merge").join(update.alias("update"), matches)
+    return position.alias("position").join(update.alias("update"), matches)
 
 
 def _sides(positions: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (
         with_defaults(positions, *MATCH_KEY, *RECORD_ORDER, *POSITION_DETAILS),
-        with_defaults(updates, *MATCH_KEY, *RECORD_ORDER, *DELAYS),
+        with_defaults(updates, *MATCH_KEY, *STOP_ORDER, *DELAYS),
     )
 
 
-def _tracking_rows(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumnRenamed("stop_id", "current_stop_id").select(*TRIP_TRACKING.names)
+def matching_pairs(positions: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each position once for every match, with that match's arrival order and delays in the struct ``update``.
 
+    The join key includes a twenty-minute period, so a row is compared only with its neighbours in time, and keys that
+    are busy even within one period are salted. Streams need a watermark on ``ingest_ts``.
+    """
+    update = F.struct(*(f"update.{name}" for name in (*STOP_ORDER, *DELAYS)))
+    return _pairs(*_sides(positions, updates)).select("position.*", update.alias("update"))
 
-def track_trips(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[str] = ("",)) -> DataFrame:
-    """Every matching pair, as a row of the trip tracking table. Streams need a watermark on ``ingest_ts``.
 
-    The join key includes a twenty-minute period, so a row is compared only with its neighbours in time and a busy
-    trip spreads over many tasks. ``hot_trips`` are salted as well; '' is where all reports without a trip meet.
-    """
-    return _tracking_rows(_pairs(*_sides(positions, updates), hot_trips).select("position.*", *DELAYS))
+def tracking_rows(pairs: DataFrame) -> DataFrame:
+    """``matching_pairs`` as rows of the trip tracking table."""
+    named = {"current_stop_id": F.col("stop_id"), **{name: F.col("update")[name] for name in DELAYS}}
+    return pairs.withColumns(named).select(*TRIP_TRACKING.names)
+
+
+def track_trips(positions: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every matching pair, as a row of the trip tracking table."""
+    return tracking_rows(matching_pairs(positions, updates))
 
 
-def track_stored_trips(positions: DataFrame, updates: DataFrame, hot_trips: Sequence[str] = ("",)) -> DataFrame:
+def track_stored_trips(positions: DataFrame, updates: DataFrame) -> DataFrame:
     """``track_trips`` for stored tables, to which restarts may have written one row any number of times.
 
     If a sample shows enough copies to overload a task, they are joined once and multiplied out again afterwards.
     """
     sides = _sides(positions, updates)
     if not any(Timeline(side, MATCH_KEY, RECORD_ORDER).has_heavy_ties for side in sides):
-        return track_trips(positions, updates, hot_trips)
-    pairs = _pairs(*map(fold_copies, sides), hot_trips)
-    folded = pairs.select("position.*", *DELAYS, F.col("update.copies").alias("update_copies"))
-    tasks = task_count(positions.sparkSession)
-    per_position = unfold_copies(folded.repartition(tasks)).withColumnRenamed("update_copies", "copies")
-    return _tracking_rows(unfold_copies(per_position.repartition(tasks)))
+        return track_trips(positions, updates)
+    update = F.struct(*DELAYS, "update.copies").alias("update")
+    folded, tasks = _pairs(*map(fold_copies, sides)).select("position.*", update), task_count(positions.sparkSession)
+    per_position = unfold_copies(folded.repartition(tasks)).withColumn("copies", F.col("update")["copies"])
+    return tracking_rows(unfold_copies(per_position.repartition(tasks)))
 
 
 def update_spans(updates: DataFrame) -> DataFrame:
@@ -107,7 +114,8 @@ def filter_by_match(positions: DataFrame, spans: DataFrame, *, matched: bool) ->
         period_number("ingest_ts", MATCH_SECONDS) == period,
         F.col("ingest_ts").between(F.col("opens"), F.col("closes")),
     ]
-    return positions.alias("position").join(span.alias("span"), covers, "semi" if matched else "anti")
+    # The spans are never broadcast, as Spark's size check would not see that each is repeated.
+    return positions.alias("position").join(span.alias("span").hint("merge"), covers, "semi" if matched else "anti")
 
 
 def current_delays(positions: DataFrame, updates: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from trackside.jobs.backfill import backfill_anomalies
 from trackside.jobs.pages import anomalies_page, export_page
 from trackside.operators import anomaly_page, baselines, history
 from trackside.session import work_folder
-from trackside.sources.streams import replay_path
 from trackside.sources.tables import input_path, open_table, read_input
 from trackside.streaming import detector
 from trackside.streaming.runner import wait_for
@@ -17,7 +16,7 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed_scores(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    source = replay_path(spark, data_dir, "update_topic")
+    source = input_path(data_dir, "update_topic")
     wait_for(detector.start_anomaly_detector(spark, source, folder, f"{folder}/progress"))
     return open_table(spark, folder, "trip_delay_anomalies").read()
 
@@ -48,13 +47,13 @@ def anomaly_dashboard(spark: SparkSession, data_dir: str, folder: str | None = N
 def route_history_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored stop updates, and return what the detector would then remember of each route."""
     progress = work_folder(spark, "route-histories")
-    wait_for(detector.start_history_keeper(spark, replay_path(spark, data_dir, "stop_updates"), progress))
+    wait_for(detector.start_history_keeper(spark, input_path(data_dir, "stop_updates"), progress))
     return detector.read_histories(spark, progress)
 
 
 def detector_warm_start_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the route histories from the stored stop updates, stream the update topic, and describe every history."""
-    folder, source = work_folder(spark, "warm-start"), replay_path(spark, data_dir, "update_topic")
+    folder, source = work_folder(spark, "warm-start"), input_path(data_dir, "update_topic")
     detector.warm_start(_updates(spark, data_dir), f"{folder}/progress")
     wait_for(detector.start_history_audit(spark, source, folder, f"{folder}/progress"))
     return open_table(spark, folder, "history_audit", detector.HISTORY_AUDIT).read()

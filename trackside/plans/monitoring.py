@@ -5,20 +5,16 @@ from pyspark.sql import functions as F
 
 from trackside.schemas import RUN
 from trackside.session import work_folder
-from trackside.sources.streams import replay_path
 from trackside.sources.tables import input_path, open_table
 from trackside.streaming import positions, routes
 from trackside.streaming.runner import wait_for
 
-# A replay is in arrival order, so a window can be forgotten as soon as the stream has passed it.
-_REPLAY_LATENESS = "1 second"
-
 
 def route_delay_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's delays in five-minute windows, with an alert where their mean is above five minutes."""
     folder = work_folder(spark, "delay-windows")
     job = routes.DelayWindows(spark, folder, f"{folder}/progress")
-    wait_for(job.start(replay_path(spark, data_dir, "stop_updates"), lateness=_REPLAY_LATENESS))
+    wait_for(job.start(input_path(data_dir, "stop_updates")))
     return job.read()
 
 
@@ -26,7 +22,7 @@ def active_trips_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """How many trips report on each route, in ten-minute windows that start every five minutes."""
     folder = work_folder(spark, "active-trips")
     job = routes.ActiveTrips(spark, folder, f"{folder}/progress")
-    wait_for(job.start(replay_path(spark, data_dir, "vehicle_positions"), lateness=_REPLAY_LATENESS))
+    wait_for(job.start(input_path(data_dir, "vehicle_positions")))
     return job.read()
 
 
@@ -34,7 +30,7 @@ def smoothed_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's exponentially smoothed delay at the end of every hour, and its peak during the hour."""
     folder = work_folder(spark, "smoothed-delays")
     job = routes.SmoothedDelays(spark, folder, f"{folder}/progress")
-    wait_for(job.start(replay_path(spark, data_dir, "stop_updates")))
+    wait_for(job.start(input_path(data_dir, "stop_updates")))
     return job.read()
 
 
@@ -42,27 +38,27 @@ def trip_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's spells of activity, which end when it is silent for over ten minutes."""
     folder = work_folder(spark, "sessions")
     job = positions.TripSessions(spark, folder, f"{folder}/progress")
-    wait_for(job.start(replay_path(spark, data_dir, "vehicle_positions")))
+    wait_for(job.start(input_path(data_dir, "vehicle_positions")))
     return job.read()
 
 
 def position_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions without the reports that polling publishes again unchanged."""
-    folder, source = work_folder(spark, "distinct-reports"), replay_path(spark, data_dir, "vehicle_positions")
+    folder, source = work_folder(spark, "distinct-reports"), input_path(data_dir, "vehicle_positions")
     wait_for(positions.start_report_dedup(spark, source, folder, f"{folder}/progress"))
     return open_table(spark, folder, "distinct_reports", positions.DISTINCT_REPORTS).read()
 
 
 def vehicle_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every change of a train's stop or status."""
-    folder, source = work_folder(spark, "transitions"), replay_path(spark, data_dir, "vehicle_positions")
+    folder, source = work_folder(spark, "transitions"), input_path(data_dir, "vehicle_positions")
     wait_for(positions.start_transitions(spark, source, folder, f"{folder}/progress"))
     return open_table(spark, folder, "vehicle_transitions", positions.TRANSITIONS).read()
 
 
 def late_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that arrived after a newer one of the same train."""
-    folder, source = work_folder(spark, "late-positions"), replay_path(spark, data_dir, "vehicle_positions")
+    folder, source = work_folder(spark, "late-positions"), input_path(data_dir, "vehicle_positions")
     wait_for(positions.start_late_diversion(spark, source, folder, f"{folder}/progress"))
     late = open_table(spark, folder, "late_positions", positions.LATE_POSITIONS).read()
     return late.select("record_id", *RUN, "ingest_ts", "event_timestamp", "seconds_behind")

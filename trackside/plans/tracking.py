@@ -1,19 +1,24 @@
 """Queries that match positions with stop updates: the tracking table and the live board."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trackside.functions.columns import with_defaults
-from trackside.jobs.backfill import backfill_tracking
+from trackside.jobs.backfill import backfill_board, backfill_tracking
+from trackside.jobs.pages import board_page
 from trackside.operators import board, tracking
-from trackside.schemas import PROCESSED_STOP_UPDATES
 from trackside.session import work_folder
-from trackside.sources.streams import replay_path
-from trackside.sources.tables import open_table, read_flat_tables, read_input
+from trackside.sources.tables import input_path, open_table, read_flat_tables, read_input
+from trackside.streaming.board import BoardRefresher
 from trackside.streaming.runner import wait_for
-from trackside.streaming.tracking import UntrackedPositions, start_trip_tracking, start_watermarked_tracking
+from trackside.streaming.tracking import (
+    DEFAULT_LATENESS,
+    UntrackedPositions,
+    start_trip_tracking,
+    start_watermarked_tracking,
+)
 
 # The moment that reports describe unless they are given another: 2025-03-06 18:00 UTC.
 REPORT_TIME = 1741284000
@@ -22,7 +27,7 @@ WATCHED_ROUTES = ("X1", "A2", "B3", "C4")
 
 def _streamed_pairs(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> DataFrame:
     folder = work_folder(spark, "tracking")
-    vehicles, updates = replay_path(spark, data_dir, "vehicle_topic"), replay_path(spark, data_dir, "update_topic")
+    vehicles, updates = input_path(data_dir, "vehicle_topic"), input_path(data_dir, "update_topic")
     wait_for(start(spark, vehicles, updates, folder, f"{folder}/progress"))
     return open_table(spark, folder, "trip_tracking").read()
 
@@ -32,9 +37,9 @@ def trip_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_pairs(spark, data_dir, start_trip_tracking)
 
 
-def trip_tracking_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same table from a watermarked stream-stream join, for topics whose records can be many hours late."""
-    return _streamed_pairs(spark, data_dir, start_watermarked_tracking)
+def trip_tracking_watermark_stream(spark: SparkSession, data_dir: str, lateness: int = DEFAULT_LATENESS) -> DataFrame:
+    """The same table from a watermarked stream-stream join, whose records may be ``lateness`` seconds late: a day."""
+    return _streamed_pairs(spark, data_dir, partial(start_watermarked_tracking, lateness=lateness))
 
 
 def trip_tracking_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def untracked_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both flat tables, and return the positions that trip tracking drops for want of a match."""
     folder = work_folder(spark, "untracked")
     job = UntrackedPositions(spark, folder, f"{folder}/progress")
-    wait_for(job.start(replay_path(spark, data_dir, "vehicle_positions"), replay_path(spark, data_dir, "stop_updates")))
+    wait_for(job.start(input_path(data_dir, "vehicle_positions"), input_path(data_dir, "stop_updates")))
     return job.read()
 
 
@@ -68,11 +73,18 @@ def live_trip_board(
 
 
 def stored_trip_board(spark: SparkSession, data_dir: str, now: int | None = REPORT_TIME) -> DataFrame:
-    """The live board as a dashboard serves it: from the written tracking table, here a fresh backfill of it."""
-    positions, updates = read_flat_tables(spark, data_dir)
-    table = backfill_tracking(positions, updates, work_folder(spark, "stored-board"))
-    stops = with_defaults(updates, *PROCESSED_STOP_UPDATES.names)
-    return board.format_board(board.stored_trip_states(table, stops), now)
+    """The live board as a dashboard serves it: from the summaries that tracking keeps, here a fresh backfill of them."""
+    folder = work_folder(spark, "stored-board")
+    backfill_board(*read_flat_tables(spark, data_dir), folder)
+    return board_page(spark, folder, now)["trips"]
+
+
+def board_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both topics into the served board, and return what each of its half-minute refreshes changed."""
+    folder = work_folder(spark, "board-refreshes")
+    job = BoardRefresher(spark, f"{folder}/page", f"{folder}/progress")
+    job.run(input_path(data_dir, "vehicle_topic"), input_path(data_dir, "update_topic"))
+    return job.read()
 
 
 def board_route_filter(spark: SparkSession, data_dir: str, routes: Sequence[str] = WATCHED_ROUTES) -> DataFrame:

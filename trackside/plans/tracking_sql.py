@@ -61,17 +61,6 @@ WORDED_BOARD = f"""{_TABLES}
     FROM (SELECT *, stop_id AS current_stop_id FROM board JOIN first_arrivals USING (trip_id, stop_id))
     ORDER BY route_id, trip_id"""
 
-BOARD_FROM_TRACKING_TABLE = f"""
-    WITH latest AS (
-        SELECT DISTINCT ON (trip_id) * FROM ({TRACKED_PAIRS})
-        ORDER BY event_timestamp DESC, arrival_delay DESC, departure_delay DESC, route_id DESC, start_date DESC,
-                 current_stop_id DESC, current_stop_sequence DESC, current_status DESC),
-    arrivals AS (
-        SELECT trip_id, stop_id AS current_stop_id,
-               coalesce(min(arrival_time) FILTER (arrival_time <> 0), 0) AS scheduled_arrival
-        FROM ({UPDATES_WITH_DEFAULTS}) GROUP BY ALL)
-    SELECT {_WORDING} FROM latest LEFT JOIN arrivals USING (trip_id, current_stop_id) ORDER BY route_id, trip_id"""
-
 BOARD_OF_WATCHED_ROUTES = f"""{_TABLES}
     SELECT route_id, trip_id, stop_id AS current_stop_id, current_status, arrival_delay, departure_delay,
            event_timestamp

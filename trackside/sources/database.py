@@ -3,11 +3,13 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trackside.functions.times import MINUTE
 from trackside.schemas import TEXT, struct
 from trackside.session import cached, work_folder
 from trackside.sources.files import empty_frame
@@ -17,6 +19,7 @@ JDBC_SETTINGS = "spark.trackside.jdbc."
 
 _DEFAULT_OPTIONS = {"user": None, "password": None, "driver": None, "numPartitions": "16", "batchsize": "10000"}
 _LEDGER = struct(load_name=TEXT)
+_LONG_MAX = 2**63 - 1
 
 
 def database_url(spark: SparkSession) -> str:
@@ -44,8 +47,8 @@ class DatabaseTable:
 
     def create(self) -> None:
         """Make the table and its ledger, empty, unless they exist."""
-        self._insert(empty_frame(self._spark, self._schema), self._name)
-        self._insert(empty_frame(self._spark, _LEDGER), self._ledger, createTableColumnTypes="load_name VARCHAR(999)")
+        self._create(self._name, self._schema)
+        self._create(self._ledger, _LEDGER, createTableColumnTypes="load_name VARCHAR(999)")
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add the table's columns of ``rows``, unless a load of that name was added before."""
@@ -60,24 +63,38 @@ class DatabaseTable:
         return not self._read(self._ledger).where(F.col("load_name") == load).isEmpty()
 
     def read(self, split_by: str | None = None) -> DataFrame:
-        """The table's rows. With the name of a numeric column to ``split_by``, they are read in parallel."""
+        """The table's rows, with nulls for any declared columns that an older table lacks.
+
+        With a column of Unix seconds to ``split_by``, they are read in parallel, in ranges of about equally many rows.
+        """
         rows = self._read(self._name)
+        present = {name.lower(): name for name in rows.columns}
         if split_by is not None:
-            column = next(name for name in rows.columns if name.lower() == split_by)
-            with self._transaction() as connection:
-                quote = connection.getMetaData().getIdentifierQuoteString()
-            low, high = (self._aggregate(f"{bound}({quote}{column}{quote})", self._name) for bound in ("MIN", "MAX"))
-            rows = self._read(self._name, partitionColumn=column, lowerBound=str(low), upperBound=str(high))
-        return rows.select(*self._schema.names)
+            ranges = self._ranges(present[split_by])
+            rows = self._spark.read.jdbc(self._url, self._name, predicates=ranges, properties=self._options)
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in self._schema if field.name not in present}
+        return rows.withColumns(absent).select(*self._schema.names)
 
     def register(self, name: str) -> None:
         """Make the table available to SQL as a view of this session, which keeps credentials out of the catalog."""
         self.create()
         self.read().createOrReplaceTempView(name.rpartition(".")[2])
 
+    def _ranges(self, name: str) -> list[str]:
+        """Conditions that cut the table at quantiles of a column, found from a histogram that the database makes."""
+        with self._transaction() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        column, parts = f"{quote}{name}{quote}", int(self._options["numPartitions"])
+        bins = f"SELECT MIN({column}) AS low, COUNT(*) AS total FROM {self._name} GROUP BY {column} / {MINUTE}"
+        shares = F.lit([part / parts for part in range(parts)])
+        quantiles = self._read(f"({bins}) bins").agg(F.percentile("low", shares, F.col("total").cast("long"))).first()[0]
+        cuts = sorted({max(min(int(cut), _LONG_MAX), -_LONG_MAX) for cut in quantiles or [0]})
+        between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+        return [f"{column} IS NULL OR {column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]
+
     def _stage_and_commit(self, rows: DataFrame, count: int, load: str) -> None:
         staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
-        self._insert(empty_frame(self._spark, rows.schema), staging)
+        self._create(staging, rows.schema)
         try:
             self._insert(rows, staging)
             # An executor that is lost just after its commit has its task repeated, and its rows staged twice.
@@ -92,11 +109,14 @@ class DatabaseTable:
             with self._transaction() as connection:
                 connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
 
-    def _read(self, table: str, **options: str) -> DataFrame:
-        return self._spark.read.jdbc(self._url, table, properties={**self._options, **options})
+    def _read(self, table: str) -> DataFrame:
+        return self._spark.read.jdbc(self._url, table, properties=self._options)
+
+    def _create(self, table: str, schema: StructType, **options: str) -> None:
+        empty_frame(self._spark, schema).write.jdbc(self._url, table, "ignore", {**self._options, **options})
 
-    def _insert(self, rows: DataFrame, table: str, **options: str) -> None:
-        rows.write.jdbc(self._url, table, "append", {**self._options, **options})
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        rows.write.jdbc(self._url, table, "append", self._options)
 
     def _aggregate(self, expression: str, table: str) -> int:
         with self._transaction() as connection:

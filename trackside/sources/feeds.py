@@ -3,9 +3,12 @@
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException
+from itertools import batched, chain
+from typing import NamedTuple
 from urllib.error import HTTPError
 
 import pyarrow as pa
@@ -14,48 +17,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from trackside.operators.feeds import FIRST_ERROR_STATUS, MAX_ATTEMPTS
-from trackside.schemas import FEED_FETCHES
+from trackside.schemas import FEED_FETCHES, TEXT, struct
 from trackside.session import task_count
 
 RETRY_SECONDS = 5
 TIMEOUT_SECONDS = 10
 
-# Given a request's row and the number of the attempt, returns the HTTP status and the body. None means no answer.
-Transport = Callable[[dict, int], tuple[int | None, bytes | None]]
+# The log of a live poller also tells why a request failed.
+FETCH_LOG = struct(FEED_FETCHES, cause=TEXT)
 
+_REQUESTS_AT_ONCE = 64
 
-def get_url(request: dict, attempt: int) -> tuple[int | None, bytes | None]:
-    """Fetch the request's ``url``. A ``file:`` address serves a snapshot that was saved earlier."""
+
+class Answer(NamedTuple):
+    """What came of a request. The status is None if no answer came."""
+
+    http_status: int | None
+    body: bytes | None
+    cause: str | None = None
+
+
+# Makes the request that a row describes, as the attempt with the given number.
+Transport = Callable[[dict, int], Answer]
+
+
+def get_url(request: dict, attempt: int) -> Answer:
+    """Fetch the request's ``url``.
+
+    A ``file:`` address serves a snapshot that was saved earlier. To replay an archive of them, an address may hold the
+    placeholders ``{poll_id}`` and ``{attempt}``.
+    """
+    url = request["url"].replace("{poll_id}", str(request.get("poll_id"))).replace("{attempt}", str(attempt))
     try:
-        with urllib.request.urlopen(request["url"], timeout=TIMEOUT_SECONDS) as response:
-            return response.status or HTTPStatus.OK, response.read()
+        with urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS) as response:
+            return Answer(response.status or HTTPStatus.OK, response.read())
     except HTTPError as error:
-        return error.code, None
-    except (OSError, HTTPException, ValueError):
-        return None, None
+        return Answer(error.code, None, f"HTTP status {error.code}")
+    except (OSError, HTTPException, ValueError) as error:
+        reason = getattr(error, "reason", error)
+        return Answer(None, None, f"{type(reason).__name__}: {getattr(reason, 'strerror', None) or reason}")
 
 
 def fetch_feeds(requests: DataFrame, transport: Transport = get_url, retry_seconds: float = RETRY_SECONDS) -> DataFrame:
     """Make each request ``(session_id, poll_id, feed_id, url)``, retrying a failure once, and log every attempt.
 
-    Requests are dealt out to separate tasks, so a slow feed does not hold up the others. Every action on the result
-    makes the requests again: write it once and read that.
+    Requests are dealt out to the tasks and made side by side in each, so no feed's request waits for another's. Every
+    action on the result makes the requests again: write it once and read that.
     """
-    schema = to_arrow_schema(FEED_FETCHES)
+    schema = to_arrow_schema(FETCH_LOG)
 
-    def attempts(request: dict) -> Iterator[dict]:
+    def attempts(request: dict) -> list[dict]:
+        made = []
         for attempt in range(1, MAX_ATTEMPTS + 1):
-            if attempt > 1:
+            if made:
                 time.sleep(retry_seconds)
-            status, body = transport(request, attempt)
-            yield {**request, "attempt": attempt, "fetched_at": datetime.now(UTC), "http_status": status, "body": body}
-            if status is not None and status < FIRST_ERROR_STATUS:
-                return
+            answer = transport(request, attempt)
+            made.append({**request, "attempt": attempt, "fetched_at": datetime.now(UTC), **answer._asdict()})
+            if answer.http_status is not None and answer.http_status < FIRST_ERROR_STATUS:
+                break
+        return made
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [row for request in batch.to_pylist() for row in attempts(request)]
-            yield from pa.Table.from_pylist(rows, schema).to_batches()
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as threads:
+            for group in batched((request for batch in batches for request in batch.to_pylist()), _REQUESTS_AT_ONCE):
+                yield from pa.Table.from_pylist(list(chain(*threads.map(attempts, group))), schema).to_batches()
 
-    fetches = requests.repartition(task_count(requests.sparkSession)).mapInArrow(fetch, FEED_FETCHES)
+    fetches = requests.repartition(task_count(requests.sparkSession)).mapInArrow(fetch, FETCH_LOG)
     return fetches.withColumn("fetch_id", F.xxhash64("session_id", "poll_id", "feed_id", "attempt"))

@@ -1,12 +1,17 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import re
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SUCCESS_MARKER = "_SUCCESS"
+# The paths that this process has made. It never removes any other.
+_made: set[str] = set()
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -19,9 +24,14 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else empty_frame(spark, schema)
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces whatever an earlier attempt left, and whose success ``Folder.is_complete`` can see."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def compute_only(rows: DataFrame) -> None:
+    """Compute a micro-batch whose rows are not needed again, since Spark's stateful operators advance only then."""
+    rows.write.format("noop").mode("append").save()
+
+
+def glob_literal(text: str) -> str:
+    """A path pattern that matches just ``text``."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", text)
 
 
 class Folder:
@@ -43,21 +53,54 @@ class Folder:
         return self._system.getUri().getScheme() == "file"
 
     def is_complete(self) -> bool:
-        """Whether a ``marked_writer`` finished writing here."""
+        """Whether a ``write`` to this folder finished."""
         return (self / _SUCCESS_MARKER).exists()
 
     def create(self) -> None:
         if not self.exists():
             self._system.mkdirs(self._hadoop_path)
+            _made.add(self.path)
 
-    def names(self, prefix: str) -> list[str]:
+    def write(self, rows: DataFrame, *partitions: str, **options: object) -> None:
+        """Write ``rows`` as Parquet over whatever an unfinished attempt left, and mark the folder as complete."""
+        if not self.exists():
+            _made.add(self.path)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").options(**options)
+        writer.parquet(self.path, "overwrite", list(partitions) or None)
+
+    def write_text(self, text: str) -> None:
+        """Make this path a small file, which appears whole or not at all."""
+        draft = Folder(self._spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+        stream = self._system.create(draft._hadoop_path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+        _made.add(self.path)
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that begin with ``prefix``."""
-        entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
-        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+        return sorted(path.split("/")[-1] for path in self._matches(f"{prefix}*"))
+
+    def complete_names(self, prefix: str, marker: str = _SUCCESS_MARKER) -> list[str]:
+        """The sorted names of the folders that begin with ``prefix`` and hold the file ``marker``."""
+        return sorted(path.split("/")[-2] for path in self._matches(f"{prefix}*/{marker}"))
 
     def data_files(self) -> list[str]:
-        """The names of the files that one write left here, in the order of its partitions."""
-        return sorted(self.names("part-"), key=lambda name: int(name.split("-")[1]))
+        """The names of the files that one write left here, in the order of its rows."""
+        numbers = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
+        return sorted(self.names("part-"), key=lambda name: tuple(map(int, numbers.match(name).groups())))
+
+    def modified(self) -> datetime:
+        return datetime.fromtimestamp(self._system.getFileStatus(self._hadoop_path).getModificationTime() / 1000, UTC)
 
     def size(self) -> int:
         """The bytes of all files at or below this path."""
@@ -66,11 +109,17 @@ class Folder:
     def move_to(self, target: "Folder") -> None:
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
-
-    def set_modified(self, unix_millis: int) -> None:
-        self._system.setTimes(self._hadoop_path, unix_millis, -1)
-        if self._system.getFileStatus(self._hadoop_path).getModificationTime() != unix_millis:
-            raise OSError(f"the file system of {self.path} does not let modification times be set")
-
-    def remove(self) -> None:
-        self._system.delete(self._hadoop_path, True)
+        _made.discard(self.path)
+
+    def discard(self) -> None:
+        """Remove this path if this process made it. Anything else is left for its owner to remove."""
+        if self.path in _made:
+            self._system.delete(self._hadoop_path, True)
+            _made.discard(self.path)
+
+    def _matches(self, pattern: str) -> list[str]:
+        """The paths below this one that match, fetched from the JVM in one piece however many they are."""
+        jvm = self._spark._jvm
+        found = self._system.globStatus(Folder(self._spark, f"{glob_literal(self.path)}/{pattern}")._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\n").splitlines()

@@ -1,63 +1,24 @@
-"""Parquet files as streams, and stored tables replayed in arrival order."""
-
-import math
-import time
+"""Parquet files as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackside.schemas import STOP_ORDER
-from trackside.session import work_folder
-from trackside.sources.files import Folder
-from trackside.sources.tables import input_path, read_input
-
 BATCH_BYTES = "spark.trackside.batchBytes"
 
 _BATCH_BYTES_PER_CORE = 64 * 2**20
+# Spark would otherwise ignore, without a word, every file that is a week older than the newest one that it has seen.
+_ANY_AGE = "100000d"
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """The most input that a micro-batch takes from one source."""
+    """The most input that a micro-batch takes from one source, unless its job needs the whole backlog."""
     return int(spark.conf.get(BATCH_BYTES, None) or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, in_step_with: str | None = None) -> DataFrame:
-    """The Parquet files at or below ``path``, oldest first, in micro-batches of bounded size.
-
-    A backlog that is smaller than the one at the path ``in_step_with`` is read in smaller batches, so that both last
-    equally long. Otherwise it would run ahead, and a join would have to keep its rows until the other caught up.
-    """
-    limit = batch_bytes(spark)
-    if in_step_with is not None and (size := Folder(spark, path).size()) > limit:
-        limit = math.ceil(limit * size / max(size, Folder(spark, in_step_with).size()))
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=limit).parquet(path)
-
-
-def write_in_arrival_order(rows: DataFrame, size: int, folder: Folder) -> None:
-    """Write rows that take about ``size`` bytes so that ``read_stream`` keeps their order wherever it ends a batch.
-
-    Each file gets consecutive rows, and the files get rising modification times.
-    """
-    order = [column for column in STOP_ORDER if column in rows.columns]
-    count = math.ceil(size / min(batch_bytes(rows.sparkSession), _BATCH_BYTES_PER_CORE))
-    # The input partition breaks ties, so that even the copies of one row can fill several files.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(count, *order, "_origin")
-    ranges.drop("_origin").write.parquet(folder.path)
-    if count > 1:
-        for millisecond, file in enumerate(folder.data_files(), start=time.time_ns() // 1_000_000 - count):
-            (folder / file).set_modified(millisecond)
-
-
-def replay_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A path from which ``read_stream`` delivers the input table ``name`` in arrival order.
+def read_stream(spark: SparkSession, path: str, schema: StructType, *, whole_backlog: bool = False) -> DataFrame:
+    """All Parquet files at or below ``path``, in micro-batches of bounded size and in no particular order.
 
-    Jobs order the rows within each micro-batch themselves, so a table that fits one batch is read where it lies. A
-    larger one is sorted into the shared folder first.
+    With ``whole_backlog``, a micro-batch holds everything that is waiting, so that a job can put it in order.
     """
-    path = input_path(data_dir, name)
-    if (size := Folder(spark, path).size()) <= batch_bytes(spark):
-        return path
-    replay = Folder(spark, work_folder(spark, f"replay-{name}"))
-    write_in_arrival_order(read_input(spark, data_dir, name), size, replay)
-    return replay.path
+    limit = {} if whole_backlog else {"maxBytesPerTrigger": batch_bytes(spark)}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **limit).parquet(path)

@@ -1,15 +1,17 @@
 """The input tables, and output tables that grow by named loads."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trackside.schemas import INPUT_TABLES, OUTPUT_TABLES
 from trackside.sources.database import DatabaseTable
-from trackside.sources.files import Folder, marked_writer, read_parquet
+from trackside.sources.files import Folder, compute_only, glob_literal, read_parquet
 
-_LOAD = "load="
+_LOAD, _DAY, _REVISION = "load=", "day=", "@"
+_MANIFEST = "_loads.json"
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -27,47 +29,118 @@ def read_flat_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_input(spark, data_dir, "vehicle_positions"), read_input(spark, data_dir, "stop_updates")
 
 
+def _newest_revisions(names: Sequence[str]) -> dict[str, str]:
+    """Of sorted folder names, the last for each name without its revision."""
+    return {name.partition(_REVISION)[0]: name for name in names}
+
+
 class ParquetTable:
-    """A table with one folder per load. Writing a load again replaces it, so a retry never doubles rows."""
+    """A table with one folder per load, and one per day for the loads that were merged.
+
+    A folder counts only once it is complete and is never changed afterwards, so readers see every row exactly once,
+    whatever fails. Files that were there before are read too, with nulls for any columns that they lack.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+        self._manifests: dict[str, dict[str, int]] = {}
 
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
         self._folder.create()
 
     def append(self, rows: DataFrame, load: str) -> None:
-        """Store the table's columns of ``rows`` as the load named ``load``."""
-        marked_writer(rows.select(*self._schema.names)).parquet(self._load(load).path)
+        """Store the table's columns of ``rows``, unless a load of that name was stored before."""
+        if self.has(load):
+            compute_only(rows)
+        else:
+            self.load_folder(load).write(rows.select(*self._schema.names))
+
+    def replace(self, rows: DataFrame, load: str) -> None:
+        """Store a new revision of ``load``. The one before counts until then, and stays for those still reading it."""
+        earlier = self._folder.complete_names(f"{_LOAD}{load}{_REVISION}")
+        self._next_revision(f"{_LOAD}{load}").write(rows.select(*self._schema.names))
+        for name in earlier[:-1]:
+            (self._folder / name).discard()
 
     def has(self, load: str) -> bool:
-        """Whether ``load`` was written to the end."""
-        return self._load(load).is_complete()
+        """Whether ``load`` was appended to the end. It may have been merged since."""
+        return self.load_folder(load).is_complete() or any(load in merged for merged in self.days().values())
 
     def loads(self) -> list[str]:
-        """The sorted names of the loads that were written to the end."""
-        return list(filter(self.has, (name.removeprefix(_LOAD) for name in self._folder.names(_LOAD))))
+        """The sorted names of the loads that were appended to the end and have not been merged."""
+        return [name.removeprefix(_LOAD) for name in self._current() if name.startswith(_LOAD) and _REVISION not in name]
 
     def next_load(self) -> str:
         """A name for the next load of a table whose loads are numbered."""
         return f"{len(self.loads()):09d}"
 
+    def days(self) -> dict[str, Mapping[str, int]]:
+        """For each merged day, the number of rows that each of its loads had."""
+        return {day.removeprefix(_DAY): self._manifest(name) for day, name in self._day_folders().items()}
+
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named loads, or of the whole table."""
-        folders = [self._folder] if loads is None else map(self._load, loads)
-        return read_parquet(self._spark, [folder.path for folder in folders if folder.exists()], self._schema)
+        return self._read(self._current() if loads is None else [f"{_LOAD}{load}" for load in loads])
+
+    def read_day(self, day: str) -> DataFrame:
+        """The rows that have been merged for ``day`` so far."""
+        return self._read([name for key, name in self._day_folders().items() if key == f"{_DAY}{day}"])
+
+    def load_folder(self, load: str) -> Folder:
+        return self._folder / f"{_LOAD}{load}"
+
+    def new_day_folder(self, day: str) -> Folder:
+        """Where to write all rows of ``day``. Readers ignore it until ``commit_day``."""
+        return self._next_revision(f"{_DAY}{day}")
+
+    def commit_day(self, folder: Folder, rows_by_load: Mapping[str, int]) -> None:
+        """In one step, put ``folder`` in the place of its day's earlier one and of the named loads."""
+        (folder / _MANIFEST).write_text(json.dumps(rows_by_load))
+
+    def superseded(self) -> list[Folder]:
+        """The complete folders that readers no longer use, and that may be removed once running queries have ended."""
+        complete = {*self._folder.complete_names(_LOAD), *self._folder.complete_names(_DAY, _MANIFEST)}
+        return [self._folder / name for name in sorted(complete - set(self._current()))]
 
     def register(self, name: str) -> None:
         """Make the table's current content available to SQL as ``name``."""
-        catalog = self._spark.catalog
         self.create()
-        if not catalog.tableExists(name):
-            catalog.createTable(name, self._folder.path, "parquet", self._schema, recursiveFileLookup="true")
-        catalog.refreshTable(name)
+        if not self._spark.catalog.tableExists(name):
+            self._spark.catalog.createTable(name, self._folder.path, "parquet", self._schema, recursiveFileLookup="true")
+        if current := ",".join(map(glob_literal, self._current())):
+            location = f"{self._folder.path}/{{{current}}}"
+            self._spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", {"name": name, "location": location})
+        self._spark.catalog.refreshTable(name)
 
-    def _load(self, load: str) -> Folder:
-        return self._folder / f"{_LOAD}{load}"
+    def _current(self) -> list[str]:
+        """The names of the entries that make up the table."""
+        # Loads are listed before days: if a merge is committed in between, it then hides them instead of going unseen.
+        loads = _newest_revisions(self._folder.complete_names(_LOAD)).values()
+        days = self._day_folders().values()
+        merged = {f"{_LOAD}{load}" for name in days for load in self._manifest(name)}
+        foreign = (name for name in self._folder.names() if not name.startswith((_LOAD, _DAY, "_", ".")))
+        return [*foreign, *days, *(name for name in loads if name not in merged)]
+
+    def _day_folders(self) -> dict[str, str]:
+        return _newest_revisions(self._folder.complete_names(_DAY, _MANIFEST))
+
+    def _manifest(self, name: str) -> dict[str, int]:
+        if name not in self._manifests:
+            self._manifests[name] = json.loads((self._folder / name / _MANIFEST).read_text())
+        return self._manifests[name]
+
+    def _next_revision(self, stem: str) -> Folder:
+        numbers = (int(name.partition(_REVISION)[2]) for name in self._folder.names(f"{stem}{_REVISION}"))
+        return self._folder / f"{stem}{_REVISION}{max(numbers, default=0) + 1:09d}"
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        return read_parquet(self._spark, [f"{self._folder.path}/{name}" for name in names], self._schema)
+
+
+def is_database(target: str) -> bool:
+    """Whether ``target`` is the address of a relational database rather than a folder."""
+    return target.startswith("jdbc:")
 
 
 def open_table(
@@ -75,6 +148,6 @@ def open_table(
 ) -> ParquetTable | DatabaseTable:
     """The table ``name`` in ``target``, which is a folder or a ``jdbc:`` address. Output tables know their schema."""
     schema = schema or OUTPUT_TABLES[name]
-    if target.startswith("jdbc:"):
+    if is_database(target):
         return DatabaseTable(spark, target, name, schema)
     return ParquetTable(spark, f"{target}/{name}", schema)

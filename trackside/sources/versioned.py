@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackside.sources.files import Folder, marked_writer, read_parquet
+from trackside.sources.files import Folder, read_parquet
 
 _VERSION, _SHARD = "version=", "shard="
 _SHARDS = 366
@@ -47,10 +47,9 @@ class VersionedTable:
         number = next((int(name.removeprefix(_VERSION).partition("_")[0]) for name in self._versions()), 0) + 1
         version, rows = self._folder / f"{_VERSION}{number:012d}_{load}", rows.select(*self._schema.names)
         if self._shard is None:
-            marked_writer(rows).parquet(version.path)
+            version.write(rows)
         else:
-            by_day = rows.withColumn("shard", self._shard).hint("rebalance", "shard")
-            marked_writer(by_day).partitionBy("shard").parquet(version.path)
+            version.write(rows.withColumn("shard", self._shard).hint("rebalance", "shard"), "shard")
         self._written.append((version, self._shards(version)))
         self._remove_replaced()
 
@@ -60,7 +59,7 @@ class VersionedTable:
 
     def _versions(self) -> Iterator[str]:
         """The names of the complete versions, newest first."""
-        return (name for name in reversed(self._folder.names(_VERSION)) if (self._folder / name).is_complete())
+        return reversed(self._folder.complete_names(_VERSION))
 
     def _shards(self, version: Folder) -> set[int]:
         return {0} if self._shard is None else {int(name.removeprefix(_SHARD)) for name in version.names(_SHARD)}
@@ -73,6 +72,6 @@ class VersionedTable:
         replaced: set[int] = set()
         for version, shards in reversed(self._written[:-_GRACE_WRITES]):
             if shards <= replaced:
-                version.remove()
+                version.discard()
                 self._written.remove((version, shards))
             replaced |= shards

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackside.operators.baselines import score_against_usual, usual_delays
 from trackside.operators.detector import EVENT_DETAILS, score_series
-from trackside.operators.entities import stop_rows
+from trackside.operators.entities import decode_records, stop_rows
 from trackside.operators.history import (
     FIRST_SCORED_EVENT,
     KEPT_DELAYS,
@@ -24,7 +24,9 @@ from trackside.operators.history import (
 from trackside.schemas import DOUBLE, FLAG, INT, LONG, ROUTE_HISTORIES, STOP_UPDATES, TEXT, UPDATE_TOPIC, struct
 from trackside.session import cached
 from trackside.sources.streams import read_stream
+from trackside.sources.topics import open_topic
 from trackside.sources.versioned import VersionedTable
+from trackside.streaming.backlog import start_ordered_job
 from trackside.streaming.ingest import JobOutput, decoded_stream
 from trackside.streaming.runner import start_job
 
@@ -53,30 +55,32 @@ def warm_start(stored_updates: DataFrame, progress: str) -> None:
 
 def _start_scoring(
     name: str,
-    records: DataFrame,
+    spark: SparkSession,
+    source: str,
     score: Callable[[DelaySeries], DataFrame],
     output: JobOutput,
     progress: str,
     continuous: bool,
 ) -> StreamingQuery:
-    histories = _histories(records.sparkSession, progress)
+    histories = _histories(spark, progress)
 
-    def handle(batch: DataFrame, load: str) -> None:
-        with cached(batch):
+    def handle(records: DataFrame, load: str) -> None:
+        with cached(decode_records(records, UPDATE_TOPIC)) as batch:
             events, earlier = delay_events(stop_rows(batch), *EVENT_DETAILS), histories.read()
             series = DelaySeries(events, unique=True, earlier=earlier.select("route_id", "observations", "history"))
             output.append(score(series), batch, load)
             histories.write(extend_histories(earlier, events), load)
 
-    return start_job(name, records, handle, progress, continuous=continuous, state=histories)
+    backlog = open_topic(spark, source).stream(whole_backlog=True)
+    return start_ordered_job(name, backlog, handle, progress, histories, continuous=continuous)
 
 
 def start_anomaly_detector(
     spark: SparkSession, source: str, target: str, progress: str, *, continuous: bool = False
 ) -> StreamingQuery:
     """Score every stop that the trip updates at ``source`` list, into ``trip_delay_anomalies`` in ``target``."""
-    records, output = decoded_stream(spark, source, UPDATE_TOPIC), JobOutput(spark, target, "trip_delay_anomalies")
-    return _start_scoring("anomaly_detector", records, score_series, output, progress, continuous)
+    output = JobOutput(spark, target, "trip_delay_anomalies")
+    return _start_scoring("anomaly_detector", spark, source, score_series, output, progress, continuous)
 
 
 def _audit(series: DelaySeries) -> DataFrame:
@@ -91,15 +95,14 @@ def start_history_audit(
     spark: SparkSession, source: str, target: str, progress: str, *, continuous: bool = False
 ) -> StreamingQuery:
     """Like the detector, but write to ``history_audit`` what each event's history holds and how much was stored."""
-    records = decoded_stream(spark, source, UPDATE_TOPIC)
     output = JobOutput(spark, target, "history_audit", HISTORY_AUDIT)
-    return _start_scoring("history_audit", records, _audit, output, progress, continuous)
+    return _start_scoring("history_audit", spark, source, _audit, output, progress, continuous)
 
 
 def start_history_keeper(
     spark: SparkSession, source: str, progress: str, *, continuous: bool = False
 ) -> StreamingQuery:
-    """Keep only the route histories, from a stream of flat stop updates in arrival order. Copies count once."""
+    """Keep only the route histories, from a stream of flat stop updates. Copies count once."""
     histories = _histories(spark, progress)
 
     def handle(batch: DataFrame, load: str) -> None:
@@ -107,8 +110,8 @@ def start_history_keeper(
         unseen = batch.distinct().join(earlier, ["record_id", "stop_index"], "anti")
         histories.write(extend_histories(earlier, unseen), load)
 
-    events = delay_events(read_stream(spark, source, STOP_UPDATES))
-    return start_job("history_keeper", events, handle, progress, continuous=continuous, state=histories)
+    events = delay_events(read_stream(spark, source, STOP_UPDATES, whole_backlog=True))
+    return start_ordered_job("history_keeper", events, handle, progress, histories, continuous=continuous)
 
 
 def start_usual_delay_scoring(

@@ -14,9 +14,9 @@ from trackside.sources.topics import open_topic
 from trackside.streaming.runner import start_job
 
 
-def decoded_stream(spark: SparkSession, source: str, topic: str, in_step_with: str | None = None) -> DataFrame:
+def decoded_stream(spark: SparkSession, source: str, topic: str, *, whole_backlog: bool = False) -> DataFrame:
     """The records of the topic at ``source`` from its start, decoded or marked with the reason why not."""
-    return decode_records(open_topic(spark, source).stream(in_step_with), topic)
+    return decode_records(open_topic(spark, source).stream(whole_backlog=whole_backlog), topic)
 
 
 class JobOutput:
@@ -31,7 +31,8 @@ class JobOutput:
     def append(self, rows: DataFrame, records: DataFrame, load: str) -> None:
         """Store the ``rows`` that were made from the decoded ``records``, and the rejected ones among those."""
         self.table.append(rows, load)
-        self.rejects.append(rejected_records(records), load)
+        if not (rejected := rejected_records(records)).isEmpty():
+            self.rejects.append(rejected, load)
 
 
 def _start_ingest(

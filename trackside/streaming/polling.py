@@ -1,35 +1,48 @@
 """The poller: asks every feed for its snapshot at a fixed interval, and publishes the entities."""
 
+import logging
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.jobs.publish import Publisher
-from trackside.operators.feeds import choose_fetches
-from trackside.schemas import FEED_FETCHES
-from trackside.sources.feeds import RETRY_SECONDS, Transport, fetch_feeds, get_url
+from trackside.operators.feeds import MAX_ATTEMPTS, choose_fetches
+from trackside.sources.feeds import FETCH_LOG, RETRY_SECONDS, Transport, fetch_feeds, get_url
 from trackside.sources.tables import ParquetTable
 from trackside.streaming.runner import start_job
 
 POLL_SECONDS = 30
 
+_IDS_PER_MICROSECOND = 1000
 
-def due_requests(feeds: DataFrame) -> DataFrame:
-    """An endless stream in which each micro-batch is one poll: a request for every feed in the list.
+_log = logging.getLogger(__name__)
 
-    The list is configuration, and is read once. A poll's id is its time in Unix milliseconds, and the session's id is
-    the time of this call.
+
+def _live_clock(spark: SparkSession) -> DataFrame:
+    """One poll per micro-batch. Its id is its time in Unix milliseconds, and the session's is the time of this call."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    session_id = F.lit(time.time_ns() // 1_000_000).alias("session_id")
+    return ticks.select(session_id, F.unix_millis(F.current_timestamp()).alias("poll_id"))
+
+
+def due_requests(feeds: DataFrame, polls: DataFrame | None = None) -> DataFrame:
+    """A request for every listed feed in every poll. The list is configuration, and is read once.
+
+    ``polls`` is a stream of ``session_id`` and ``poll_id`` to replay. By default, polls follow the clock for ever.
     """
     listed = dict(feeds.select("feed_id", "url").collect())
     urls = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values()))).cast("map<long, string>")
-    clock = feeds.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return clock.select(
-        F.lit(time.time_ns() // 1_000_000).alias("session_id"),
-        F.unix_millis(F.current_timestamp()).alias("poll_id"),
-        F.explode(urls).alias("feed_id", "url"),
-    )
+    polls = _live_clock(feeds.sparkSession) if polls is None else polls
+    return polls.select("session_id", "poll_id", F.explode(urls).alias("feed_id", "url"))
+
+
+def _report_failures(fetches: DataFrame) -> None:
+    failures = fetches.where(F.col("cause").isNotNull()).groupBy("feed_id", "attempt", "cause").count()
+    for feed_id, attempt, cause, count in sorted(failures.collect()):
+        outcome = "was skipped" if attempt == MAX_ATTEMPTS else "was asked again"
+        _log.warning("feed %d failed and %s in %d polls: %s", feed_id, outcome, count, cause)
 
 
 def start_polling(
@@ -46,15 +59,18 @@ def start_polling(
     """Make a stream of ``requests``, append every attempt to the table at ``fetch_log``, and publish the answers.
 
     Answers are logged before they are published. A poll that is repeated after a stop therefore publishes what it
-    fetched the first time. A feed that fails twice is skipped for that poll and does not affect the others.
+    fetched the first time. A feed that fails twice is skipped for that poll and does not affect the others. The cause
+    of every failure is kept in the log, and reported in a warning.
     """
-    log = ParquetTable(requests.sparkSession, fetch_log, FEED_FETCHES)
+    log = ParquetTable(requests.sparkSession, fetch_log, FETCH_LOG)
 
     def poll(due: DataFrame, load: str) -> None:
         if not log.has(load):
             log.append(fetch_feeds(due, transport, retry_seconds), load)
         fetches = log.read([load])
-        # Numbering from the clock keeps record ids rising without reading what earlier polls published.
-        publisher.deliver(choose_fetches(fetches), fetches, load, first_record_id=time.time_ns())
+        _report_failures(fetches)
+        # Numbering from the logged time keeps record ids rising, and gives a repeated poll the same ones.
+        fetched = fetches.agg(F.zeroifnull(F.min(F.unix_micros("fetched_at")))).first()[0]
+        publisher.deliver(choose_fetches(fetches), fetches, load, first_record_id=fetched * _IDS_PER_MICROSECOND)
 
     return start_job("polling", requests, poll, progress, continuous=continuous, every_seconds=every_seconds)

@@ -1,10 +1,11 @@
 """Jobs on the stream of flat vehicle positions. Each takes a folder of Parquet files as its ``source``.
 
-Where a job needs its input in arrival order, that means from one micro-batch to the next; within a batch, it sorts.
-Copies of a row are then neighbours, so remembering the last record is enough to count them once.
+Jobs that depend on arrival order sort their backlog. Copies of a row are then neighbours, so remembering the last
+record is enough to count them once.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,11 @@ from trackside.operators.movements import (
 from trackside.operators.tracking import POSITION_DETAILS
 from trackside.schemas import INSTANT, INT, LONG, RECORD_ORDER, RUN, TEXT, VEHICLE_POSITIONS, struct, subset
 from trackside.session import cached
+from trackside.sources.merging import MergingTable
 from trackside.sources.streams import read_stream
 from trackside.sources.tables import open_table
 from trackside.sources.versioned import VersionedTable
+from trackside.streaming.backlog import start_ordered_job
 from trackside.streaming.runner import start_job
 
 # Positions that agree in all of these are the same report, however often it is published.
@@ -78,13 +81,15 @@ def start_report_dedup(
     table = open_table(spark, target, "distinct_reports", DISTINCT_REPORTS)
     table.create()
     first = F.min(F.struct(*RECORD_ORDER, "route_id")).alias("first")
-    reports = first_sightings(read_stream(spark, source, VEHICLE_POSITIONS), REPORT, first).select(*REPORT, "first.*")
+    backlog = read_stream(spark, source, VEHICLE_POSITIONS, whole_backlog=True)
+    reports = first_sightings(backlog, REPORT, first).select(*REPORT, "first.*")
     return start_job("report_dedup", reports, table.append, progress, continuous=continuous, mode="update")
 
 
-def trip_state_table(spark: SparkSession, target: str) -> VersionedTable:
+def trip_state_table(spark: SparkSession, target: str) -> MergingTable:
     """The table ``trip_states`` in the folder ``target``, with each trip's latest position."""
-    return VersionedTable(spark, f"{target}/trip_states", TRIP_STATES)
+    latest = partial(last_per_key, keys=["trip_id"], order=MEASURED_ORDER)
+    return MergingTable(spark, f"{target}/trip_states", TRIP_STATES, latest)
 
 
 def start_trip_state_upsert(
@@ -92,18 +97,14 @@ def start_trip_state_upsert(
 ) -> StreamingQuery:
     """Keep the ``trip_state_table`` up to date. Neither the order of the rows nor repeating a batch matters."""
     table = trip_state_table(spark, target)
-
-    def upsert(batch: DataFrame, load: str) -> None:
-        table.merge(batch, lambda rows: last_per_key(rows, ["trip_id"], MEASURED_ORDER), load)
-
     positions = with_defaults(read_stream(spark, source, VEHICLE_POSITIONS), *TRIP_STATES.names)
-    return start_job("trip_state_upsert", positions, upsert, progress, continuous=continuous)
+    return start_job("trip_state_upsert", positions, lambda batch, _: table.merge(batch), progress, continuous=continuous)
 
 
 def start_transitions(
     spark: SparkSession, source: str, target: str, progress: str, *, continuous: bool = False
 ) -> StreamingQuery:
-    """Append to ``vehicle_transitions`` whenever a run's stop or status changes. Needs arrival order."""
+    """Append to ``vehicle_transitions`` whenever a run's stop or status changes."""
     table = open_table(spark, target, "vehicle_transitions", TRANSITIONS)
     table.create()
     latest = _run_states(spark, progress, _LATEST_TRANSITIONS)
@@ -113,15 +114,15 @@ def start_transitions(
             table.append(changes.where(F.col("is_new") == 1), load)
             latest.write(last_per_key(changes.select("is_new", *_LATEST_TRANSITIONS.names), RUN, STREAM_ORDER), load)
 
-    of_runs = read_stream(spark, source, VEHICLE_POSITIONS).where(has_text(*RUN))
+    of_runs = read_stream(spark, source, VEHICLE_POSITIONS, whole_backlog=True).where(has_text(*RUN))
     reports = with_defaults(of_runs, *_LATEST_TRANSITIONS.names)
-    return start_job("transitions", reports, handle, progress, continuous=continuous, state=latest)
+    return start_ordered_job("transitions", reports, handle, progress, latest, continuous=continuous)
 
 
 def start_late_diversion(
     spark: SparkSession, source: str, target: str, progress: str, *, continuous: bool = False
 ) -> StreamingQuery:
-    """Split the distinct positions into ``late_positions`` and ``timely_positions``. Needs arrival order.
+    """Split the distinct positions into ``late_positions`` and ``timely_positions``.
 
     A position is late if its run had already sent one that was measured after it.
     """
@@ -139,8 +140,8 @@ def start_late_diversion(
             readings = rows.select("is_new", *_RUN_CLOCKS.names)
             clocks.write(last_per_key(readings, RUN, STREAM_ORDER, measured=F.max("measured")), load)
 
-    positions = read_stream(spark, source, VEHICLE_POSITIONS)
-    return start_job("late_diversion", positions, handle, progress, continuous=continuous, state=clocks)
+    positions = read_stream(spark, source, VEHICLE_POSITIONS, whole_backlog=True)
+    return start_ordered_job("late_diversion", positions, handle, progress, clocks, continuous=continuous)
 
 
 class TripSessions:
@@ -155,10 +156,10 @@ class TripSessions:
         self._open = VersionedTable(spark, f"{progress}/open_sessions", _OPEN_SESSION_STOPS)
 
     def start(self, source: str, *, continuous: bool = False) -> StreamingQuery:
-        """Start on a folder of positions that come in arrival order."""
-        reports = read_stream(self._spark, source, _SESSION_REPORTS).where(has_text("trip_id"))
+        """Start on a folder of positions."""
+        reports = read_stream(self._spark, source, _SESSION_REPORTS, whole_backlog=True).where(has_text("trip_id"))
         self._finished.create()
-        return start_job("sessions", reports, self._handle, self._progress, continuous=continuous, state=self._open)
+        return start_ordered_job("sessions", reports, self._handle, self._progress, self._open, continuous=continuous)
 
     def read(self) -> DataFrame:
         """All spells so far, including those that may still go on."""

@@ -14,6 +14,7 @@ from trackside.session import cached
 from trackside.sources.streams import read_stream
 from trackside.sources.tables import open_table
 from trackside.sources.versioned import VersionedTable
+from trackside.streaming.backlog import start_ordered_job
 from trackside.streaming.positions import first_sightings
 from trackside.streaming.runner import start_job
 
@@ -101,11 +102,11 @@ class SmoothedDelays:
         self._open = VersionedTable(spark, f"{progress}/open_hours", _OPEN_HOURS)
 
     def start(self, source: str, *, continuous: bool = False) -> StreamingQuery:
-        """Start on a folder of stop updates that come in arrival order."""
-        known = read_stream(self._spark, source, STOP_UPDATES).where(F.col("arrival_delay").isNotNull())
+        """Start on a folder of stop updates."""
+        backlog = read_stream(self._spark, source, STOP_UPDATES, whole_backlog=True)
+        known = delay_events(backlog.where(F.col("arrival_delay").isNotNull()))
         self._finished.create()
-        options = {"continuous": continuous, "state": self._open}
-        return start_job("smoothed_delays", delay_events(known), self._handle, self._progress, **options)
+        return start_ordered_job("smoothed", known, self._handle, self._progress, self._open, continuous=continuous)
 
     def read(self) -> DataFrame:
         """All hours so far, including each route's unfinished one."""

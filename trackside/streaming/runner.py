@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.session import SHUFFLE_PARTITIONS, configured, task_count
-from trackside.sources.files import Folder
+from trackside.sources.files import Folder, compute_only
 from trackside.sources.versioned import VersionedTable
 
 # How often a job that runs continuously takes new input and saves its progress.
@@ -71,8 +71,7 @@ def start_job(
     def run(rows: DataFrame, batch: int) -> None:
         load = f"{started.result()}-{batch}"
         if state is not None and state.last_load() == load:
-            # Spark's own stateful operators advance only if the batch is computed.
-            rows.write.format("noop").mode("append").save()
+            compute_only(rows)
         else:
             handle(rows, load)
 
@@ -89,19 +88,25 @@ def start_job(
     return query
 
 
-def wait_for(*queries: StreamingQuery) -> None:
+def wait_for(*queries: StreamingQuery, after_batch: Callable[[str], None] | None = None) -> None:
     """Wait until all jobs have ended, or stop them all on an interrupt.
 
-    A failure is logged at once, leaves the other jobs running, and is raised when they have ended too.
+    A failure is logged at once, leaves the other jobs running, and is raised when they have ended too. ``after_batch``
+    is called with a job's name within a second of its finishing a micro-batch.
     """
     failures = {}
 
     def wait(query: StreamingQuery) -> None:
+        name, reported = query.name.partition("@")[0], None
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                progress = after_batch and query.lastProgress
+                if progress and (batch := (progress.batchId, progress.numInputRows)) != reported:
+                    after_batch(name)
+                    reported = batch
         except StreamingQueryException as error:
             _log.error("%s failed: %s", query.name, error)
-            failures[query.name.partition("@")[0]] = error
+            failures[name] = error
 
     with ThreadPoolExecutor(len(queries)) as waiters:
         try:

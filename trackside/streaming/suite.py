@@ -12,6 +12,23 @@ from trackside.streaming.ingest import start_update_ingest, start_vehicle_ingest
 from trackside.streaming.runner import wait_for
 from trackside.streaming.tracking import start_trip_tracking
 
+_TABLES_BY_JOB = {
+    "trip_tracking": "trip_tracking",
+    "anomaly_detector": "trip_delay_anomalies",
+    "vehicle_ingest": "processed_vehicle",
+    "update_ingest": "processed_stop_updates",
+}
+
+
+def _expose(spark: SparkSession, target: str, database: str | None, name: str) -> None:
+    """Let SQL find the current content of an output table, which is created if it is missing."""
+    table = open_table(spark, target, name)
+    table.create()
+    if database is None:
+        table.read().createOrReplaceTempView(name)
+    else:
+        table.register(f"{database}.{name}")
+
 
 def create_tables(spark: SparkSession, target: str, database: str | None = None) -> None:
     """Create those of the four output tables that ``target`` lacks, and let SQL find all four by name.
@@ -21,12 +38,7 @@ def create_tables(spark: SparkSession, target: str, database: str | None = None)
     if database is not None:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
     for name in OUTPUT_TABLES:
-        table = open_table(spark, target, name)
-        table.create()
-        if database is None:
-            table.read().createOrReplaceTempView(name)
-        else:
-            table.register(f"{database}.{name}")
+        _expose(spark, target, database, name)
 
 
 def run_jobs(
@@ -43,6 +55,7 @@ def run_jobs(
 
     Each keeps its own progress below ``progress``. This returns when the topics are used up or, if ``continuous``,
     stops all four when it is interrupted. A job that fails leaves the others running and is named in ``JobsFailed``.
+    SQL sees each table's new loads while the jobs run.
     """
     jobs = {
         "trip_tracking": (start_trip_tracking, vehicles, updates),
@@ -55,11 +68,10 @@ def run_jobs(
     try:
         for name, (start, *sources) in jobs.items():
             queries.append(start(spark, *sources, target, f"{progress}/{name}", continuous=continuous))
-        wait_for(*queries)
+        wait_for(*queries, after_batch=lambda job: _expose(spark, target, database, _TABLES_BY_JOB[job]))
     finally:
         for query in queries:
             query.stop()
-        # Registering again makes the new files visible.
         create_tables(spark, target, database)
 
 

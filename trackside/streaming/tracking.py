@@ -2,12 +2,14 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.functions.columns import with_defaults
-from trackside.functions.times import HOUR, seconds
+from trackside.functions.times import DAY, HOUR, period_number, seconds
+from trackside.jobs.merges import board_summaries
+from trackside.operators.board import as_pairs, summarize_stops
 from trackside.operators.entities import rejected_records, stop_rows, vehicle_rows
 from trackside.operators.groups import fold_copies, unfold_copies
 from trackside.operators.tracking import (
@@ -16,7 +18,9 @@ from trackside.operators.tracking import (
     MATCH_SECONDS,
     POSITION_DETAILS,
     filter_by_match,
+    matching_pairs,
     track_trips,
+    tracking_rows,
     update_spans,
 )
 from trackside.schemas import (
@@ -31,31 +35,36 @@ from trackside.schemas import (
     subset,
 )
 from trackside.session import cached
+from trackside.sources.files import Folder, read_parquet
 from trackside.sources.streams import read_stream
-from trackside.sources.tables import open_table
+from trackside.sources.tables import is_database, open_table
 from trackside.sources.versioned import VersionedTable
+from trackside.streaming.backlog import start_ordered_job
 from trackside.streaming.ingest import JobOutput, decoded_stream
 from trackside.streaming.runner import start_job
 
-# How many seconds out of order a record may be: twice the longest that one has been seen to take to reach the log.
-DEFAULT_LATENESS = HOUR
+# How many seconds out of order a record of the watermarked join may be.
+DEFAULT_LATENESS = DAY
 
 UNTRACKED = subset(VEHICLE_POSITIONS, "record_id", "ingest_ts", "trip_id", "route_id", "stop_id")
 
-# What each job carries: rows of two kinds in one table, so that a single write replaces both.
-_POSITIONS_AND_UPDATES = struct(
-    subset(VEHICLE_POSITIONS, *RECORD_ORDER, *MATCH_KEY, *POSITION_DETAILS), subset(STOP_UPDATES, *DELAYS)
+# What each job keeps: rows of two kinds in one table, so that a single write stores both.
+POSITIONS_AND_UPDATES = struct(
+    subset(VEHICLE_POSITIONS, *RECORD_ORDER, *MATCH_KEY, *POSITION_DETAILS), subset(STOP_UPDATES, "stop_index", *DELAYS)
 )
 _POSITIONS_AND_SPANS = struct(UNTRACKED, period=LONG, opens=INSTANT, closes=INSTANT)
 
 _log = logging.getLogger(__name__)
 
 
-def _decoded_topics(spark: SparkSession, vehicles: str, updates: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        decoded_stream(spark, vehicles, VEHICLE_TOPIC, in_step_with=updates),
-        decoded_stream(spark, updates, UPDATE_TOPIC, in_step_with=vehicles),
-    )
+def _decoded_topics(spark: SparkSession, vehicles: str, updates: str, **options: bool) -> tuple[DataFrame, DataFrame]:
+    vehicle_records = decoded_stream(spark, vehicles, VEHICLE_TOPIC, **options)
+    return vehicle_records, decoded_stream(spark, updates, UPDATE_TOPIC, **options)
+
+
+def split_kinds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The positions and the stop updates among ``POSITIONS_AND_UPDATES``."""
+    return rows.where(F.col("stop_index").isNull()), rows.where(F.col("stop_index").isNotNull())
 
 
 def _reached(rows: DataFrame, is_position: Column) -> list[Column]:
@@ -68,10 +77,62 @@ def _is_past(deadline: Column, reached: Column) -> Column:
     return F.coalesce(deadline < reached, F.lit(False))
 
 
-def _warn_if_too_late(records: DataFrame, vehicles_reached: Column, updates_reached: Column, lateness: int) -> None:
-    reached = F.when(F.col("topic") == VEHICLE_TOPIC, vehicles_reached).otherwise(updates_reached)
-    if count := records.where(_is_past(F.col("ingest_ts") + seconds(lateness), reached)).count():
-        _log.warning("%d records came over %d seconds late; their partners may have been forgotten", count, lateness)
+class _SeenRows:
+    """The positions and updates of earlier micro-batches, written once each into a folder for their hour."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+
+    def near(self, spans: list[Row], load: str) -> DataFrame:
+        """The rows of other loads in the hours that lie within ten minutes of the ``spans`` of Unix seconds."""
+        moments = (moment for span in spans for moment in (span.first - MATCH_SECONDS, span.last + MATCH_SECONDS))
+        hours = {moment // HOUR for moment in moments} | {span.hour for span in spans}
+        oldest = F.timestamp_seconds(F.lit(min((span.first for span in spans), default=0) - MATCH_SECONDS))
+        return self._read(hours & self._hours(), load).where(F.col("ingest_ts") >= oldest)
+
+    def add(self, rows: DataFrame, spans: list[Row], load: str) -> None:
+        """Store ``rows``, in place of what an earlier attempt at the same load left."""
+        for hour in {span.hour for span in spans} - self._hours():
+            self._hour(hour).create()
+        placed = rows.select(*POSITIONS_AND_UPDATES.names, _hour(), F.lit(load).alias("load"))
+        self._folder.write(placed.hint("rebalance", "hour"), "hour", "load", partitionOverwriteMode="dynamic")
+
+    def forget(self, spans: list[Row], load: str, lateness: int) -> None:
+        """Discard the hours that both topics have left ``lateness`` behind, and report new ``spans`` from before then."""
+        reached = {}
+        for hour in sorted(self._hours(), reverse=True):
+            if len(reached) < 2:
+                reached = {span.is_position: span.last for span in _spans(self._read({hour}, load))} | reached
+        if len(reached) < 2:
+            return
+        horizon = min(reached.values()) - lateness
+        if late := sum(span.rows for span in spans if span.first < horizon):
+            _log.warning("up to %d rows came over %d seconds late; their partners may be forgotten", late, lateness)
+        for hour in self._hours():
+            if (hour + 1) * HOUR + MATCH_SECONDS <= horizon:
+                self._hour(hour).discard()
+
+    def _read(self, hours: set[int], load: str) -> DataFrame:
+        folders = map(self._hour, hours)
+        paths = [f"{hour.path}/{name}" for hour in folders for name in hour.names("load=") if name != f"load={load}"]
+        return read_parquet(self._spark, paths, POSITIONS_AND_UPDATES)
+
+    def _hours(self) -> set[int]:
+        return {int(name.removeprefix("hour=")) for name in self._folder.names("hour=")}
+
+    def _hour(self, hour: int) -> Folder:
+        return self._folder / f"hour={hour}"
+
+
+def _hour() -> Column:
+    return period_number("ingest_ts", HOUR).alias("hour")
+
+
+def _spans(rows: DataFrame) -> list[Row]:
+    """For each ``hour`` and kind of row in a micro-batch: their number, and their ``first`` and ``last`` Unix second."""
+    second, is_position = F.unix_seconds("ingest_ts"), F.col("stop_index").isNull().alias("is_position")
+    figures = F.count("*").alias("rows"), F.min(second).alias("first"), F.max(second).alias("last")
+    return rows.groupBy(_hour(), is_position).agg(*figures).collect()
 
 
 def start_trip_tracking(
@@ -82,39 +143,37 @@ def start_trip_tracking(
     progress: str,
     *,
     continuous: bool = False,
-    lateness: int = DEFAULT_LATENESS,
+    lateness: int | None = None,
 ) -> StreamingQuery:
-    """Append every matching pair from the two topics to ``trip_tracking`` in ``target``.
+    """Append every matching pair from the two topics to ``trip_tracking`` in ``target``, and keep its board up to date.
 
-    Each micro-batch is joined with itself and with the rows carried from earlier ones, so a pair is found once: when
-    its second row comes. A row is forgotten when the other topic has moved ``lateness`` seconds past its ten minutes.
-    A record that is later still finds only the partners that have not been forgotten, and is counted in a warning.
+    Each micro-batch is joined with itself and with the earlier rows of the hours that it reaches, so a pair is found
+    once: when its second row comes, however late that is. Other hours cost nothing but their storage.
+
+    With ``lateness``, a promise of how many seconds out of order records can be, the hours that can then no longer
+    match are forgotten. Records that break the promise are counted in a warning.
     """
-    output = JobOutput(spark, target, "trip_tracking")
-    carried = VersionedTable(spark, f"{progress}/carried", _POSITIONS_AND_UPDATES)
-    # After the defaults, every update has a delay.
-    is_position = F.col("arrival_delay").isNull()
+    output, seen = JobOutput(spark, target, "trip_tracking"), _SeenRows(spark, f"{progress}/seen")
 
     def handle(batch: DataFrame, load: str) -> None:
         with cached(batch):
-            positions, stops, earlier = vehicle_rows(batch), stop_rows(batch), carried.read()
-            if carried.last_load() is not None:
-                _warn_if_too_late(batch, *_reached(earlier, is_position), lateness)
-            oldest = batch.agg(F.min("ingest_ts")).scalar()
-            in_reach = earlier.where(F.col("ingest_ts") >= oldest - seconds(MATCH_SECONDS))
-            all_stops = stops.unionByName(in_reach.where(~is_position), allowMissingColumns=True)
-            pairs = track_trips(positions, all_stops).union(track_trips(in_reach.where(is_position), stops))
-            output.append(pairs, batch, load)
-
-            rows = earlier.unionByName(positions, allowMissingColumns=True).unionByName(stops, allowMissingColumns=True)
-            positions_reached, updates_reached = _reached(rows, is_position)
-            partners_reached = F.when(is_position, updates_reached).otherwise(positions_reached)
-            deadline = F.col("ingest_ts") + seconds(MATCH_SECONDS + lateness)
-            carried.write(rows.where(~_is_past(deadline, partners_reached)).hint("rebalance"), load)
-
-    vehicle_records, update_records = _decoded_topics(spark, vehicles, updates)
+            positions, stops = vehicle_rows(batch), stop_rows(batch)
+            rows = positions.unionByName(stops, allowMissingColumns=True)
+            spans = _spans(rows)
+            if lateness is not None:
+                seen.forget(spans, load, lateness)
+            earlier_positions, earlier_stops = split_kinds(seen.near(spans, load))
+            all_stops = stops.unionByName(earlier_stops, allowMissingColumns=True)
+            with cached(matching_pairs(positions, all_stops).union(matching_pairs(earlier_positions, stops))) as pairs:
+                output.append(tracking_rows(pairs), batch, load)
+                if not is_database(target):
+                    board_summaries(spark, target).merge(summarize_stops(as_pairs(pairs), stops))
+            seen.add(rows, spans, load)
+
+    # Only a backlog that is read in one piece is sure to keep the promise.
+    vehicle_records, update_records = _decoded_topics(spark, vehicles, updates, whole_backlog=lateness is not None)
     records = vehicle_records.unionByName(update_records, allowMissingColumns=True)
-    return start_job("trip_tracking", records, handle, progress, continuous=continuous, state=carried)
+    return start_job("trip_tracking", records, handle, progress, continuous=continuous)
 
 
 def start_watermarked_tracking(
@@ -129,10 +188,10 @@ def start_watermarked_tracking(
 ) -> StreamingQuery:
     """Like ``start_trip_tracking``, but as a stream-stream join whose rows wait in Spark's state store.
 
-    A batch then never touches rows that it does not match, which suits a ``lateness`` of many hours. In return, each
-    row costs far more, and a record behind the watermark is dropped and counted in ``numRowsDroppedByWatermark``.
+    A batch then reads no row that it does not match. In return, each row costs far more, and a record that comes over
+    ``lateness`` seconds after later ones were handled is dropped, and counted in ``numRowsDroppedByWatermark``.
     """
-    vehicle_records, update_records = _decoded_topics(spark, vehicles, updates)
+    vehicle_records, update_records = _decoded_topics(spark, vehicles, updates, whole_backlog=True)
     pairs = track_trips(
         vehicle_rows(vehicle_records).withWatermark("ingest_ts", f"{lateness} seconds"),
         stop_rows(update_records).withWatermark("ingest_ts", f"{lateness} seconds"),
@@ -149,7 +208,7 @@ def start_watermarked_tracking(
 
 
 class UntrackedPositions:
-    """Finds the positions that no stop update matches, from streams of both tables in ``ingest_ts`` order.
+    """Finds the positions that no stop update matches, from streams of both tables.
 
     A position waits until the updates have moved ten minutes past it, and is then appended to ``untracked_positions``
     in ``target``. Of the updates, only the spans that they cover are kept, until the positions have moved past those.
@@ -162,13 +221,13 @@ class UntrackedPositions:
 
     def start(self, positions: str, updates: str, *, continuous: bool = False) -> StreamingQuery:
         """Start on the folders of the two tables."""
-        reports = read_stream(self._spark, positions, UNTRACKED, in_step_with=updates)
-        predictions = read_stream(self._spark, updates, STOP_UPDATES, in_step_with=positions)
-        both = with_defaults(reports, *UNTRACKED.names).unionByName(
-            predictions.select(*MATCH_KEY, "ingest_ts"), allowMissingColumns=True
-        )
+        reports = read_stream(self._spark, positions, UNTRACKED, whole_backlog=True)
+        predictions = read_stream(self._spark, updates, STOP_UPDATES, whole_backlog=True)
+        reports = with_defaults(reports, *UNTRACKED.names).withColumn("topic", F.lit(VEHICLE_TOPIC))
+        predictions = predictions.select(*MATCH_KEY, "ingest_ts", F.lit(UPDATE_TOPIC).alias("topic"))
+        both = reports.unionByName(predictions, allowMissingColumns=True)
         self._settled.create()
-        return start_job("untracked", both, self._handle, self._progress, continuous=continuous, state=self._carried)
+        return start_ordered_job("untracked", both, self._handle, self._progress, self._carried, continuous=continuous)
 
     def read(self) -> DataFrame:
         """The positions without a match so far, including those that are still waiting for one."""
@@ -178,7 +237,7 @@ class UntrackedPositions:
     def _handle(self, batch: DataFrame, load: str) -> None:
         is_position, earlier = F.col("record_id").isNotNull(), self._carried.read()
         positions_reached, updates_reached = _reached(batch, is_position)
-        positions = batch.where(is_position).union(earlier.where(is_position).select(*UNTRACKED.names))
+        positions = batch.where(is_position).drop("topic").union(earlier.where(is_position).select(*UNTRACKED.names))
         new_spans = update_spans(batch.where(~is_position))
         spans = new_spans.union(earlier.where(~is_position).select(*new_spans.columns))
         is_settled = _is_past(F.col("ingest_ts") + seconds(MATCH_SECONDS), updates_reached)
