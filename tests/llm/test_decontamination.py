@@ -69,8 +69,8 @@ def test_reordered_passages_are_caught_among_odd_rows(spark):
     docs, benchmark = with_clashes(documents(spark, rows), "coverage"), with_clashes(documents(spark, items, "item_id"))
     flagged = records(decontamination.flag_contaminated(docs, benchmark))
     assert len(flagged) == len(rows)
-    leaks = sorted(((row["doc_id"], row["item_ids"], row["coverage"]) for row in flagged if row["contaminated"]), key=repr)
-    assert leaks == [(20, [1], 1.0), (4, [None], 1.0), (4, [None], 1.0), (None, [2], 1.0)]
+    leaks = [(row["doc_id"], row["item_ids"], row["coverage"]) for row in flagged if row["contaminated"]]
+    assert sorted(leaks, key=repr) == [(20, [1], 1.0), (4, [None], 1.0), (4, [None], 1.0), (None, [2], 1.0)]
     kept = records(decontamination.drop_contaminated(docs, benchmark))
     assert_clashes_survive(flagged + kept)
     assert (len(kept), list(kept[0])) == (len(rows) - 4, docs.columns)

@@ -67,7 +67,8 @@ def test_several_notices_side_by_side_and_many_times(scanner):
 
 
 def test_own_templates_need_a_cue():
-    assert names(LicenseScanner([("Own", "by permission of the owl")]).scan("Used by permission of the owl.")) == ["Own"]
+    own = LicenseScanner([("Own", "by permission of the owl")])
+    assert names(own.scan("Used by permission of the owl.")) == ["Own"]
     with pytest.raises(ValueError, match="no cue"):
         LicenseScanner([("Own", "do as you like")])
 

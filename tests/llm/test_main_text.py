@@ -17,8 +17,8 @@ from trackside.llm.templates import deduce_templates
 from trackside.operators.groups import ROWS_PER_SALT
 from trackside.session import configured
 
-SOUP = "<p> </p> <div> </div> <li> <td> <nav> </nav> <button> </button> <a> </a> <br> <h1> <article> <!-- < > x &amp".split()
-SOUP += ["<span hidden>", "<span>", "</span>", "<script>", "<svg/>", "<b class='", "</>"]
+SOUP = "<p> </p> <div> </div> <li> <td> <nav> </nav> <button> </button> <a> </a> <br> <h1> <article> < > x".split()
+SOUP += ["<span hidden>", "<span>", "</span>", "<script>", "<svg/>", "<b class='", "</>", "<!--", "&amp"]
 
 
 def article(seed):
@@ -92,13 +92,13 @@ def test_copies_of_an_article_are_not_taken_for_template_among_odd_rows(spark):
     ("markup", "text"),
     [
         ("<p>a &amp;lt; b&#233;&#x1F600;\n <i>c</i>d<br>e<br> <br>f", "a &lt; bé😀 cd e\n\nf"),
-        ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>no --><P title='a>b'>yes 1 < 2", "yes 1 < 2"),
-        ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body text</article>", "Title\n\nBody text"),
+        ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>no --><P title='a>b'>1 < 2", "1 < 2"),
+        ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body text", "Title\n\nBody text"),
         ("<article><p>one<aside>no</aside><div class=ad-slot>no</div><form><p>no</form><p>two</article>", "one\n\ntwo"),
         ("<article><p>Body</p><section id=comments><article><p>A far longer comment</article></section>", "Body"),
         ("<p>press <button>no</button>this <span hidden>no<span>no</span>no</span>one", "press this one"),
         ("<form><div class='page sidebar'><h1>Title</h1><p>Body</div></form>", "Title\n\nBody"),
-        ("<article><section><h2>A</h2><p>long one</section><section><ul><li>b<li>c</ul></section>", "A\n\nlong one\n\nb\n\nc"),
+        ("<article><section><h2>A</h2><p>long one</section><section><ul><li>b<li>c", "A\n\nlong one\n\nb\n\nc"),
         ("<div><h1>T</h1><p>a b<blockquote><p>a much longer quotation</blockquote><p>c d</div>", None),
         ("<div><h1>T</h1><p>a b<ul><li>a much longer item<li>and another</ul><p>c d</div>", None),
     ],

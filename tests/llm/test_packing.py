@@ -42,7 +42,8 @@ def sequence_lengths(pieces, capacity):
 
 @given(HISTOGRAMS, st.integers(0, 60))
 def test_choice_leaves_the_least_possible_slack(available, room):
-    choices = (dict(zip(available, counts, strict=True)) for counts in product(*(range(n + 1) for n in available.values())))
+    all_counts = product(*(range(count + 1) for count in available.values()))
+    choices = (dict(zip(available, counts, strict=True)) for counts in all_counts)
     chosen = fullest_choice(available, room)
     assert chosen <= Counter(available)
     assert total(chosen) == max(size for size in map(total, choices) if size <= room)

@@ -61,7 +61,8 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     docs, labels = read_table(spark, data_dir, "documents").repartition(4), read_table(spark, data_dir, "labels")
     trusted = quality.trusted_sample(docs, labels.where("doc_id % 2 = 0"))
     kept = {row.doc_id for row in quality.drop_low_quality(docs, trusted).select("doc_id").collect()}
-    verdicts = Counter((row["quality"], row["doc_id"] in kept) for row in stored(data_dir, "labels") if row["doc_id"] % 2)
+    held_out = (row for row in stored(data_dir, "labels") if row["doc_id"] % 2)
+    verdicts = Counter((row["quality"], row["doc_id"] in kept) for row in held_out)
     assert verdicts[0, False] >= 0.95 * (verdicts[0, False] + verdicts[0, True]) > 0
     assert verdicts[1, True] >= 0.95 * (verdicts[1, False] + verdicts[1, True]) > 0
 

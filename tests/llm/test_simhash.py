@@ -66,7 +66,8 @@ def test_lookups_miss_no_link_wherever_the_bits_differ(spark, max_distance, segm
         prints |= {centre, centre ^ sum(1 << bit for bit in dice.sample(range(64), dice.randint(1, max_distance + 1)))}
     prints |= {dice.getrandbits(12) << 52 for _ in range(60)}
     signed = [value - 2**63 for value in prints]
-    links = simhash.near_links(table(spark, [*zip(signed)], fingerprint=pa.int64()), max_distance, segments, block_size=8)
+    distinct = table(spark, [*zip(signed)], fingerprint=pa.int64())
+    links = simhash.near_links(distinct, max_distance, segments, block_size=8)
     assert by_hand.components(set(signed), map(tuple, links.collect())) == pieces_of(signed, max_distance)
 
 

@@ -45,7 +45,8 @@ def test_every_window_belongs_to_one_phrase_and_holds_its_trigger(text, size):
 @given(TEXTS, st.integers(3, 24))
 def test_dictionary_and_parse_combine_into_the_order_of_the_suffixes(text, size):
     parser = Parser(size)
-    cuts = [(start, start + lead, start + count + size - 1) for *_, lead, count, at in parser.parse(text) for start in at]
+    phrases = ((start, lead, count) for *_, lead, count, starts in parser.parse(text) for start in starts)
+    cuts = [(start, start + lead, start + count + size - 1) for start, lead, count in phrases]
     cuts.sort(key=lambda cut: text[cut[1] : cut[2]])
     heads, tails = (pa.array([text[cut[side] : cut[side + 1]] for cut in cuts]) for side in (0, 1))
     for lead, (rows, equal) in enumerate(suffix_order(heads, tails, parser)):

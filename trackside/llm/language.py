@@ -144,13 +144,15 @@ def _lookup(table: dict[str, np.ndarray], key: str, default: np.ndarray) -> Colu
     def literal(values: np.ndarray) -> Column:
         return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
 
-    return F.coalesce(*(F.when(F.col(key) == name, literal(values)) for name, values in table.items()), literal(default))
+    cases = (F.when(F.col(key) == name, literal(values)) for name, values in table.items())
+    return F.coalesce(*cases, literal(default))
 
 
 def _tag_likelihoods(votes_by_tag: dict[str, np.ndarray], languages: Sequence[str]) -> dict[str, np.ndarray]:
     """For each tag, the share of each language's pages that declare it."""
     presumed = _PRESUMED_RIGHT * np.eye(len(languages)) + (1 - _PRESUMED_RIGHT) / len(languages)
-    counts = np.array([votes_by_tag.get(tag, np.zeros(len(languages))) for tag in languages]) + _SMOOTHING_PAGES * presumed
+    observed = np.array([votes_by_tag.get(tag, np.zeros(len(languages))) for tag in languages])
+    counts = observed + _SMOOTHING_PAGES * presumed
     return dict(zip(languages, counts / counts.sum(axis=0), strict=True))
 
 
@@ -178,8 +180,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     host's other pages suggest, as ``text_lang``, ``declared_lang`` and ``host_lang``.
 
     Ties go to the first language in the alphabet. A tag that the model does not know is no evidence. Pages without an
-    address share one nameless host. With neither text, known tag nor address, the language is ``und`` and the confidence
-    null. Repeated rows each count and each get a result. Other columns are ignored, and an empty table gives an empty one.
+    address share one nameless host. With neither text, known tag nor address, the language is ``und`` and the
+    confidence null. Repeated rows each count and each get a result. Other columns are ignored, and an empty table gives
+    an empty one.
     """
     languages, width = list(model.languages), len(model.languages)
     host = F.coalesce(host_of(F.col("url")), F.lit("")).alias("host")

@@ -6,7 +6,7 @@ are then aligned with the block word by word. One is confirmed if few words diff
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -80,8 +80,8 @@ class _Template:
 
     def reduction(self, block: bytes, plain_size: int) -> float:
         """The bytes that this dictionary saves on ``block``, as a share of those that it saves on its own wording."""
-        gained, possible = (size - self._unrelated_saving for size in (self._saving(block, plain_size), self._full_saving))
-        return gained / max(possible, 1)
+        gained = self._saving(block, plain_size) - self._unrelated_saving
+        return gained / max(self._full_saving - self._unrelated_saving, 1)
 
     def align(self, block: Sequence[str]) -> _Alignment | None:
         """The exact differences from the stretch of ``block`` around the longest run of shared words."""
@@ -109,8 +109,8 @@ class LicenseScanner:
     def scan(self, text: str) -> list[tuple]:
         """The confirmed wordings in the order of the text. No two overlap."""
         tokens = list(_WORD.finditer(text))
-        words, findings, place = [token[0].lower() for token in tokens], [], 0
-        free_from = 0
+        words = [token[0].lower() for token in tokens]
+        findings, place, free_from = [], 0, 0
         for cue in re.finditer(_CUE, text, re.IGNORECASE):
             while tokens[place].end() <= cue.start():
                 place += 1
@@ -154,6 +154,7 @@ def scan_licenses(
     A null or empty text has no findings. Only ``text`` is read, so ids may be null and rows may repeat. A column named
     ``findings`` is replaced, and an empty table gives an empty one.
     """
+    # Compressors cannot travel to the executors. Building them here too only refuses bad templates early.
     LicenseScanner(templates, min_similarity)
     kind = to_arrow_type(DataType.fromDDL(_FINDINGS))
 

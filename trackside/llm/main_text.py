@@ -45,7 +45,8 @@ class _Extraction:
     def __init__(self, events: list[Event], template: Iterable[list[int]]):
         self._events, self._blocks = events, [event for event in events if event.kind == TEXT]
         self._template = {token: _Slot(*figures) for token, *figures in template}
-        opened, prose, links = Counter(event.element.path for event in events if event.kind == OPEN), Counter(), Counter()
+        opened = Counter(event.element.path for event in events if event.kind == OPEN)
+        prose, links = Counter(), Counter()
         for block in self._blocks:
             prose[block.element.path] += len(block.text) - block.link_chars
             links[block.element.path] += block.link_chars
@@ -87,7 +88,7 @@ class _Extraction:
         return core, max(sorted(paths[fullest]), key=lambda path: self._slots[path].fresh + self._slots[path].stock)
 
     def _container(self, element: Element) -> Element:
-        """The part of the layout that a block's element belongs to. Lists, quotations and repeated boxes are no parts."""
+        """The part of the layout that a block belongs to. Lists, quotations and repeated boxes are not parts."""
         if element.tag in _CONTAINERS and element.tag != "td" and not self._slots[element.path].repeats:
             return element
         return next(outer for outer in element.parent.lineage() if outer.tag in _CONTAINERS)

@@ -111,7 +111,8 @@ def _dictionary_ranks(heads: pa.Array, trigger_ranks: np.ndarray, max_gap: int)
     for lead in range(lengths.max() + 1):
         yield ranks[phrases]
         longer = np.flatnonzero(lengths > lead)
-        ranks[longer] = np.unique(backwards[longer, lead].astype(np.int64) << 32 | ranks[longer], return_inverse=True)[1]
+        extended = backwards[longer, lead].astype(np.int64) << 32 | ranks[longer]
+        ranks[longer] = np.unique(extended, return_inverse=True)[1]
 
 
 def suffix_order(heads: pa.Array, tails: pa.Array, parser: Parser) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -46,13 +46,13 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(item: Column, place: Column) -> Column:
-            return (F.get(ranked, place - 1)["hash"] == item["hash"]) | (F.get(ranked, place + 1)["hash"] == item["hash"])
+            return item["hash"].isin(F.get(ranked, place - 1)["hash"], F.get(ranked, place + 1)["hash"])
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_WINDOW_WORDS)))
 
     def count(hashes: Column) -> Column:
         placed = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))

@@ -1,8 +1,8 @@
 """Near-duplicate detection with SimHash fingerprints (Charikar 2002) and multi-index hashing (Norouzi et al. 2012).
 
-If two fingerprints differ in at most ``r`` bits, then one of their ``m`` segments differs in at most ``r // m``. So each
-segment is the key of a table, every fingerprint looks up the small Hamming ball around each of its segments, and the
-matches are verified on all 64 bits. Two segments of 32 bits keep the buckets small up to tens of billions of texts.
+If two fingerprints differ in at most ``r`` bits, then one of their ``m`` segments differs in at most ``r // m``. So
+each segment is the key of a table, every fingerprint looks up the small Hamming ball around each of its segments, and
+the matches are verified on all 64 bits. Two segments of 32 bits keep the buckets small up to tens of billions of texts.
 """
 
 from functools import partial
@@ -48,7 +48,7 @@ def _mask(bits: range | tuple[int, ...]) -> int:
 
 
 def _lookups(prints: DataFrame, segments: int, radius: int) -> DataFrame:
-    """Each ``fingerprint`` with the ``value`` of each ``segment``, and the lower values within ``radius`` bits of it."""
+    """Each ``fingerprint`` with the ``value`` of each ``segment``, and the lower values within ``radius`` bits."""
     bounds = pairwise(_BITS * segment // segments for segment in range(segments + 1))
     ball = ", ".join(
         f"named_struct('segment', {segment}, 'bits', {_mask(range(low, high))}L, 'flips', {_mask(flipped)}L)"

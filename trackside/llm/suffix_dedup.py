@@ -1,4 +1,4 @@
-"""Removing every long string that occurs twice in the corpus (Lee et al. 2022), by suffix order from a prefix-free parse.
+"""Removing every long string that occurs twice (Lee et al. 2022), by suffix order from a prefix-free parse.
 
 Dictionary and parse are sharded by the trigger that closes a phrase, as equal windows always meet in such a bucket. A
 bucket with one occurrence holds no repeat, and one whose occurrences all have the same context holds nothing else. Only
@@ -29,7 +29,8 @@ _SPANS = "array<struct<start: long, end: long>>"
 def _shared_phrases(docs: DataFrame, parser: Parser) -> DataFrame:
     """The parse without the buckets of one occurrence. A bucket has ``members`` rows and may have ``branches``."""
     texts = docs.select(document_key().alias("key"), bytes_of().alias("text"))
-    parse = expand(texts, ["text"], parser.parse, "trigger long, context long, lead int, windows int, starts array<int>")
+    fields = "trigger long, context long, lead int, windows int, starts array<int>"
+    parse = expand(texts, ["text"], parser.parse, fields)
     buckets = parse.groupBy("trigger").agg(
         F.count("*").alias("members"),
         F.max(F.size("starts")).alias("most_starts"),
@@ -127,9 +128,9 @@ def remove_repeated_strings(docs: DataFrame, min_length: int = MIN_LENGTH, max_b
     """Every row of ``docs`` with the spans of bytes ``removed`` from its text, and the bytes ``kept``.
 
     A byte is removed if it lies in a string of ``min_length`` bytes that also starts anywhere else, in the same text or
-    another. All occurrences go, and matches never cross texts. Spans are maximal, count UTF-8 bytes from zero and exclude
-    their end; they may cut a character, so ``kept`` is binary. ``max_bucket`` bounds the contexts that one task holds at
-    a time, and does not change the result.
+    another. All occurrences go, and matches never cross texts. Spans are maximal, count UTF-8 bytes from zero and
+    exclude their end; they may cut a character, so ``kept`` is binary. ``max_bucket`` bounds the contexts that one task
+    holds at a time, and does not change the result.
 
     A null text is empty. Ids may be null or repeat, and repeated rows are copies of each other like any others. Columns
     named like the results are replaced, and an empty table gives an empty one.

@@ -2,8 +2,8 @@
 
 A token is a tag or a block of text, in the role that its path gives it. Its occurrence vector tells how often each of
 the host's pages has it. Tokens that one part of a template emits share their vector, and form a class. A frequent class
-is valid if its tokens always come in the same order, and nest properly between the tokens of enclosing classes. The valid
-classes are the template, and the gaps between their tokens are its slots.
+is valid if its tokens always come in the same order, and nest properly between the tokens of enclosing classes. The
+valid classes are the template, and the gaps between their tokens are its slots.
 
 Vectors are compared by an order-free digest and classes are checked page by page, so no task ever sees a whole host.
 """
@@ -43,7 +43,8 @@ def _frequent_classes(skeletons: DataFrame, min_pages: int, min_share: float) ->
     hosts = materialize(skeletons.groupBy("host").agg(F.count("*").alias("members")))
     tokens = skeletons.select("host", F.xxhash64("tokens").alias("page"), F.explode("tokens").alias("token"))
     vector = F.bit_xor(F.xxhash64("page", "count")).alias("vector")
-    vectors = tokens.groupBy("host", "page", "token").count().groupBy("host", "token").agg(vector, F.count("*").alias("pages"))
+    counts = tokens.groupBy("host", "page", "token").count()
+    vectors = counts.groupBy("host", "token").agg(vector, F.count("*").alias("pages"))
     supported = join_groups(vectors.where(F.col("pages") >= min_pages), hosts, ["host"], "token")
     frequent = supported.where(F.col("pages") >= min_share * F.col("members"))
     classes = F.map_from_entries(F.collect_list(F.struct("token", "vector"))).alias("classes")
@@ -104,7 +105,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     skeletons = materialize(skeletons.distinct())
     classified = join_groups(skeletons, _frequent_classes(skeletons, min_pages, min_share), ["host"], "tokens")
     sums = ("occurrences", "fresh", "stock", "linked")
-    fields = "token long, vector long, order long, nests boolean, parent long, " + ", ".join(f"{name} long" for name in sums)
+    fields = f"token long, vector long, order long, nests boolean, parent long, {' long, '.join(sums)} long"
     observed = expand(classified.drop("members"), ["tokens", "prose", "links", "classes"], _observations, fields)
     summed = observed.groupBy("host", "token", "vector").agg(
         (F.bool_and("nests") & (F.min("order") == F.max("order"))).alias("valid"),

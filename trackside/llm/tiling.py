@@ -60,7 +60,7 @@ def _maximal_matches(pattern: _Side, text: _Side, width: int) -> Iterator[Tile]:
 
 
 def greedy_tiles(pattern_words: Sequence[str], text_words: Sequence[str], min_match: int) -> list[Tile]:
-    """Tiles ``(pattern start, text start, length)`` that share no word, marked longest first and then leftmost first."""
+    """Tiles ``(pattern start, text start, length)`` that share no word, marked longest first, then leftmost."""
     pattern, text, tiles = _Side(pattern_words), _Side(text_words), []
     width = max(_FIRST_SEARCH_LENGTH, min_match)
     while True:

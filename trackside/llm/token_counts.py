@@ -168,8 +168,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: Path | str) -> DataFrame:
     """Every row of ``docs`` with ``n_tokens``: as many as the tokenizer gives for its whole text, adding none.
 
     Nothing is shuffled, and only the submitting machine needs the file. A null or empty text has no tokens. Only
-    ``text`` is read, so ids may be null and rows may repeat. A column named ``n_tokens`` is replaced, and an empty table
-    gives an empty one.
+    ``text`` is read, so ids may be null and rows may repeat. A column named ``n_tokens`` is replaced, and an empty
+    table gives an empty one.
     """
     counter = TokenCounter.load(tokenizer_file)
     count = batch_function(lambda texts: pa.array(counter.count(texts), pa.int64()), "long")
