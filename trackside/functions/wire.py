@@ -113,7 +113,7 @@ def _texts(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
 def _structs(
     data: np.ndarray, start: np.ndarray, end: np.ndarray, message: str, wanted: pa.StructType | None
 ) -> tuple[pa.Array | None, np.ndarray]:
-    """The ``wanted`` fields of the canonical messages at ``data[start:end]``, and which hold too large a number anywhere."""
+    """The ``wanted`` fields of the canonical messages at ``data[start:end]``, and which hold too large a number."""
     cursor, columns, overflows = start.copy(), {}, np.zeros(len(start), bool)
     types = {field.name: getattr(field.type, "value_type", field.type) for field in wanted or ()}
     for number, declaration in _MESSAGES[message].items():

@@ -73,7 +73,7 @@ def compact_output_tables(spark: SparkSession, target: str) -> list[Folder]:
 
 
 def merged_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Per output table, merged day and trip: the rows, the sums of their stop sequences and delays, and the day's batches."""
+    """Per output table, merged day and trip: the rows, their sums of sequences and delays, and the day's batches."""
     totals = empty_frame(spark, _TOTALS)
     for name, schema in OUTPUT_TABLES.items():
         table = ParquetTable(spark, f"{target}/{name}", schema)

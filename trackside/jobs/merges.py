@@ -27,7 +27,7 @@ def loads_by_period(rows: DataFrame, length: int) -> Iterator[tuple[DataFrame, s
 
 
 def board_summaries(spark: SparkSession, target: str) -> MergingTable:
-    """The table ``board_summaries`` in the folder ``target``, from which the board is served without reading history."""
+    """The table ``board_summaries`` in the folder ``target``, which spares the board a scan of history."""
     return MergingTable(spark, f"{target}/board_summaries", STOP_SUMMARIES, merge_summaries)
 
 

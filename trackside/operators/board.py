@@ -69,13 +69,15 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
 
 def summarize_stops(pairs: DataFrame, updates: DataFrame) -> DataFrame:
     """Rows of ``STOP_SUMMARIES``, yet to be merged, from rows of ``trip_id`` and ``pair`` and from stop updates."""
-    predictions = with_defaults(updates, *MATCH_KEY, *STOP_ORDER, "arrival_time").select(*MATCH_KEY, _first_prediction())
+    stops = with_defaults(updates, *MATCH_KEY, *STOP_ORDER, "arrival_time")
+    predictions = stops.select(*MATCH_KEY, _first_prediction())
     return pairs.select("trip_id", "pair.position.stop_id", "pair").unionByName(predictions, allowMissingColumns=True)
 
 
 def as_pairs(matches: DataFrame) -> DataFrame:
     """``matching_pairs`` as rows of ``trip_id`` and ``pair``."""
-    return matches.select("trip_id", F.struct(F.struct(*SHOWN_POSITION.names).alias("position"), "update").alias("pair"))
+    position = F.struct(*SHOWN_POSITION.names).alias("position")
+    return matches.select("trip_id", F.struct(position, "update").alias("pair"))
 
 
 def current_stop_summaries(positions: DataFrame, updates: DataFrame, routes: Sequence[str] = ()) -> DataFrame:

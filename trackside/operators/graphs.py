@@ -19,7 +19,7 @@ _HOPS_PER_PASS = 6
 
 
 def lowest_linked(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``count`` numbered nodes, the lowest one that the links from ``first`` to ``second`` connect it to."""
+    """For each of ``count`` numbered nodes, the lowest that links from ``first`` to ``second`` connect it to."""
     roots = np.arange(count)
     while (apart := roots[first] != roots[second]).any():
         first, second = roots[first[apart]], roots[second[apart]]
@@ -72,7 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _relaxed(frontier: DataFrame, steps: DataFrame) -> DataFrame:
     """The best ``way`` to each node that lies at most one of the ``steps`` beyond the ``frontier``."""
-    way = F.struct((F.col("way.cost") + F.col("weight")).alias("cost"), (F.col("way.hops") + F.col("hop")).alias("hops"))
+    cost, hops = F.col("way.cost") + F.col("weight"), F.col("way.hops") + F.col("hop")
+    way = F.struct(cost.alias("cost"), hops.alias("hops"))
     offers = steps.join(frontier.hint("shuffle_hash"), "node")
     return offers.groupBy(F.col("other").alias("node")).agg(F.min(way).alias("way"))
 

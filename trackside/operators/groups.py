@@ -54,8 +54,8 @@ def salt_sides(
     """Both sides of a join, with a column ``SALT`` to add to its ``keys``.
 
     The ``rows`` of each large key are dealt out by ``spread_by`` to as many salts as they need, and its ``lookup`` rows
-    are repeated for each. ``sizes`` tells in ``members`` how many rows a key has, if they have been counted already. Only
-    the 10,000 largest keys are broadcast, which leaves no other key with more than a ten-thousandth of the rows.
+    are repeated for each. ``sizes`` tells in ``members`` how many rows a key has, if they have been counted already.
+    Only the 10,000 largest keys are broadcast, which leaves no other key with more than a ten-thousandth of the rows.
     """
     spark = rows.sparkSession
     per_salt = int(spark.conf.get(ROWS_PER_SALT, str(_DEFAULT_ROWS_PER_SALT)))

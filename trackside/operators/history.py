@@ -73,8 +73,8 @@ class DelaySeries:
     def apply(self, kernel: BlockKernel, *results: str, size: int = 2048) -> DataFrame:
         """The events with their ``position`` from 0, and with the double columns ``results``, in which NaN is null.
 
-        ``kernel`` computes the results for a block of ``size`` events at a time, and sees the history before it. Counting
-        events from one, a block begins at each multiple of ``size``.
+        ``kernel`` computes the results for a block of ``size`` events at a time, and sees the history before it.
+        Counting events from one, a block begins at each multiple of ``size``.
         """
         numbered = self.timeline.scan(self._events, distinct=self._has_copies, position=total_before(F.lit(1)))
         columns, schema = numbered.columns, struct(numbered.schema.toNullable(), **dict.fromkeys(results, DOUBLE))

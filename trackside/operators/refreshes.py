@@ -35,7 +35,7 @@ def _in_reach(position: Column, update: Column) -> Column:
 
 
 def leading_pairs(positions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Rows of ``trip_id``, ``pair`` and the instant ``at`` which it forms, among them every pair that ever leads its trip.
+    """Rows of ``trip_id``, ``pair`` and the instant ``at`` which it forms, among them every pair that ever leads.
 
     The lead changes in two ways only: a position finds its first match, or the leading position gets a newer one. So
     each row yields one pair at most. The rows must have their defaults.

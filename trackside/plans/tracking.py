@@ -73,7 +73,7 @@ def live_trip_board(
 
 
 def stored_trip_board(spark: SparkSession, data_dir: str, now: int | None = REPORT_TIME) -> DataFrame:
-    """The live board as a dashboard serves it: from the summaries that tracking keeps, here a fresh backfill of them."""
+    """The live board as a dashboard serves it: from the summaries that tracking keeps, here freshly backfilled."""
     folder = work_folder(spark, "stored-board")
     backfill_board(*read_flat_tables(spark, data_dir), folder)
     return board_page(spark, folder, now)["trips"]

@@ -87,7 +87,8 @@ class DatabaseTable:
         column, parts = f"{quote}{name}{quote}", int(self._options["numPartitions"])
         bins = f"SELECT MIN({column}) AS low, COUNT(*) AS total FROM {self._name} GROUP BY {column} / {MINUTE}"
         shares = F.lit([part / parts for part in range(parts)])
-        quantiles = self._read(f"({bins}) bins").agg(F.percentile("low", shares, F.col("total").cast("long"))).first()[0]
+        histogram = self._read(f"({bins}) bins")
+        quantiles = histogram.agg(F.percentile("low", shares, F.col("total").cast("long"))).first()[0]
         cuts = sorted({max(min(int(cut), _LONG_MAX), -_LONG_MAX) for cut in quantiles or [0]})
         between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
         return [f"{column} IS NULL OR {column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}"]

@@ -15,8 +15,9 @@ class MergingTable:
     """Each load is reduced and appended as a run, and readers reduce the runs together.
 
     ``reduce`` gives one row per key, whatever the order of its rows and however often each occurs. Loads may therefore
-    come in any order and more than once. When there are many runs, the newest are merged, along with each older one that
-    is at most twice their size, so a row is rewritten only a logarithmic number of times. One process at a time may write.
+    come in any order and more than once. When there are many runs, the newest are merged, along with each older one
+    that is at most twice their size, so a row is rewritten only a logarithmic number of times. One process at a time
+    may write.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, reduce: Callable[[DataFrame], DataFrame]):

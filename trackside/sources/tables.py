@@ -69,7 +69,8 @@ class ParquetTable:
 
     def loads(self) -> list[str]:
         """The sorted names of the loads that were appended to the end and have not been merged."""
-        return [name.removeprefix(_LOAD) for name in self._current() if name.startswith(_LOAD) and _REVISION not in name]
+        appended = (name for name in self._current() if name.startswith(_LOAD) and _REVISION not in name)
+        return [name.removeprefix(_LOAD) for name in appended]
 
     def next_load(self) -> str:
         """A name for the next load of a table whose loads are numbered."""
@@ -105,13 +106,14 @@ class ParquetTable:
 
     def register(self, name: str) -> None:
         """Make the table's current content available to SQL as ``name``."""
+        catalog = self._spark.catalog
         self.create()
-        if not self._spark.catalog.tableExists(name):
-            self._spark.catalog.createTable(name, self._folder.path, "parquet", self._schema, recursiveFileLookup="true")
+        if not catalog.tableExists(name):
+            catalog.createTable(name, self._folder.path, "parquet", self._schema, recursiveFileLookup="true")
         if current := ",".join(map(glob_literal, self._current())):
-            location = f"{self._folder.path}/{{{current}}}"
-            self._spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", {"name": name, "location": location})
-        self._spark.catalog.refreshTable(name)
+            values = {"name": name, "pattern": f"{self._folder.path}/{{{current}}}"}
+            self._spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :pattern", values)
+        catalog.refreshTable(name)
 
     def _current(self) -> list[str]:
         """The names of the entries that make up the table."""

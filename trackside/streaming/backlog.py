@@ -1,8 +1,8 @@
 """Handing a stream to a job in arrival order, however its files are cut and whenever they were written.
 
-A micro-batch takes the whole backlog and is sorted into files. A manifest groups consecutive files into steps of bounded
-size, which the job handles and saves one by one. Its results therefore depend neither on the size of a step nor on the
-order of the log. Only a row that turns up after later ones were handled is out of order, and that is recorded.
+A micro-batch takes the whole backlog and is sorted into files. A manifest groups consecutive files into steps of
+bounded size, which the job handles and saves one by one. Its results therefore depend neither on the size of a step nor
+on the order of the log. Only a row that turns up after later ones were handled is out of order, and that is recorded.
 """
 
 import json
@@ -34,7 +34,7 @@ def out_of_order_table(spark: SparkSession, progress: str) -> ParquetTable:
 
 
 def _record_disorder(rows: DataFrame, reached: dict[str, int], progress: str, load: str) -> dict[str, int]:
-    """Record the rows from before the Unix microsecond that their topic had ``reached``, and return where each is now."""
+    """Record the rows from before the Unix microsecond that their topic had ``reached``, and return the new ones."""
     if "topic" not in rows.columns:
         rows = rows.withColumn("topic", F.lit(""))
     time = F.unix_micros("ingest_ts")
@@ -81,7 +81,8 @@ def start_ordered_job(
             steps = _sort_into_steps(rows, files)
             reached = json.loads(manifest_before.read_text())["reached"] if manifest_before.exists() else {}
             written = read_parquet(rows.sparkSession, [files.path], rows.schema)
-            manifest.write_text(json.dumps({"steps": steps, "reached": _record_disorder(written, reached, progress, load)}))
+            reached = _record_disorder(written, reached, progress, load)
+            manifest.write_text(json.dumps({"steps": steps, "reached": reached}))
         steps = {f"{load}-{step}": names for step, names in enumerate(json.loads(manifest.read_text())["steps"])}
         loads, done = list(steps), state.last_load()
         for step in loads[loads.index(done) + 1 if done in steps else 0 :]:

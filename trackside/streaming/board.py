@@ -97,7 +97,8 @@ class BoardRefresher:
         with cached(vehicles.unionByName(updates, allowMissingColumns=True)) as batch:
             stops, refresh = stop_rows(batch), refresh_second(F.col("ingest_ts"))
             recent = self._carried.read().where(F.col("refresh").isNull()).select(*POSITIONS_AND_UPDATES.names)
-            rows = recent.union(vehicle_rows(batch).unionByName(stops, allowMissingColumns=True).select(*recent.columns))
+            arrived = vehicle_rows(batch).unionByName(stops, allowMissingColumns=True)
+            rows = recent.union(arrived.select(*recent.columns))
             was_open, now_open = (part.agg(F.max(refresh)).first()[0] for part in (recent, rows))
 
             known = materialize(self._summaries.read(near=rows.select("trip_id").distinct()))

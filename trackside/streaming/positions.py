@@ -97,8 +97,12 @@ def start_trip_state_upsert(
 ) -> StreamingQuery:
     """Keep the ``trip_state_table`` up to date. Neither the order of the rows nor repeating a batch matters."""
     table = trip_state_table(spark, target)
+
+    def upsert(batch: DataFrame, load: str) -> None:
+        table.merge(batch)
+
     positions = with_defaults(read_stream(spark, source, VEHICLE_POSITIONS), *TRIP_STATES.names)
-    return start_job("trip_state_upsert", positions, lambda batch, _: table.merge(batch), progress, continuous=continuous)
+    return start_job("trip_state_upsert", positions, upsert, progress, continuous=continuous)
 
 
 def start_transitions(
