@@ -73,4 +73,4 @@ def test_shortest_paths_follow_shuffled_names_and_prefer_fewer_hops_at_equal_cos
     sources = spark.createDataFrame([(names[0],), ("alone",)], "node string")
     found = shortest_paths(spark.createDataFrame(edges, "node string, other string, weight long"), sources)
     expected = [(name, 2 * place, place if place < 50 else place - 49) for place, name in enumerate(names)]
-    assert sorted(map(tuple, found.collect())) == [*expected, ("alone", 0, 0)]
+    assert sorted(map(tuple, found.collect())) == sorted([*expected, ("alone", 0, 0)])

@@ -98,7 +98,7 @@ class _SeenRows:
         self._folder.write(placed.hint("rebalance", "hour"), "hour", "load", partitionOverwriteMode="dynamic")
 
     def forget(self, spans: list[Row], load: str, lateness: int) -> None:
-        """Discard the hours that both topics have left ``lateness`` behind, and report new ``spans`` from before then."""
+        """Discard the hours that both topics have left ``lateness`` behind, and report new ``spans`` in them."""
         reached = {}
         for hour in sorted(self._hours(), reverse=True):
             if len(reached) < 2:
@@ -129,7 +129,7 @@ def _hour() -> Column:
 
 
 def _spans(rows: DataFrame) -> list[Row]:
-    """For each ``hour`` and kind of row in a micro-batch: their number, and their ``first`` and ``last`` Unix second."""
+    """For each ``hour`` and kind of row: their number, and their ``first`` and ``last`` Unix second."""
     second, is_position = F.unix_seconds("ingest_ts"), F.col("stop_index").isNull().alias("is_position")
     figures = F.count("*").alias("rows"), F.min(second).alias("first"), F.max(second).alias("last")
     return rows.groupBy(_hour(), is_position).agg(*figures).collect()
