@@ -70,10 +70,10 @@ class DelaySeries:
         own = totals.withColumns(figures).where(F.col("is_own") & (F.col("position") >= 0))
         return own.select(*self._events.columns, *figures)
 
-    def apply(self, kernel: BlockKernel, *results: str, size: int = 2048) -> DataFrame:
+    def apply(self, kernel: BlockKernel, *results: str, lookback: int = MAX_HISTORY, size: int = 2048) -> DataFrame:
         """The events with their ``position`` from 0, and with the double columns ``results``, in which NaN is null.
 
-        ``kernel`` computes the results for a block of ``size`` events at a time, and sees the history before it.
+        ``kernel`` computes the results for a block of ``size`` events at a time, and sees ``lookback`` more before it.
         Counting events from one, a block begins at each multiple of ``size``.
         """
         numbered = self.timeline.scan(self._events, distinct=self._has_copies, position=total_before(F.lit(1)))
@@ -89,7 +89,7 @@ class DelaySeries:
             return pa.table([*own.columns, *added], schema=arrow_schema)
 
         number = F.col("position") + 1
-        own_block, last_to_look_back = F.floor(number / size), F.floor((number + MAX_HISTORY) / size)
+        own_block, last_to_look_back = F.floor(number / size), F.floor((number + lookback) / size)
         return (
             self._after_earlier(numbered)
             .withColumn("block", F.explode(F.sequence(own_block, last_to_look_back)))
