@@ -2,13 +2,14 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trackside.schemas import INPUT_TABLES, OUTPUT_TABLES
 from trackside.sources.database import DatabaseTable
-from trackside.sources.files import Folder, compute_only, glob_literal, read_parquet
+from trackside.sources.files import Folder, compute_only, read_parquet
 
 _LOAD, _DAY, _REVISION = "load=", "day=", "@"
 _MANIFEST = "_loads.json"
@@ -105,15 +106,17 @@ class ParquetTable:
         return [self._folder / name for name in sorted(complete - set(self._current()))]
 
     def register(self, name: str) -> None:
-        """Make the table's current content available to SQL as ``name``."""
-        catalog = self._spark.catalog
+        """Make the table's current content available to SQL as the view ``name``, over a table of all its files."""
+        catalog, files = self._spark.catalog, f"{name}_files"
         self.create()
-        if not catalog.tableExists(name):
-            catalog.createTable(name, self._folder.path, "parquet", self._schema, recursiveFileLookup="true")
-        if current := ",".join(map(glob_literal, self._current())):
-            values = {"name": name, "pattern": f"{self._folder.path}/{{{current}}}"}
-            self._spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :pattern", values)
-        catalog.refreshTable(name)
+        if not catalog.tableExists(files):
+            catalog.createTable(files, self._folder.path, "parquet", self._schema, recursiveFileLookup="true")
+        current = ", ".join(f"'{quote(entry, safe='=@')}'" for entry in ("", *self._current()))
+        catalog.refreshTable(files)
+        folder = f"regexp_extract(_metadata.file_path, '/((?:{_LOAD}|{_DAY})[^/]+)/[^/]+$', 1)"
+        # Replacing a view would drop it for a moment.
+        verb = "ALTER" if catalog.tableExists(name) else "CREATE"
+        self._spark.sql(f"{verb} VIEW {name} AS SELECT * FROM {files} WHERE {folder} IN ({current})")
 
     def _current(self) -> list[str]:
         """The names of the entries that make up the table."""
