@@ -7,7 +7,7 @@ import pytest
 from tests import by_hand, made_up
 from tests.comparing import assert_same_rows, database, records
 from tests.made_up import START_SECOND, add_file, frame, position, record, update, update_entity, vehicle_entity
-from trackside.functions.times import HOUR
+from trackside.functions.times import DAY, HOUR
 from trackside.jobs.backfill import backfill_tracking
 from trackside.jobs.pages import board_page
 from trackside.operators import board
@@ -101,7 +101,7 @@ def test_watermarked_stream_forgets_rows_beyond_its_lateness(spark, tmp_path):
     assert {row["ingest_ts"] for row in remembered} == {made_up.at(90_000)}
 
 
-def test_a_batch_neither_reads_nor_rewrites_the_hours_beyond_its_reach(spark, tmp_path):
+def test_a_batch_neither_reads_nor_rewrites_the_rows_beyond_its_reach(spark, tmp_path):
     def run(number, moment):
         arrived = [record(number, moment, vehicle_entity())], [record(number, moment, update_entity(number))]
         return run_with_more(spark, tmp_path, start_trip_tracking, *arrived)
@@ -114,19 +114,19 @@ def test_a_batch_neither_reads_nor_rewrites_the_hours_beyond_its_reach(spark, tm
     assert kept.read_bytes() == b"unreadable"
 
 
-def test_with_a_promised_lateness_old_hours_are_forgotten_and_later_records_reported(spark, tmp_path, caplog):
+def test_with_a_promised_lateness_old_days_are_forgotten_and_later_records_reported(spark, tmp_path, caplog):
     def add(number, moment):
         return (
             add_file(tmp_path / "v", "vehicle_topic", [record(number, moment, vehicle_entity())]),
             add_file(tmp_path / "u", "update_topic", [record(number, moment, update_entity(number))]),
         )
 
-    for number, moment in enumerate([0, 5 * HOUR, 5 * HOUR - 100]):
+    for number, moment in enumerate([0, DAY, DAY - 100]):
         wait_for(start_trip_tracking(spark, *add(number, moment), str(tmp_path), f"{tmp_path}/progress", lateness=60))
-    hours = {int(folder.name.partition("=")[2]) for folder in (tmp_path / "progress" / "seen").glob("hour=*")}
-    assert hours == {START_SECOND // HOUR + 4, START_SECOND // HOUR + 5}
+    days = [folder.name for folder in (tmp_path / "progress" / "seen").glob("day=*")]
+    assert days == [f"day={START_SECOND // DAY + 1}"]
     assert open_table(spark, str(tmp_path), "trip_tracking").read().count() == 5
-    assert caplog.text.count("2 rows came over 60 seconds late") == 1
+    assert caplog.text.count("records came over 60 seconds late") == 1
 
 
 def test_served_board_equals_the_board_of_the_same_records(spark, data_dir, tmp_path):

@@ -20,7 +20,7 @@ from trackside.sources.versioned import VersionedTable
 from trackside.streaming.backlog import start_ordered_job
 from trackside.streaming.ingest import JobOutput
 from trackside.streaming.runner import wait_for
-from trackside.streaming.tracking import POSITIONS_AND_UPDATES, split_kinds
+from trackside.streaming.seen import POSITIONS_AND_UPDATES, split_kinds
 
 BOARD_CHANGES = struct(
     struct(refresh_ts=INSTANT),

@@ -1,22 +1,18 @@
 """Trip tracking on streams: the pairs that match, and the positions that find no match."""
 
-import logging
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.functions.columns import with_defaults
-from trackside.functions.times import DAY, HOUR, period_number, seconds
+from trackside.functions.times import DAY, seconds
 from trackside.jobs.merges import board_summaries
 from trackside.operators.board import as_pairs, summarize_stops
 from trackside.operators.entities import rejected_records, stop_rows, vehicle_rows
 from trackside.operators.groups import fold_copies, unfold_copies
 from trackside.operators.tracking import (
-    DELAYS,
     MATCH_KEY,
     MATCH_SECONDS,
-    POSITION_DETAILS,
     filter_by_match,
     matching_pairs,
     track_trips,
@@ -26,7 +22,6 @@ from trackside.operators.tracking import (
 from trackside.schemas import (
     INSTANT,
     LONG,
-    RECORD_ORDER,
     STOP_UPDATES,
     UPDATE_TOPIC,
     VEHICLE_POSITIONS,
@@ -35,38 +30,28 @@ from trackside.schemas import (
     subset,
 )
 from trackside.session import cached
-from trackside.sources.files import Folder, read_parquet
 from trackside.sources.streams import read_stream
 from trackside.sources.tables import is_database, open_table
 from trackside.sources.versioned import VersionedTable
 from trackside.streaming.backlog import start_ordered_job
 from trackside.streaming.ingest import JobOutput, decoded_stream
 from trackside.streaming.runner import start_job
+from trackside.streaming.seen import SeenRows, daily_spans, split_kinds
 
 # How many seconds out of order a record of the watermarked join may be.
 DEFAULT_LATENESS = DAY
 
 UNTRACKED = subset(VEHICLE_POSITIONS, "record_id", "ingest_ts", "trip_id", "route_id", "stop_id")
 
-# What each job keeps: rows of two kinds in one table, so that a single write stores both.
-POSITIONS_AND_UPDATES = struct(
-    subset(VEHICLE_POSITIONS, *RECORD_ORDER, *MATCH_KEY, *POSITION_DETAILS), subset(STOP_UPDATES, "stop_index", *DELAYS)
-)
+# Rows of two kinds in one table, so that a single write replaces both.
 _POSITIONS_AND_SPANS = struct(UNTRACKED, period=LONG, opens=INSTANT, closes=INSTANT)
 
-_log = logging.getLogger(__name__)
-
 
 def _decoded_topics(spark: SparkSession, vehicles: str, updates: str, **options: bool) -> tuple[DataFrame, DataFrame]:
     vehicle_records = decoded_stream(spark, vehicles, VEHICLE_TOPIC, **options)
     return vehicle_records, decoded_stream(spark, updates, UPDATE_TOPIC, **options)
 
 
-def split_kinds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The positions and the stop updates among ``POSITIONS_AND_UPDATES``."""
-    return rows.where(F.col("stop_index").isNull()), rows.where(F.col("stop_index").isNotNull())
-
-
 def _reached(rows: DataFrame, is_position: Column) -> list[Column]:
     """The newest ``ingest_ts`` among the positions in ``rows``, and among the updates. Null if there are none."""
     sides = (F.max(F.when(side, F.unix_micros("ingest_ts"))) for side in (is_position, ~is_position))
@@ -77,64 +62,6 @@ def _is_past(deadline: Column, reached: Column) -> Column:
     return F.coalesce(deadline < reached, F.lit(False))
 
 
-class _SeenRows:
-    """The positions and updates of earlier micro-batches, written once each into a folder for their hour."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._folder = spark, Folder(spark, path)
-
-    def near(self, spans: list[Row], load: str) -> DataFrame:
-        """The rows of other loads in the hours that lie within ten minutes of the ``spans`` of Unix seconds."""
-        moments = (moment for span in spans for moment in (span.first - MATCH_SECONDS, span.last + MATCH_SECONDS))
-        hours = {moment // HOUR for moment in moments} | {span.hour for span in spans}
-        oldest = F.timestamp_seconds(F.lit(min((span.first for span in spans), default=0) - MATCH_SECONDS))
-        return self._read(hours & self._hours(), load).where(F.col("ingest_ts") >= oldest)
-
-    def add(self, rows: DataFrame, spans: list[Row], load: str) -> None:
-        """Store ``rows``, in place of what an earlier attempt at the same load left."""
-        for hour in {span.hour for span in spans} - self._hours():
-            self._hour(hour).create()
-        placed = rows.select(*POSITIONS_AND_UPDATES.names, _hour(), F.lit(load).alias("load"))
-        self._folder.write(placed.hint("rebalance", "hour"), "hour", "load", partitionOverwriteMode="dynamic")
-
-    def forget(self, spans: list[Row], load: str, lateness: int) -> None:
-        """Discard the hours that both topics have left ``lateness`` behind, and report new ``spans`` in them."""
-        reached = {}
-        for hour in sorted(self._hours(), reverse=True):
-            if len(reached) < 2:
-                reached = {span.is_position: span.last for span in _spans(self._read({hour}, load))} | reached
-        if len(reached) < 2:
-            return
-        horizon = min(reached.values()) - lateness
-        if late := sum(span.rows for span in spans if span.first < horizon):
-            _log.warning("up to %d rows came over %d seconds late; their partners may be forgotten", late, lateness)
-        for hour in self._hours():
-            if (hour + 1) * HOUR + MATCH_SECONDS <= horizon:
-                self._hour(hour).discard()
-
-    def _read(self, hours: set[int], load: str) -> DataFrame:
-        folders = map(self._hour, hours)
-        paths = [f"{hour.path}/{name}" for hour in folders for name in hour.names("load=") if name != f"load={load}"]
-        return read_parquet(self._spark, paths, POSITIONS_AND_UPDATES)
-
-    def _hours(self) -> set[int]:
-        return {int(name.removeprefix("hour=")) for name in self._folder.names("hour=")}
-
-    def _hour(self, hour: int) -> Folder:
-        return self._folder / f"hour={hour}"
-
-
-def _hour() -> Column:
-    return period_number("ingest_ts", HOUR).alias("hour")
-
-
-def _spans(rows: DataFrame) -> list[Row]:
-    """For each ``hour`` and kind of row: their number, and their ``first`` and ``last`` Unix second."""
-    second, is_position = F.unix_seconds("ingest_ts"), F.col("stop_index").isNull().alias("is_position")
-    figures = F.count("*").alias("rows"), F.min(second).alias("first"), F.max(second).alias("last")
-    return rows.groupBy(_hour(), is_position).agg(*figures).collect()
-
-
 def start_trip_tracking(
     spark: SparkSession,
     vehicles: str,
@@ -147,19 +74,19 @@ def start_trip_tracking(
 ) -> StreamingQuery:
     """Append every matching pair from the two topics to ``trip_tracking`` in ``target``, and keep its board up to date.
 
-    Each micro-batch is joined with itself and with the earlier rows of the hours that it reaches, so a pair is found
-    once: when its second row comes, however late that is. Other hours cost nothing but their storage.
+    Each micro-batch is joined with itself and with the earlier rows that it reaches in time, so a pair is found once:
+    when its second row comes, however late that is. Other rows cost nothing but their storage.
 
-    With ``lateness``, a promise of how many seconds out of order records can be, the hours that can then no longer
-    match are forgotten. Records that break the promise are counted in a warning.
+    With ``lateness``, a promise of how many seconds out of order records can be, the days that can then no longer match
+    are forgotten. Records that break the promise are reported in a warning.
     """
-    output, seen = JobOutput(spark, target, "trip_tracking"), _SeenRows(spark, f"{progress}/seen")
+    output, seen = JobOutput(spark, target, "trip_tracking"), SeenRows(spark, f"{progress}/seen")
 
     def handle(batch: DataFrame, load: str) -> None:
         with cached(batch):
             positions, stops = vehicle_rows(batch), stop_rows(batch)
             rows = positions.unionByName(stops, allowMissingColumns=True)
-            spans = _spans(rows)
+            spans = daily_spans(rows)
             if lateness is not None:
                 seen.forget(spans, load, lateness)
             earlier_positions, earlier_stops = split_kinds(seen.near(spans, load))
