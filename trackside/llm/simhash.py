@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from trackside.llm.batches import Batches, map_batches, value_function
 from trackside.llm.documents import bytes_of, document_key, id_of, spare_name
 from trackside.operators.graphs import connected_components, lowest_linked
-from trackside.operators.groups import join_groups, with_group_leader
+from trackside.operators.groups import join_groups
 from trackside.session import materialize
 
 SHINGLE_WORDS = 3
@@ -101,7 +101,9 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     # From here on, any number of copies is a single row.
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("members")))
     labels = connected_components(near_links(classes, max_distance)).toDF("fingerprint", "label")
-    linked = with_group_leader(classes.drop("members").join(labels, "fingerprint"), "label", F.col("first"))
+    labelled = classes.drop("members").join(labels, "fingerprint")
+    components = labelled.groupBy("label").agg(F.min("first").alias("leader"), F.count("*").alias("members"))
+    linked = join_groups(labels, materialize(components), ["label"], "fingerprint")
     led = classes.join(linked.select("fingerprint", "leader"), "fingerprint", "left")
     leaders = materialize(led.select("fingerprint", "members", F.coalesce("leader", "first").alias("leader")))
     return join_groups(prints, leaders, ["fingerprint"], "key")
