@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, records
 from tests.llm.made_up import assert_clashes_survive, pages, prose, stored, with_clashes
 from trackside.llm import queries
 from trackside.llm.main_text import extract_main_text, main_text
-from trackside.llm.markup import OPEN, token
+from trackside.llm.markup import OPEN, outline, token
 from trackside.llm.templates import deduce_templates
 from trackside.operators.groups import ROWS_PER_SALT
 from trackside.session import configured
@@ -55,7 +55,7 @@ def test_the_template_alone_finds_the_article_of_a_hot_host(spark):
     with configured(spark, {ROWS_PER_SALT: 4}):
         found = dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
     assert found == {seed: "\n\n".join(article(seed)) for seed in range(1, 31)}
-    assert main_text(unmarked_page(1)) != found[1]
+    assert main_text(outline(unmarked_page(1))) != found[1]
 
 
 def test_classes_nest_and_one_without_a_fixed_order_is_invalid(spark):
@@ -92,6 +92,7 @@ def test_copies_of_an_article_are_not_taken_for_template_among_odd_rows(spark):
     ("markup", "text"),
     [
         ("<p>a &amp;lt; b&#233;&#x1F600;\n <i>c</i>d<br>e<br> <br>f", "a &lt; bé😀 cd e\n\nf"),
+        pytest.param(f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}", id="endless reference"),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>no --><P title='a>b'>1 < 2", "1 < 2"),
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Body text", "Title\n\nBody text"),
         ("<article><p>one<aside>no</aside><div class=ad-slot>no</div><form><p>no</form><p>two</article>", "one\n\ntwo"),
@@ -104,12 +105,12 @@ def test_copies_of_an_article_are_not_taken_for_template_among_odd_rows(spark):
     ],
 )
 def test_single_pages(markup, text):
-    assert main_text(markup) == (text or "\n\n".join(filter(None, re.split("<[^>]*>", markup))))
+    assert main_text(outline(markup)) == (text or "\n\n".join(filter(None, re.split("<[^>]*>", markup))))
 
 
 @given(st.lists(st.sampled_from(SOUP), max_size=30).map("".join))
 def test_any_tag_soup_gives_trimmed_blocks(markup):
-    text = main_text(markup)
+    text = main_text(outline(markup))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
 
 

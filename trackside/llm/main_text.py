@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackside.llm.addresses import host_of
 from trackside.llm.batches import value_function
 from trackside.llm.documents import text_of
-from trackside.llm.markup import CLOSE, KINDS, OPEN, TEXT, Element, Event, Page
+from trackside.llm.markup import CLOSE, KINDS, OPEN, TEXT, Element, Event, outline, outline_events
 from trackside.llm.templates import MIN_PAGES, MIN_SHARE, deduce_templates
 from trackside.operators.groups import join_groups
 from trackside.session import materialize
@@ -20,7 +20,7 @@ _CONTAINERS = ("", "article", "div", "main", "section", "td")
 _ARTICLE_BONUS = 4
 _MAX_LINK_SHARE = 0.8
 _MAX_STOCK_SHARE = 0.9
-# A paragraph that stands among the article's own is template only if this many pages agree, since fewer can by chance.
+# A text that stands among the article's own is template only if this many pages agree, since fewer can by chance.
 _MIN_NOTICE_PAGES = 6
 
 
@@ -121,20 +121,20 @@ class _Extraction:
 
     def _is_boilerplate(self, block: Event, body_path: int, is_telling: bool) -> bool:
         slot, constant = self._slots[block.element.path], self._template.get(block.token)
-        if block.element.path == body_path:
+        if block.element.path == body_path or (block.element.tag == "h1" and block.element.in_article):
             return is_telling and constant is not None and constant.pages >= _MIN_NOTICE_PAGES
         chars = slot.fresh + slot.stock + slot.linked
         is_menu = slot.linked > _MAX_LINK_SHARE * chars and block.element.tag != "h1"
         return is_menu or (is_telling and (constant is not None or slot.stock > _MAX_STOCK_SHARE * chars))
 
 
-def main_text(html: str, template: list[list[int]] | None = None) -> str:
+def main_text(page_outline: bytes, template: list[list[int]] | None = None) -> str:
     """The article of one page: its blocks in order, with single spaces inside and an empty line between them."""
-    return "\n\n".join(_Extraction(Page(html).events, template or ()).article())
+    return "\n\n".join(_Extraction(outline_events(page_outline), template or ()).article())
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Every row of ``pages`` with the article of its ``html`` as ``text``, by the template of its ``url``'s host.
+    """Every row of ``pages`` with its article as ``text`` in place of ``html``, by the template of its ``url``'s host.
 
     The template's constant texts go, and so do the slots outside the article or filled with links or stock phrases.
 
@@ -146,7 +146,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     templates = tokens.groupBy("host").agg(F.collect_list(F.array("token", *_Slot._fields)).alias("template"))
     host = F.coalesce(host_of(F.col("url")), F.lit("")).alias("host")
     hosts = materialize(pages.groupBy(host).agg(F.count("*").alias("members")).join(templates, "host", "left"))
-    spread = F.hash(F.to_json(F.col("page").dropFields("html")))
-    laid_over = join_groups(pages.select(host, F.struct("*").alias("page")), hosts, ["host"], spread)
-    text = value_function(main_text, "string")(text_of("page.html"), "template")
+    outlined = value_function(outline, "binary")(text_of("html"))
+    packed = pages.withColumn("html", outlined).select(host, "html", F.struct("*").dropFields("html").alias("page"))
+    laid_over = join_groups(packed, hosts, ["host"], spread_by=F.to_json("page"))
+    text = value_function(main_text, "string")("html", "template")
     return laid_over.select(F.col("page").withField("text", text).alias("page")).select("page.*")

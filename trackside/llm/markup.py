@@ -4,6 +4,7 @@ Every element is identified by its path from the root, so that equal tags in dif
 the markup itself marks as no content, such as scripts, menus and forms, is left out here.
 """
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+import zstandard
 from xxhash import xxh3_64_intdigest
 
 # Elements that break the flow of text, that hold no markup, that have no end tag, and that a sibling's start closes.
@@ -43,6 +45,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LETTERS = re.compile(r"[a-z]+")
 # Classes that tell what an article is about or has beside it, not what the element is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|tag|has|with|no)[-_]\S*")
+# A character reference far beyond Unicode, whose digits Python may refuse to read as a number.
+_ABSURD_REFERENCE = re.compile(r"&#\d{100,};?")
 _LINE_BREAK = "\0"
 _PARAGRAPH_BREAK = re.compile(r"\0\s*\0")
 
@@ -121,7 +125,7 @@ class Page:
         self._add_text(html[position:])
 
     def _add_text(self, source: str) -> None:
-        self._parts.append(text := unescape(source))
+        self._parts.append(text := unescape(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)))
         self._link_chars += len(text.strip()) if self._in_link else 0
 
     def _start_tag(self, tag: str, source: str) -> None:
@@ -207,3 +211,27 @@ class Page:
                 skipped = element
             else:
                 yield event
+
+
+def outline(html: str) -> bytes:
+    """A page's events in a fraction of its bytes, which is all that has to be shuffled of it."""
+
+    def entry(event: Event) -> tuple:
+        element = event.element
+        details = {OPEN: (element.tag, element.path, element.in_article, element.chars), TEXT: event[2:], CLOSE: ()}
+        return event.kind, *details[event.kind]
+
+    return zstandard.compress(json.dumps(list(map(entry, Page(html).events)), ensure_ascii=False).encode())
+
+
+def outline_events(packed: bytes) -> list[Event]:
+    """The events that an ``outline`` was made from."""
+    events, current = [], None
+    for kind, *details in json.loads(zstandard.decompress(packed)):
+        if kind == OPEN:
+            tag, path, in_article, chars = details
+            current = Element(tag, path, current, in_article=in_article, chars=chars)
+        events.append(Event(kind, current, *details) if kind == TEXT else Event(kind, current))
+        if kind == CLOSE:
+            current = current.parent
+    return events

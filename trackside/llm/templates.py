@@ -29,21 +29,22 @@ _ROOT_SLOT = -1
 
 
 def _skeleton(html: str) -> Iterator[tuple]:
-    """A page's tokens in order, and for each its characters of text outside and inside links."""
+    """A page's tokens in order, their characters outside and inside links, and the counts of the distinct ones."""
     events = Page(html).events
-    links = [event.link_chars for event in events]
-    yield [event.token for event in events], [len(event.text) - event.link_chars for event in events], links
+    tokens, links = [event.token for event in events], [event.link_chars for event in events]
+    yield tokens, [len(event.text) - event.link_chars for event in events], links, list(Counter(tokens).values())
 
 
 def _frequent_classes(skeletons: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per ``host``: its number of pages as ``members``, and its frequent ``tokens`` with their ``vectors``' digests.
+    """Per ``host``: its number of pages as ``members``, and as ``classes`` the digest of each frequent token's vector.
 
     A frequent token is on ``min_share`` of the pages, so a host has at most ``1 / min_share`` pages' worth of them.
     """
     hosts = materialize(skeletons.groupBy("host").agg(F.count("*").alias("members")))
-    tokens = skeletons.select("host", F.xxhash64("tokens").alias("page"), F.explode("tokens").alias("token"))
+    counted = F.map_from_arrays(F.array_distinct("tokens"), "counts")
+    named = skeletons.withColumn("page", F.xxhash64("tokens"))
+    counts = named.select("host", "page", F.explode(counted).alias("token", "count"))
     vector = F.bit_xor(F.xxhash64("page", "count")).alias("vector")
-    counts = tokens.groupBy("host", "page", "token").count()
     vectors = counts.groupBy("host", "token").agg(vector, F.count("*").alias("pages"))
     supported = join_groups(vectors.where(F.col("pages") >= min_pages), hosts, ["host"], "token")
     frequent = supported.where(F.col("pages") >= min_share * F.col("members"))
@@ -101,9 +102,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     pages have, and ``linked`` text. A class must be on ``min_pages`` pages, and on ``min_share`` of the host's.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html").alias("html")).dropna()
-    skeletons = expand(hosted, ["html"], _skeleton, "tokens array<long>, prose array<int>, links array<int>")
-    skeletons = materialize(skeletons.distinct())
-    classified = join_groups(skeletons, _frequent_classes(skeletons, min_pages, min_share), ["host"], "tokens")
+    fields = "tokens array<long>, prose array<int>, links array<int>, counts array<int>"
+    skeletons = materialize(expand(hosted, ["html"], _skeleton, fields).distinct())
+    classes = _frequent_classes(skeletons, min_pages, min_share)
+    classified = join_groups(skeletons.drop("counts"), classes, ["host"], "tokens")
     sums = ("occurrences", "fresh", "stock", "linked")
     fields = f"token long, vector long, order long, nests boolean, parent long, {' long, '.join(sums)} long"
     observed = expand(classified.drop("members"), ["tokens", "prose", "links", "classes"], _observations, fields)
