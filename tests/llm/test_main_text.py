@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -58,6 +59,38 @@ def test_the_template_alone_finds_the_article_of_a_hot_host(spark):
     assert main_text(outline(unmarked_page(1))) != found[1]
 
 
+LAYOUTS = {
+    "nameless": "<div><div>{menu}</div><div>{title}{body}</div><div><p>{side}<p>{ad}</div><div>{talk}</div>{end}</div>",
+    "table": "<table><tr><td>{menu}<tr><td>{side}<td>{title}{broken}<td>{ad}<tr><td>{end}</table>",
+    "numbered": "<div class=c1>{menu}</div><div class=c2>{title}{boxes}</div><div class=c3><p>{side}<p>{ad}</div>{end}",
+    "inline": "<div id=top>{menu}</div><div id=post-{seed}>{title}{body}<div>{talk}</div></div>{end}",
+    "grid": "<div class=row><div class=col><p>{side}<p>{ad}</div><div class=col>{title}{body}</div></div>{end}",
+    "apart": "{menu}{title}<div class=x><section>{body}</section><section><h2>{ad}</h2><p>{side}</section></div>{end}",
+}
+
+
+def test_hosts_with_other_unmarked_layouts(spark):
+    rows, expected = [], {}
+    for (host, layout), seed in product(LAYOUTS.items(), range(1, 13)):
+        title, *paragraphs = expected[host, seed] = article(seed)
+        parts = {
+            "seed": seed,
+            "menu": f"<a href=/>Home</a> <a href=/next>{prose(seed + 20, 4)}</a>",
+            "title": f"<h1>{title}</h1>",
+            "body": "".join(f"<p>{text}</p>" for text in paragraphs),
+            "boxes": "".join(f"<div>{text}</div>" for text in paragraphs),
+            "broken": "<br><br>".join(paragraphs),
+            "side": prose(seed + 40, 20),
+            "ad": prose(seed + 60, 8),
+            "talk": "".join(f"<div><h4>user {n}</h4><p>{prose(-seed - n, 9)}</p></div>" for n in range(seed % 4)),
+            "end": "<div>All made up. No rights are reserved.</div>",
+        }
+        expected[host, seed] += [parts["ad"], parts["side"]] * (host == "apart")
+        rows.append((seed, f"//{host}", layout.format(**parts)))
+    found = extract_main_text(pages(spark, rows)).collect()
+    assert {(row.url[2:], row.page_id): row.text.split("\n\n") for row in found} == expected
+
+
 def test_classes_nest_and_one_without_a_fixed_order_is_invalid(spark):
     def page(seed):
         swapped = "".join(["<h5>x</h5>", "<h6>y</h6>"][:: (-1) ** seed]) * (seed < 6)

@@ -1,7 +1,9 @@
 """Extracting the article of a web page from the slots of its host's template."""
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from trackside.session import materialize
 
 # The elements that pages are laid out with. The root has no tag.
 _CONTAINERS = ("", "article", "div", "main", "section", "td")
+# The elements that can be a record, and how many tags its class must have. An item with one paragraph is just a list.
+_RECORD_TAGS = {"article": 2, "div": 2, "li": 3}
 _ARTICLE_BONUS = 4
 _MAX_LINK_SHARE = 0.8
 _MAX_STOCK_SHARE = 0.9
@@ -59,7 +63,8 @@ class _Extraction:
         core, body_path = self._core()
         frame = next((element for element in core.lineage() if element.tag in ("article", "main")), core)
         in_core, in_frame = self._inside(core), self._inside(frame)
-        wanted = in_core | (in_frame - self._records(in_frame - in_core)) | self._headline(core, in_core)
+        outskirts = (in_frame - in_core) | self._after_body(in_core, body_path)
+        wanted = (in_frame - self._records(outskirts - set(core.lineage()))) | self._headline(core, in_core)
         body = self._slots[body_path]
         # If the body itself is mostly stock, the host's pages are copies of one article, and repetition proves nothing.
         is_telling = body.fresh >= body.stock
@@ -69,29 +74,46 @@ class _Extraction:
     def _core(self) -> tuple[Element, int]:
         """The element whose slots hold the most fresh prose each time that it occurs, and the path of its fullest slot.
 
-        That prefers one article to any number of comments. A part that the template repeats stands for its container.
+        That prefers one article to any number of comments. Among elements of one path, a headline decides, and then
+        their prose on this page. A section or named box that the template repeats stands for its container.
         """
-        paths = defaultdict(set)
-        for block in self._blocks:
-            paths[self._container(block.element)].add(block.element.path)
+        blocks, paths = self._blocks_by_container(), defaultdict(set)
+        for container, own in blocks.items():
+            paths[container.path].update(block.element.path for block in own)
+        headed = {outer for block in self._blocks if block.element.tag == "h1" for outer in block.element.lineage()}
+
+        def weight(element: Element) -> tuple[float, bool, int]:
+            usual = sum(self._slots[path].fresh for path in paths[element.path]) / self._slots[element.path].occurrences
+            own = [len(block.text) - block.link_chars for block in blocks[element] if block.token not in self._template]
+            return usual * (_ARTICLE_BONUS if element.in_article else 1), element in headed and len(own) > 1, sum(own)
+
+        core = fullest = max(blocks, key=weight)
+        while self._slots[core.path].repeats and (core.tag == "section" or core.is_named):
+            if core.tag == "article" or core in headed:
+                break
+            core = core.parent
+        own_paths = (block.element.path for block in blocks[fullest])
+        return core, max(own_paths, key=lambda path: self._slots[path].fresh + self._slots[path].stock)
 
-        def weight(element: Element) -> tuple[float, int]:
-            fresh = sum(self._slots[path].fresh for path in paths[element]) / self._slots[element.path].occurrences
-            return fresh * (_ARTICLE_BONUS if element.in_article else 1), element.chars
+    def _blocks_by_container(self) -> dict[Element, list[Event]]:
+        """The blocks of each part of the layout. Lists, quotations and repeated boxes of one block are not parts."""
+        sizes = Counter(block.element for block in self._blocks)
+        for element in (event.element for event in self._events if event.kind == CLOSE and event.element.parent):
+            sizes[element.parent] += sizes[element]
+        roomy = {element.path for element, size in sizes.items() if size > 1}
 
-        core = fullest = max(paths, key=weight)
-        for element in fullest.lineage():
-            if element.tag == "article":
-                break
-            if self._slots[element.path].repeats:
-                core = element.parent
-        return core, max(sorted(paths[fullest]), key=lambda path: self._slots[path].fresh + self._slots[path].stock)
+        def is_part(element: Element) -> bool:
+            return element.tag in _CONTAINERS and (element.path in roomy or not self._slots[element.path].repeats)
+
+        blocks = defaultdict(list)
+        for block in self._blocks:
+            blocks[next(filter(is_part, block.element.lineage()))].append(block)
+        return blocks
 
-    def _container(self, element: Element) -> Element:
-        """The part of the layout that a block belongs to. Lists, quotations and repeated boxes are not parts."""
-        if element.tag in _CONTAINERS and element.tag != "td" and not self._slots[element.path].repeats:
-            return element
-        return next(outer for outer in element.parent.lineage() if outer.tag in _CONTAINERS)
+    def _after_body(self, in_core: set[Element], body_path: int) -> set[Element]:
+        """The elements of the core that begin after its last paragraph."""
+        opened = [event.element for event in self._events if event.kind == OPEN and event.element in in_core]
+        return set(takewhile(lambda element: element.path != body_path, reversed(opened)))
 
     def _inside(self, outer: Element) -> set[Element]:
         elements = {outer}
@@ -104,7 +126,7 @@ class _Extraction:
         records = set()
         for _, element, *_ in self._events:
             slot = self._slots[element.path]
-            is_record = slot.repeats and tags[slot.vector] > 1 and element.tag in ("article", "div", "li")
+            is_record = slot.repeats and tags[slot.vector] >= _RECORD_TAGS.get(element.tag, math.inf)
             if element in elements and (is_record or element.parent in records):
                 records.add(element)
         return records

@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# The part of a class or id that numbers one post or comment, and so differs between elements of the same role.
+_SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{4,}")
 _LETTERS = re.compile(r"[a-z]+")
 # Classes that tell what an article is about or has beside it, not what the element is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|tag|has|with|no)[-_]\S*")
@@ -69,6 +71,11 @@ class Element:
     holds_landmark: bool = False
     chars: int = 0
 
+    @property
+    def is_named(self) -> bool:
+        """Whether a class, id or role is part of this element's path."""
+        return self.parent is not None and self.path != token(self.parent.path, self.tag, OPEN)
+
     def lineage(self) -> Iterator["Element"]:
         """This element and its ancestors, innermost first."""
         element = self
@@ -142,10 +149,11 @@ class Page:
             self._open(tag, attributes)
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
-        names, is_furniture = [], tag in _FURNITURE_TAGS
+        naming, names, is_furniture = "", [], tag in _FURNITURE_TAGS
         if attributes:
             naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            names = _LETTERS.findall(_DESCRIPTIVE_CLASS.sub("", naming))
+            naming = _SERIAL_NUMBER.sub("", _DESCRIPTIVE_CLASS.sub("", naming))
+            names = _LETTERS.findall(naming)
             hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
             is_furniture |= hidden or (tag in _BLOCKS and not _FURNITURE_WORDS.isdisjoint(names))
         if tag in _BLOCKS:
@@ -157,7 +165,7 @@ class Page:
             return
         parent, is_article = self._current, tag == "article" or "articlebody" in names
         is_furniture |= (tag == "header" or "header" in names) and not (parent.in_article or self._open_tags["main"])
-        path = token(parent.path, " ".join([tag, *names]), OPEN)
+        path = token(parent.path, " ".join([tag, *naming.split()]), OPEN)
         self._current = Element(tag, path, parent, is_furniture, parent.in_article or is_article, tag in ("h1", "main"))
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
