@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -15,9 +15,12 @@ from tests.comparing import records
 from tests.llm.made_up import ODD_DOCUMENTS, documents, stored, with_clashes
 from trackside.llm import packing, queries
 from trackside.llm.bin_slack import fullest_choice, plan_windows
+from trackside.llm.encoding import Encoder
 from trackside.llm.tables import tokenizer_path
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 6), max_size=5)
+TRICKY = st.sampled_from([*"  \nsTİΣ'.1\u0301", "'ll", "<|endoftext|>"])
+LATIN_TEXTS = st.lists(st.one_of(TRICKY, st.characters(max_codepoint=0x24F)), max_size=8).map("".join)
 
 
 def total(counts):
@@ -58,6 +61,20 @@ def test_plan_uses_every_item_once_however_many_there_are(histogram, scale):
     assert used == histogram
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    path = tokenizer_path(queries.PACKING_TOKENIZER)
+    return Encoder(path), Tokenizer.from_file(str(path))
+
+
+@settings(max_examples=3000)
+@given(text=st.one_of(st.text(), LATIN_TEXTS))
+def test_shortcuts_give_the_ids_of_the_library(encoders, text):
+    encoder, tokenizer = encoders
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+
+
 def test_query_places_every_id_once_with_little_padding(spark, sample_dir):
     pieces, docs = records(queries.packed_sequences(spark, sample_dir)), stored(sample_dir)
     by_document = grouped(pieces, "doc_id")

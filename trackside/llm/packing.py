@@ -5,7 +5,6 @@ which has at most ``capacity`` entries for a corpus of any size. Each piece then
 rank among the pieces of its length.
 """
 
-from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -13,45 +12,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from trackside.llm.batches import expand, value_function
 from trackside.llm.bin_slack import plan_windows
 from trackside.llm.documents import text_of
+from trackside.llm.encoding import ID_BYTES, Encoder
 from trackside.session import materialize, task_count
 
 CAPACITY = 2048
 
-_ID_BYTES = 4
-_MAX_CACHED_WORDS = 800_000
 _MIN_PART_ROWS = 100
-# A tokenizer that gives the same ids for this text as for its words one by one does not look at white space.
-_SPACING_PROBE = " the cat's\tend.  The\r\n\nend 12 3\x0b(a)\x0cb "
 _SLOT_COLUMNS = ("length", "first_rank", "pieces", "per_window", "first_sequence", "first_offset")
 
 
-class _Encoder(dict):
-    """Token ids as little-endian bytes. Where the tokenizer allows it, each distinct word is encoded once per task."""
-
-    def __init__(self, tokenizer_file: Path | str):
-        self._tokenizer = Tokenizer.from_file(str(tokenizer_file))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self._ids(word.decode())
-        return ids
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split())) if self._by_word else self._ids(text)
-
-
 def cut_pieces(docs: DataFrame, tokenizer_file: Path | str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """The tokens of every row, followed by ``end_id``, as pieces that are full except for the last one.
 
@@ -59,13 +32,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: Path | str, end_id: int, capacit
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Ids may be null, and a repeated row
     is cut each time. Other columns are ignored, and an empty table gives no pieces.
     """
-    encoder, end = _Encoder(tokenizer_file), end_id.to_bytes(_ID_BYTES, "little")
+    encoder, end = Encoder(tokenizer_file), end_id.to_bytes(ID_BYTES, "little")
 
     def pieces(text: str) -> Iterator[tuple]:
         ids = encoder.encode(text) + end
-        total = len(ids) // _ID_BYTES
+        total = len(ids) // ID_BYTES
         for start in range(0, total, capacity):
-            yield start, min(capacity, total - start), total, ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
+            yield start, min(capacity, total - start), total, ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
 
     texts = docs.select("doc_id", text_of().alias("text"))
     return expand(texts, ["text"], pieces, "start long, length long, doc_tokens long, ids binary")
