@@ -248,3 +248,15 @@ def test_records_keep_their_id_and_time_through_kafka_and_a_resent_load_counts_o
     sent = to_kafka(published, "load").union(to_kafka(published, "load"))
     placed = {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()}
     assert_same_rows(from_kafka(sent.withColumns(placed)), published)
+
+
+def test_sums_and_the_last_load_survive_the_merging_of_runs(spark, tmp_path):
+    def opened():
+        total = F.sum("number").alias("number")
+        return MergingTable(spark, str(tmp_path), SCHEMA, lambda found: found.groupBy("start_date").agg(total))
+
+    assert opened().last_load() is None
+    for number in range(11):
+        opened().merge(rows(spark, ("counted", 1)), f"job_a-{number}")
+        assert opened().last_load() == f"job_a-{number}"
+    assert content(opened()) == [("counted", 11)]

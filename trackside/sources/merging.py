@@ -1,6 +1,7 @@
 """A table of current state in which a load costs what it changes, however large the table has grown."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,13 +12,27 @@ _RUN = "run="
 _MAX_RUNS = 8
 
 
+class _Run(NamedTuple):
+    """The numbers of the first and last load that a folder holds, and the name of the last."""
+
+    first: int
+    last: int
+    load: str
+
+    @classmethod
+    def of_folder(cls, name: str) -> "_Run":
+        numbers, _, load = name.removeprefix(_RUN).partition("_")
+        return cls(*map(int, numbers.split("-")), load)
+
+
 class MergingTable:
     """Each load is reduced and appended as a run, and readers reduce the runs together.
 
-    ``reduce`` gives one row per key, whatever the order of its rows and however often each occurs. Loads may therefore
-    come in any order and more than once. When there are many runs, the newest are merged, along with each older one
-    that is at most twice their size, so a row is rewritten only a logarithmic number of times. One process at a time
-    may write.
+    ``reduce`` gives one row per key, whatever the order of its rows, so loads may come in any order. They may also come
+    more than once, unless ``reduce`` counts repeats, as a sum does: then name them, and skip the ``last_load``.
+
+    When there are many runs, the newest are merged, along with each older one that is at most twice their size, so a
+    row is rewritten only a logarithmic number of times. One process at a time may write.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, reduce: Callable[[DataFrame], DataFrame]):
@@ -27,44 +42,50 @@ class MergingTable:
         """Whether any load was merged."""
         return bool(self._runs())
 
+    def last_load(self) -> str | None:
+        """The name of the load that was merged last, or None if there was none."""
+        return next((run.load for run in self._runs()), None)
+
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or only those that agree with a row of ``near``, which holds key columns."""
         rows = self._rows(self._runs())
         return self._reduced(rows if near is None else rows.join(near, near.columns, "semi"))
 
-    def merge(self, changes: DataFrame) -> None:
-        """Upsert the ``changes``."""
+    def merge(self, changes: DataFrame, load: str = "") -> None:
+        """Upsert the ``changes``, which are computed just once."""
         runs = self._runs()
-        number = runs[0][1] + 1 if runs else 0
-        self._run(number, number).write(self._reduced(changes.select(*self._schema.names)))
+        number = runs[0].last + 1 if runs else 0
+        added = _Run(number, number, load)
+        self._run_folder(added).write(self._reduced(changes.select(*self._schema.names)))
         if len(runs) >= _MAX_RUNS:
-            self._compact([(number, number), *runs])
+            self._compact([added, *runs])
 
-    def _compact(self, runs: list[tuple[int, int]]) -> None:
+    def _compact(self, runs: list[_Run]) -> None:
         # What the last compaction replaced has stayed until now, so that queries that were reading it could finish.
         for run in set(self._complete_runs()) - set(runs):
-            self._run(*run).discard()
-        sizes, count = [self._run(*run).size() for run in runs], 2
+            self._run_folder(run).discard()
+        sizes, count = [self._run_folder(run).size() for run in runs], 2
         while count < len(runs) and sizes[count] <= 2 * sum(sizes[:count]):
             count += 1
-        self._run(runs[count - 1][0], runs[0][1]).write(self._reduced(self._rows(runs[:count])))
+        merged = runs[0]._replace(first=runs[count - 1].first)
+        self._run_folder(merged).write(self._reduced(self._rows(runs[:count])))
 
-    def _complete_runs(self) -> list[tuple[int, int]]:
-        return [tuple(map(int, name.removeprefix(_RUN).split("-"))) for name in self._folder.complete_names(_RUN)]
+    def _complete_runs(self) -> list[_Run]:
+        return [_Run.of_folder(name) for name in self._folder.complete_names(_RUN)]
 
-    def _runs(self) -> list[tuple[int, int]]:
-        """The first and last load of each run that no other contains, newest first."""
+    def _runs(self) -> list[_Run]:
+        """The runs that no other contains, newest first."""
         runs = []
-        for first, last in sorted(self._complete_runs(), key=lambda run: (-run[1], run[0])):
-            if not runs or last < runs[-1][0]:
-                runs.append((first, last))
+        for run in sorted(self._complete_runs(), key=lambda run: (-run.last, run.first)):
+            if not runs or run.last < runs[-1].first:
+                runs.append(run)
         return runs
 
-    def _run(self, first: int, last: int) -> Folder:
-        return self._folder / f"{_RUN}{first}-{last}"
+    def _run_folder(self, run: _Run) -> Folder:
+        return self._folder / f"{_RUN}{run.first}-{run.last}{run.load and '_'}{run.load}"
 
-    def _rows(self, runs: list[tuple[int, int]]) -> DataFrame:
-        return read_parquet(self._spark, [self._run(*run).path for run in runs], self._schema)
+    def _rows(self, runs: list[_Run]) -> DataFrame:
+        return read_parquet(self._spark, [self._run_folder(run).path for run in runs], self._schema)
 
     def _reduced(self, rows: DataFrame) -> DataFrame:
         return self._reduce(rows).select(*self._schema.names)

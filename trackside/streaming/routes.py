@@ -1,16 +1,18 @@
 """Figures per route and period of time, kept up to date from streams of the flat tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackside.functions.columns import has_text, with_defaults
-from trackside.functions.times import utc_date
 from trackside.operators.baselines import hourly_levels
 from trackside.operators.groups import last_per_key
 from trackside.operators.history import delay_events
 from trackside.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, STOP_UPDATES, TEXT, VEHICLE_POSITIONS, struct
 from trackside.session import cached
+from trackside.sources.merging import MergingTable
 from trackside.sources.streams import read_stream
 from trackside.sources.tables import open_table
 from trackside.sources.versioned import VersionedTable
@@ -34,12 +36,22 @@ def _expiring(stream: DataFrame, lateness: str | None) -> DataFrame:
     return stream if lateness is None else stream.withWatermark("ingest_ts", lateness)
 
 
+def _start_merge(name: str, changes: DataFrame, table: MergingTable, progress: str, continuous: bool) -> StreamingQuery:
+    """Merge what each micro-batch changes into ``table``, exactly once. The other windows are not written again."""
+    return start_job(name, changes, table.merge, progress, continuous=continuous, mode="update", state=table)
+
+
+def _add_up_trips(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_WINDOW.names).agg(F.sum("active_trips").alias("active_trips"))
+
+
 class DelayWindows:
     """Keeps ``route_delay_windows`` in the folder ``target``: each route's known delays in five-minute windows."""
 
     def __init__(self, spark: SparkSession, target: str, progress: str):
         self._spark, self._progress = spark, progress
-        self._table = VersionedTable(spark, f"{target}/route_delay_windows", DELAY_WINDOWS, utc_date("window_start"))
+        fullest = partial(last_per_key, keys=_WINDOW.names, order=["updates"])
+        self._table = MergingTable(spark, f"{target}/route_delay_windows", DELAY_WINDOWS, fullest)
 
     def start(self, source: str, *, continuous: bool = False, lateness: str | None = None) -> StreamingQuery:
         """Start on a folder of stop updates. Windows accept late rows for ever, or for ``lateness`` if it is given."""
@@ -52,23 +64,19 @@ class DelayWindows:
             .withColumns({"window_start": F.col("window.start"), "is_alert": F.col("mean_delay") > ALERT_DELAY})
             .drop("window")
         )
-        return start_job("delay_windows", windows, self._handle, self._progress, continuous=continuous, mode="update")
+        return _start_merge("delay_windows", windows, self._table, self._progress, continuous)
 
     def read(self) -> DataFrame:
         """All windows so far, including those that are still filling."""
         return self._table.read()
 
-    def _handle(self, changed: DataFrame, load: str) -> None:
-        with cached(changed):
-            self._table.merge(changed, lambda rows: last_per_key(rows, _WINDOW.names, ["updates"]), load)
-
 
 class ActiveTrips:
     """Keeps ``active_trips`` in the folder ``target``: the exact number of trips per route in sliding windows."""
 
     def __init__(self, spark: SparkSession, target: str, progress: str):
         self._spark, self._progress = spark, progress
-        self._table = VersionedTable(spark, f"{target}/active_trips", ACTIVE_TRIPS, utc_date("window_start"))
+        self._table = MergingTable(spark, f"{target}/active_trips", ACTIVE_TRIPS, _add_up_trips)
 
     def start(self, source: str, *, continuous: bool = False, lateness: str | None = None) -> StreamingQuery:
         """Start on a folder of positions. Windows accept late rows for ever, or for ``lateness`` if it is given."""
@@ -78,20 +86,12 @@ class ActiveTrips:
         newcomers = first_sightings(reports, ["route_id", window, "trip_id"]).select(
             "route_id", F.col("window.start").alias("window_start"), F.lit(1).alias("active_trips")
         )
-        options = {"continuous": continuous, "mode": "update", "state": self._table}
-        return start_job("active_trips", newcomers, self._handle, self._progress, **options)
+        return _start_merge("active_trips", newcomers, self._table, self._progress, continuous)
 
     def read(self) -> DataFrame:
         """All windows so far, including those that are still filling."""
         return self._table.read()
 
-    def _handle(self, newcomers: DataFrame, load: str) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*_WINDOW.names).agg(F.sum("active_trips").alias("active_trips"))
-
-        with cached(newcomers):
-            self._table.merge(newcomers, add_up, load)
-
 
 class SmoothedDelays:
     """Follows each route's exponentially smoothed delay, and appends every finished hour to ``smoothed_delays``."""

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackside.session import SHUFFLE_PARTITIONS, configured, task_count
 from trackside.sources.files import Folder, compute_only
+from trackside.sources.merging import MergingTable
 from trackside.sources.versioned import VersionedTable
 
 # How often a job that runs continuously takes new input and saves its progress.
@@ -58,7 +59,7 @@ def start_job(
     continuous: bool = False,
     every_seconds: int = PROGRESS_SECONDS,
     mode: str = "append",
-    state: VersionedTable | None = None,
+    state: VersionedTable | MergingTable | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, load)`` for each micro-batch, until the input is used up or, if ``continuous``, for ever.
 
