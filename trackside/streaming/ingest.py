@@ -31,6 +31,10 @@ class JobOutput:
     def append(self, rows: DataFrame, records: DataFrame, load: str) -> None:
         """Store the ``rows`` that were made from the decoded ``records``, and the rejected ones among those."""
         self.table.append(rows, load)
+        self.quarantine(records, load)
+
+    def quarantine(self, records: DataFrame, load: str) -> None:
+        """Store the rejected ones among the decoded ``records``, if there are any."""
         if not (rejected := rejected_records(records)).isEmpty():
             self.rejects.append(rejected, load)
 

@@ -42,6 +42,10 @@ class SeenRows:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._folder = spark, Folder(spark, path)
 
+    def is_empty(self) -> bool:
+        """Whether no day has been stored."""
+        return not self._days()
+
     def near(self, spans: list[Row], load: str) -> DataFrame:
         """Rows of earlier loads, among them all that lie within ten minutes of the ``spans``."""
         reaches = [(span.first - MATCH_SECONDS, span.last + MATCH_SECONDS) for span in spans]

@@ -29,7 +29,7 @@ from trackside.schemas import (
     struct,
     subset,
 )
-from trackside.session import cached
+from trackside.session import cached, side_by_side
 from trackside.sources.streams import read_stream
 from trackside.sources.tables import is_database, open_table
 from trackside.sources.versioned import VersionedTable
@@ -62,6 +62,15 @@ def _is_past(deadline: Column, reached: Column) -> Column:
     return F.coalesce(deadline < reached, F.lit(False))
 
 
+def _new_pairs(positions: DataFrame, stops: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The matching pairs of which at least one row is not among the ``earlier`` ones."""
+    if earlier is None:
+        return matching_pairs(positions, stops)
+    earlier_positions, earlier_stops = split_kinds(earlier)
+    all_stops = stops.unionByName(earlier_stops, allowMissingColumns=True)
+    return matching_pairs(positions, all_stops).union(matching_pairs(earlier_positions, stops))
+
+
 def start_trip_tracking(
     spark: SparkSession,
     vehicles: str,
@@ -82,6 +91,10 @@ def start_trip_tracking(
     """
     output, seen = JobOutput(spark, target, "trip_tracking"), SeenRows(spark, f"{progress}/seen")
 
+    def update_board(pairs: DataFrame, stops: DataFrame) -> None:
+        if not is_database(target):
+            board_summaries(spark, target).merge(summarize_stops(as_pairs(pairs), stops))
+
     def handle(batch: DataFrame, load: str) -> None:
         with cached(batch):
             positions, stops = vehicle_rows(batch), stop_rows(batch)
@@ -89,13 +102,15 @@ def start_trip_tracking(
             spans = daily_spans(rows)
             if lateness is not None:
                 seen.forget(spans, load, lateness)
-            earlier_positions, earlier_stops = split_kinds(seen.near(spans, load))
-            all_stops = stops.unionByName(earlier_stops, allowMissingColumns=True)
-            with cached(matching_pairs(positions, all_stops).union(matching_pairs(earlier_positions, stops))) as pairs:
-                output.append(tracking_rows(pairs), batch, load)
-                if not is_database(target):
-                    board_summaries(spark, target).merge(summarize_stops(as_pairs(pairs), stops))
-            seen.add(rows, spans, load)
+            pairs = _new_pairs(positions, stops, None if seen.is_empty() else seen.near(spans, load))
+            # The pairs can far outnumber the rows, so both of their readers form them rather than have them cached.
+            side_by_side(
+                spark,
+                lambda: output.table.append(tracking_rows(pairs), load),
+                lambda: update_board(pairs, stops),
+                lambda: seen.add(rows, spans, load),
+                lambda: output.quarantine(batch, load),
+            )
 
     # Only a backlog that is read in one piece is sure to keep the promise.
     vehicle_records, update_records = _decoded_topics(spark, vehicles, updates, whole_backlog=lateness is not None)
