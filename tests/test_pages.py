@@ -13,7 +13,8 @@ from trackside.jobs import pages
 from trackside.jobs.backfill import backfill_board
 from trackside.plans import tracking
 from trackside.plans.common_sql import POSITIONS_WITH_DEFAULTS, UPDATES_WITH_DEFAULTS
-from trackside.schemas import STOP_ORDER
+from trackside.schemas import STOP_ORDER, TRIP_DELAY_ANOMALIES
+from trackside.sources.database import database_url
 from trackside.sources.tables import open_table
 from trackside.streaming.board import BoardRefresher
 
@@ -66,6 +67,18 @@ def test_an_empty_anomaly_table_still_has_its_headline(spark, tmp_path):
     assert tuple(parts["headline"].first()) == (0, 0, 0, "—")
 
 
+def test_the_anomaly_page_reads_a_database_in_parallel(spark):
+    url, delay = database_url(spark), F.nullifzero((F.col("id") - 100) * 30).cast("int")
+    scores = spark.range(400).select(F.col("id").alias("record_id"), delay.alias("arrival_delay"))
+    table = open_table(spark, url, "trip_delay_anomalies", scores.schema)
+    table.create()
+    table.append(scores, "first")
+    stored = pages.stored_scores(spark, url)
+    assert stored.columns == TRIP_DELAY_ANOMALIES.names
+    assert stored.select(F.spark_partition_id()).distinct().count() > 8
+    assert_same_rows(stored.select(*scores.columns), scores)
+
+
 def test_a_failed_refresh_is_reported_leaves_the_last_page_and_stops_no_later_one(spark, tmp_path, caplog):
     numbers, shown = [F.lit(1), F.raise_error("no table"), F.lit(3)], []
 

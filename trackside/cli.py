@@ -21,7 +21,7 @@ from trackside.jobs.compaction import compact_output_tables
 from trackside.jobs.publish import Publisher
 from trackside.schemas import FEED_FETCHES, FEED_SOURCES
 from trackside.session import build_session
-from trackside.sources.tables import ParquetTable, open_table, read_flat_tables, read_input
+from trackside.sources.tables import ParquetTable, read_flat_tables, read_input
 from trackside.streaming import detector, ingest, polling, suite, tracking
 from trackside.streaming.board import BoardRefresher
 from trackside.streaming.runner import wait_for
@@ -168,7 +168,7 @@ def refresh_board(spark, vehicles, updates, page, progress, routes=(), continuou
 
 def anomalies(spark, target, out=None, every=None):
     """Show the anomaly page from the output tables."""
-    _serve(lambda: pages.anomalies_page(open_table(spark, target, "trip_delay_anomalies").read()), out, every)
+    _serve(lambda: pages.anomalies_page(pages.stored_scores(spark, target)), out, every)
 
 
 def query(spark, name, data, out=None):

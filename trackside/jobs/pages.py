@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackside.functions.labels import HEADINGS
 from trackside.jobs.merges import board_summaries
 from trackside.operators import anomaly_page, board
-from trackside.session import materialize
+from trackside.session import materialize, side_by_side
 from trackside.sources.tables import ParquetTable, is_database, open_table
 
 Page = dict[str, DataFrame]
@@ -48,6 +49,12 @@ def board_page(spark: SparkSession, target: str, now: int | None = None, routes:
     return board_parts(_stored_states(spark, target), now, routes)
 
 
+def stored_scores(spark: SparkSession, target: str) -> DataFrame:
+    """The anomaly table in ``target``. A database is read over several connections, by ranges of delay."""
+    table = open_table(spark, target, "trip_delay_anomalies")
+    return table.read(split_by="arrival_delay") if is_database(target) else table.read()
+
+
 def anomalies_page(scores: DataFrame) -> Page:
     """The anomaly page for a table of scores. The table is scanned once for all parts."""
     page = materialize(anomaly_page.largest_errors(scores))
@@ -62,9 +69,13 @@ def anomalies_page(scores: DataFrame) -> Page:
 
 def export_page(parts: Page, folder: str) -> None:
     """Write each part under its display headings as a table in ``folder``. Until that is done, the last one counts."""
-    for name, rows in parts.items():
-        headed = rows.withColumnsRenamed(HEADINGS)
-        ParquetTable(rows.sparkSession, f"{folder}/{name}", headed.schema).replace(headed, "latest")
+    spark = next(iter(parts.values())).sparkSession
+
+    def export(name: str) -> None:
+        headed = parts[name].withColumnsRenamed(HEADINGS)
+        ParquetTable(spark, f"{folder}/{name}", headed.schema).replace(headed, "latest")
+
+    side_by_side(spark, *(partial(export, name) for name in parts))
 
 
 def keep_refreshing(refresh: Callable[[], None], every: float, wait: Callable[[float], object] = time.sleep) -> None:

@@ -65,7 +65,7 @@ class DatabaseTable:
     def read(self, split_by: str | None = None) -> DataFrame:
         """The table's rows, with nulls for any declared columns that an older table lacks.
 
-        With a column of Unix seconds to ``split_by``, they are read in parallel, in ranges of about equally many rows.
+        With a column of seconds to ``split_by``, they are read in parallel, in ranges of about equally many rows.
         """
         rows = self._read(self._name)
         present = {name.lower(): name for name in rows.columns}
