@@ -1,5 +1,7 @@
 """Line and passage dedup: the earliest occurrence stays, and the spans describe exactly what went."""
 
+from textwrap import fill
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -59,6 +61,37 @@ def test_spans_are_ordered_apart_and_exactly_what_was_cut(text, earliest):
     assert without(text, spans) == kept
 
 
+@given(st.text("ab. \n\r\u3000😀", max_size=60), st.lists(st.integers(-20, 20)), st.integers(1, 7))
+def test_spans_stay_exact_where_soft_lines_overlap_other_units(text, earliest, sure_words):
+    kept, spans = line_dedup._cut(text, earliest, sure_words, min_line_chars=2, min_passage_chars=4)
+    cuts = [cut for span in spans for cut in span]
+    assert cuts == sorted(set(cuts))
+    assert without(text, spans) == kept
+
+
+def test_a_passage_without_any_mark_is_cut_wherever_it_stands_and_however_it_is_wrapped(spark):
+    def unique(stem, count):
+        return [f"{stem}x{number}" for number in range(count)]
+
+    passages = {size: unique(f"p{size}", size) for size in (50, 51, 64, 300)}
+    texts = {}
+    for size, passage in passages.items():
+        for copy in range(20):
+            key = 100 * size + copy
+            words = [*unique(f"é{key}", 3 * copy + 1), *passage, *unique(f"z{key}", 40 - copy)]
+            texts[key] = fill(" ".join(words).upper(), 50 + copy) if copy % 2 else " ".join(words)
+    for row in records(line_dedup.dedup_lines(documents(spark, list(texts.items())))):
+        (size, copy), words = divmod(row["doc_id"], 100), set(texts[row["doc_id"]].lower().split())
+        gone = words - set(row["text"].lower().split())
+        assert len(gone) > 25 if copy else not gone
+        assert not copy or set(passages[size][24:-24]) <= gone <= set(passages[size])
+
+
+def test_a_sentence_as_long_as_a_soft_line_is_no_repeat_of_itself(spark):
+    rows = [(key, " ".join(f"{prose(50 * key + step, 26)}." for step in range(50))) for key in range(5)]
+    assert not any(row["removed"] for row in records(line_dedup.dedup_lines(documents(spark, rows))))
+
+
 def test_a_line_in_every_document_stays_in_one(spark):
     rows = [(key, f"{prose(key)}\n{NOTICE}") for key in range(300, 0, -1)]
     found = records(line_dedup.dedup_lines(documents(spark, rows)))

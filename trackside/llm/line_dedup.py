@@ -1,30 +1,38 @@
 """Removing lines and passages that occurred earlier in the corpus, by hashing normalised units.
 
-The units are lines, and the sentences within them, so that a passage pasted into another line is found as well. Their
-digests are grouped over the whole corpus, and each group reports only its earliest occurrence to the document that
-holds it. Whatever is not reported is a repeat. So a line found in a third of all documents is reduced before the
-shuffle and never joined back to its occurrences.
+The units are lines, and the sentences within them. A passage that was pasted into other sentences, or wrapped anew, has
+neither in common with its source, so there are also soft lines, whose breaks the words themselves decide.
+
+The units' digests are grouped over the whole corpus, and each group reports only its earliest occurrence to the
+document that holds it. Whatever is not reported is a repeat. So a line found in a third of all documents is reduced
+before the shuffle and never joined back to its occurrences.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from trackside.llm.batches import expand, value_function
 from trackside.llm.documents import document_key, spare_name, text_of, with_findings
+from trackside.llm.tiling import window_hashes, word_hashes
 
 MIN_LINE_CHARS = 20
 MIN_PASSAGE_CHARS = 100
+SURE_WORDS = 50
 
 _LINE = re.compile(r"\S(?:[^\n]*\S)?")
 _SENTENCE_GAP = re.compile(r"[.!?。！？](\s+)")
 _REST_OF_LINE = re.compile(r"[^\S\n]*\n?")
+# By code point, up to just beyond the last white space of Unicode.
+_IS_IN_WORD = np.array([not chr(point).isspace() for point in range(0x3002)])
+_PLACE_BITS = np.uint64(2**32 - 1)
 _RESULT = "text string, removed array<struct<start: long, end: long>>"
 
 Span = tuple[int, int]
@@ -38,17 +46,37 @@ def _lines(text: str) -> Iterator[tuple[Span, list[Span]]]:
         yield line.span(), list(sentences) if cuts else []
 
 
+def _soft_lines(text: str, sure_words: int) -> Iterator[tuple[int, Span]]:
+    """Overlapping runs of over half of ``sure_words`` words, numbered with negative numbers.
+
+    Among the runs within any ``sure_words`` consecutive words, the one of least hash is taken. Two occurrences of such
+    a passage therefore have a soft line in common, whatever surrounds them.
+    """
+    words, length = text.casefold().split(), sure_words // 2 + 1
+    if len(words) < sure_words:
+        return iter(())
+    hashes = window_hashes(word_hashes(words), length)
+    least, reach = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(reach, sure_words - length + 1 - reach):
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    firsts = least[np.append(True, least[1:] != least[:-1])] & _PLACE_BITS
+    in_word = _IS_IN_WORD.take(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32), mode="clip")
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    return enumerate(zip(starts[firsts].tolist(), ends[firsts + length - 1].tolist(), strict=True), -len(firsts))
+
+
 def normalise(unit: str) -> str:
     """The form in which units are compared: NFKC, without case, and with single spaces."""
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _digests(text: str) -> Iterator[tuple[bytes, int]]:
+def _digests(text: str, sure_words: int) -> Iterator[tuple[bytes, int]]:
     """Each distinct digest of a text's units, with the number of the first unit that has it."""
     first = {}
     units = (span for line, sentences in _lines(text) for span in (line, *sentences))
-    for number, (start, end) in enumerate(units):
-        first.setdefault(xxh3_128_digest(normalise(text[start:end]).encode()), number)
+    for number, (start, end) in chain(enumerate(units), _soft_lines(text, sure_words)):
+        # Soft lines have a seed of their own, or one that is just a sentence would count as a repeat of itself.
+        first.setdefault(xxh3_128_digest(normalise(text[start:end]).encode(), number < 0), number)
     return iter(first.items())
 
 
@@ -71,7 +99,18 @@ def _repeats(text: str, earliest: set[int], min_line_chars: int, min_passage_cha
                 yield from ((start, end) for start, end in lines if end - start >= min_line_chars)
 
 
-def _with_separators(text: str, spans: Iterator[Span]) -> list[Span]:
+def _united(spans: Iterable[Span]) -> list[Span]:
+    """What the ``spans`` cover, in order and without overlaps."""
+    united = []
+    for start, end in sorted(spans):
+        if united and united[-1][1] >= start:
+            united[-1] = united[-1][0], max(united[-1][1], end)
+        else:
+            united.append((start, end))
+    return united
+
+
+def _with_separators(text: str, spans: Iterable[Span]) -> list[Span]:
     """Widen each span by the space or line break that would be left over, and join the spans that then touch."""
     widened = []
     for start, end in spans:
@@ -90,55 +129,64 @@ def _with_separators(text: str, spans: Iterator[Span]) -> list[Span]:
     return widened
 
 
-def _cut(text: str, earliest: list[int] | None, **lengths: int) -> tuple[str, list[Span]]:
-    removed = _with_separators(text, _repeats(text, set(earliest or ()), **lengths))
+def _cut(text: str, units: list[int] | None, sure_words: int = SURE_WORDS, **lengths: int) -> tuple[str, list[Span]]:
+    earliest = set(units or ())
+    soft_repeats = (span for number, span in _soft_lines(text, sure_words) if number not in earliest)
+    removed = _with_separators(text, _united(chain(_repeats(text, earliest, **lengths), soft_repeats)))
     cuts = [0, *(cut for span in removed for cut in span), len(text)]
     return "".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2], strict=True)), removed
 
 
-def _earliest_units(docs: DataFrame) -> DataFrame:
+def _earliest_units(docs: DataFrame, sure_words: int) -> DataFrame:
     """Per ``key``, the numbers of the ``units`` that occur nowhere earlier."""
     texts = docs.select(document_key().alias("key"), text_of().alias("text"))
-    units = expand(texts, ["text"], _digests, "digest binary, unit int")
+    units = expand(texts, ["text"], partial(_digests, sure_words=sure_words), "digest binary, unit int")
     firsts = units.groupBy("digest").agg(F.min(F.struct("key", "unit")).alias("first")).select("first.*")
     return firsts.groupBy("key").agg(F.collect_list("unit").alias("units"))
 
 
-def _without_repeats(found: Column, min_line_chars: int, min_passage_chars: int) -> Column:
-    cut = partial(_cut, min_line_chars=min_line_chars, min_passage_chars=min_passage_chars)
+def _without_repeats(found: Column, min_line_chars: int, min_passage_chars: int, sure_words: int) -> Column:
+    cut = partial(_cut, min_line_chars=min_line_chars, min_passage_chars=min_passage_chars, sure_words=sure_words)
     return value_function(cut, _RESULT)(text_of(), found["units"])
 
 
 def dedup_lines(
-    docs: DataFrame, min_line_chars: int = MIN_LINE_CHARS, min_passage_chars: int = MIN_PASSAGE_CHARS
+    docs: DataFrame,
+    min_line_chars: int = MIN_LINE_CHARS,
+    min_passage_chars: int = MIN_PASSAGE_CHARS,
+    sure_words: int = SURE_WORDS,
 ) -> DataFrame:
     """Every row of ``docs`` with its ``text`` cleared of repeats, and the spans ``removed`` from the original text.
 
     Occurrences rank by ``doc_id`` and then by position, and the first one stays. A later one goes if it is a whole
-    line of at least ``min_line_chars``, or lies in a run of repeats of at least ``min_passage_chars``. Spans count code
-    points from zero, exclude their end, and include the separator that they make needless.
+    line of at least ``min_line_chars``, or lies in a run of repeats of at least ``min_passage_chars``. A repeated
+    passage of ``sure_words`` words or more is cut wherever it stands, and under half that many stay at either end.
+    Spans count code points from zero, exclude their end, and include the separator that they make needless.
 
     A null text becomes empty. Null ids rank last, and different texts under one id rank by their hash. Rows equal in
     id and text are one document, and each gets its result. A column named ``removed`` is replaced, and an empty table
     gives an empty one.
     """
-    result = partial(_without_repeats, min_line_chars=min_line_chars, min_passage_chars=min_passage_chars)
-    return with_findings(docs, _earliest_units(docs), result)
+    lengths = min_line_chars, min_passage_chars, sure_words
+    return with_findings(docs, _earliest_units(docs, sure_words), lambda found: _without_repeats(found, *lengths))
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_line_chars: int = MIN_LINE_CHARS, min_passage_chars: int = MIN_PASSAGE_CHARS
+    docs: DataFrame,
+    min_line_chars: int = MIN_LINE_CHARS,
+    min_passage_chars: int = MIN_PASSAGE_CHARS,
+    sure_words: int = SURE_WORDS,
 ) -> DataFrame:
     """``docs`` with the texts of ``dedup_lines`` and no new column, without the rows that held nothing but repeats."""
     name = spare_name(docs, "cut")
 
     def result(found: Column) -> Column:
-        return F.struct(_without_repeats(found, min_line_chars, min_passage_chars).alias(name))
+        return F.struct(_without_repeats(found, min_line_chars, min_passage_chars, sure_words).alias(name))
 
     def has_own_text(cut: Column) -> Column:
         return (F.size(cut["removed"]) == 0) | cut["text"].rlike(r"\S")
 
     # A filter would be pushed into the projection that it reads, and cut every text twice.
     surviving = F.explode(F.filter(F.array(name), has_own_text))
-    cleared = with_findings(docs, _earliest_units(docs), result).withColumn(name, surviving)
+    cleared = with_findings(docs, _earliest_units(docs, sure_words), result).withColumn(name, surviving)
     return cleared.withColumn("text", F.col(name)["text"]).drop(name)
