@@ -69,6 +69,11 @@ def test_spans_stay_exact_where_soft_lines_overlap_other_units(text, earliest, s
     assert without(text, spans) == kept
 
 
+@given(st.text("aBé. \nßΣ", max_size=60))
+def test_digests_do_not_depend_on_whether_a_text_is_normalised_in_one_piece(text):
+    assert list(line_dedup._digests(text, 4)) == list(line_dedup._digests(f"{text}\t", 4))
+
+
 def test_a_passage_without_any_mark_is_cut_wherever_it_stands_and_however_it_is_wrapped(spark):
     def unique(stem, count):
         return [f"{stem}x{number}" for number in range(count)]

@@ -17,11 +17,10 @@ from itertools import chain, groupby
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from trackside.llm.batches import expand, value_function
 from trackside.llm.documents import document_key, spare_name, text_of, with_findings
-from trackside.llm.tiling import window_hashes, word_hashes
 
 MIN_LINE_CHARS = 20
 MIN_PASSAGE_CHARS = 100
@@ -30,8 +29,11 @@ SURE_WORDS = 50
 _LINE = re.compile(r"\S(?:[^\n]*\S)?")
 _SENTENCE_GAP = re.compile(r"[.!?。！？](\s+)")
 _REST_OF_LINE = re.compile(r"[^\S\n]*\n?")
-# By code point, up to just beyond the last white space of Unicode.
-_IS_IN_WORD = np.array([not chr(point).isspace() for point in range(0x3002)])
+# A hash for each code point up to just beyond Unicode's last white space, which has none. The low bits stay free.
+_CHARACTER_HASHES = np.array(
+    [0 if char.isspace() else xxh32_intdigest(char.casefold().encode()) << 32 for char in map(chr, range(0x3002))],
+    np.uint64,
+)
 _PLACE_BITS = np.uint64(2**32 - 1)
 _RESULT = "text string, removed array<struct<start: long, end: long>>"
 
@@ -52,17 +54,20 @@ def _soft_lines(text: str, sure_words: int) -> Iterator[tuple[int, Span]]:
     Among the runs within any ``sure_words`` consecutive words, the one of least hash is taken. Two occurrences of such
     a passage therefore have a soft line in common, whatever surrounds them.
     """
-    words, length = text.casefold().split(), sure_words // 2 + 1
-    if len(words) < sure_words:
+    hashes = _CHARACTER_HASHES.take(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32), mode="clip")
+    in_word, length = hashes != 0, sure_words // 2 + 1
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    if len(edges) < 2 * sure_words:
         return iter(())
-    hashes = window_hashes(word_hashes(words), length)
-    least, reach = hashes & ~_PLACE_BITS | np.arange(len(hashes), dtype=np.uint64), 1
+    sums, ends = hashes.cumsum(out=hashes), edges[2 * length - 1 :: 2]
+    starts = edges[: 2 * len(ends) : 2]
+    least, reach = sums[ends] - sums[starts] | np.arange(len(ends), dtype=np.uint64), 1
     while step := min(reach, sure_words - length + 1 - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    firsts = least[np.append(True, least[1:] != least[:-1])] & _PLACE_BITS
-    in_word = _IS_IN_WORD.take(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32), mode="clip")
-    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-    return enumerate(zip(starts[firsts].tolist(), ends[firsts + length - 1].tolist(), strict=True), -len(firsts))
+    taken = np.zeros(len(ends), bool)
+    taken[least & _PLACE_BITS] = True
+    spans = list(zip(starts[taken].tolist(), ends[taken].tolist(), strict=True))
+    return enumerate(spans, -len(spans))
 
 
 def normalise(unit: str) -> str:
@@ -72,11 +77,16 @@ def normalise(unit: str) -> str:
 
 def _digests(text: str, sure_words: int) -> Iterator[tuple[bytes, int]]:
     """Each distinct digest of a text's units, with the number of the first unit that has it."""
-    first = {}
+    first, folded = {}, text.casefold().replace("\n", " ")
+    # Most texts can be normalised in one piece, because none of their characters moves.
+    is_plain = len(folded) == len(text) and folded.isprintable() and unicodedata.is_normalized("NFKC", text)
     units = (span for line, sentences in _lines(text) for span in (line, *sentences))
     for number, (start, end) in chain(enumerate(units), _soft_lines(text, sure_words)):
+        unit = folded[start:end]
+        if not is_plain or "  " in unit:
+            unit = normalise(text[start:end])
         # Soft lines have a seed of their own, or one that is just a sentence would count as a repeat of itself.
-        first.setdefault(xxh3_128_digest(normalise(text[start:end]).encode(), number < 0), number)
+        first.setdefault(xxh3_128_digest(unit.encode(), number < 0), number)
     return iter(first.items())
 
 
