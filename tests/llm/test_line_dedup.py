@@ -103,6 +103,23 @@ def test_a_line_in_every_document_stays_in_one(spark):
     assert [row["doc_id"] for row in found if row["text"] != prose(row["doc_id"])] == [1]
 
 
+def test_a_frequent_short_line_stays_only_where_it_first_is_a_line(spark):
+    cases = {key: (f"{prose(key)}\n{'READ  ON.' if key % 2 else 'Read on.'}", prose(key)) for key in range(40, 10, -1)}
+    cases |= {
+        1: ("One has it as a sentence. Read on. Alone.",) * 2,
+        2: ("Two.\nRead on.\nAlone.",) * 2,
+        3: ("Top. Up.\nThree.\nTop. Up.\nStill three.\nTop. Up.", "Top. Up.\nThree.\nStill three."),
+        4: ("No.\nFour.\nNo.\nShare",) * 2,
+        5: ("Share\nFive.", "Five."),
+        6: ("Share", ""),
+    }
+    docs = documents(spark, [(key, text) for key, (text, _) in cases.items()])
+    expected = {key: text for key, (_, text) in cases.items()}
+    assert {row["doc_id"]: row["text"] for row in records(line_dedup.dedup_lines(docs))} == expected
+    del expected[6]
+    assert dict(line_dedup.drop_repeated_lines(docs).collect()) == expected
+
+
 def test_odd_rows(spark):
     docs = with_clashes(documents(spark, ODD_DOCUMENTS), "removed")
     cleared, kept = records(line_dedup.dedup_lines(docs)), records(line_dedup.drop_repeated_lines(docs))

@@ -6,13 +6,16 @@ neither in common with its source, so there are also soft lines, whose breaks th
 The units' digests are grouped over the whole corpus, and each group reports only its earliest occurrence to the
 document that holds it. Whatever is not reported is a repeat. So a line found in a third of all documents is reduced
 before the shuffle and never joined back to its occurrences.
+
+A short line can equal a sentence, or one other line, by chance. Short lines are therefore also grouped among themselves
+and counted, and a group of just two reports both.
 """
 
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, compress, groupby, repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -35,6 +38,7 @@ _CHARACTER_HASHES = np.array(
     np.uint64,
 )
 _PLACE_BITS = np.uint64(2**32 - 1)
+_SHORT_LINE_SEED = 2
 _RESULT = "text string, removed array<struct<start: long, end: long>>"
 
 Span = tuple[int, int]
@@ -75,38 +79,49 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _digests(text: str, sure_words: int) -> Iterator[tuple[bytes, int]]:
-    """Each distinct digest of a text's units, with the number of the first unit that has it."""
+def _digests(text: str, sure_words: int, min_line_chars: int = MIN_LINE_CHARS) -> Iterator[tuple[bytes, int, bool]]:
+    """Each distinct digest of a text's units, with the number of the first unit that has it.
+
+    Every short line is also given with a mark, a digest that only short lines have, and the number after its sentences.
+    """
     first, folded = {}, text.casefold().replace("\n", " ")
     # Most texts can be normalised in one piece, because none of their characters moves.
     is_plain = len(folded) == len(text) and folded.isprintable() and unicodedata.is_normalized("NFKC", text)
-    units = (span for line, sentences in _lines(text) for span in (line, *sentences))
+    units, short = [], set()
+    for line, sentences in _lines(text):
+        units += line, *sentences
+        if line[1] - line[0] < min_line_chars:
+            short.add(len(units))
+            units.append(line)
     for number, (start, end) in chain(enumerate(units), _soft_lines(text, sure_words)):
         unit = folded[start:end]
         if not is_plain or "  " in unit:
             unit = normalise(text[start:end])
-        # Soft lines have a seed of their own, or one that is just a sentence would count as a repeat of itself.
-        first.setdefault(xxh3_128_digest(unit.encode(), number < 0), number)
-    return iter(first.items())
+        if number in short:
+            yield xxh3_128_digest(unit.encode(), _SHORT_LINE_SEED), number, True
+        else:
+            # Soft lines have a seed of their own, or one that is just a sentence would count as a repeat of itself.
+            first.setdefault(xxh3_128_digest(unit.encode(), number < 0), number)
+    yield from zip(first, first.values(), repeat(False))
 
 
 def _repeats(text: str, earliest: set[int], min_line_chars: int, min_passage_chars: int) -> Iterator[Span]:
-    """The repeated lines and runs of repeated units that are too long to be chance, in order."""
+    """The repeated lines and runs of repeated units that are too long or too frequent to be chance, in order."""
     pieces, number = [], 0
     for line, sentences in _lines(text):
+        is_short, following = line[1] - line[0] < min_line_chars, number + 1 + len(sentences)
         if number in earliest and sentences:
             pieces += [(number + step not in earliest, False, span) for step, span in enumerate(sentences, 1)]
         else:
-            pieces.append((number not in earliest, True, line))
-        number += 1 + len(sentences)
+            pieces.append((number not in earliest, not (is_short and following in earliest), line))
+        number = following + is_short
     for is_repeat, grouped in groupby(pieces, key=lambda piece: piece[0]):
         if is_repeat:
-            _, are_lines, spans = zip(*grouped, strict=True)
+            _, go_alone, spans = zip(*grouped, strict=True)
             if sum(end - start for start, end in spans) >= min_passage_chars:
                 yield spans[0][0], spans[-1][1]
             else:
-                lines = (span for is_line, span in zip(are_lines, spans, strict=True) if is_line)
-                yield from ((start, end) for start, end in lines if end - start >= min_line_chars)
+                yield from compress(spans, go_alone)
 
 
 def _united(spans: Iterable[Span]) -> list[Span]:
@@ -147,12 +162,17 @@ def _cut(text: str, units: list[int] | None, sure_words: int = SURE_WORDS, **len
     return "".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2], strict=True)), removed
 
 
-def _earliest_units(docs: DataFrame, sure_words: int) -> DataFrame:
-    """Per ``key``, the numbers of the ``units`` that occur nowhere earlier."""
+def _earliest_units(docs: DataFrame, min_line_chars: int, sure_words: int) -> DataFrame:
+    """Per ``key``, the numbers of the ``units`` that occur nowhere earlier, or are short lines found just twice."""
     texts = docs.select(document_key().alias("key"), text_of().alias("text"))
-    units = expand(texts, ["text"], partial(_digests, sure_words=sure_words), "digest binary, unit int")
-    firsts = units.groupBy("digest").agg(F.min(F.struct("key", "unit")).alias("first")).select("first.*")
-    return firsts.groupBy("key").agg(F.collect_list("unit").alias("units"))
+    digests = partial(_digests, sure_words=sure_words, min_line_chars=min_line_chars)
+    units = expand(texts, ["text"], digests, "digest binary, unit int, is_short boolean")
+    place, is_short = F.struct("key", "unit"), F.col("is_short")
+    groups = units.groupBy("digest").agg(
+        F.min(place).alias("first"), F.max(F.when(is_short, place)).alias("last"), F.count_if(is_short).alias("lines")
+    )
+    reported = F.when(F.col("lines") == 2, F.array("first", "last")).otherwise(F.array("first"))
+    return groups.select(F.inline(reported)).groupBy("key").agg(F.collect_list("unit").alias("units"))
 
 
 def _without_repeats(found: Column, min_line_chars: int, min_passage_chars: int, sure_words: int) -> Column:
@@ -169,7 +189,8 @@ def dedup_lines(
     """Every row of ``docs`` with its ``text`` cleared of repeats, and the spans ``removed`` from the original text.
 
     Occurrences rank by ``doc_id`` and then by position, and the first one stays. A later one goes if it is a whole
-    line of at least ``min_line_chars``, or lies in a run of repeats of at least ``min_passage_chars``. A repeated
+    line, or lies in a run of repeats of at least ``min_passage_chars``. Outside such runs, a line under
+    ``min_line_chars`` is compared with whole lines only, and is taken for chance if it occurs just twice. A repeated
     passage of ``sure_words`` words or more is cut wherever it stands, and under half that many stay at either end.
     Spans count code points from zero, exclude their end, and include the separator that they make needless.
 
@@ -178,7 +199,8 @@ def dedup_lines(
     gives an empty one.
     """
     lengths = min_line_chars, min_passage_chars, sure_words
-    return with_findings(docs, _earliest_units(docs, sure_words), lambda found: _without_repeats(found, *lengths))
+    earliest = _earliest_units(docs, min_line_chars, sure_words)
+    return with_findings(docs, earliest, lambda found: _without_repeats(found, *lengths))
 
 
 def drop_repeated_lines(
@@ -198,5 +220,5 @@ def drop_repeated_lines(
 
     # A filter would be pushed into the projection that it reads, and cut every text twice.
     surviving = F.explode(F.filter(F.array(name), has_own_text))
-    cleared = with_findings(docs, _earliest_units(docs, sure_words), result).withColumn(name, surviving)
+    cleared = with_findings(docs, _earliest_units(docs, min_line_chars, sure_words), result).withColumn(name, surviving)
     return cleared.withColumn("text", F.col(name)["text"]).drop(name)
