@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.by_hand import grouped
 from tests.comparing import assert_same_rows, records
@@ -14,7 +15,7 @@ from tests.llm.made_up import assert_clashes_survive, pages, prose, stored, with
 from trackside.llm import queries
 from trackside.llm.main_text import extract_main_text, main_text
 from trackside.llm.markup import OPEN, outline, token
-from trackside.llm.templates import deduce_templates
+from trackside.llm.templates import MIN_PAGES, MIN_SHARE, deduce_templates, layout_templates
 from trackside.operators.groups import ROWS_PER_SALT
 from trackside.session import configured
 
@@ -59,6 +60,28 @@ def test_the_template_alone_finds_the_article_of_a_hot_host(spark):
     assert main_text(outline(unmarked_page(1))) != found[1]
 
 
+@pytest.mark.parametrize("usual", ["<article><h1>{}</h1>{}", "<div class=a><div class=d><h1>{}</h1><div class=e>{}"])
+def test_a_rare_layout_of_a_large_host_has_its_template(spark, usual):
+    def page(seed):
+        title, *paragraphs = article(seed)
+        return unmarked_page(seed) if seed <= 30 else usual.format(title, "".join(f"<p>{text}" for text in paragraphs))
+
+    rows = [(seed, f"https://gazette.invalid/{seed}", page(seed)) for seed in range(1, 731)]
+    found = dict(extract_main_text(pages(spark, rows)).select("page_id", "text").collect())
+    assert found == {seed: "\n\n".join(article(seed)) for seed in range(1, 731)}
+
+
+def test_each_of_many_layouts_in_one_wrapper_gets_its_own_part_of_the_template(spark):
+    def page(seed):
+        return "<div>" * 6 + unmarked_page(seed).replace("class=a>", f"class=a{seed % 41}>")
+
+    seeds = range(10, 10 + 41 * 8)
+    site = pages(spark, [(seed, "https://gazette.invalid/", page(seed)) for seed in seeds])
+    found = dict(extract_main_text(site).select("page_id", "text").collect())
+    assert found == {seed: "\n\n".join(article(seed)) for seed in seeds}
+    assert all(len(row.template) < 50 for row in layout_templates(site, F.col("token"), MIN_PAGES, MIN_SHARE).collect())
+
+
 LAYOUTS = {
     "nameless": "<div><div>{menu}</div><div>{title}{body}</div><div><p>{side}<p>{ad}</div><div>{talk}</div>{end}</div>",
     "table": "<table><tr><td>{menu}<tr><td>{side}<td>{title}{broken}<td>{ad}<tr><td>{end}</table>",

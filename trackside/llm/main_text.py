@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from trackside.llm.addresses import host_of
 from trackside.llm.batches import value_function
 from trackside.llm.documents import text_of
-from trackside.llm.markup import CLOSE, KINDS, OPEN, TEXT, Element, Event, outline, outline_events
-from trackside.llm.templates import MIN_PAGES, MIN_SHARE, deduce_templates
+from trackside.llm.markup import CLOSE, KINDS, OPEN, TEXT, Element, Event, Page, outline_events, pack_events
+from trackside.llm.templates import MIN_PAGES, MIN_SHARE, layout_of, layout_templates
 from trackside.operators.groups import join_groups
 from trackside.session import materialize
 
@@ -26,6 +26,8 @@ _MAX_LINK_SHARE = 0.8
 _MAX_STOCK_SHARE = 0.9
 # A text that stands among the article's own is template only if this many pages agree, since fewer can by chance.
 _MIN_NOTICE_PAGES = 6
+# Pages without a host have no template, and so need not be told apart.
+_NO_LAYOUT = -1
 
 
 class _Slot(NamedTuple):
@@ -155,6 +157,11 @@ def main_text(page_outline: bytes, template: list[list[int]] | None = None) -> s
     return "\n\n".join(_Extraction(outline_events(page_outline), template or ()).article())
 
 
+def _outlined(html: str, host: str) -> tuple[int, bytes]:
+    events = Page(html).events
+    return layout_of(events) if host else _NO_LAYOUT, pack_events(events)
+
+
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Every row of ``pages`` with its article as ``text`` in place of ``html``, by the template of its ``url``'s host.
 
@@ -164,12 +171,16 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
     itself. Repeated pages count once towards the template, and each gets its text. A column named ``text`` is replaced,
     and an empty table gives an empty one.
     """
-    tokens = deduce_templates(pages, min_pages, min_share)
-    templates = tokens.groupBy("host").agg(F.collect_list(F.array("token", *_Slot._fields)).alias("template"))
+    templates = layout_templates(pages, F.array("token", *_Slot._fields), min_pages, min_share)
     host = F.coalesce(host_of(F.col("url")), F.lit("")).alias("host")
-    hosts = materialize(pages.groupBy(host).agg(F.count("*").alias("members")).join(templates, "host", "left"))
-    outlined = value_function(outline, "binary")(text_of("html"))
-    packed = pages.withColumn("html", outlined).select(host, "html", F.struct("*").dropFields("html").alias("page"))
-    laid_over = join_groups(packed, hosts, ["host"], spread_by=F.to_json("page"))
+    hostless = pages.select(host, F.lit(_NO_LAYOUT).alias("layout")).where(F.col("host") == "")
+    counted = hostless.groupBy("host", "layout").agg(F.count("*").alias("members"))
+    layouts = materialize(templates.unionByName(counted, allowMissingColumns=True))
+    outlined = value_function(_outlined, "layout long, html binary")(text_of("html"), "host")
+    hosted = pages.select(host, "html", F.struct("*").dropFields("html").alias("page"))
+    # If the layout could be null, the join would filter on it, and read every page once more to do so.
+    layout = F.coalesce("html.layout", F.lit(_NO_LAYOUT)).alias("layout")
+    packed = hosted.withColumn("html", outlined).select("host", layout, "html.html", "page")
+    laid_over = join_groups(packed, layouts, ["host", "layout"], spread_by=F.to_json("page"))
     text = value_function(main_text, "string")("html", "template")
     return laid_over.select(F.col("page").withField("text", text).alias("page")).select("page.*")

@@ -223,13 +223,18 @@ class Page:
 
 def outline(html: str) -> bytes:
     """A page's events in a fraction of its bytes, which is all that has to be shuffled of it."""
+    return pack_events(Page(html).events)
+
+
+def pack_events(events: list[Event]) -> bytes:
+    """The ``outline`` of a page that has been read already."""
 
     def entry(event: Event) -> tuple:
         element = event.element
         details = {OPEN: (element.tag, element.path, element.in_article, element.chars), TEXT: event[2:], CLOSE: ()}
         return event.kind, *details[event.kind]
 
-    return zstandard.compress(json.dumps(list(map(entry, Page(html).events)), ensure_ascii=False).encode())
+    return zstandard.compress(json.dumps(list(map(entry, events)), ensure_ascii=False).encode())
 
 
 def outline_events(packed: bytes) -> list[Event]:

@@ -6,20 +6,22 @@ is valid if its tokens always come in the same order, and nest properly between
 valid classes are the template, and the gaps between their tokens are its slots.
 
 Vectors are compared by an order-free digest and classes are checked page by page, so no task ever sees a whole host.
+A page's layout is the set of its paths, and each layout is given only the tokens that belong to those. A host can
+therefore have any number of layouts, however small their share of its pages.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from trackside.llm.addresses import host_of
 from trackside.llm.batches import expand
 from trackside.llm.documents import text_of
-from trackside.llm.markup import KINDS, OPEN, TEXT, Page
-from trackside.operators.groups import join_groups
+from trackside.llm.markup import KINDS, OPEN, TEXT, Event, Page
+from trackside.operators.groups import join_groups, salted_join
 from trackside.session import materialize
 
 MIN_PAGES = 3
@@ -28,28 +30,40 @@ MIN_SHARE = 0.05
 _ROOT_SLOT = -1
 
 
+def layout_of(events: list[Event]) -> int:
+    """A positive 63-bit name for the set of a page's paths."""
+    return xxh3_64_intdigest(repr(sorted({event.element.path for event in events})).encode()) >> 1
+
+
 def _skeleton(html: str) -> Iterator[tuple]:
-    """A page's tokens in order, their characters outside and inside links, and the counts of the distinct ones."""
+    """A page's layout, its tokens, their characters outside and inside links, and the distinct ones' counts, paths."""
     events = Page(html).events
     tokens, links = [event.token for event in events], [event.link_chars for event in events]
-    yield tokens, [len(event.text) - event.link_chars for event in events], links, list(Counter(tokens).values())
+    prose = [len(event.text) - event.link_chars for event in events]
+    paths = {token: event.element.path for token, event in zip(tokens, events, strict=True)}
+    yield layout_of(events), tokens, prose, links, list(Counter(tokens).values()), list(paths.values())
 
 
-def _frequent_classes(skeletons: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per ``host``: its number of pages as ``members``, and as ``classes`` the digest of each frequent token's vector.
+def _frequent_tokens(skeletons: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Each ``host``'s frequent ``token``, the digest of its ``vector``, and a ``path`` that all its pages have."""
+    named = skeletons.withColumns({"page": F.xxhash64("tokens"), "tokens": F.array_distinct("tokens")})
+    counted = F.inline(F.arrays_zip("tokens", "counts", "paths")).alias("token", "count", "path")
+    figures = F.bit_xor(F.xxhash64("page", "count")).alias("vector"), F.count("*").alias("pages")
+    vectors = named.select("host", "page", counted).groupBy("host", "token", "path").agg(*figures)
+    supported = materialize(vectors.where(F.col("pages") >= min_pages))
+    tags = supported.where(F.col("token") % KINDS == OPEN)
+    elements = tags.select("host", "path", F.col("pages").alias("members"))
+    placed = join_groups(supported, elements, ["host", "path"], "token")
+    anchors = tags.groupBy("host", "vector").agg(F.min("path").alias("anchor"))
+    path = F.coalesce("anchor", F.when(F.col("pages") >= min_share * F.col("members"), F.col("path"))).alias("path")
+    anchored = placed.join(anchors, ["host", "vector"], "left")
+    return materialize(anchored.select("host", "token", "vector", path).dropna())
 
-    A frequent token is on ``min_share`` of the pages, so a host has at most ``1 / min_share`` pages' worth of them.
-    """
-    hosts = materialize(skeletons.groupBy("host").agg(F.count("*").alias("members")))
-    counted = F.map_from_arrays(F.array_distinct("tokens"), "counts")
-    named = skeletons.withColumn("page", F.xxhash64("tokens"))
-    counts = named.select("host", "page", F.explode(counted).alias("token", "count"))
-    vector = F.bit_xor(F.xxhash64("page", "count")).alias("vector")
-    vectors = counts.groupBy("host", "token").agg(vector, F.count("*").alias("pages"))
-    supported = join_groups(vectors.where(F.col("pages") >= min_pages), hosts, ["host"], "token")
-    frequent = supported.where(F.col("pages") >= min_share * F.col("members"))
-    classes = F.map_from_entries(F.collect_list(F.struct("token", "vector"))).alias("classes")
-    return materialize(frequent.groupBy("host", "members").agg(classes))
+
+def _by_layout(layouts: DataFrame, tokens: DataFrame, collected: Column) -> DataFrame:
+    """Each ``host`` and ``layout`` with its ``members``, and what is ``collected`` from the ``tokens`` of its paths."""
+    paths = layouts.select("host", "layout", "members", F.explode("paths").alias("path"))
+    return salted_join(paths, tokens, ["host", "path"], "layout").groupBy("host", "layout", "members").agg(collected)
 
 
 def _observations(tokens: list[int], prose: list[int], links: list[int], classes: list[tuple]) -> Iterator[tuple]:
@@ -94,25 +108,47 @@ def _observations(tokens: list[int], prose: list[int], links: list[int], classes
             yield token, vector, orders[vector], vector not in broken, parents[vector], *figures
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """The tokens of each ``host``'s template, from all its distinct pages.
-
-    A ``token`` comes with the ``vector`` that names its class, the token that opens the ``parent`` class, its number of
-    ``pages`` and ``occurrences``, and the characters that fill its slots: ``fresh`` prose, ``stock`` prose that many
-    pages have, and ``linked`` text. A class must be on ``min_pages`` pages, and on ``min_share`` of the host's.
-    """
+def _deduce(pages: DataFrame, min_pages: int, min_share: float) -> tuple[DataFrame, DataFrame]:
+    """The layouts with their ``paths`` and their number of rows as ``members``, and the tokens of valid classes."""
     hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html").alias("html")).dropna()
-    fields = "tokens array<long>, prose array<int>, links array<int>, counts array<int>"
-    skeletons = materialize(expand(hosted, ["html"], _skeleton, fields).distinct())
-    classes = _frequent_classes(skeletons, min_pages, min_share)
-    classified = join_groups(skeletons.drop("counts"), classes, ["host"], "tokens")
+    fields = "layout long, tokens array<long>, prose array<int>, links array<int>, counts array<int>, paths array<long>"
+    parsed = expand(hosted, ["html"], _skeleton, fields)
+    skeletons = materialize(parsed.groupBy(*parsed.columns).agg(F.count("*").alias("copies")))
+    figures = F.sum("copies").alias("members"), F.first(F.array_distinct("paths")).alias("paths")
+    layouts = materialize(skeletons.groupBy("host", "layout").agg(*figures))
+    frequent = _frequent_tokens(skeletons, min_pages, min_share)
+    mapped = F.map_from_entries(F.collect_list(F.struct("token", "vector"))).alias("classes")
+    classes = materialize(_by_layout(layouts, frequent, mapped))
+    ordered = skeletons.drop("counts", "paths", "copies")
+    classified = join_groups(ordered, classes, ["host", "layout"], "tokens").drop("layout", "members")
     sums = ("occurrences", "fresh", "stock", "linked")
     fields = f"token long, vector long, order long, nests boolean, parent long, {' long, '.join(sums)} long"
-    observed = expand(classified.drop("members"), ["tokens", "prose", "links", "classes"], _observations, fields)
+    observed = expand(classified, ["tokens", "prose", "links", "classes"], _observations, fields)
     summed = observed.groupBy("host", "token", "vector").agg(
         (F.bool_and("nests") & (F.min("order") == F.max("order"))).alias("valid"),
         F.min("parent").alias("parent"),
         F.count("*").alias("pages"),
         *(F.sum(name).alias(name) for name in sums),
     )
-    return summed.where("valid").drop("valid")
+    return layouts, summed.where("valid").drop("valid").join(frequent, ["host", "token", "vector"])
+
+
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+    """The tokens of each ``host``'s template, from all its distinct pages.
+
+    A ``token`` comes with the ``vector`` that names its class, the token that opens the ``parent`` class, its number of
+    ``pages`` and ``occurrences``, and the characters that fill its slots: ``fresh`` prose, ``stock`` prose that many
+    pages have, and ``linked`` text. A class must be on ``min_pages`` pages, however many the host has. A text in no
+    tag's class is stock if it is also on ``min_share`` of the pages with its path, which a reprinted article is not.
+    """
+    return _deduce(pages, min_pages, min_share)[1].drop("path")
+
+
+def layout_templates(pages: DataFrame, entry: Column, min_pages: int, min_share: float) -> DataFrame:
+    """Every ``host`` and ``layout``, with its number of rows as ``members`` and its part of the ``template``, or null.
+
+    That is an ``entry`` for each row of ``deduce_templates`` that belongs to the layout's paths.
+    """
+    layouts, tokens = _deduce(pages, min_pages, min_share)
+    templates = _by_layout(layouts, tokens, F.collect_list(entry).alias("template"))
+    return layouts.drop("paths").join(templates, ["host", "layout", "members"], "left")
