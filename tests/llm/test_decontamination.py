@@ -61,6 +61,30 @@ def test_seeds_and_shortcuts_lose_no_pair(spark):
     assert_same_rows(found, expected)
 
 
+def test_a_long_run_counts_wherever_it_lies_in_a_far_longer_item(spark):
+    words = [f"w{number}" for number in range(100)]
+    runs = {1000 * size + start: words[start : start + size] for size in (12, 13) for start in range(101 - size)}
+    docs = documents(spark, [(key, f"{prose(key)} {' '.join(run)} {prose(key + 500)}") for key, run in runs.items()])
+    flagged = records(decontamination.flag_contaminated(docs, documents(spark, [(1, " ".join(words))], "item_id")))
+    found = {row["doc_id"]: (row["contaminated"], row["coverage"]) for row in flagged}
+    assert found == {key: (True, 0.13) if len(run) == 13 else (False, 0.0) for key, run in runs.items()}
+
+
+def test_seeds_and_shortcuts_lose_no_pair_that_only_a_run_makes(spark):
+    dice = random.Random(1)
+    docs, items = ([(key, " ".join(dice.choices("aaabcde", k=size))) for key in range(25)] for size in (14, 40))
+    expected = [
+        {"doc_id": doc_id, "item_id": item_id}
+        for doc_id, text in docs
+        for item_id, item in items
+        if plain_tiles(item.split(), text.split(), 6)
+    ]
+    assert 20 < len(expected) < 600
+    tables = documents(spark, docs), documents(spark, items, "item_id")
+    found = decontamination.benchmark_overlaps(*tables, min_match=3, min_run=6)
+    assert_same_rows(found.select("doc_id", "item_id"), expected)
+
+
 def test_reordered_passages_are_caught_among_odd_rows(spark):
     words = prose(30, 40).split()
     parts = [" ".join(words[start : start + 8]) for start in range(0, 40, 8)]

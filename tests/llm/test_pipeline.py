@@ -54,6 +54,19 @@ def test_each_stage_removes_its_own_cases_from_odd_rows_and_nothing_else(spark,
     assert sequence_lengths(pieces, 2048).total() == sum(map(len, ids_of(row["text"] for row in final)))
 
 
+def test_a_leak_is_dropped_although_dedup_has_cut_most_of_it(spark, tmp_path):
+    # The benchmark item and the documents that quote it are made up for the test.
+    opening, middle = prose(90, 14), prose(91, 30)
+    item = f"{opening}. {middle}."
+    rows = [(key, f"{prose(key)} {item} {prose(key + 10)}") for key in range(1, 21)]
+    data_dir = write_corpus(tmp_path, documents=[*rows, (40, prose(40))], benchmark=[(1, item)])
+    cut = corpus_pipeline.remove_repeated_lines(spark, read_table(spark, data_dir, "documents"), data_dir)
+    assert any(opening in row["text"] and middle not in row["text"] for row in records(cut))
+    kept = records(corpus_pipeline.remove_benchmark_leaks(spark, cut, data_dir))
+    assert 40 in {row["doc_id"] for row in kept}
+    assert not any(opening in row["text"] for row in kept)
+
+
 def test_run_keeps_most_good_documents_of_the_sample_and_no_two_copies(spark, sample_dir):
     packed = {row["doc_id"] for row in records(corpus_pipeline.run(spark, sample_dir))}
     texts = [doc["text"] for doc in stored(sample_dir) if doc["doc_id"] in packed]

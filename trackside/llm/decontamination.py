@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, even where their passages were reordered or lightly edited.
 
 A seed is a run of ``min_match`` words. Documents and items are joined on shared seeds, each such pair is tiled, and a
-pair counts if the tiles cover enough of the item. Two exact shortcuts keep that small. A Bloom filter of fixed size
-discards the text that shares no seed before anything is shuffled. And an item is not looked up by its commonest seeds,
-as long as those could never cover enough of it, so that stock phrases do not pair everything with everything.
+pair counts if the tiles cover enough of the item, or if one of them is long enough by itself. Two exact shortcuts keep
+that small. A Bloom filter of fixed size discards the text that shares no seed before anything is shuffled. And an item
+is not looked up by its commonest seeds, as long as those could never make a pair count, so that stock phrases do not
+pair everything with everything.
 """
 
 import math
@@ -24,6 +25,7 @@ from trackside.session import materialize
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
+MIN_RUN = 13
 
 _WORD = re.compile(r"\w+")
 # The filter has 2 ** 21 cells of 64 bits, which is 16 MiB. A seed sets three bits of one cell.
@@ -70,28 +72,39 @@ def _needed_words(item_words: int, min_coverage: float) -> int:
     return math.ceil(round(item_words * min_coverage, 6))
 
 
-def _telling_seeds(shared: list[dict], item_words: int, min_match: int, min_coverage: float) -> Iterator[tuple]:
-    """Seeds of which any text that covers enough of the item has one. ``shared`` lists the commonest first."""
-    excused, telling = set(), {}
+def _telling_seeds(
+    shared: list[dict], item_words: int, min_match: int, min_coverage: float, min_run: int
+) -> Iterator[tuple]:
+    """Seeds of which a text has one if it covers enough of the item, or holds a run of ``min_run`` of its words.
+
+    ``shared`` lists the commonest first.
+    """
+    # For each row of consecutive excused seeds, ``streaks`` has their number at the first start and at the last.
+    excused, streaks, telling = set(), {}, {}
     for seed in shared:
-        added = set(range(seed["start"], seed["start"] + min_match)) - excused
-        if len(excused) + len(added) < _needed_words(item_words, min_coverage):
+        start = seed["start"]
+        added = set(range(start, start + min_match)) - excused
+        before, after = streaks.get(start - 1, 0), streaks.get(start + 1, 0)
+        if len(excused) + len(added) < _needed_words(item_words, min_coverage) and before + min_match + after < min_run:
             excused |= added
+            streaks[start - before] = streaks[start + after] = before + 1 + after
         else:
             telling[seed["seed"]] = seed["members"]
     return iter(telling.items())
 
 
-def _tiled(item: list[str], excerpt: list[str], places: list[int], min_match: int, min_coverage: float) -> Iterator:
+def _tiled(
+    item: list[str], excerpt: list[str], places: list[int], min_match: int, min_coverage: float, min_run: int
+) -> Iterator[tuple]:
     tiles = sorted(greedy_tiles(item, excerpt, min_match))
     covered = sum(length for _, _, length in tiles)
-    if covered >= _needed_words(len(item), min_coverage):
+    if covered >= _needed_words(len(item), min_coverage) or any(length >= min_run for _, _, length in tiles):
         yield covered / len(item), [(start, places[other], length) for start, other, length in tiles]
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """Each document's ``key`` with each ``item`` that it covers enough of, the ``coverage`` and the ``tiles``."""
-    rule = {"min_match": min_match, "min_coverage": min_coverage}
+def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float, min_run: int) -> DataFrame:
+    """Each document's ``key`` with each ``item`` that it holds enough of, the ``coverage`` and the ``tiles``."""
+    rule = {"min_match": min_match, "min_coverage": min_coverage, "min_run": min_run}
     tests = benchmark.select(document_key("item_id").alias("item"), text_of().alias("text")).distinct()
     seeded = partial(_item_seeds, min_match=min_match)
     items = materialize(expand(tests, ["text"], seeded, "words array<string>, seeds array<long>"))
@@ -116,20 +129,30 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverag
 
 
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    min_run: int = MIN_RUN,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose ``tiles`` cover at least ``min_coverage`` of the item, with ``coverage``.
 
+    A pair that shares ``min_run`` consecutive words counts too, however little of the item that is.
+
     Case, punctuation and spacing are ignored. Texts and items that are null, or shorter than ``min_match`` words, match
     nothing. Ids may be null. Rows equal in id and text count once, on either side. Other columns are ignored, and if
     either table is empty, so is the result.
     """
     ids = id_of(F.col("key")).alias("doc_id"), id_of(F.col("item")).alias("item_id")
-    return _overlaps(docs, benchmark, min_match, min_coverage).select(*ids, "coverage", "tiles")
+    return _overlaps(docs, benchmark, min_match, min_coverage, min_run).select(*ids, "coverage", "tiles")
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    min_run: int = MIN_RUN,
 ) -> DataFrame:
     """Every row of ``docs`` with ``contaminated``, and the ``item_ids`` and best ``coverage`` of its overlaps.
 
@@ -137,7 +160,7 @@ def flag_contaminated(
     """
     # Structs, because collecting plain ids would lose a null one.
     figures = F.sort_array(F.collect_set("item")).alias("items"), F.max("coverage").alias("coverage")
-    findings = _overlaps(docs, benchmark, min_match, min_coverage).groupBy("key").agg(*figures)
+    findings = _overlaps(docs, benchmark, min_match, min_coverage, min_run).groupBy("key").agg(*figures)
 
     def verdict(found: Column) -> Column:
         return F.struct(
@@ -150,9 +173,13 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = MIN_MATCH,
+    min_coverage: float = MIN_COVERAGE,
+    min_run: int = MIN_RUN,
 ) -> DataFrame:
     """The rows of ``docs`` without ``benchmark_overlaps``, with the columns that they had."""
     key = spare_name(docs, "key")
-    leaks = _overlaps(docs, benchmark, min_match, min_coverage).select(F.col("key").alias(key))
+    leaks = _overlaps(docs, benchmark, min_match, min_coverage, min_run).select(F.col("key").alias(key))
     return docs.withColumn(key, document_key()).join(leaks, key, "left_anti").drop(key)

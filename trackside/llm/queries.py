@@ -77,7 +77,7 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds half or more of some benchmark items, and which these are."""
+    """For each document, whether it holds at least half or 13 consecutive words of benchmark items, and which these are."""
     docs = read_texts(spark, data_dir)
     flagged = decontamination.flag_contaminated(docs, read_table(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "coverage", "item_ids")
