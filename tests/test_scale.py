@@ -14,7 +14,7 @@ from trackside.operators.entities import decode_records, stop_rows
 from trackside.operators.groups import fold_copies, unfold_copies
 from trackside.operators.timeline import Timeline, greatest_before, previous, total_before
 from trackside.operators.tracking import track_trips
-from trackside.plans import anomalies, service, tracking
+from trackside.plans import anomalies, feeds, service, tracking
 from trackside.schemas import UPDATE_TOPIC
 from trackside.session import SHUFFLE_PARTITIONS, configured
 from trackside.sources.tables import read_input
@@ -132,3 +132,9 @@ def test_rankings_are_cut_before_their_shuffle_and_filters_reach_the_scan(spark,
 @pytest.mark.parametrize("query", [tracking.position_latest_delay, tracking.tracking_match_coverage])
 def test_questions_about_matches_are_answered_without_a_join(spark, sample_dir, capsys, query):
     assert "Join" not in plan_of(query(spark, sample_dir), capsys)
+
+
+def test_snapshots_are_compared_without_broadcasting_their_contents(spark, sample_dir, capsys):
+    changes = feeds.snapshot_changes(spark, sample_dir)
+    assert changes.collect()
+    assert "Broadcast" not in plan_of(changes, capsys)
