@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
-from tests.made_up import frame, position, update
+from tests.comparing import assert_same_rows, database
+from tests.made_up import frame, position, table, update
+from trackside.operators.calls import prediction_versions
 from trackside.operators.entities import decode_records, stop_rows
 from trackside.operators.groups import fold_copies, unfold_copies
-from trackside.operators.timeline import Timeline, greatest_before, previous, total_before
+from trackside.operators.timeline import MIN_SLICE_ROWS, TASK_ROWS, Timeline, greatest_before, previous, total_before
 from trackside.operators.tracking import track_trips
-from trackside.plans import anomalies, feeds, service, tracking
+from trackside.plans import anomalies, feeds, service, tracking, upkeep_sql
 from trackside.schemas import UPDATE_TOPIC
 from trackside.session import SHUFFLE_PARTITIONS, configured
 from trackside.sources.tables import read_input
@@ -138,3 +139,26 @@ def test_snapshots_are_compared_without_broadcasting_their_contents(spark, sampl
     changes = feeds.snapshot_changes(spark, sample_dir)
     assert changes.collect()
     assert "Broadcast" not in plan_of(changes, capsys)
+
+
+def fullest_task(rows) -> int:
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize("trips", [200, 1], ids=["many calls", "one hot call"])
+def test_versions_are_found_in_as_many_tasks_as_the_updates_call_for(spark, tmp_path, trips):
+    rows = [update(key, key, trip_id=f"T{key % trips}", arrival_delay=key // trips // 3 % 2) for key in range(2000)]
+    with configured(spark, {TASK_ROWS: 100, MIN_SLICE_ROWS: 100}):
+        versions = prediction_versions(frame(spark, "stop_updates", rows))
+        assert fullest_task(versions) < versions.count() / 4
+    stored = database(tmp_path, stop_updates=table("stop_updates", rows))
+    assert_same_rows(versions, stored.sql(upkeep_sql.PREDICTION_VERSIONS))
+
+
+def test_lookback_is_the_same_in_as_many_tasks_as_the_rows_call_for(spark):
+    rows = spark.range(2000).select(F.greatest(F.col("id") % 40, F.lit(20)).alias("key"), F.col("id").alias("time"))
+    with configured(spark, {TASK_ROWS: 100, MIN_SLICE_ROWS: 100}):
+        led, window = Timeline(rows, ["key"], ["time"]).trailing(rows, 3)
+    found = led.withColumn("back", F.lag("time", 3).over(window)).where("is_own").select(*rows.columns, "back")
+    assert fullest_task(found) < 500
+    assert_same_rows(found, rows.withColumn("back", F.lag("time", 3).over(in_order())))

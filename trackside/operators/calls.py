@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trackside.functions.columns import has_text
 from trackside.functions.times import utc_hour
 from trackside.operators.groups import last_per_key, top_per_key
-from trackside.operators.timeline import Timeline, previous
+from trackside.operators.timeline import Timeline, previous, total_before
 from trackside.schemas import CALL, STOP_ORDER
 
 # Seconds of delay: the band that counts as on time, the point from which a train holds up others, and the most, either
@@ -76,18 +76,16 @@ def next_arrivals(updates: DataFrame, now: int, count: int = 3) -> DataFrame:
 def prediction_versions(updates: DataFrame) -> DataFrame:
     """Each call's successive predictions with their periods of validity and how often each was published."""
     reports = updates.where(has_text(*CALL)).select(*CALL, *STOP_ORDER, *PREDICTION)
-    timeline = Timeline(reports, CALL, STOP_ORDER)
-    versions = (
-        timeline.stretches(reports, F.struct(*PREDICTION), lambda before, now: before != now, distinct=True)
-        .groupBy(*CALL, "stretch", *PREDICTION)
-        .agg(F.min(F.struct(*STOP_ORDER)).alias("first"), F.count("*").alias("reports"))
-        .select("*", "first.*")
-    )
-    return timeline.scan(versions, reverse=True, valid_to=previous(F.col("ingest_ts"))).select(
+    timeline, offset = Timeline(reports, CALL, STOP_ORDER), F.col("offset")
+    numbered = timeline.stretches(reports, F.struct(*PREDICTION), lambda before, now: before != now, distinct=True)
+    # A version's reports reach from its first row to that of the next version, or else to the end of its call.
+    opening = F.when(offset.isNotNull(), F.struct("ingest_ts", "offset"))
+    ahead = timeline.scan(numbered, reverse=True, successor=previous(opening), later=total_before(F.lit(1)))
+    return ahead.where(offset.isNotNull()).select(
         *CALL,
         F.col("stretch").cast("int").alias("version"),
         *PREDICTION,
         F.col("ingest_ts").alias("valid_from"),
-        "valid_to",
-        "reports",
+        F.col("successor.ingest_ts").alias("valid_to"),
+        F.coalesce(F.col("successor.offset") - offset, F.col("later") + 1).alias("reports"),
     )
