@@ -14,8 +14,8 @@ from trackside.operators.calls import prediction_versions
 from trackside.operators.entities import decode_records, stop_rows
 from trackside.operators.groups import fold_copies, unfold_copies
 from trackside.operators.timeline import MIN_SLICE_ROWS, TASK_ROWS, Timeline, greatest_before, previous, total_before
-from trackside.operators.tracking import track_trips
-from trackside.plans import anomalies, feeds, service, tracking, upkeep_sql
+from trackside.operators.tracking import match_coverage, track_trips
+from trackside.plans import anomalies, feeds, service, tracking, tracking_sql, upkeep_sql
 from trackside.schemas import UPDATE_TOPIC
 from trackside.session import SHUFFLE_PARTITIONS, configured
 from trackside.sources.tables import read_input
@@ -162,3 +162,19 @@ def test_lookback_is_the_same_in_as_many_tasks_as_the_rows_call_for(spark):
     found = led.withColumn("back", F.lag("time", 3).over(window)).where("is_own").select(*rows.columns, "back")
     assert fullest_task(found) < 500
     assert_same_rows(found, rows.withColumn("back", F.lag("time", 3).over(in_order())))
+
+
+@pytest.mark.parametrize(("trips", "shuffles"), [(100, 1), (1, 2)], ids=["many trips", "one hot trip"])
+def test_matches_are_counted_in_as_many_tasks_as_the_rows_call_for(spark, tmp_path, capsys, trips, shuffles):
+    def run(key: int) -> dict:
+        return {"trip_id": f"T{key % trips}", "route_id": f"R{key % 7}", "start_date": f"2025030{key % 3 + 1}"}
+
+    rows = {
+        "vehicle_positions": [position(key, 6 * key, **run(key)) for key in (*range(450), *range(50))],
+        "stop_updates": [update(key, 3 * key, **run(key)) for key in range(1000)],
+    }
+    with configured(spark, {TASK_ROWS: 100, MIN_SLICE_ROWS: 100}):
+        coverage = match_coverage(*(frame(spark, name, rows[name]) for name in rows))
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(coverage, capsys)) == ["20"] * shuffles
+    stored = database(tmp_path, **{name: table(name, rows[name]) for name in rows})
+    assert_same_rows(coverage, stored.sql(tracking_sql.MATCH_COVERAGE))

@@ -150,7 +150,8 @@ def match_coverage(positions: DataFrame, updates: DataFrame) -> DataFrame:
     arrivals = with_defaults(updates, *MATCH_KEY, "start_date", "ingest_ts").withColumn("edge", F.lit(0))
     events = windows.unionByName(arrivals, allowMissingColumns=True)
     events = events.withColumn("at", F.col("ingest_ts") + seconds(MATCH_SECONDS) * edge)
-    any_day, own_day = Timeline(events, MATCH_KEY, order), Timeline(events, (*MATCH_KEY, "start_date"), order)
+    any_day = Timeline(events, MATCH_KEY, order)
+    own_day = any_day.subdivided(events, "start_date")
     if any_day.has_heavy_ties:
         weighted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
     else:
@@ -160,11 +161,9 @@ def match_coverage(positions: DataFrame, updates: DataFrame) -> DataFrame:
         return (F.max(name) - F.min(name)).alias(name)
 
     updates_so_far = total_before(F.when(edge == 0, copies))
-    matches = (
-        own_day.scan(any_day.scan(weighted, matches=updates_so_far), same_day=updates_so_far)
-        .where(edge != 0)
-        .groupBy(*position)
-        .agg(F.sum(F.when(edge == 1, copies)).alias("copies"), between_edges("matches"), between_edges("same_day"))
+    counted = own_day.scan(any_day.scan(weighted, matches=updates_so_far), same_day=updates_so_far)
+    matches = own_day.grouped(counted.where(edge != 0), "ingest_ts", "route_id").agg(
+        F.sum(F.when(edge == 1, copies)).alias("copies"), between_edges("matches"), between_edges("same_day")
     )
     return matches.groupBy("route_id").agg(
         F.sum(copies).alias("positions"),
