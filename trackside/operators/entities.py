board_refresh_stream: work through each step once

Symptom: the board read 2,514,437 rows to handle 361,722 records, and repeated most passes over a step.
Evidence: each step's files were scanned once per topic and partly decoded twice while the cache filled; three timelines each counted and sampled it, and its stop summaries were reduced twice, as were the served ones.
Fix: compute each of these once and share it: one scan decodes both topics, one trip timeline serves all windows, and one reduction of the summaries serves the changes and the stored table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 799 -> 725 s, shuffle 1.45 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 20.82 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2420 -> 2056 s, shuffle 9.57 -> 9.32 GB, spill 0.00 -> 0.00 GB, read 198.76 -> 135.60 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 647 -> 714 s, shuffle 1.45 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 23.89 -> 20.82 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,5 +1,8 @@
 """From topic records to decoded entities to flat rows. Everything here works on streams too, and nothing shuffles."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,28 +37,35 @@ def as_bytes(text: Column | str) -> Column:
     return F.encode(text, BYTE_CHARSET)
 
 
-def decode_records(records: DataFrame, topic: str, *, strict: bool = False) -> DataFrame:
+def decode_records(records: DataFrame, topic: str | None = None, *, strict: bool = False) -> DataFrame:
     """Decode the ``value`` of each record of ``topic``, given as bytes or as text from ``as_text``.
 
     A usable record has its entity's ``id``, ``is_deleted`` and the topic's payload. Any other has no payload, but a
     ``reason`` and its original ``value``. With ``strict``, bad bytes fail the job instead.
+
+    Without a ``topic``, each record names its own in the column ``topic``, and both kinds are decoded in one pass.
     """
-    payload = TOPIC_PAYLOADS[topic]
+    source = F.col("topic") if topic is None else F.lit(topic)
+    topics = {TOPIC_PAYLOADS[name]: name for name in (TOPIC_PAYLOADS if topic is None else [topic])}
+    fields = [name for name in ENTITY.names if name in topics]
+    payloads = [F.when(source == topics[name], F.col("entity")[name]).alias(name) for name in fields]
     if records.schema["value"].dataType == TEXT:
         records = records.withColumn("value", as_bytes("value"))
-    decoded = records.withColumn("entity", decode_entity("value", subset(ENTITY, "id", "is_deleted", payload)))
+    decoded = records.withColumn("entity", decode_entity("value", subset(ENTITY, "id", "is_deleted", *fields)))
     if strict:
-        complaint = F.format_string(f"record %d of {topic} is not a feed entity", "record_id")
+        complaint = F.format_string("record %d of %s is not a feed entity", "record_id", source)
         decoded = decoded.where(F.assert_true(F.col("entity").isNotNull(), complaint).isNull())
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(F.col("entity").isNull(), "bad_bytes")
-        .when(F.col("entity")[payload].isNull(), "wrong_kind")
+        .when(reduce(and_, (payload.isNull() for payload in payloads)), "wrong_kind")
     )
     return decoded.select(
-        F.lit(topic).alias("topic"),
+        source.alias("topic"),
         *RECORD_ORDER,
-        "entity.*",
+        "entity.id",
+        "entity.is_deleted",
+        *payloads,
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"),
     )

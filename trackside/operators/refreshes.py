@@ -34,36 +34,49 @@ def _in_reach(position: Column, update: Column) -> Column:
     return update["ingest_ts"].between(seen_at - reach, seen_at + reach)
 
 
-def leading_pairs(positions: DataFrame, updates: DataFrame) -> DataFrame:
+def trip_timeline(positions: DataFrame, updates: DataFrame) -> Timeline:
+    """The order of each trip's rows. Operators that are given it as ``trips`` need not count and sample them again."""
+    return Timeline(_events(positions, updates), ["trip_id"], _EVENT_ORDER)
+
+
+def leading_pairs(positions: DataFrame, updates: DataFrame, trips: Timeline | None = None) -> DataFrame:
     """Rows of ``trip_id``, ``pair`` and the instant ``at`` which it forms, among them every pair that ever leads.
 
     The lead changes in two ways only: a position finds its first match, or the leading position gets a newer one. So
     each row yields one pair at most. The rows must have their defaults.
     """
     position, update, events = F.col("position"), F.col("update"), _events(positions, updates)
-    at_stop = Timeline(events, MATCH_KEY, _EVENT_ORDER)
+    trips = trips or trip_timeline(positions, updates)
+    at_stop = trips.subdivided(events, "stop_id", own_shuffle=True)
     flanked = at_stop.scan(at_stop.scan(events, before=previous(update)), reverse=True, after=previous(update))
     matches = (F.when(_in_reach(position, F.col(side)), F.col(side)) for side in ("before", "after"))
     matched = flanked.withColumn("update", F.coalesce(update, *matches)).where(update.isNotNull())
     formed = matched.withColumn("at", F.greatest("at", update["ingest_ts"])).drop("before", "after")
 
     leader = F.greatest(position, F.col("leader"))
-    led = Timeline(events, ["trip_id"], _EVENT_ORDER).scan(formed, leader=greatest_before(position))
+    led = trips.scan(formed, leader=greatest_before(position))
     pairs = led.where((leader["stop_id"] == F.col("stop_id")) & _in_reach(leader, update))
     return pairs.select("trip_id", F.struct(leader.alias("position"), update).alias("pair"), "at")
 
 
-def refreshed_pairs(pairs: DataFrame, shown: DataFrame, first_second: int | None) -> DataFrame:
+def refreshed_pairs(
+    pairs: DataFrame, shown: DataFrame, first_second: int | None, trips: Timeline | None = None
+) -> DataFrame:
     """The ``pair`` that each trip shows at each ``refresh`` with news of it, and whether that ``changed`` its values.
 
     ``shown`` has the pair of each ``trip_id`` so far. Refreshes before ``first_second`` are over, so any older of the
     ``leading_pairs`` count from then on.
     """
     refresh = F.greatest(refresh_second(F.col("at")), F.lit(first_second).cast("long")).alias("refresh")
-    long_ago = F.lit(-(2**62))
+    long_ago = F.lit(-(2**43))
     offered = pairs.select("trip_id", refresh, "pair").union(shown.select("trip_id", long_ago, "pair"))
-    best = materialize(offered.groupBy("trip_id", "refresh").agg(F.max("pair").alias("pair")))
-    compared = Timeline(best, ["trip_id"], ["refresh"]).scan(best, before=greatest_before(F.col("pair")))
+    # A trip has one row per refresh, so the instant alone gives it its place among the events.
+    place = dict.fromkeys(_EVENT_ORDER, F.lit(0)) | {"at": F.timestamp_seconds("refresh")}
+    best = offered.groupBy("trip_id", "refresh").agg(F.max("pair").alias("pair")).withColumns(place)
+    if trips is None:
+        best = materialize(best)
+        trips = Timeline(best, ["trip_id"], _EVENT_ORDER)
+    compared = trips.scan(best, before=greatest_before(F.col("pair")))
     before, now = F.col("before"), F.greatest("pair", "before")
     changed = before.isNull() | (F.struct(*shown_values(now)) != F.struct(*shown_values(before)))
     results = compared.select("trip_id", "refresh", now.alias("pair"), changed.alias("changed"))

@@ -86,12 +86,18 @@ class Timeline:
         self._group = self._dealt_by = [*keys, _SLICE] if self._cuts else self._keys
         self.has_heavy_ties = max(Counter(sample).values(), default=0) > step
 
-    def subdivided(self, rows: DataFrame, *keys: str) -> "Timeline":
-        """The timeline of the same ``rows`` by further ``keys``. Unless a key is hot, the two share one shuffle."""
+    def subdivided(self, rows: DataFrame, *keys: str, own_shuffle: bool = False) -> "Timeline":
+        """The timeline of the same ``rows`` by further ``keys``.
+
+        Unless a key is hot, the two share one sample and one shuffle. With ``own_shuffle`` they share just the sample,
+        so that no task has to do the sorts of both.
+        """
         if self._cuts:
             return Timeline(rows, [*self._keys, *keys], self._order)
         finer = copy(self)
         finer._keys = finer._group = [*self._keys, *keys]
+        if own_shuffle:
+            finer._dealt_by = finer._keys
         return finer
 
     def scan(self, rows: DataFrame, *, distinct: bool = False, reverse: bool = False, **figures: Running) -> DataFrame:

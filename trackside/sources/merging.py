@@ -51,6 +51,10 @@ class MergingTable:
         rows = self._rows(self._runs())
         return self._reduced(rows if near is None else rows.join(near, near.columns, "semi"))
 
+    def preview(self, changes: DataFrame) -> DataFrame:
+        """The rows as they would be with the ``changes``, in which missing columns are null. Nothing is stored."""
+        return self._reduced(self._rows(self._runs()).unionByName(changes, allowMissingColumns=True))
+
     def merge(self, changes: DataFrame, load: str = "") -> None:
         """Upsert the ``changes``, which are computed just once."""
         runs = self._runs()

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from trackside.jobs.merges import board_summaries
 from trackside.jobs.pages import board_parts, export_page, keep_refreshing
 from trackside.operators import board
 from trackside.operators.entities import decode_records, stop_rows, vehicle_rows
-from trackside.operators.refreshes import REFRESH_SECONDS, leading_pairs, refresh_second, refreshed_pairs
+from trackside.operators.refreshes import REFRESH_SECONDS, leading_pairs, refresh_second, refreshed_pairs, trip_timeline
 from trackside.operators.tracking import DELAYS, MATCH_KEY, MATCH_SECONDS
 from trackside.schemas import FLAG, INSTANT, LONG, TRIP_TRACKING, UPDATE_TOPIC, VEHICLE_TOPIC, struct, subset
 from trackside.session import cached, materialize
@@ -32,6 +32,13 @@ BOARD_CHANGES = struct(
 _CARRIED = struct(POSITIONS_AND_UPDATES, subset(board.STOP_SUMMARIES, "pair"), refresh=LONG, changed=FLAG)
 
 
+def _open_refreshes(recent: DataFrame, arrived: DataFrame) -> Row:
+    """The last refresh of the ``recent`` rows, and the last once others have ``arrived``. Null if there is none."""
+    refresh = refresh_second(F.col("ingest_ts"))
+    earlier = recent.select(refresh.alias("before"), refresh.alias("now"))
+    return earlier.union(arrived.select(F.lit(None), refresh)).agg(F.max("before"), F.max("now")).first()
+
+
 class BoardRefresher:
     """Writes the board's parts to the folder ``page``, and appends its changes to ``board_changes`` there.
 
@@ -70,7 +77,7 @@ class BoardRefresher:
     def serve(self, routes: Sequence[str] = (), now: int | None = None) -> None:
         """Replace the page by the newest board, worded for the Unix second ``now`` or else for the current time."""
         newest = self._open().select("trip_id", "pair.position.stop_id", "pair")
-        summaries = board.merge_summaries(self._summaries.read().unionByName(newest, allowMissingColumns=True))
+        summaries = self._summaries.preview(newest)
         export_page(board_parts(board.summarized_trip_states(summaries), now, routes), self._page)
 
     def read(self) -> DataFrame:
@@ -91,22 +98,23 @@ class BoardRefresher:
         )
 
     def _handle(self, records: DataFrame, load: str) -> None:
-        vehicles, updates = (
-            decode_records(records.where(F.col("topic") == topic), topic) for topic in (VEHICLE_TOPIC, UPDATE_TOPIC)
-        )
-        with cached(vehicles.unionByName(updates, allowMissingColumns=True)) as batch:
+        with cached(decode_records(records)) as batch:
+            # This fills the cache in one scan. A query with several would start to decode the records for each.
+            self._output.quarantine(batch, load)
             stops, refresh = stop_rows(batch), refresh_second(F.col("ingest_ts"))
             recent = self._carried.read().where(F.col("refresh").isNull()).select(*POSITIONS_AND_UPDATES.names)
             arrived = vehicle_rows(batch).unionByName(stops, allowMissingColumns=True)
             rows = recent.union(arrived.select(*recent.columns))
-            was_open, now_open = (part.agg(F.max(refresh)).first()[0] for part in (recent, rows))
+            was_open, now_open = _open_refreshes(recent, arrived)
 
+            positions, updates = split_kinds(rows)
+            trips = trip_timeline(positions, updates)
             known = materialize(self._summaries.read(near=rows.select("trip_id").distinct()))
-            refreshed = materialize(refreshed_pairs(leading_pairs(*split_kinds(rows)), known, was_open))
+            refreshed = materialize(refreshed_pairs(leading_pairs(positions, updates, trips), known, was_open, trips))
             closed = refreshed.where(F.col("refresh") < F.lit(now_open))
-            news = board.summarize_stops(closed, stops)
-            self._output.append(self._changes(closed, board.merge_summaries(known.unionByName(news))), batch, load)
-            self._summaries.merge(news)
+            with cached(board.merge_summaries(board.summarize_stops(closed, stops))) as news:
+                self._output.table.append(self._changes(closed, board.merge_summaries(known.unionByName(news))), load)
+                self._summaries.merge(news)
 
             still_open = refreshed.where(F.col("refresh") == F.lit(now_open))
             in_reach = rows.where(refresh + MATCH_SECONDS >= F.lit(now_open))
