@@ -2,19 +2,23 @@
 
 from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_same_rows
-from tests.made_up import START_SECOND, frame, record, update_entity, vehicle_entity
+from tests.made_up import START_SECOND, frame, position, record, update, update_entity, vehicle_entity
 from tests.test_pages import changes_from_all_pairs
-from trackside.operators import timeline
+from trackside.operators import board, timeline
 from trackside.operators.entities import decode_records, stop_rows, vehicle_rows
+from trackside.operators.groups import ROWS_PER_SALT, SALT
 from trackside.operators.refreshes import leading_pairs, refreshed_pairs, trip_timeline
+from trackside.operators.tracking import matching_pairs
 from trackside.plans import tracking
 from trackside.schemas import UPDATE_TOPIC, VEHICLE_TOPIC
 from trackside.session import configured
 from trackside.sources.files import read_parquet
+from trackside.sources.merging import MergingTable
 from trackside.streaming import backlog
 
 # Made up for the test: copies, nameless trips, both payloads at once, the wrong one, no stops, and corrupted bytes.
@@ -86,3 +90,45 @@ def test_refreshes_are_the_same_on_a_shared_timeline(spark):
         trips = trip_timeline(*rows)
     shared = refreshed_pairs(leading_pairs(*rows, trips), shown, START_SECOND + 60, trips)
     assert sorted(shared.collect()) == sorted(refreshed_pairs(pairs, shown, START_SECOND + 60).collect()) != []
+
+
+def odd_flat_tables(spark):
+    """A busy nameless trip, a nameless stop, copies, an id that differing rows share, and a row without a match."""
+    positions = [
+        *[position(1, 0, trip_id=None)] * 2,
+        position(2, 0, stop_id=None, route_id="R2", current_status=0),
+        position(2, 0, stop_id="", route_id=None, current_status=None),
+        position(3, 2000, stop_id=None),
+    ]
+    updates = [update(key, 0, trip_id=[None, ""][key % 2], arrival_delay=-key) for key in range(40)]
+    updates += [update(50, 600, stop_id="", arrival_delay=None)] * 2
+    return frame(spark, "vehicle_positions", positions), frame(spark, "stop_updates", updates)
+
+
+@pytest.mark.parametrize(("rows_per_salt", "is_salted"), [(5, True), (200, False)])
+def test_busy_keys_are_counted_once_however_often_the_pairs_are_used(spark, rows_per_salt, is_salted):
+    (positions, updates), reads = odd_flat_tables(spark), spark.sparkContext.accumulator(0)
+    with configured(spark, {ROWS_PER_SALT: rows_per_salt}):
+        pairs = matching_pairs(positions, counting(updates, reads))
+    assert pairs.count() == 2 * 40 + 2 * 2
+    assert (pairs.select(SALT).distinct().count() > 1) == is_salted
+    assert reads.value == 3 * updates.count()
+
+
+def test_the_greatest_matches_give_the_same_summaries_without_a_sort_of_the_pairs(spark):
+    positions, updates = odd_flat_tables(spark)
+    pairs = matching_pairs(positions, updates)
+    greatest = board.greatest_matches(pairs)
+    summaries = (board.summarize_stops(board.as_pairs(rows), updates) for rows in (greatest, pairs))
+    found, expected = (sorted(board.merge_summaries(rows).collect()) for rows in summaries)
+    assert found == expected
+    plan = greatest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" not in plan[plan.index("partial_max") : plan.index("SortMergeJoin")]
+
+
+def test_tracking_offers_the_board_one_pair_per_trip_and_stop(spark, tmp_path, monkeypatch):
+    offered = []
+    monkeypatch.setattr(MergingTable, "merge", lambda table, changes: offered.extend(changes.collect()))
+    tracking.trip_tracking_stream(spark, made_up.write_tables(tmp_path, **ODD_TOPICS))
+    pairs = [(row.trip_id, row.stop_id, row.pair["update"].arrival_delay) for row in offered if row.pair]
+    assert sorted(pairs) == [("", "S2", 40), ("T1", "S1", 50)]

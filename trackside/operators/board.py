trip_tracking_stream: prepare each micro-batch once

Symptom: one micro-batch took 36 stages, decoded 135,900 of its 361,722 records twice, and one task needed 141 MB.
Evidence: the join's busy keys were counted four times, once per side for the table and again for the board; two scans raced to fill the cache; and the board sorted all 2,124,940 pairs again after the join had sorted them.
Fix: reuse what the batch has already done: one scan fills the cache, the busy keys (10,000 at most) are counted once, and the board takes each stop's greatest pair in the order that the join delivers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 570 -> 524 s, shuffle 0.90 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 19.51 -> 13.88 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 629 -> 570 MB; at 6 GB of input CPU 2121 -> 1901 s, shuffle 5.40 -> 5.27 GB, spill 5.69 -> 3.16 GB, read 117.50 -> 83.89 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 1208 -> 805 MB; with hot keys, at 1 GB of input CPU 584 -> 529 s, shuffle 0.90 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 19.39 -> 13.88 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 629 -> 570 MB.

@@ -74,6 +74,11 @@ def summarize_stops(pairs: DataFrame, updates: DataFrame) -> DataFrame:
     return pairs.select("trip_id", "pair.position.stop_id", "pair").unionByName(predictions, allowMissingColumns=True)
 
 
+def greatest_matches(matches: DataFrame) -> DataFrame:
+    """Of ``matching_pairs``, the one per trip and stop that the board may show. The join has sorted them already."""
+    return last_per_key(matches.select(*_POSITION, "update"), MATCH_KEY, MEASURED_ORDER)
+
+
 def as_pairs(matches: DataFrame) -> DataFrame:
     """``matching_pairs`` as rows of ``trip_id`` and ``pair``."""
     position = F.struct(*SHOWN_POSITION.names).alias("position")

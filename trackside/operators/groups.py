@@ -49,13 +49,21 @@ def unfold_copies(rows: DataFrame) -> DataFrame:
 
 
 def salt_sides(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, sizes: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    sizes: DataFrame | None = None,
+    *,
+    count_now: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join, with a column ``SALT`` to add to its ``keys``.
 
     The ``rows`` of each large key are dealt out by ``spread_by`` to as many salts as they need, and its ``lookup`` rows
     are repeated for each. ``sizes`` tells in ``members`` how many rows a key has, if they have been counted already.
     Only the 10,000 largest keys are broadcast, which leaves no other key with more than a ten-thousandth of the rows.
+
+    With ``count_now`` they are found at once. Otherwise every action on the join finds them anew, at worst per side.
     """
     spark = rows.sparkSession
     per_salt = int(spark.conf.get(ROWS_PER_SALT, str(_DEFAULT_ROWS_PER_SALT)))
@@ -63,6 +71,8 @@ def salt_sides(
     large = sizes.where(F.col("members") > per_salt).groupBy(*keys).agg(F.max("members").alias("members"))
     needed = F.least(F.ceil(F.col("members") / per_salt), F.lit(4 * task_count(spark))).cast("int")
     salts = large.orderBy(F.desc("members"), *keys).limit(_MAX_SALTED_KEYS).select(*keys, needed.alias(_SALTS))
+    if count_now:
+        salts = spark.createDataFrame(salts.toArrow(), salts.schema)
     count = F.coalesce(_SALTS, F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -29,7 +29,7 @@ def _equal(left: str, right: str, *names: str) -> list[Column]:
 def _salted(positions: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spread the updates of each busy trip, stop and period over several salts, and repeat its positions for each."""
     if not updates.isStreaming:
-        return salt_sides(updates, positions, (*MATCH_KEY, "period"), "record_id")[::-1]
+        return salt_sides(updates, positions, (*MATCH_KEY, "period"), "record_id", count_now=True)[::-1]
     # Rows in Spark's join state cannot be salted anew, so a stream salts the trip '', where all nameless reports meet.
     count = F.when(F.col("trip_id") == "", _STREAM_SALTS).otherwise(1)
     repeated = positions.withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1)))
@@ -61,7 +61,8 @@ def matching_pairs(positions: DataFrame, updates: DataFrame) -> DataFrame:
     """Each position once for every match, with that match's arrival order and delays in the struct ``update``.
 
     The join key includes a twenty-minute period, so a row is compared only with its neighbours in time, and keys that
-    are busy even within one period are salted. Streams need a watermark on ``ingest_ts``.
+    are busy even within one period are salted. The call counts a table's keys, once for all uses of the result.
+    Streams need a watermark on ``ingest_ts``.
     """
     update = F.struct(*(f"update.{name}" for name in (*STOP_ORDER, *DELAYS)))
     return _pairs(*_sides(positions, updates)).select("position.*", update.alias("update"))

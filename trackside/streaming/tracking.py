@@ -1,5 +1,7 @@
 """Trip tracking on streams: the pairs that match, and the positions that find no match."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackside.functions.columns import with_defaults
 from trackside.functions.times import DAY, seconds
 from trackside.jobs.merges import board_summaries
-from trackside.operators.board import as_pairs, summarize_stops
+from trackside.operators.board import as_pairs, greatest_matches, summarize_stops
 from trackside.operators.entities import rejected_records, stop_rows, vehicle_rows
 from trackside.operators.groups import fold_copies, unfold_copies
 from trackside.operators.tracking import (
@@ -62,13 +64,13 @@ def _is_past(deadline: Column, reached: Column) -> Column:
     return F.coalesce(deadline < reached, F.lit(False))
 
 
-def _new_pairs(positions: DataFrame, stops: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The matching pairs of which at least one row is not among the ``earlier`` ones."""
+def _new_pairs(positions: DataFrame, stops: DataFrame, earlier: DataFrame | None) -> list[DataFrame]:
+    """The matching pairs of which at least one row is not among the ``earlier`` ones, in one part per join."""
     if earlier is None:
-        return matching_pairs(positions, stops)
+        return [matching_pairs(positions, stops)]
     earlier_positions, earlier_stops = split_kinds(earlier)
     all_stops = stops.unionByName(earlier_stops, allowMissingColumns=True)
-    return matching_pairs(positions, all_stops).union(matching_pairs(earlier_positions, stops))
+    return [matching_pairs(positions, all_stops), matching_pairs(earlier_positions, stops)]
 
 
 def start_trip_tracking(
@@ -91,12 +93,16 @@ def start_trip_tracking(
     """
     output, seen = JobOutput(spark, target, "trip_tracking"), SeenRows(spark, f"{progress}/seen")
 
-    def update_board(pairs: DataFrame, stops: DataFrame) -> None:
+    def update_board(pairs: list[DataFrame], stops: DataFrame) -> None:
         if not is_database(target):
-            board_summaries(spark, target).merge(summarize_stops(as_pairs(pairs), stops))
+            # Reduced before any union, which would lose the joins' order and have every pair sorted again.
+            greatest = reduce(DataFrame.union, map(greatest_matches, pairs))
+            board_summaries(spark, target).merge(summarize_stops(as_pairs(greatest), stops))
 
     def handle(batch: DataFrame, load: str) -> None:
         with cached(batch):
+            # This fills the cache in one scan. A query with several would start to decode the records for each.
+            output.quarantine(batch, load)
             positions, stops = vehicle_rows(batch), stop_rows(batch)
             rows = positions.unionByName(stops, allowMissingColumns=True)
             spans = daily_spans(rows)
@@ -106,10 +112,9 @@ def start_trip_tracking(
             # The pairs can far outnumber the rows, so both of their readers form them rather than have them cached.
             side_by_side(
                 spark,
-                lambda: output.table.append(tracking_rows(pairs), load),
+                lambda: output.table.append(tracking_rows(reduce(DataFrame.union, pairs)), load),
                 lambda: update_board(pairs, stops),
                 lambda: seen.add(rows, spans, load),
-                lambda: output.quarantine(batch, load),
             )
 
     # Only a backlog that is read in one piece is sure to keep the promise.
