@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_same_rows
-from tests.made_up import START_SECOND, frame, position, record, update, update_entity, vehicle_entity
+from tests.made_up import START_SECOND, add_file, frame, position, record, update, update_entity, vehicle_entity
+from tests.test_feeds import contents, publish
 from tests.test_pages import changes_from_all_pairs
+from trackside.jobs.publish import Publisher
 from trackside.operators import board, timeline
 from trackside.operators.entities import decode_records, stop_rows, vehicle_rows
 from trackside.operators.groups import ROWS_PER_SALT, SALT
 from trackside.operators.refreshes import leading_pairs, refreshed_pairs, trip_timeline
 from trackside.operators.tracking import matching_pairs
 from trackside.plans import tracking
-from trackside.schemas import UPDATE_TOPIC, VEHICLE_TOPIC
+from trackside.schemas import TOPIC_RECORD, UPDATE_TOPIC, VEHICLE_TOPIC
 from trackside.session import configured
 from trackside.sources.files import read_parquet
 from trackside.sources.merging import MergingTable
+from trackside.sources.topics import open_topic
+from trackside.sources.versioned import VersionedTable
 from trackside.streaming import backlog
+from trackside.streaming.runner import wait_for
 
 # Made up for the test: copies, nameless trips, both payloads at once, the wrong one, no stops, and corrupted bytes.
 ODD_TOPICS = {
@@ -132,3 +137,39 @@ def test_tracking_offers_the_board_one_pair_per_trip_and_stop(spark, tmp_path, m
     tracking.trip_tracking_stream(spark, made_up.write_tables(tmp_path, **ODD_TOPICS))
     pairs = [(row.trip_id, row.stop_id, row.pair["update"].arrival_delay) for row in offered if row.pair]
     assert sorted(pairs) == [("", "S2", 40), ("T1", "S1", 50)]
+
+
+def test_a_sorted_backlog_is_read_back_only_for_rows_that_are_late_in_their_own_topic(spark, tmp_path, monkeypatch):
+    reads, state = spark.sparkContext.accumulator(0), VersionedTable(spark, f"{tmp_path}/state", TOPIC_RECORD)
+    monkeypatch.setattr(backlog, "read_parquet", lambda *arguments: counting(read_parquet(*arguments), reads))
+
+    def run(vehicles, updates):
+        first, second = (
+            open_topic(spark, add_file(tmp_path / topic, "update_topic", rows))
+            .stream(whole_backlog=True)
+            .withColumn("topic", F.lit(topic))
+            for topic, rows in ((VEHICLE_TOPIC, vehicles), (UPDATE_TOPIC, updates))
+        )
+        wait_for(backlog.start_ordered_job("replay", first.union(second), lambda *_: None, str(tmp_path), state))
+        return [(row.topic, row.record_id) for row in backlog.out_of_order_table(spark, str(tmp_path)).read().collect()]
+
+    timeless = {"record_id": 9}
+    assert run([], []) == run([timeless], []) == []
+    assert run([record(1, 100, None), timeless], [record(1, 50, None)] * 2) == []
+    assert run([], [record(2, 50, None), record(3, 60, None)]) == []
+    assert reads.value == 0
+    assert run([record(2, 99, None), record(3, 100, None)], [record(4, 70, None)]) == [(VEHICLE_TOPIC, 2)]
+
+
+def test_records_are_numbered_once_for_both_topics(spark, tmp_path, monkeypatch):
+    reads, scan = spark.sparkContext.accumulator(0), timeline.Timeline.scan
+    monkeypatch.setattr(timeline.Timeline, "scan", lambda *given, **figures: counting(scan(*given, **figures), reads))
+    publisher = Publisher(spark, f"{tmp_path}/vehicles", f"{tmp_path}/updates", f"{tmp_path}/log")
+    body = made_up.snapshot(vehicle_entity(), update_entity(5))
+    # Made up for the test: a corrupted body and an empty snapshot between two good ones.
+    bodies = [body, body[:-1], made_up.snapshot(), body]
+    fetches = [made_up.fetch(number, number, 1, value) for number, value in enumerate(bodies, start=1)]
+    publish(spark, publisher, [*fetches, made_up.fetch(5, 5, 1, None, status=None)])
+    assert contents(publisher, VEHICLE_TOPIC) == [(1, 1, "v-T1"), (3, 4, "v-T1")]
+    assert contents(publisher, UPDATE_TOPIC) == [(2, 1, "u-T1"), (4, 4, "u-T1")]
+    assert reads.value == 3
